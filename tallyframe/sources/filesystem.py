@@ -1,0 +1,22 @@
+"""Path lookups on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(hadoop_path) or [])
+
+
+def path_depth(spark: SparkSession, path: str) -> int:
+    """The number of folders between the root of the file system and a path, itself included."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
