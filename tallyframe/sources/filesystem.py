@@ -10,10 +10,19 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _glob(spark: SparkSession, pattern: str):
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return file_system.globStatus(hadoop_path) or []
+
+
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a glob pattern."""
+    return len(_glob(spark, pattern)) > 0
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(hadoop_path) or [])
+    return sorted(match.getPath().toString() for match in _glob(spark, pattern))
 
 
 def path_depth(spark: SparkSession, path: str) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.arrays import evaluated_once
-from tallyframe.sources.filesystem import matching_paths, path_depth
+from tallyframe.sources.filesystem import any_path_matches, path_depth
 from tallyframe.sources.tables import FILE_LINES, LINES
 
 Paths = str | Sequence[str]
@@ -34,7 +34,7 @@ def read_named_lines(spark: SparkSession, paths: Paths, root: str) -> DataFrame:
     Files that are too large for one writer may instead come as folders ``file_name=<name>`` of
     parts, which is how Spark writes them.
     """
-    if matching_paths(spark, f"{root}/file_name=*"):
+    if any_path_matches(spark, f"{root}/file_name=*"):
         lines = spark.read.schema(FILE_LINES).option("basePath", root).text(_listed(paths))
         return lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "raw_line")
     down_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{path_depth(spark, root)}}}/"
@@ -47,6 +47,9 @@ def read_keyed_lines(
     spark: SparkSession, path: str, key: str, only: str | None = None
 ) -> DataFrame:
     """Lines with their key, from all folders ``<key>=<value>`` or from ``only`` one value's."""
+    if not any_path_matches(spark, f"{path}/{key}={only or '*'}"):
+        nothing = spark.read.schema(LINES).text(path).limit(0)
+        return nothing.withColumn(key, F.lit(None).cast("string"))
     reader = spark.read.schema(f"{LINES}, {key} string").option("basePath", path)
     return reader.text(path if only is None else f"{path}/{key}={only}")
 

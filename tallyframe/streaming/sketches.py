@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.operators.heavy_hitters import heavy_hitters, summarise
 from tallyframe.plans.sketches import with_seen_day
-from tallyframe.sources.filesystem import matching_paths
+from tallyframe.sources.filesystem import any_path_matches
 from tallyframe.sources.stored import StoredTable
 from tallyframe.streaming.inbox import Inbox
 
@@ -25,7 +25,7 @@ def start_sketch(
     """
     spec, path = SketchSpec.sized(confidence, error), f"{store}/sketch"
     running = Sketches.build(inbox.rows(spark, "key_arrivals"), "item_key", spec)
-    if not matching_paths(spark, f"{store}/progress"):
+    if not any_path_matches(spark, f"{store}/progress"):
         running.save_parameters(path, mode="overwrite")
     elif (begun := Sketches.load_parameters(spark, path)[0]) != spec:
         raise ValueError(f"the stored sketch is a {begun} and can't go on as a {spec}")
