@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -11,14 +12,19 @@ from pyspark.sql import functions as F
 
 
 def evaluated_once(value: Column) -> Column:
-    """The same value, behind a generator that later filters can't be pushed through.
+    """The same value, behind a generator that keeps it from being inlined.
 
-    Catalyst copies a column's expression into every filter that mentions it. For a split or a
-    regular expression that several checks look at, that would repeat the costly part each time.
+    Catalyst copies a column's expression into the filters and lambdas that mention it. For a split,
+    a regular expression or a walk over a list, that would repeat the costly part each time.
     """
     return F.explode(F.array(value))
 
 
+def constant_list(values: Iterable, element_type: str) -> Column:
+    """A list of numbers, texts or lists of them, handed to Spark in one piece however long."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def array_sum(values: Column | str, result_type: str = "double") -> Column:
     """The sum of a list's elements, from the left."""
     return F.aggregate(values, F.lit(0).cast(result_type), lambda total, value: total + value)
@@ -41,11 +47,6 @@ def transposed(flat: str, width: str) -> Column:
     return F.expr(f"transform({flat}, (_, i) -> {flat}[i % {width} * {width} + i div {width}])")
 
 
-def symmetric_part(flat: str, width: str) -> Column:
-    """The mean of a flat square matrix and its transpose, which has the same quadratic form."""
-    return F.zip_with(flat, transposed(flat, width), lambda a, b: a / 2 + b / 2)
-
-
 def quadratic_form(vector: Column | str, matrix: Column | str) -> Column:
     """``vᵀMv`` for a matrix that differs from row to row. Zero entries of ``v`` cost nothing."""
 

@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTE_DATE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z"
 CLOCK_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def quote_day(text: Column) -> Column:
-    """The day written like ``3-jun-13``, in any case and meaning 20yy; null for anything else."""
-    return F.when(text.rlike(QUOTE_DATE), F.try_to_date(text, "d-MMM-yy"))
-
-
 def written_day(text: Column) -> Column:
     """The day of a time written like ``2014-01-13 09:05:59``; null for anything else."""
     return F.when(text.rlike(CLOCK_TIME), F.substring(text, 1, 10).try_cast("date"))

@@ -18,19 +18,25 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DESCENT_STEPS = 100_000
+PRICES_PER_BLOCK = 256
 
 
-def _square(flat: np.ndarray) -> np.ndarray:
-    return flat.reshape(math.isqrt(len(flat)), -1)
+def _symmetric_part(flat: np.ndarray) -> np.ndarray:
+    """The mean of a matrix and its transpose, which has the same quadratic form."""
+    matrix = flat.reshape(math.isqrt(len(flat)), -1)
+    return matrix / 2 + matrix.T / 2
 
 
-def smallest_eigenvalue(symmetric: Column) -> Column:
-    """The smallest eigenvalue of a flat symmetric matrix; null for null."""
+def smallest_eigenvalue(matrix: Column) -> Column:
+    """The smallest eigenvalue of the symmetric part of a flat matrix; null for null."""
+
+    def lowest(flat: np.ndarray) -> float:
+        return np.linalg.eigvalsh(_symmetric_part(flat))[0]
 
     def solve(matrices: pd.Series) -> pd.Series:
-        return matrices.map(lambda flat: np.linalg.eigvalsh(_square(flat))[0], na_action="ignore")
+        return matrices.map(lowest, na_action="ignore")
 
-    return F.pandas_udf(solve, "double")(symmetric)
+    return F.pandas_udf(solve, "double")(matrix)
 
 
 def return_covariance(prices: Column, n_series: Column) -> Column:
@@ -80,49 +86,51 @@ def least_squares(observations: Column, n_observations: Column) -> Column:
     return F.pandas_udf(solve, result_type)(observations, n_observations)
 
 
-def ordered_pair_counts(values: Column) -> Column:
-    """A struct of ``n_rising`` and ``n_falling`` over all pairs of an earlier and a later value.
+def pair_outcomes(prices: Column) -> Column:
+    """A struct of ``n_rising``, ``n_falling`` and ``best_log_return`` over a list's ordered pairs.
 
-    As in a merge sort, each pair is counted at the one block size at which its two members lie in
-    opposite halves of a block, so the pairs themselves are never formed.
+    The pairs are never formed: each block of prices is looked up in the sorted prices before it.
     """
+    is_later = np.triu(np.ones((PRICES_PER_BLOCK, PRICES_PER_BLOCK), dtype=bool), 1)
+
+    def n_rising(values: np.ndarray) -> int:
+        total = 0
+        for start in range(0, len(values), PRICES_PER_BLOCK):
+            block = values[start : start + PRICES_PER_BLOCK]
+            within = (block[:, None] < block) & is_later[: len(block), : len(block)]
+            total += np.count_nonzero(within) + np.sort(values[:start]).searchsorted(block).sum()
+        return total
+
+    def outcomes(values: np.ndarray) -> tuple[int, int, float]:
+        logs = np.log(values)
+        from_lowest = logs[1:] - np.minimum.accumulate(logs[:-1])
+        return n_rising(values), n_rising(-values), from_lowest.max(initial=-np.inf)
 
     def solve(series: pd.Series) -> pd.DataFrame:
-        lengths = series.map(len).to_numpy()
-        owner = np.repeat(np.arange(len(series)), lengths)
-        first = (np.cumsum(lengths) - lengths)[owner]
-        position = np.arange(len(owner)) - first
-        levels, rank = np.unique(np.concatenate(series.tolist()), return_inverse=True)
-        lower, higher = np.zeros((2, len(owner)), dtype=np.int64)
-        half = 1
-        while half < lengths.max():
-            block = (first + position - position % (2 * half)) * len(levels)
-            is_later = (position & half) > 0
-            earlier, later = np.sort((block + rank)[~is_later]), (block + rank)[is_later]
-            start = np.searchsorted(earlier, block[is_later])
-            lower[is_later] += np.searchsorted(earlier, later) - start
-            higher[is_later] += start + half - np.searchsorted(earlier, later, side="right")
-            half *= 2
-        counts = pd.DataFrame({"n_rising": lower, "n_falling": higher})
-        return counts.groupby(owner).sum().reindex(range(len(series)), fill_value=0)
-
-    return F.pandas_udf(solve, "n_rising bigint, n_falling bigint")(values)
-
-
-def min_variance_mix(symmetric: Column, tolerance: float = 1e-9) -> Column:
+        columns = ["n_rising", "n_falling", "best_log_return"]
+        return pd.DataFrame(map(outcomes, series), columns=columns)
+
+    return F.pandas_udf(solve, "n_rising bigint, n_falling bigint, best_log_return double")(prices)
+
+
+def min_variance_mix(matrix: Column, tolerance: float = 1e-9) -> Column:
     """Non-negative weights that add up to 1 and whose risk no shift of weight can lower.
 
-    The flat symmetric matrix may be indefinite; the mix is then a stationary point.
+    The result is a struct of the lists ``weight`` and ``marginal_risk``. The symmetric part of the
+    flat matrix may be indefinite; the mix is then a stationary point.
     """
 
-    def solve(matrices: pd.Series) -> pd.Series:
-        mixes = []
-        for _, alike in matrices.groupby(matrices.map(len)):
-            weights = _descend(np.stack([_square(flat) for flat in alike]), tolerance)
-            mixes.append(pd.Series(list(weights), index=alike.index))
-        return pd.concat(mixes).sort_index()
+    def mix(alike: pd.Series) -> pd.DataFrame:
+        stack = np.stack([_symmetric_part(flat) for flat in alike])
+        weights = _descend(stack, tolerance)
+        lists = {"weight": list(weights), "marginal_risk": list(np.matvec(stack, weights))}
+        return pd.DataFrame(lists, index=alike.index)
+
+    def solve(matrices: pd.Series) -> pd.DataFrame:
+        by_size = matrices.groupby(matrices.map(len))
+        return pd.concat(mix(alike) for _, alike in by_size).sort_index()
 
-    return F.pandas_udf(solve, "array<double>")(symmetric)
+    return F.pandas_udf(solve, "weight array<double>, marginal_risk array<double>")(matrix)
 
 
 def _descend(matrices: np.ndarray, tolerance: float) -> np.ndarray:

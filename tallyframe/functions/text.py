@@ -7,24 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A tag is a whole token of the upper-cased text. Only ASCII white space ends a token.
-CASHTAG = r"(?:^|\s)(\$[A-Z]{1,5})(?!\S)"
-HASHTAG = r"(?:^|\s)(#[A-Z0-9_]++)(?!\S)"
+# A tag is a whole token of the upper-cased text, and only ASCII white space ends a token. The
+# patterns find the sign first and then look behind it, so other characters cost one comparison.
+CASHTAG = r"\$(?<!\S\$)[A-Z]{1,5}(?!\S)"
+HASHTAG = r"#(?<!\S#)[A-Z0-9_]++(?!\S)"
 
 
 def first_cashtag(text: Column | str) -> Column:
-    """The first cashtag of a text in upper case, with its ``$``; null if it has none."""
-    return F.nullif(F.regexp_extract(F.upper(text), CASHTAG, 1), F.lit(""))
+    """The first cashtag of a text in upper case, with its ``$``; empty if it has none."""
+    return F.regexp_extract(F.upper(text), CASHTAG, 0)
 
 
 def cashtags(text: Column | str) -> Column:
     """Every cashtag of a text in reading order, repeats included."""
-    return F.regexp_extract_all(F.upper(text), F.lit(CASHTAG), 1)
+    return F.regexp_extract_all(F.upper(text), F.lit(CASHTAG), 0)
 
 
 def hashtags(text: Column | str) -> Column:
     """Every hashtag of a text in reading order, repeats included."""
-    return F.regexp_extract_all(F.upper(text), F.lit(HASHTAG), 1)
+    return F.regexp_extract_all(F.upper(text), F.lit(HASHTAG), 0)
 
 
 def without_sign(tag: Column | str) -> Column:

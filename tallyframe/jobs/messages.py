@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import padded_line, without_sign
 from tallyframe.plans.messages import finance_messages
-from tallyframe.runtime import checkpoint, new_shared_folder
+from tallyframe.runtime import checkpoint_and_count, new_shared_folder
 from tallyframe.sources.records import MESSAGE, messages
+from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.sinks import gather_by_key, write_keyed_lines, write_tsv
 from tallyframe.sources.tables import read_table
-from tallyframe.sources.text import Paths, read_keyed_lines, read_lines, read_named_lines
+from tallyframe.sources.text import Paths, read_keyed_lines, read_lines, read_named_lines, read_tsv
 
 ROUTED_FIELDS = "id bigint, user_id string, body string, created_at string, ticker string"
 
@@ -25,37 +26,49 @@ def load_messages(spark: SparkSession, files: Paths, root: str, output: str) ->
 
 
 def route_messages(spark: SparkSession, files: Paths, output: str) -> None:
-    """Write the finance messages to ``<output>/combined`` and to ``<output>/by_ticker``.
+    """Write the finance messages to one ``combined`` output and to one folder per ticker.
 
-    The files are parsed once for both outputs, and a rerun replaces both.
+    The files are parsed once for both outputs, and a rerun replaces both in one step.
     """
-    routed = _as_spelled(read_lines(spark, files))
-    combined = routed.withColumn("id", F.col("id").cast("bigint"))
-    write_tsv(combined, f"{output}/combined", replace=True)
-    _write_by_ticker(routed, output)
+    routed, n_routed = _as_spelled(read_lines(spark, files))
+    with Revisions(spark, output).replacing() as folder:
+        write_tsv(routed.withColumn("id", F.col("id").cast("bigint")), f"{folder}/combined")
+        _write_by_ticker(routed, n_routed, folder)
+
+
+def read_routed(spark: SparkSession, output: str) -> DataFrame:
+    """The combined output of :func:`route_messages`."""
+    combined = f"{Revisions(spark, output).current()}/combined"
+    return read_tsv(spark, combined, ROUTED_FIELDS, keep_empty_text=True)
 
 
 def read_ticker_lines(spark: SparkSession, output: str, ticker: str | None = None) -> DataFrame:
     """The padded lines of all tickers, or of one without listing or reading the other folders."""
-    lines = read_keyed_lines(spark, f"{output}/by_ticker", "ticker", only=ticker)
+    by_ticker = f"{Revisions(spark, output).current()}/by_ticker"
+    lines = read_keyed_lines(spark, by_ticker, "ticker", only=ticker)
     return lines.select(F.col("ticker").alias("folder"), F.col("raw_line").alias("line"))
 
 
 def ticker_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the message table as one folder of padded lines per ticker, and read them back."""
+    """Export the message table as one folder of padded lines per ticker, and read them back.
+
+    A rerun with the same ``output`` replaces the earlier export.
+    """
     output = output or new_shared_folder(spark, "tickers")
-    _write_by_ticker(_as_spelled(read_table(spark, data_dir, "message_lines")), output)
+    routed, n_routed = _as_spelled(read_table(spark, data_dir, "message_lines"))
+    with Revisions(spark, output).replacing() as folder:
+        _write_by_ticker(routed, n_routed, folder)
     return read_ticker_lines(spark, output)
 
 
-def _as_spelled(lines: DataFrame) -> DataFrame:
-    """The finance messages, with the id as text so that it keeps any leading zeros."""
+def _as_spelled(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The finance messages and their number. The id is text, so that it keeps leading zeros."""
     routed = finance_messages(lines).withColumn("id", F.substring_index("raw_line", "\t", 1))
-    return checkpoint(routed.select(*MESSAGE.fields, "ticker"))
+    return checkpoint_and_count(routed.select(*MESSAGE.fields, "ticker"))
 
 
-def _write_by_ticker(routed: DataFrame, output: str) -> None:
-    lines = gather_by_key(routed, "ticker").select(
+def _write_by_ticker(routed: DataFrame, n_routed: int, folder: str) -> None:
+    lines = gather_by_key(routed, "ticker", n_routed).select(
         without_sign("ticker").alias("ticker"), padded_line(PADDED_FIELDS)
     )
-    write_keyed_lines(lines, f"{output}/by_ticker", "ticker", replace=True)
+    write_keyed_lines(lines, f"{folder}/by_ticker", "ticker")

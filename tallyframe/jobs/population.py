@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from tallyframe.operators.grouping import with_group_total
 from tallyframe.operators.ranking import sort_ascending
 from tallyframe.plans import population
-from tallyframe.runtime import checkpoint
+from tallyframe.runtime import checkpoint, checkpoint_and_count
 from tallyframe.sources.records import CENSUS, census_records, county_entries
+from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.sinks import tsv_line, write_keyed_lines
 from tallyframe.sources.stored import StoredTable
 from tallyframe.sources.text import Paths, read_lines, read_named_lines, read_numbered_lines
@@ -56,10 +57,10 @@ def write_reports(
     year: int = population.REPORT_YEAR,
     ages: tuple[int, int] = population.COHORT_AGES,
 ) -> None:
-    """Write the sorted population reports to ``<output>/reports/report=<name>``.
+    """Write the sorted population reports as tab-separated text, in folders ``report=<name>``.
 
-    The census is read once, and one sort and one write serve all reports, so that a rerun replaces
-    them together.
+    The census is read once, and one sort and one write serve all reports. A rerun replaces the
+    earlier reports in one step.
     """
     records = census_records(read_lines(spark, census), skip_malformed=skip_malformed)
     counties = county_entries(read_lines(spark, lookup), skip_malformed=skip_malformed)
@@ -83,7 +84,8 @@ def write_reports(
 
     lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
     ordered = sort_ascending(lines, ["report", "year", "sex", "upyears", "measure"])
-    write_keyed_lines(ordered.select("report", "line"), f"{output}/reports", "report", replace=True)
+    with Revisions(spark, output).replacing() as folder:
+        write_keyed_lines(ordered.select("report", "line"), folder, "report")
 
 
 def _summarise(records: DataFrame, year: int, ages: tuple[int, int]) -> DataFrame:
@@ -113,7 +115,7 @@ def read_reports(spark: SparkSession, output: str) -> DataFrame:
         ]
         value = F.get("fields", F.coalesce(*places))
         columns.append(value.try_cast(column.dataType).alias(column.name))
-    lines = read_numbered_lines(spark, f"{output}/reports", "report")
+    lines = read_numbered_lines(spark, Revisions(spark, output).current(), "report")
     return lines.withColumns({"kind": kind, "fields": fields}).select("report", "line_no", *columns)
 
 
@@ -141,30 +143,30 @@ def stored_totals(store: str) -> StoredTable:
 def merge_totals(spark: SparkSession, delivery: Paths, root: str, store: str) -> None:
     """Add a delivery of whole census files to the stored county totals.
 
-    A file is known by its path below ``root`` and is merged only once. Its name is recorded under
-    the same revision as the totals that it changed, and only names up to the last complete
-    revision of the totals count. A run that stops halfway can therefore simply be repeated.
+    A file is known by its path below ``root`` and is merged only once. The names of the merged
+    files are committed together with the totals, so a run that stops halfway can be repeated.
     """
     totals = stored_totals(store)
-    merged_files = StoredTable(f"{store}/merged_files", "file_name string", ["file_name"])
-    revision = totals.next_revision(spark)
-    measures = ["population", "n_records", "n_files"]
+    revisions = totals.revisions(spark)
+    revision = revisions.next_number()
+    last_list = [f"{revisions.current()}/merged_files"] if revision else []
+    merged_files = spark.read.schema("file_name string").parquet(*last_list)
 
-    additions = checkpoint(
+    additions, n_additions = checkpoint_and_count(
         census_records(read_named_lines(spark, delivery, root), skip_malformed=True)
         .groupBy("file_name", *totals.keys)
         .agg(F.sum("population").alias("population"), F.count("*").alias("n_records"))
-        .join(merged_files.read(spark, before=revision), "file_name", "anti")
+        .join(merged_files, "file_name", "anti")
         .withColumn("n_files", F.lit(1))
     )
-    if additions.isEmpty():
+    if not n_additions:
         return
     changed = (
         totals.read(spark)
         .join(additions, totals.keys, "semi")
         .unionByName(additions.drop("file_name"))
         .groupBy(*totals.keys)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*(F.sum(name).alias(name) for name in ("population", "n_records", "n_files")))
     )
-    merged_files.upsert(additions.select("file_name").distinct(), revision)
-    totals.upsert(changed, revision)
+    merged_files = merged_files.union(additions.select("file_name")).distinct()
+    totals.upsert(changed, revision, merged_files=merged_files)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import quote_day
 from tallyframe.operators.ranking import with_position
 from tallyframe.plans.quotes import YEAR, dated, gain_loss_counts, total_returns, with_clean_prices
-from tallyframe.sources.records import read_quotes
+from tallyframe.sources.records import QUOTE_DATES, read_quotes
 from tallyframe.sources.sinks import write_tsv
 from tallyframe.sources.text import Paths
 
@@ -52,4 +50,4 @@ def load_history(
     rows = read_quotes(spark, quotes, file_per_symbol=file_per_symbol)
     ordered = with_clean_prices(dated(rows)).orderBy("quote_day", "quote_id", "symbol")
     with_position(ordered, "sort_pos").write.parquet(f"{output}/history")
-    rows.where(quote_day(F.col("quote_date")).isNull()).write.parquet(f"{output}/undated")
+    QUOTE_DATES.unreadable(rows, "quote_date").write.parquet(f"{output}/undated")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.count_min import Sketches, SketchSpec
+from tallyframe.plans.sketches import key_counts
 from tallyframe.runtime import new_shared_folder
 from tallyframe.sources.tables import SCHEMAS, table_path
 
@@ -22,7 +23,11 @@ def store_sketch(
     """Sketch the keys of a Parquet table of arrivals, and store the sketch with its parameters."""
     spec = SketchSpec.sized(confidence, error, hash_name=hash_name)
     table = spark.read.schema(SCHEMAS["key_arrivals"]).parquet(arrivals)
-    Sketches.build(table, "item_key", spec).save(output)
+    if hash_name == "md5":
+        # A digest costs more than a shuffle does, so each distinct key is digested only once.
+        Sketches.build(key_counts(table), "item_key", spec, weight="actual").save(output)
+    else:
+        Sketches.build(table, "item_key", spec).save(output)
 
 
 def merge_sketches(spark: SparkSession, stored: Sequence[str], output: str) -> None:

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.ranking import with_position
 from tallyframe.runtime import spread
 
 RANGE_CHUNK = 4096
@@ -20,11 +19,13 @@ def explode_range(frame: DataFrame, first: Column, last: Column, name: str) -> D
     A range is cut into chunks that are dealt out over the cluster before they are expanded, so a
     long one is neither built as a single list nor left to a single task.
     """
-    first, last, start = first.cast("bigint"), last.cast("bigint"), F.col("_chunk_start")
-    starts = F.when(first <= last, F.sequence(first, last, F.lit(RANGE_CHUNK)))
-    chunks = frame.withColumn("_chunk_start", F.explode(starts))
-    numbers = F.sequence(start, F.least(last, start + (RANGE_CHUNK - 1)))
-    return spread(chunks, *chunks.columns).select(*frame.columns, F.explode(numbers).alias(name))
+    chunks = (
+        frame.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
+        .where("_first <= _last")
+        .selectExpr("*", f"explode(sequence(_first, _last, {RANGE_CHUNK})) as _start")
+    )
+    numbers = f"sequence(_start, least(_last, _start + {RANGE_CHUNK - 1}))"
+    return spread(chunks).select(*frame.columns, F.expr(f"explode({numbers}) as `{name}`"))
 
 
 def number_list(spark: SparkSession, n: int, items: str = "items") -> DataFrame:
@@ -44,7 +45,7 @@ def combinations(lists: DataFrame, items: str, k: int) -> DataFrame:
         after = chosen[-1] if chosen else "0"
         return f"sequence({after} + 1, size(_items) - {k - len(chosen) - 1})"
 
-    return _select_positions(lists, items, k, open_positions)
+    return _select_positions(lists, items, k, open_positions, min_items=k)
 
 
 def permutations(lists: DataFrame, items: str, k: int) -> DataFrame:
@@ -54,11 +55,23 @@ def permutations(lists: DataFrame, items: str, k: int) -> DataFrame:
         everything = "sequence(1, size(_items))"
         return f"array_except({everything}, array({', '.join(chosen)}))" if chosen else everything
 
-    return _select_positions(lists, items, k, open_positions)
+    return _select_positions(lists, items, k, open_positions, min_items=k)
+
+
+def subsets(lists: DataFrame, items: str, k: int) -> DataFrame:
+    """The :func:`combinations` of every size from 1 to ``k``, the shorter ones padded with null."""
+
+    def open_positions(chosen: list[str]) -> str:
+        if not chosen:
+            return "sequence(1, size(_items))"
+        beyond = "size(_items) + 1"
+        return f"sequence(least({chosen[-1]} + 1, {beyond}), {beyond})"
+
+    return _select_positions(lists, items, k, open_positions, min_items=1)
 
 
 def _select_positions(
-    lists: DataFrame, items: str, k: int, open_positions: Callable[[list[str]], str]
+    lists: DataFrame, items: str, k: int, open_positions: Callable[[list[str]], str], min_items: int
 ) -> DataFrame:
     """Choose one position after another, offering only those that lead to a result.
 
@@ -69,30 +82,17 @@ def _select_positions(
         raise ValueError(f"at least one item must be chosen, not {k}")
     carried = [name for name in lists.columns if name != items]
     positions = [f"_position{number}" for number in range(1, k + 1)]
-    rows = lists.select(*carried, F.col(items).alias("_items")).where(F.size("_items") >= k)
+    rows = lists.select(*carried, F.col(items).alias("_items")).where(f"size(_items) >= {min_items}")
 
     for level, position in enumerate(positions[:-1]):
         is_long = f"size(_items) > {int(ROWS_PER_PIECE ** (1 / (k - level))) + k}"
         options = open_positions(positions[:level])
         rows = rows.selectExpr("*", f"explode_outer(if({is_long}, {options}, null)) as {position}")
-    rows = spread(rows, *rows.columns)
+    rows = spread(rows)
     for level, position in enumerate(positions):
         options = open_positions(positions[:level])
         if level < k - 1:
             options = f"if({position} is null, {options}, array({position}))"
         rows = rows.withColumn(position, F.expr(f"explode({options})"))
-    chosen = [F.expr(f"_items[{position} - 1] as k{n}") for n, position in enumerate(positions, 1)]
+    chosen = [F.expr(f"get(_items, {at} - 1) as k{n}") for n, at in enumerate(positions, 1)]
     return rows.select(*carried, *chosen)
-
-
-def ordered_pairs(frame: DataFrame, key: str, *, with_itself: bool = False) -> DataFrame:
-    """Each two rows of a table with a unique ``key``, the lower as ``*_a``, the other as ``*_b``.
-
-    This is the inequality join for results that are themselves pairs. Rows are numbered and each
-    generates its partners' numbers, so no pair is built only to be discarded.
-    """
-    numbered = with_position(frame.orderBy(key), "_number")
-    left, right = (numbered.toDF(*(f"{c}_{side}" for c in numbered.columns)) for side in "ab")
-    first_partner = F.col("_number_a") + (0 if with_itself else 1)
-    wanted = explode_range(left, first_partner, F.lit(numbered.count()), "_number_b")
-    return wanted.join(right.hint("shuffle_hash"), "_number_b").drop("_number_a", "_number_b")

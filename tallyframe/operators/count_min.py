@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyframe.operators.joins import null_safe_join
-from tallyframe.runtime import broadcast_if_small, checkpoint
+from tallyframe.runtime import broadcast_if_small, checkpoint_and_count
+from tallyframe.sources.filesystem import read_note, write_note
 
 HASH_NAMES = ("xxhash64", "md5")
 
@@ -47,8 +48,8 @@ class SketchSpec:
         depth = math.ceil(math.log(100 / (100 - confidence)))
         return cls(depth, math.ceil(math.e / error), seed, hash_name)
 
-    def buckets(self, frame: DataFrame, key: str) -> list[Column]:
-        """A key's bucket in each sketch row. Whole numbers hash alike whatever their width."""
+    def buckets(self, frame: DataFrame, key: str) -> list[str]:
+        """SQL for a key's bucket in each sketch row. Whole numbers of any width hash alike."""
         is_number = isinstance(frame.schema[key].dataType, IntegralType)
         value = f"bigint(`{key}`)" if is_number else f"`{key}`"
         if self.hash_name == "md5":
@@ -56,7 +57,7 @@ class SketchSpec:
             hashes = [f"bigint(conv(substr({digest}, 1, 8), 16, 10))" for digest in digests]
         else:
             hashes = [f"xxhash64({self.seed}L, {row}, {value})" for row in range(self.depth)]
-        return [F.expr(f"int(pmod({code}, {self.width}))") for code in hashes]
+        return [f"int(pmod({code}, {self.width}))" for code in hashes]
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ class Sketches:
     spec: SketchSpec
     cells: DataFrame
     by: tuple[str, ...] = ()
+    n_cells: int | None = None
 
     @classmethod
     def build(
@@ -80,9 +82,10 @@ class Sketches:
         weight: str | None = None,
     ) -> Sketches:
         """Count the non-null keys of a table or a stream, each row once or ``weight`` times."""
+        buckets = F.array([F.expr(bucket) for bucket in spec.buckets(frame, key)])
         hits = frame.where(F.col(key).isNotNull()).select(
             *by,
-            F.posexplode(F.array(spec.buckets(frame, key))).alias("sketch_row", "bucket"),
+            F.posexplode(buckets).alias("sketch_row", "bucket"),
             (F.col(weight) if weight else F.lit(1)).alias("cell_count"),
         )
         return cls(spec, hits, tuple(by)).merged(by)
@@ -90,34 +93,21 @@ class Sketches:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Sketches:
         """Sketches as :meth:`save` stored them."""
-        spec, by = cls.load_parameters(spark, path)
-        return cls(spec, spark.read.parquet(f"{path}/cells"), by)
-
-    @staticmethod
-    def load_parameters(spark: SparkSession, path: str) -> tuple[SketchSpec, tuple[str, ...]]:
-        """The ``spec`` and ``by`` of stored sketches."""
-        schema = "depth int, width int, seed bigint, hash_name string, by array<string>"
-        *parameters, by = spark.read.schema(schema).json(f"{path}/parameters").first()
-        return SketchSpec(*parameters), tuple(by)
+        parameters = json.loads(read_note(spark, f"{path}/parameters.json"))
+        by, columns = parameters.pop("by"), parameters.pop("columns")
+        cells = spark.read.schema(columns).parquet(f"{path}/cells")
+        return cls(SketchSpec(**parameters), cells, tuple(by))
 
     def save(self, path: str) -> None:
-        """Store the counters as Parquet, beside a JSON line that says how to probe them."""
-        self.save_cells(path)
-        self.save_parameters(path)
-
-    def save_cells(self, path: str, mode: str = "errorifexists") -> None:
-        """Store just the counters."""
-        self.cells.write.mode(mode).parquet(f"{path}/cells")
-
-    def save_parameters(self, path: str, mode: str = "errorifexists") -> None:
-        """Store just the depth, width, seed, hash name and group columns."""
-        line = F.lit(json.dumps({**asdict(self.spec), "by": self.by}))
-        header = self.cells.sparkSession.range(1, numPartitions=1).select(line)
-        header.write.mode(mode).text(f"{path}/parameters")
+        """Store the counters as Parquet, and the depth, width, seed and hash name beside them."""
+        self.cells.write.parquet(f"{path}/cells")
+        parameters = {**asdict(self.spec), "by": self.by, "columns": self.cells.schema.toDDL()}
+        write_note(self.cells.sparkSession, f"{path}/parameters.json", json.dumps(parameters))
 
     def checkpointed(self) -> Sketches:
-        """The same sketches, computed once for several uses."""
-        return replace(self, cells=checkpoint(self.cells))
+        """The same sketches, computed once for several uses and with their cells counted."""
+        cells, n_cells = checkpoint_and_count(self.cells)
+        return replace(self, cells=cells, n_cells=n_cells)
 
     def merged(self, by: Sequence[str] = ()) -> Sketches:
         """The sums of the sketches that agree in the given columns."""
@@ -145,47 +135,59 @@ class Sketches:
         in_first_row = F.when(F.col("sketch_row") == 0, F.col("cell_count"))
         return self.cells.groupBy(*self.by).agg(F.sum(in_first_row).alias(name))
 
-    def estimate(self, probes: DataFrame, key: str, name: str = "estimate") -> DataFrame:
-        """Add each key's estimated count, from the sketch that the probe's ``by`` columns name.
+    def with_totals(self, probes: DataFrame, name: str) -> DataFrame:
+        """Add the number of rows in the sketch that each probe's ``by`` columns name."""
+        return null_safe_join(probes, self._as_lookup(self.totals(name)), self.by, "left")
+
+    def counters(self, probes: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the list of each key's counters in the sketch that the probe's ``by`` columns name.
 
         There is one lookup join for each sketch row, so probes are neither multiplied nor
-        regrouped. A single sketch has a known size and is broadcast if that is small.
+        regrouped.
         """
-        width = self.spec.width
-        counters = self.cells.selectExpr(
-            *(f"`{column}`" for column in self.by),
-            f"sketch_row * {width}L + bucket as _cell",
-            "cell_count as _count",
-        )
-        if not self.by:
-            counters = broadcast_if_small(counters, self.spec.depth * width)
-        answers = probes.withColumn(name, F.lit(None).cast("bigint"))
-        lowest = F.least(name, F.coalesce("_count", F.lit(0))).alias(name)
+        depth, width = self.spec.depth, self.spec.width
+        place = F.expr(f"sketch_row * {width}L + bucket as _cell")
+        cells = self._as_lookup(self.cells.select(*self.by, place, "cell_count"))
+        found = probes
         for row, bucket in enumerate(self.spec.buckets(probes, key)):
-            located = answers.withColumn("_cell", bucket.cast("bigint") + row * width)
-            found = null_safe_join(located, counters, self.by, "left", plain_keys=["_cell"])
-            answers = found.select(*probes.columns, lowest)
-        return answers
+            located = found.selectExpr("*", f"{row * width}L + {bucket} as _cell")
+            counts = cells.withColumnRenamed("cell_count", f"_count{row}")
+            found = null_safe_join(located, counts, self.by, "left", ["_cell"]).drop("_cell")
+        listed = ", ".join(f"zeroifnull(_count{row})" for row in range(depth))
+        return found.select(*probes.columns, F.expr(f"array({listed}) as `{name}`"))
+
+    def estimate(self, probes: DataFrame, key: str, name: str = "estimate") -> DataFrame:
+        """Add each key's estimated count, which is the lowest of its :meth:`counters`."""
+        return self.counters(probes, key, name).withColumn(name, F.array_min(name))
 
     def inner_products(self) -> DataFrame:
-        """The estimated size of the equi-join of each two sketches that have a key in common.
+        """For each two sketches, their ``rows`` and an ``estimate`` of the size of their equi-join.
 
-        The sketches are by one non-null column, which comes back with the suffixes ``_a`` and
-        ``_b``, the lower value first. Pairs that share no counter in some row are left out.
+        The sketches are by one non-null column. It comes back with the suffixes ``_a`` and ``_b``,
+        the lower value first, and a sketch is paired with itself too. The estimate is a decimal,
+        because a product of two large counts outgrows a bigint.
         """
         (group,) = self.by
+        # As one more cell that every sketch has, the totals keep pairs that share no other.
+        totals = self.totals("cell_count").selectExpr("*", "-1 as sketch_row", "0 as bucket")
+        cells = self.cells.unionByName(totals)
         left, right = (
-            self.cells.withColumnsRenamed({group: f"{group}_{side}", "cell_count": side})
-            for side in "ab"
+            cells.withColumnsRenamed({group: f"{group}_{side}", "cell_count": side}) for side in "ab"
         )
-        pair = [F.col(f"{group}_a"), F.col(f"{group}_b")]
-        product = F.col("a").cast("decimal(19,0)") * F.col("b").cast("decimal(18,0)")
-        by_row = [F.sum(F.when(F.col("sketch_row") == r, product)) for r in range(self.spec.depth)]
-        estimate = F.array_min(F.array(*(F.coalesce(total, F.lit(0)) for total in by_row)))
+        product = "cast(a as decimal(19, 0)) * cast(b as decimal(18, 0))"
+        by_row = [f"sum(if(sketch_row = {row}, {product}, 0))" for row in range(self.spec.depth)]
         return (
             left.join(right, ["sketch_row", "bucket"])
-            .where(pair[0] <= pair[1])
-            .groupBy(*pair)
-            .agg(estimate.alias("estimate"))
-            .where("estimate > 0")
+            .where(f"`{group}_a` <= `{group}_b`")
+            .groupBy(f"{group}_a", f"{group}_b")
+            .agg(
+                F.max("a").alias("rows_a"),
+                F.max("b").alias("rows_b"),
+                F.expr(f"array_min(array({', '.join(by_row)})) as estimate"),
+            )
         )
+
+    def _as_lookup(self, derived: DataFrame) -> DataFrame:
+        """Broadcast a frame with at most a row for each cell, if the cells are known to be few."""
+        max_cells = self.n_cells if self.by else self.spec.depth * self.spec.width
+        return derived if max_cells is None else broadcast_if_small(derived, max_cells)

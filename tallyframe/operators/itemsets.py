@@ -1,4 +1,4 @@
-"""Sets of items that occur together in baskets, or that between them reach the most baskets.
+"""Sets of items that occur together in baskets.
 
 The operators work on a frame of distinct baskets: ``items`` is a sorted list without repeats, and
 ``n_baskets`` says how often it occurs.
@@ -6,42 +6,31 @@ The operators work on a frame of distinct baskets: ``items`` is a sorted list wi
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import evaluated_once
+from tallyframe.functions.arrays import constant_list, evaluated_once
 from tallyframe.operators.combinatorics import combinations
-from tallyframe.operators.ranking import top_rows
-from tallyframe.runtime import broadcast_if_small, checkpoint, spread
-
-BEAM_WIDTH = 200
+from tallyframe.runtime import broadcast_if_small, checkpoint_and_count
 
 
 def _members(size: int) -> list[str]:
     return [f"k{number}" for number in range(1, size + 1)]
 
 
-def _count_by(frame: DataFrame, *keys) -> DataFrame:
+def _count_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.groupBy(*keys).agg(F.sum("n_baskets").alias("n_baskets"))
 
 
-def distinct_baskets(frame: DataFrame, items) -> DataFrame:
+def distinct_baskets(frame: DataFrame, items: Column | str) -> DataFrame:
     """The non-empty sets of items that rows hold, counted, so that copies are expanded once."""
     sets = frame.select(evaluated_once(F.sort_array(F.array_distinct(items))).alias("items"))
     return sets.where(F.size("items") > 0).groupBy("items").agg(F.count("*").alias("n_baskets"))
 
 
-def restricted_to(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
-    """The distinct baskets that remain when all other items are taken out."""
-    kept = F.filter("items", lambda item: item.isin(list(items))).alias("items")
-    return _count_by(baskets.select(kept, "n_baskets"), "items")
-
-
 def subset_counts(baskets: DataFrame, size: int) -> DataFrame:
     """Each set of ``size`` items, as ``k1`` onwards, with the ``n_baskets`` that hold all of it."""
     if size == 1:
@@ -56,11 +45,12 @@ def most_common_items(baskets: DataFrame, n: int) -> dict[str, int]:
 
 def counts_of_all_sets(baskets: DataFrame, items: Sequence[str], size: int) -> DataFrame:
     """Like :func:`subset_counts` for the given items, including the sets that no basket holds."""
+    wanted = constant_list(sorted(items), "string")
+    kept = F.filter("items", lambda item: F.array_contains(wanted, item)).alias("items")
     everything = baskets.sparkSession.range(1, numPartitions=1).select(
-        F.sort_array(F.lit(list(items)).cast("array<string>")).alias("items"),
-        F.lit(0).alias("n_baskets"),
+        wanted.alias("items"), F.lit(0).alias("n_baskets")
     )
-    return subset_counts(restricted_to(baskets, items).unionByName(everything), size)
+    return subset_counts(_count_by(baskets, kept).unionByName(everything), size)
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -79,112 +69,13 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
 
     candidates = baskets.withColumn("itemset", F.slice("items", 1, 0))
     levels = []
-    for _ in range(max_size):
+    for size in range(1, max_size + 1):
         candidates = extend(candidates)
         counted = _count_by(candidates, "itemset")
-        levels.append(checkpoint(counted.where(F.col("n_baskets") >= min_baskets)))
-        n_frequent = levels[-1].count()
-        if n_frequent <= len(levels):
+        frequent, n_frequent = checkpoint_and_count(counted.where(f"n_baskets >= {min_baskets}"))
+        levels.append(frequent)
+        # A frequent set of the next size would have ``size + 1`` frequent subsets of this size.
+        if n_frequent <= size:
             break
-        candidates = candidates.join(broadcast_if_small(levels[-1], n_frequent), "itemset", "semi")
+        candidates = candidates.join(broadcast_if_small(frequent, n_frequent), "itemset", "semi")
     return reduce(DataFrame.unionByName, levels)
-
-
-def widest_reaching_sets(baskets: DataFrame, n_items: int, size: int, top: int) -> DataFrame:
-    """Of all sets of ``size`` of the commonest items, the ``top`` that reach the most baskets.
-
-    A basket is reached if it holds any member. The result is exact, but most sets are never built.
-    The counts of single items and pairs bound a set's reach from both sides. A quick beam search
-    finds a reach that the winners are sure to attain, a full search drops every branch that can't
-    get there, and the survivors are counted by inclusion and exclusion.
-    """
-    counts = most_common_items(baskets, n_items)
-    baskets = checkpoint(restricted_to(baskets, list(counts)))
-    items = broadcast_if_small(_item_table(baskets, counts, size), len(counts) ** 2)
-
-    def most_promising(sets: DataFrame, _: int) -> DataFrame:
-        return sets.orderBy(F.desc("at_least"), "ranks").limit(max(BEAM_WIDTH, top))
-
-    leaders = _grow_sets(items, len(counts), size, most_promising).select("at_least").collect()
-    to_beat = min(sorted((row.at_least for row in leaders), reverse=True)[:top], default=0)
-
-    def still_possible(sets: DataFrame, n_members: int) -> DataFrame:
-        sets = sets.where(F.col("at_most") + F.col("best_rest") >= to_beat)
-        return spread(sets, "ranks") if n_members == max(size - 3, 1) else sets
-
-    finalists = checkpoint(_grow_sets(items, len(counts), size, still_possible))
-    in_play = finalists.select(F.explode("members")).distinct().collect()
-    scored = _exact_reach(finalists, restricted_to(baskets, [row[0] for row in in_play]), size)
-    return top_rows(scored, [F.desc("reach"), *_members(size)], top, "sort_pos")
-
-
-def _item_table(baskets: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
-    """Items by popularity, with their overlaps and the most that the next few items could add."""
-    shared = {(a, b): n for a, b, n in subset_counts(baskets, 2).collect()}
-    sizes = list(counts.values())
-    columns = {
-        "rank": list(range(len(counts))),
-        "item": list(counts),
-        "n_baskets": sizes,
-        "overlaps": [[shared.get((a, b)) or shared.get((b, a), 0) for b in counts] for a in counts],
-        "next_sums": [[sum(sizes[r + 1 :][:n]) for n in range(size)] for r in range(len(sizes))],
-    }
-    numbers = pa.list_(pa.int64())
-    schema = pa.schema(zip(columns, [pa.int32(), pa.string(), pa.int64(), numbers, numbers]))
-    return baskets.sparkSession.createDataFrame(pa.table(columns, schema=schema))
-
-
-def _grow_sets(
-    items: DataFrame, n_items: int, size: int, prune: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    """Build sets in order of popularity with bounds on their reach, pruning after each member.
-
-    A new member adds at most its own baskets less its largest overlap with one member so far
-    (Hunter, 1976). The lower bound is that of Dawson and Sankoff (1967).
-    """
-    floors = [f"2 * ({r} * singles - pairs) div {r * (r + 1)}" for r in range(1, size + 1)]
-    sets = items.sparkSession.range(int(n_items >= size), numPartitions=1).selectExpr(
-        "array(-1) as ranks", "array() as members", "0L as singles", "0L as pairs", "0L as at_most"
-    )
-    for n_members in range(1, size + 1):
-        missing = size - n_members
-        overlaps = ["0L", *(f"overlaps[ranks[{index}]]" for index in range(1, n_members))]
-        later = f"sequence(ranks[{n_members - 1}] + 1, {n_items - 1 - missing})"
-        sets = (
-            sets.selectExpr("*", f"explode({later}) as rank")
-            .join(items, "rank")
-            .selectExpr(
-                "array_append(ranks, rank) as ranks",
-                "concat(members, array(item)) as members",
-                "singles + n_baskets as singles",
-                f"pairs + {' + '.join(overlaps)} as pairs",
-                f"at_most + n_baskets - greatest(0L, {', '.join(overlaps)}) as at_most",
-                f"next_sums[{missing}] as best_rest",
-            )
-            .selectExpr("*", f"greatest(0L, {', '.join(floors)}) as at_least")
-        )
-        sets = prune(sets, n_members)
-    return sets
-
-
-def _exact_reach(finalists: DataFrame, baskets: DataFrame, size: int) -> DataFrame:
-    """Correct singles less pairs by the counts of all larger subsets, with alternating signs."""
-    scored = finalists.selectExpr("sort_array(members) as members", "singles - pairs as reach")
-    sizes = range(3, size + 1)
-    if sizes:
-        signed = [
-            subset_counts(baskets, n).select(
-                F.array(_members(n)).alias("subset"),
-                (F.col("n_baskets") * (-1) ** (n + 1)).alias("term"),
-            )
-            for n in sizes
-        ]
-        picks = [pick for n in sizes for pick in itertools.combinations(range(size), n)]
-        subsets = [f"array({', '.join(f'members[{i}]' for i in pick)})" for pick in picks]
-        scored = (
-            scored.selectExpr("*", f"explode(array({', '.join(subsets)})) as subset")
-            .join(reduce(DataFrame.unionByName, signed).hint("merge"), "subset", "left")
-            .groupBy("members")
-            .agg(F.expr("max(reach) + coalesce(sum(term), 0) as reach"))
-        )
-    return scored.selectExpr(*(f"members[{i}] as {k}" for i, k in enumerate(_members(size))), "reach")

@@ -1,15 +1,19 @@
-"""Positions, ranks and top rows that never sort a whole table in one task."""
+"""Positions, ranks and top rows that never sort a whole table in one task.
+
+Rows are cut into ranges of the sort order and numbered range by range. Only one summary row for
+each range is collected, to shift its numbers by the rows of the ranges before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import null_safe_join
-from tallyframe.runtime import checkpoint
+from tallyframe.functions.arrays import constant_list
+from tallyframe.runtime import checkpoint, parallelism
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 ROW_BITS = 33
@@ -17,36 +21,35 @@ ROW_BITS = 33
 
 def sort_ascending(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort with nulls last, in such a way that a long run of ties can span several tasks."""
-    order = [F.asc_nulls_last(key) for key in keys]
-    return frame.withColumn("_from", F.spark_partition_id()).orderBy(*order, "_from").drop("_from")
+    return _in_ranges(frame, keys).sortWithinPartitions(*_nulls_last(keys))
 
 
 def with_position(ordered: DataFrame, name: str) -> DataFrame:
     """Number the rows of a sorted frame from 1, keeping their order.
 
-    Every partition numbers its own rows, and only the partition sizes are collected. The sorted
-    rows are checkpointed first: range bounds are sampled, so a second sort could cut elsewhere.
+    The sorted rows are checkpointed first: range bounds are sampled, so a second sort could cut
+    elsewhere.
     """
     rows = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(rows.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
+    start = constant_list(starts, "bigint")[partition]
     return rows.withColumn(name, start + F.col(name) % (1 << ROW_BITS))
 
 
 def with_rank(
     frame: DataFrame, keys: Sequence[str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add 1 plus the number of lower rows, in all or ``within`` groups. Nulls rank highest."""
-    ties = [*within, *keys]
-    numbered = with_position(sort_ascending(frame, ties), name)
-    ranks = numbered.groupBy(*ties).agg(F.min(name).alias(name))
-    if within:
-        starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
-        ranks = null_safe_join(ranks, starts, within)
-        ranks = ranks.select(*ties, (F.col(name) - F.col("_start") + 1).alias(name))
-    return null_safe_join(numbered.drop(name), ranks, ties)
+    """Add 1 plus the number of lower rows, in all or ``within`` groups, and sort by that.
+
+    Nulls rank highest. A rank within a group is the row's rank in the whole table less the rank
+    at which its group begins, so a group may be of any size.
+    """
+    if not within:
+        return _with_overall_ranks(frame, {name: keys})
+    ranked = _with_overall_ranks(frame, {name: [*within, *keys], "_group_start": within})
+    return ranked.withColumn(name, F.col(name) - F.col("_group_start") + 1).drop("_group_start")
 
 
 def top_rows(
@@ -60,3 +63,71 @@ def top_rows(
         frame = frame.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return frame.select(place.alias(name), "*").where(F.col(name) <= k)
+
+
+def _nulls_last(keys: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(key) for key in keys]
+
+
+def _in_ranges(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ascending range of the keys in each partition. Ties are split by where they came from."""
+    salted = frame.withColumn("_from", F.spark_partition_id())
+    return salted.repartitionByRange(*_nulls_last(keys), "_from").drop("_from")
+
+
+def _with_overall_ranks(frame: DataFrame, orders: dict[str, Sequence[str]]) -> DataFrame:
+    """Add a whole-table rank by each of the orders, which are all leading parts of the longest."""
+    n_ranges = parallelism(frame.sparkSession)
+    ranges = (
+        _in_ranges(frame, max(orders.values(), key=len))
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(n_ranges, "_range")
+    )
+    # The longest order comes last, and so leaves the rows sorted by it.
+    for name, keys in sorted(orders.items(), key=lambda order: len(order[1])):
+        in_range = Window.partitionBy("_range").orderBy(*_nulls_last(keys))
+        ranges = ranges.withColumn(name, F.rank().over(in_range))
+    ranked = checkpoint(ranges)
+
+    outlines = [_outline(name, keys).alias(name) for name, keys in orders.items()]
+    by_range = {row["_range"]: row for row in ranked.groupBy("_range").agg(*outlines).collect()}
+    ranks = []
+    for name in orders:
+        links = _link([by_range[n][name] if n in by_range else None for n in range(n_ranges)])
+        lowest_rank, offset = (F.get(constant_list(link, "bigint"), "_range") for link in links)
+        local = F.col(name)
+        ranks.append(F.when(local == 1, lowest_rank).otherwise(offset + local).alias(name))
+    return ranked.select(*frame.columns, *ranks)
+
+
+def _outline(rank: str, keys: Sequence[str]) -> Column:
+    """Aggregate a range to its size, its lowest and highest keys and the rank of the latter."""
+    key = F.struct(*keys)
+    return F.struct(
+        F.count("*").alias("n_rows"),
+        F.min_by(key, rank).alias("first_key"),
+        F.max_by(key, rank).alias("last_key"),
+        F.max(rank).alias("last_rank"),
+    )
+
+
+def _link(outlines: Sequence[Row | None]) -> tuple[list[int], list[int]]:
+    """For each range, the overall rank of its lowest key and the number of rows before it.
+
+    Only the lowest key of a range can tie with rows of earlier ranges.
+    """
+    lowest_ranks, offsets = [], []
+    n_before, last_key, last_rank = 0, None, 0
+    for outline in outlines:
+        goes_on = outline is not None and last_key is not None and _tie(outline.first_key, last_key)
+        lowest_ranks.append(last_rank if goes_on else n_before + 1)
+        offsets.append(n_before)
+        if outline is not None:
+            last_rank = lowest_ranks[-1] if outline.last_rank == 1 else n_before + outline.last_rank
+            last_key, n_before = outline.last_key, n_before + outline.n_rows
+    return lowest_ranks, offsets
+
+
+def _tie(left: Row, right: Row) -> bool:
+    """Whether two keys sort as equal, as two NaNs do in Spark."""
+    return all(a == b or (a != a and b != b) for a, b in zip(left, right))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.grouping import ordered_list
@@ -12,6 +13,23 @@ from tallyframe.operators.grouping import ordered_list
 SERIALS_PER_BLOCK = 1 << 20
 
 
+class DaySpan(NamedTuple):
+    """An inclusive range of calendar days."""
+
+    first: date
+    last: date
+
+    @classmethod
+    def of_year(cls, year: int) -> DaySpan:
+        """All days of a year."""
+        return cls(date(year, 1, 1), date(year, 12, 31))
+
+    @property
+    def n_days(self) -> int:
+        """The number of days in the span."""
+        return (self.last - self.first).days + 1
+
+
 def with_next_value(
     frame: DataFrame, entity: str, day: str, serial: str, value: str, name: str
 ) -> DataFrame:
@@ -33,26 +51,24 @@ def with_next_value(
     return marked.select(*frame.columns, linked.alias(name))
 
 
-def as_calendars(
-    frame: DataFrame, entity: str, day: str, value: str, first: date, last: date
-) -> DataFrame:
-    """Per entity, a ``calendar``: a list with a value or null for each day of the inclusive span.
+def as_calendars(frame: DataFrame, entity: str, day: str, value: str, span: DaySpan) -> DataFrame:
+    """Per entity, a ``calendar``: a list with a value or null for each day of the span.
 
     The frame holds each entity's day once. Calendars line up by position, so comparing series
     takes one joined row for each of them in place of one for each of their days.
     """
-    slot = F.datediff(day, F.lit(first)).alias("slot")
+    slot = F.datediff(day, F.lit(span.first)).alias("slot")
     packed = (
-        frame.where(F.col(day).between(first, last))
+        frame.where(F.col(day).between(*span))
         .groupBy(entity)
         .agg(ordered_list([slot], F.col(value).alias("value")).alias("days"))
     )
     days, nothing = F.col("days"), F.lit(None).cast(frame.schema[value].dataType)
 
-    def after_gap(entry, index):
+    def after_gap(entry: Column, index: Column) -> Column:
         gap = entry["slot"] - F.coalesce(F.get(days, index - 1)["slot"], F.lit(-1)) - 1
         return F.array_append(F.array_repeat(nothing, gap), entry["value"])
 
-    tail = F.array_repeat(nothing, (last - first).days - F.element_at(days, -1)["slot"])
+    tail = F.array_repeat(nothing, span.n_days - 1 - F.element_at(days, -1)["slot"])
     calendar = F.concat(F.flatten(F.transform(days, after_gap)), tail)
     return packed.select(entity, calendar.alias("calendar"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tallyframe.functions.arrays import as_rows, dot
 from tallyframe.functions.numbers import cents
 from tallyframe.functions.numerics import return_covariance
-from tallyframe.operators.series import as_calendars
+from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.budgets import as_problems, look_up_stocks, searchable, shares_text
 from tallyframe.plans.quotes import YEAR, good_closes
 from tallyframe.plans.risk import safest, scored_allocations
-from tallyframe.runtime import checkpoint
+from tallyframe.runtime import checkpoint, checkpoint_by
 from tallyframe.sources.tables import read_table
 
 
@@ -37,16 +37,13 @@ def walk_forward_allocation(
     if n_months < 1 or lookback_days < 3:
         raise ValueError("a back-test needs at least one month, and three days to look back on")
     requests = read_table(spark, data_dir, "invest_requests")
+    quotes = read_table(spark, data_dir, "daily_quotes")
     month_numbers = (first_month.year * 12 + first_month.month - 1 + n for n in range(n_months + 1))
     starts = [date(number // 12, number % 12 + 1, 1) for number in month_numbers]
-    quotes = read_table(spark, data_dir, "daily_quotes")
-    markets = checkpoint(_monthly_markets(requests, quotes, starts, lookback_days))
+    markets = checkpoint_by(_monthly_markets(requests, quotes, starts, lookback_days), "month")
 
-    positions = as_problems(requests).select(
-        "request_id",
-        "tolerance",
-        F.array_repeat(F.lit(0).cast("bigint"), F.size("weights")).alias("counts"),
-        F.col("target").alias("spare_cents"),
+    positions = as_problems(requests).selectExpr(
+        "request_id", "tolerance", "array_repeat(0L, size(weights)) as counts", "target spare_cents"
     )
     months = []
     for start in starts[:-1]:
@@ -71,55 +68,56 @@ def _monthly_markets(
 
     None of this depends on earlier decisions, so all months are prepared in one pass.
     """
-    first, last = starts[0] - timedelta(lookback_days), starts[-1] - timedelta(1)
-    closes = good_closes(quotes, (first.year, last.year))
-    days_before = F.lit([(start - first).days for start in starts])
+    span = DaySpan(starts[0] - timedelta(lookback_days), starts[-1] - timedelta(1))
+    closes = good_closes(quotes, (span.first.year, span.last.year))
+    days_before = F.lit([(start - span.first).days for start in starts])
 
     def latest_price(n_days: Column) -> Column:
         close = F.try_element_at(F.array_compact(F.slice("calendar", 1, n_days)), F.lit(-1))
         return searchable(cents(F.zeroifnull(close)))
 
-    histories = as_calendars(closes, "symbol", "quote_day", "close_price", first, last).withColumn(
+    histories = as_calendars(closes, "symbol", "quote_day", "close_price", span).withColumn(
         "history", F.struct("calendar", F.transform(days_before, latest_price).alias("prices"))
     )
-    number, n_stocks = F.col("month_no"), F.size("history")
+    number = F.col("month_no")
     since = days_before[number] - lookback_days + 1
     recent = F.transform("history", lambda stock: F.slice(stock["calendar"], since, lookback_days))
     return (
-        look_up_stocks(requests, histories, "history")
+        look_up_stocks(requests, histories, "history", span.n_days + len(starts))
         .select("*", F.posexplode(F.lit(starts[:-1])).alias("month_no", "month"))
         .select(
             "request_id",
             "month",
             F.transform("history", lambda stock: stock["prices"][number]).alias("weights"),
             F.transform("history", lambda stock: stock["prices"][number + 1]).alias("closing"),
-            F.flatten(recent).alias("recent"),
-            n_stocks.alias("n_stocks"),
+            return_covariance(F.flatten(recent), F.size("history")).alias("fit"),
         )
-        .withColumn("fit", return_covariance(F.col("recent"), F.col("n_stocks")))
-        .withColumn("matrix", as_rows("fit.covariance", "n_stocks"))
-        .drop("recent", "n_stocks", "fit")
+        .withColumn("matrix", as_rows("fit.covariance", F.size("weights")))
+        .drop("fit")
     )
 
 
 def _reinvest(positions: DataFrame, market: DataFrame) -> DataFrame:
     """The positions after one month's decision. A price of zero means that there is none yet."""
-    held = positions.select("request_id", "tolerance", "spare_cents", F.col("counts").alias("held"))
+    held = positions.selectExpr("request_id", "tolerance", "spare_cents", "counts as held")
     valued = held.join(market, "request_id").withColumn(
         "target", F.col("spare_cents") + dot("held", "weights", "bigint")
     )
     tradable = valued.where("matrix is not null and array_min(weights) > 0 and target >= 0")
     problems = tradable.select("request_id", "weights", "target", "tolerance", "matrix")
     chosen = safest(scored_allocations(problems, decimals=None))
-    counts = F.coalesce("counts", "held")
-    spare = F.coalesce(F.col("target") - F.col("total"), "spare_cents")
-    return valued.join(chosen, "request_id", "left").select(
-        "request_id",
-        "month",
-        "tolerance",
-        counts.alias("counts"),
-        "risk",
-        spare.alias("spare_cents"),
-        F.col("target").alias("start_value_cents"),
-        (spare + dot(counts, "closing", "bigint")).alias("end_value_cents"),
+    return (
+        valued.join(chosen, "request_id", "left")
+        .selectExpr(
+            "request_id",
+            "month",
+            "tolerance",
+            "closing",
+            "risk",
+            "coalesce(counts, held) as counts",
+            "coalesce(target - total, spare_cents) as spare_cents",
+            "target as start_value_cents",
+        )
+        .withColumn("end_value_cents", F.col("spare_cents") + dot("counts", "closing", "bigint"))
+        .drop("closing")
     )

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.aggregates import sum_where
 from tallyframe.functions.arrays import comma_joined
-from tallyframe.functions.numbers import cents, is_finite
+from tallyframe.functions.numbers import cents
 from tallyframe.operators import weighted_sums
 from tallyframe.operators.combinatorics import explode_range
 from tallyframe.operators.grouping import ordered_list
 from tallyframe.plans.quotes import YEAR, year_end_prices
-from tallyframe.runtime import checkpoint
+from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, spread
 from tallyframe.sources.tables import read_table
 
 MIN_PRICE = 0.01
@@ -25,13 +24,11 @@ MIN_PRICE = 0.01
 
 def is_valid_request() -> Column:
     """Whether a request has usable amounts and at least one stock, each with a usable price."""
-
-    def at_least(amount: Column, minimum: float) -> Column:
-        return is_finite(amount) & (amount >= minimum)
-
-    priced = F.forall("stocks.price", lambda price: at_least(price, MIN_PRICE))
-    funded = at_least(F.col("cash"), 0) & at_least(F.col("max_error"), 0)
-    return (funded & (F.size("stocks.price") > 0) & priced).eqNullSafe(True)
+    # Sorting puts a null price first, and Spark counts NaN as larger than infinity.
+    lowest_price = "get(sort_array(stocks.price), 0)"
+    are_finite = "greatest(cash, max_error, array_max(stocks.price)) < double('inf')"
+    usable = f"cash >= 0 and max_error >= 0 and {lowest_price} >= {MIN_PRICE}D and {are_finite}"
+    return F.expr(f"({usable}) is true")
 
 
 def searchable(amount_cents: Column) -> Column:
@@ -55,19 +52,27 @@ def allocations(problems: DataFrame, min_count: int = 0) -> DataFrame:
     return weighted_sums.solutions(problems, min_count=min_count, cap_partial_sums=True)
 
 
-def look_up_stocks(requests: DataFrame, by_symbol: DataFrame, value: str) -> DataFrame:
-    """Per valid request whose stocks are all listed, their ``value`` as a list in stock order."""
-    stocks = requests.where(is_valid_request()).select(
-        "request_id",
-        F.size("stocks.symbol").alias("n_stocks"),
-        F.posexplode("stocks.symbol").alias("index", "symbol"),
-    )
+def look_up_stocks(
+    requests: DataFrame, by_symbol: DataFrame, value: str, numbers_per_value: int = 1
+) -> DataFrame:
+    """The valid requests whose stocks are all listed, with their ``value`` as a list in order.
+
+    If the listing is small enough to broadcast, its values never pass through a shuffle.
+    """
+    listing, n_symbols = checkpoint_and_count(by_symbol.select("symbol", value))
+    with_first_stock = F.when(F.col("index") == 0, F.struct(*requests.columns))
     return (
-        stocks.join(by_symbol, "symbol")
+        spread(requests.where(is_valid_request()), "request_id")
+        .select("*", F.posexplode("stocks.symbol").alias("index", "symbol"))
+        .select("request_id", "index", "symbol", with_first_stock.alias("request"))
+        .join(broadcast_if_small(listing, n_symbols, numbers_per_value + 1), "symbol")
         .groupBy("request_id")
-        .agg(F.max("n_stocks").alias("n_stocks"), ordered_list(["index"], value)[value].alias(value))
-        .where(F.size(value) == F.col("n_stocks"))
-        .drop("n_stocks")
+        .agg(
+            F.first("request", ignorenulls=True).alias("request"),
+            ordered_list(["index"], value)[value].alias(value),
+        )
+        .select("request.*", value)
+        .where(F.size(value) == F.size("stocks"))
     )
 
 
@@ -117,39 +122,26 @@ def subset_sum_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fullest_allocation(spark: SparkSession, data_dir: str, max_spare_cents: int = 1000) -> DataFrame:
+def fullest_allocation(
+    spark: SparkSession, data_dir: str, max_spare_cents: int = 1000
+) -> DataFrame:
     """Each budget's costliest purchase that doesn't overspend; null if all leave too much over."""
-    budgets = as_problems(_requests(spark, data_dir)).withColumn("cash", F.col("target"))
-    # A band around its own middle covers the amounts from the cash less the spare up to the cash.
-    half_band = F.least(F.lit((max_spare_cents + 1) // 2), "cash")
-    problems = budgets.withColumns({"target": F.col("cash") - half_band, "tolerance": half_band})
-    fullest = (
-        weighted_sums.representative_solutions(problems)
-        .withColumn("spare_cents", F.col("cash") - F.col("total"))
-        .where(F.col("spare_cents") <= max_spare_cents)
-        .groupBy("request_id")
-        .agg(F.min(F.struct("spare_cents", "counts")).alias("best"))
-        .select("request_id", "best.*")
-    )
+    budgets = as_problems(_requests(spark, data_dir))
+    problems = budgets.withColumn("tolerance", F.lit(max_spare_cents))
+    fullest = weighted_sums.fullest_solutions(problems, "request_id")
     answered = budgets.join(fullest, "request_id", "left")
-    return answered.select("request_id", shares_text(), "spare_cents")
+    return answered.select("request_id", shares_text(), F.col("shortfall").alias("spare_cents"))
 
 
 def allocation_way_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many ways each budget can be spent just under, exactly at and just over its cash."""
     requests = _requests(spark, data_dir)
-    total, cash = F.col("total"), F.col("target")
-    sides = {"n_under": total < cash, "n_exact": total == cash, "n_over": total > cash}
-    counts = (
-        weighted_sums.representative_solutions(as_problems(requests))
-        .groupBy("request_id")
-        .agg(*(sum_where(side, "n_ways").alias(name) for name, side in sides.items()))
-    )
+    counts = weighted_sums.solution_counts(as_problems(requests), "request_id")
     none_found = F.when(F.col("is_valid"), 0)
     return (
         requests.select("request_id", is_valid_request().alias("is_valid"))
         .join(counts, "request_id", "left")
-        .withColumns({name: F.coalesce(name, none_found) for name in sides})
+        .withColumns({name: F.coalesce(name, none_found) for name in counts.columns[1:]})
     )
 
 
@@ -157,7 +149,6 @@ def market_priced_allocations(spark: SparkSession, data_dir: str, year: int = YE
     """The allocations of each budget if its stocks cost their last good close of a year."""
     requests = _requests(spark, data_dir)
     closing = year_end_prices(read_table(spark, data_dir, "daily_quotes"), year)
-    prices = closing.withColumn("weights", searchable(F.col("last_cents"))).where("weights > 0")
-    repriced = look_up_stocks(requests, prices, "weights")
-    problems = as_problems(requests).drop("weights").join(repriced, "request_id")
-    return _listing(allocations(checkpoint(problems)))
+    prices = closing.withColumn("prices", searchable(F.col("last_cents"))).where("prices > 0")
+    problems = as_problems(look_up_stocks(requests, prices, "prices"), "prices")
+    return _listing(allocations(problems.drop("weights").withColumnRenamed("prices", "weights")))

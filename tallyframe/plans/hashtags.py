@@ -12,6 +12,7 @@ from tallyframe.functions.numbers import n_choose
 from tallyframe.functions.text import hashtags
 from tallyframe.operators import itemsets
 from tallyframe.operators.combinatorics import combinations, permutations
+from tallyframe.operators.reach import widest_reaching_sets
 from tallyframe.plans.messages import messages_with
 from tallyframe.runtime import checkpoint
 from tallyframe.sources.tables import read_table
@@ -78,7 +79,7 @@ def best_hashtag_quintets(
     spark: SparkSession, data_dir: str, n_hashtags: int = 100, top: int = 20
 ) -> DataFrame:
     """The sets of five of the most used hashtags that between them reach the most messages."""
-    return itemsets.widest_reaching_sets(_baskets(spark, data_dir), n_hashtags, 5, top)
+    return widest_reaching_sets(_baskets(spark, data_dir), n_hashtags, 5, top)
 
 
 def frequent_hashtag_sets(

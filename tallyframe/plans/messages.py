@@ -24,7 +24,7 @@ def messages_with(lines: DataFrame, sign: str) -> DataFrame:
 def finance_messages(lines: DataFrame) -> DataFrame:
     """The messages that have a ``ticker``."""
     tagged = messages_with(lines, "$").withColumn("ticker", evaluated_once(first_cashtag("body")))
-    return tagged.where("ticker is not null")
+    return tagged.where("ticker != ''")
 
 
 def timed(parsed: DataFrame) -> DataFrame:

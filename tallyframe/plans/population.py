@@ -16,7 +16,7 @@ from tallyframe.operators.clustering import kmeans
 from tallyframe.operators.grouping import ordered_fold, ordered_list, subtotals, with_group_total
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.ranking import with_position, with_rank
-from tallyframe.sources.records import census_records, county_entries
+from tallyframe.sources.records import census_lines_of, census_records, county_entries
 from tallyframe.sources.tables import read_table
 
 FIRST_YEAR = 1969
@@ -93,8 +93,10 @@ def race_share_report(cohort: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return census_records(read_table(spark, data_dir, "census_lines"), skip_malformed=True)
+def _records(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
+    """The census records of the given years, or of all."""
+    lines = read_table(spark, data_dir, "census_lines")
+    return census_records(census_lines_of(lines, *years) if years else lines, skip_malformed=True)
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def county_sex_ratio(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, ages: tuple[int, int] = COHORT_AGES
 ) -> DataFrame:
     """Counties ranked by their men per woman in one year and age range."""
-    cohort = _records(spark, data_dir).where(in_cohort(year, ages))
+    cohort = _records(spark, data_dir, year).where(in_cohort(year, ages))
     return with_rank(sex_ratio_report(cohort, _lookup(spark, data_dir)), ["sexratio"], "sort_rank")
 
 
@@ -136,7 +138,7 @@ def county_race_share(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, ages: tuple[int, int] = COHORT_AGES
 ) -> DataFrame:
     """Counties ranked by their white and by their Black share in one year and age range."""
-    cohort = _records(spark, data_dir).where(in_cohort(year, ages))
+    cohort = _records(spark, data_dir, year).where(in_cohort(year, ages))
     report = race_share_report(cohort, _lookup(spark, data_dir))
     return with_rank(report, ["raceratio"], "sort_rank", within=["race"])
 
@@ -250,8 +252,7 @@ def county_growth_clusters(
     totals = [sum_where(F.col("year") == y, "population").alias(s) for s, y in zip(stages, years)]
     start, middle, end = map(F.col, stages)
     points = (
-        _records(spark, data_dir)
-        .where(F.col("year").isin(*years))
+        _records(spark, data_dir, *years)
         .groupBy("fips")
         .agg(*totals)
         .where(F.least(*stages) > 0)

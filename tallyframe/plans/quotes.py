@@ -6,22 +6,19 @@ whatever its prices, and its *good close* is that row's close if it is finite an
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import evaluated_once
-from tallyframe.functions.dates import quote_day
 from tallyframe.functions.numbers import cents, finite_or_null, is_finite, is_positive, log_return
-from tallyframe.functions.numerics import least_squares, ordered_pair_counts
-from tallyframe.operators.combinatorics import combinations
+from tallyframe.functions.numerics import least_squares, pair_outcomes
+from tallyframe.operators.combinatorics import subsets
 from tallyframe.operators.grouping import latest_rows, ordered_list, subtotals
 from tallyframe.operators.joins import band_join
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.ranking import top_rows
-from tallyframe.operators.series import as_calendars, with_next_value
-from tallyframe.runtime import broadcast_if_small, checkpoint, spread
+from tallyframe.operators.series import DaySpan, as_calendars, with_next_value
+from tallyframe.runtime import broadcast_if_small, checkpoint, checkpoint_and_count, spread
+from tallyframe.sources.records import QUOTE_DATES
 from tallyframe.sources.tables import read_table
 
 YEAR = 2013
@@ -31,15 +28,7 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 def dated(quotes: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """The rows with a readable date, in an inclusive range of years, with it as ``quote_day``."""
-    text = F.col("quote_date")
-    if years:
-        # Two digits are far cheaper to compare than a date is to parse, and one suffix is a test
-        # that Parquet can apply in the scan.
-        suffixes = [f"-{year % 100:02d}" for year in range(years[0], years[1] + 1) if year // 100 == 20]
-        only_one = len(suffixes) == 1
-        quotes = quotes.where(text.endswith(*suffixes) if only_one else text[-3:3].isin(suffixes))
-    with_day = quotes.withColumn("quote_date", evaluated_once(quote_day(text)))
-    return with_day.where(text.isNotNull()).withColumnRenamed("quote_date", "quote_day")
+    return QUOTE_DATES.decode(quotes, "quote_date", "quote_day", years)
 
 
 def with_clean_prices(quotes: DataFrame) -> DataFrame:
@@ -269,22 +258,14 @@ def price_band_partners(
 
 def profitable_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often buying a symbol on one day and selling it on any later day gained or lost."""
-    earlier_days = (
-        Window.partitionBy("symbol").orderBy("quote_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    from_lowest = log_return("close_price", F.min("close_price").over(earlier_days))
+    closes = ordered_list(["quote_day"], "close_price")["close_price"].alias("closes")
     return (
         good_closes(_quotes(spark, data_dir))
-        .withColumn("best_sale", from_lowest)
         .groupBy("symbol")
-        .agg(
-            F.expr("count(*) * (count(*) - 1) div 2").alias("n_pairs"),
-            ordered_list(["quote_day"], "close_price")["close_price"].alias("closes"),
-            F.max("best_sale").alias("best_log_return"),
-        )
+        .agg(F.expr("count(*) * (count(*) - 1) div 2").alias("n_pairs"), closes)
         .where("n_pairs > 0")
-        .withColumn("pairs", ordered_pair_counts(F.col("closes")))
-        .select("symbol", "n_pairs", "pairs.*", "best_log_return")
+        .withColumn("outcomes", pair_outcomes(F.col("closes")))
+        .select("symbol", "n_pairs", "outcomes.*")
     )
 
 
@@ -301,22 +282,25 @@ def steady_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_covariances(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The covariance of daily returns for each two symbols that some budget holds together."""
-    closes = good_closes(_quotes(spark, data_dir), (year, year))
+    closes, span = good_closes(_quotes(spark, data_dir), (year, year)), DaySpan.of_year(year)
     returns = closes.withColumn("log_return", next_close_return())
-    span = date(year, 1, 1), date(year, 12, 31)
-    calendars = checkpoint(as_calendars(returns, "symbol", "quote_day", "log_return", *span))
+    calendars, n_symbols = checkpoint_and_count(
+        as_calendars(returns, "symbol", "quote_day", "log_return", span)
+    )
+    calendars = broadcast_if_small(calendars, n_symbols, span.n_days)
 
     symbols = F.sort_array(F.array_distinct(F.array_compact("stocks.symbol"))).alias("symbols")
-    held = read_table(spark, data_dir, "invest_requests").select(symbols).distinct()
-    with_itself = held.select(F.explode("symbols").alias("k1")).withColumn("k2", F.col("k1"))
+    held = read_table(spark, data_dir, "invest_requests").select(symbols)
     pair = ["symbol_a", "symbol_b"]
-    pairs = combinations(held, "symbols", 2).unionByName(with_itself).toDF(*pair).distinct()
+    pairs = subsets(held, "symbols", 2).select("k1", F.coalesce("k2", "k1")).toDF(*pair).distinct()
     return (
-        spread(pairs, *pair)
+        spread(pairs)
         .join(calendars.toDF("symbol_a", "a"), "symbol_a", "left")
         .join(calendars.toDF("symbol_b", "b"), "symbol_b", "left")
         .select(*pair, "b", F.posexplode_outer("a").alias("day", "return_a"))
         .withColumn("return_b", F.get("b", "day"))
+        # The first day keeps a pair in the result even if its symbols have no day in common.
+        .where("zeroifnull(day) = 0 or (return_a is not null and return_b is not null)")
         .groupBy(*pair)
         .agg(
             F.regr_count("return_a", "return_b").alias("n_days"),

@@ -6,17 +6,15 @@ they are given, even if they are asymmetric or indefinite.
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import as_rows, dot, quadratic_form, symmetric_part, transposed
+from tallyframe.functions.arrays import as_rows, dot, evaluated_once, quadratic_form, transposed
 from tallyframe.functions.numbers import is_finite
 from tallyframe.functions.numerics import min_variance_mix, return_covariance, smallest_eigenvalue
 from tallyframe.operators.frontier import efficient_rows
 from tallyframe.operators.ranking import top_rows
-from tallyframe.operators.series import as_calendars
+from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.budgets import (
     allocations,
     as_problems,
@@ -25,7 +23,7 @@ from tallyframe.plans.budgets import (
     shares_text,
 )
 from tallyframe.plans.quotes import YEAR, good_closes, year_end_prices
-from tallyframe.runtime import checkpoint
+from tallyframe.runtime import spread
 from tallyframe.sources.tables import read_table
 
 RISK_DECIMALS = 6
@@ -38,36 +36,33 @@ def with_matrices(requests: DataFrame, cells: DataFrame) -> DataFrame:
     of a cell are dropped ahead of the shuffle, and only cells within the widest request's square
     are collected, so neither repeats nor strays can swell a group.
     """
-    n = F.col("n_stocks")
     valid = requests.where(is_valid_request()).withColumn("n_stocks", F.size("stocks.price"))
-
-    def lies_within(cell: Column, width: Column) -> Column:
-        return cell["row_no"].between(1, width) & cell["col_no"].between(1, width)
-
-    cell = F.struct("row_no", "col_no", "covariance")
+    is_near = "least(row_no, col_no) >= 1 and greatest(row_no, col_no) <= widest"
+    near_cells = f"collect_list(struct(row_no, col_no, covariance)) filter (where {is_near})"
     gathered = (
         cells.groupBy("request_id", "row_no", "col_no")
         .agg(F.max("covariance").alias("covariance"))
-        .withColumn("cell", F.when(lies_within(cell, valid.agg(F.max(n)).scalar()), cell))
+        .withColumn("widest", valid.agg(F.max("n_stocks")).scalar())
         .groupBy("request_id")
-        .agg(F.count("*").alias("n_cells"), F.sort_array(F.collect_list("cell")).alias("cells"))
+        .agg(F.count("*").alias("n_cells"), F.expr(f"sort_array({near_cells}) as cells"))
     )
-    inside = F.filter("cells", lambda cell: lies_within(cell, n))["covariance"]
-    n_finite = F.array_size(F.filter("values", is_finite))
+    inside = F.expr("filter(cells, c -> greatest(c.row_no, c.col_no) <= n_stocks).covariance")
+    n_finite = F.zeroifnull(F.array_size(F.filter("inside", is_finite)))
     return (
-        valid.join(gathered, "request_id", "left")
-        .withColumn("values", inside)
-        .withColumn("n_missing", n.cast("bigint") * n - F.zeroifnull(n_finite))
-        .withColumn("n_stray", F.zeroifnull(F.col("n_cells") - F.array_size("values")))
-        .withColumn("matrix", F.expr("if(n_missing + n_stray = 0, values, null)"))
-        .drop("n_cells", "cells", "values")
+        spread(valid, "request_id")
+        .join(gathered, "request_id", "left")
+        .withColumn("inside", evaluated_once(inside))
+        .withColumn("n_missing", F.expr("bigint(n_stocks) * n_stocks") - n_finite)
+        .withColumn("n_stray", F.expr("zeroifnull(n_cells - array_size(inside))"))
+        .withColumn("matrix", evaluated_once(F.expr("if(n_missing + n_stray = 0, inside, null)")))
+        .drop("n_cells", "cells", "inside")
     )
 
 
-def advised_problems(requests: DataFrame, cells: DataFrame) -> DataFrame:
+def advised_problems(requests: DataFrame, cells: DataFrame, *carried: str) -> DataFrame:
     """The valid requests that have a complete matrix, as problems that carry it row by row."""
     complete = with_matrices(requests, cells).where("matrix is not null")
-    return as_problems(complete, as_rows("matrix", "n_stocks").alias("matrix"))
+    return as_problems(complete, as_rows("matrix", "n_stocks").alias("matrix"), *carried)
 
 
 def scored_allocations(problems: DataFrame, decimals: int | None = RISK_DECIMALS) -> DataFrame:
@@ -76,16 +71,17 @@ def scored_allocations(problems: DataFrame, decimals: int | None = RISK_DECIMALS
     return allocations(problems).withColumn("risk", F.round(risk, decimals) if decimals else risk)
 
 
-def safest(scored: DataFrame) -> DataFrame:
+def safest(scored: DataFrame, *carried: str) -> DataFrame:
     """Each request's allocation with the lowest risk; ties go to the smaller counts."""
-    best = F.min(F.struct("risk", "counts", "total")).alias("best")
-    chosen = scored.groupBy("request_id").agg(best, F.count("*").alias("n_allocations"))
-    return chosen.select("request_id", "best.*", "n_allocations")
+    options = scored.withColumn("best", F.struct("risk", "counts", "total"))
+    by_request = options.groupBy("request_id", *carried)
+    chosen = by_request.agg(F.min("best").alias("best"), F.count("*").alias("n_allocations"))
+    return chosen.select("request_id", *carried, "best.*", "n_allocations")
 
 
 def offers(requests: DataFrame, cells: DataFrame, n_offers: int) -> DataFrame:
     """Each request's ``n_offers`` allocations with the lowest risk under its adviser's matrix."""
-    scored = scored_allocations(checkpoint(advised_problems(requests, cells)))
+    scored = scored_allocations(advised_problems(requests, cells))
     best = top_rows(scored, ["risk", "counts"], n_offers, "offer_no", within=["request_id"])
     return best.select("request_id", "offer_no", shares_text(), "risk")
 
@@ -96,7 +92,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def lowest_risk_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safest way to invest each valid budget that has a complete risk matrix."""
-    problems = checkpoint(advised_problems(*_inputs(spark, data_dir)))
+    problems = advised_problems(*_inputs(spark, data_dir))
     return safest(scored_allocations(problems)).select(
         "request_id", shares_text(), F.col("total").alias("cost_cents"), "risk", "n_allocations"
     )
@@ -106,18 +102,17 @@ def history_risk_allocation(spark: SparkSession, data_dir: str, year: int = YEAR
     """The safest way to invest each budget, by how its stocks moved on their common days."""
     requests = read_table(spark, data_dir, "invest_requests")
     closes = good_closes(read_table(spark, data_dir, "daily_quotes"), (year, year))
-    span = date(year, 1, 1), date(year, 12, 31)
-    calendars = as_calendars(closes, "symbol", "quote_day", "close_price", *span)
-    n_stocks = F.size("calendar")
+    span = DaySpan.of_year(year)
+    calendars = as_calendars(closes, "symbol", "quote_day", "close_price", span)
+    fit = return_covariance(F.flatten("calendar"), F.size("stocks"))
     estimates = (
-        look_up_stocks(requests, calendars, "calendar")
-        .withColumn("fit", return_covariance(F.flatten("calendar"), n_stocks))
-        .select("request_id", "fit.n_returns", as_rows("fit.covariance", n_stocks).alias("matrix"))
+        look_up_stocks(requests, calendars, "calendar", span.n_days)
+        .withColumn("fit", evaluated_once(fit))
+        .where("fit.covariance is not null")
     )
-    problems = checkpoint(as_problems(requests).join(estimates, "request_id"))
-    chosen = safest(scored_allocations(problems.where("matrix is not null"), decimals=None))
-    answered = problems.select("request_id", "n_returns").join(chosen, "request_id")
-    return answered.select("request_id", "n_returns", shares_text(), "risk")
+    matrix = as_rows("fit.covariance", F.size("stocks")).alias("matrix")
+    scored = scored_allocations(as_problems(estimates, "fit.n_returns", matrix), decimals=None)
+    return safest(scored, "n_returns").select("request_id", "n_returns", shares_text(), "risk")
 
 
 def allocation_frontier(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -125,10 +120,8 @@ def allocation_frontier(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     requests, cells = _inputs(spark, data_dir)
     prices = year_end_prices(read_table(spark, data_dir, "daily_quotes"), year)
     gains = prices.withColumn("gains", F.col("last_cents") - F.col("first_cents"))
-    problems = advised_problems(requests, cells).join(
-        look_up_stocks(requests, gains, "gains"), "request_id"
-    )
-    scored = scored_allocations(checkpoint(problems)).select(
+    problems = advised_problems(look_up_stocks(requests, gains, "gains"), cells, "gains")
+    scored = scored_allocations(problems).select(
         "request_id", shares_text(), "risk", dot("counts", "gains", "bigint").alias("gain_cents")
     )
     return efficient_rows(scored, ["request_id"], cost="risk", benefit="gain_cents")
@@ -142,13 +135,12 @@ def risk_matrix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_missing",
         "n_stray",
         (F.col("matrix") == transposed("matrix", "n_stocks")).alias("is_symmetric"),
-        smallest_eigenvalue(symmetric_part("matrix", "n_stocks")).alias("min_eigenvalue"),
+        smallest_eigenvalue(F.col("matrix")).alias("min_eigenvalue"),
     )
 
 
 def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each budget's long-only fractional mix whose risk no shift between its stocks can lower."""
-    marginals = F.transform(as_rows("matrix", "n_stocks"), lambda row: dot(row, "weight"))
     stocks = F.arrays_zip(
         F.sequence(F.lit(1), "n_stocks").alias("stock_no"),
         F.col("stocks.symbol").alias("symbol"),
@@ -158,9 +150,8 @@ def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_matrices(*_inputs(spark, data_dir))
         .where("matrix is not null")
-        .withColumn("matrix", symmetric_part("matrix", "n_stocks"))
-        .withColumn("weight", min_variance_mix(F.col("matrix")))
-        .withColumn("marginal_risk", marginals)
+        .withColumn("mix", min_variance_mix(F.col("matrix")))
+        .select("*", "mix.*")
         .select("request_id", stocks.alias("stocks"), dot("weight", "marginal_risk").alias("risk"))
         .select("request_id", F.inline("stocks"), "risk")
     )

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.cyclic import CyclicGroup
 from tallyframe.functions.dates import utc_day
-from tallyframe.operators.combinatorics import ordered_pairs
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.operators.heavy_hitters import heavy_hitters, summarise
 from tallyframe.plans.messages import finance_messages
-from tallyframe.runtime import checkpoint
+from tallyframe.runtime import checkpoint, checkpoint_and_measure
 from tallyframe.sources.tables import read_table
 
 DEFAULT_SPEC = SketchSpec.sized(confidence=90, error=0.01)
@@ -77,29 +75,39 @@ def sketch_error_audit(
 ) -> DataFrame:
     """How far estimates overshoot the exact counts, for each confidence and error of a sketch.
 
-    The arrivals are counted once, and all sketches are built from and checked against the counts.
+    A sketch of lower confidence is the first rows of a deeper one of the same width. So only the
+    deepest are built, and one pass over the exact counts checks all settings.
     """
-    counts = checkpoint(key_counts(_arrivals(spark, data_dir)))
-    n_rows = counts.agg(F.sum("actual")).first()[0] or 0
-
-    def audit(confidence: int, inverse_error: int) -> DataFrame:
-        spec = SketchSpec.sized(confidence, 1 / inverse_error)
-        sketch = Sketches.build(counts, "item_key", spec, weight="actual")
-        return sketch.estimate(counts, "item_key").selectExpr(
-            f"{confidence} as confidence",
-            f"{inverse_error} as inverse_eps",
-            f"{spec.depth} as depth",
-            f"{spec.width} as width",
-            f"{n_rows}L as n_rows",
-            "count(*) as n_keys",
-            "count_if(estimate < actual) as n_under",
-            f"count_if(estimate - actual > {n_rows // inverse_error}) as n_beyond",
-            "max(estimate - actual) as max_excess",
-            "avg(estimate - actual) as mean_excess",
-        )
-
-    audits = [audit(c, inverse_error) for c in confidences for inverse_error in inverse_errors]
-    return reduce(DataFrame.unionByName, audits)
+    counts, measured = checkpoint_and_measure(
+        key_counts(_arrivals(spark, data_dir)), n_rows=F.zeroifnull(F.sum("actual"))
+    )
+    probed, findings = counts, []
+    for inverse_error in inverse_errors:
+        deepest = SketchSpec.sized(max(confidences), 1 / inverse_error)
+        sketch = Sketches.build(counts, "item_key", deepest, weight="actual")
+        probed = sketch.counters(probed, "item_key", f"counters{inverse_error}")
+        findings += [_findings(c, inverse_error, measured["n_rows"]) for c in confidences]
+    return probed.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
+
+
+def _findings(confidence: int, inverse_error: int, n_rows: int) -> Column:
+    """Aggregate the probed keys to one setting's row of the audit."""
+    spec = SketchSpec.sized(confidence, 1 / inverse_error)
+    counters = ", ".join(f"counters{inverse_error}[{row}]" for row in range(spec.depth))
+    excess = f"(least({counters}, null) - actual)"
+    fields = [
+        f"{confidence} as confidence",
+        f"{inverse_error} as inverse_eps",
+        f"{spec.depth} as depth",
+        f"{spec.width} as width",
+        f"{n_rows}L as n_rows",
+        "count(*) as n_keys",
+        f"count_if({excess} < 0) as n_under",
+        f"count_if({excess} > {n_rows // inverse_error}) as n_beyond",
+        f"max({excess}) as max_excess",
+        f"avg({excess}) as mean_excess",
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def sketch_heavy_hitters(
@@ -114,13 +122,11 @@ def sketch_rolling_week(
     spark: SparkSession, data_dir: str, spec: SketchSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """For each day and key seen on it, the key's frequency by the last seven daily sketches."""
-    counts = with_seen_day(_arrivals(spark, data_dir)).groupBy("seen_day", "item_key").count()
-    days = Sketches.build(counts, "item_key", spec, by=["seen_day"], weight="count")
-    weeks = days.trailing("seen_day", 7)
-    estimates = weeks.estimate(counts.where("count > 0"), "item_key")
-    return estimates.join(weeks.totals("week_rows"), "seen_day", "left").select(
-        "seen_day", "item_key", "week_rows", "estimate"
-    )
+    arrivals = with_seen_day(_arrivals(spark, data_dir))
+    days = Sketches.build(arrivals, "item_key", spec, by=["seen_day"])
+    weeks = days.trailing("seen_day", 7).checkpointed()
+    active = arrivals.select("seen_day", "item_key").distinct()
+    return weeks.estimate(weeks.with_totals(active, "week_rows"), "item_key")
 
 
 def sketch_join_sizes(
@@ -128,12 +134,8 @@ def sketch_join_sizes(
 ) -> DataFrame:
     """For each two feeds, how many pairs of their rows have equal keys, by their sketches alone."""
     named = _arrivals(spark, data_dir).where("feed is not null")
-    feeds = Sketches.build(named, "item_key", spec, by=["feed"]).checkpointed()
-    pairs = ordered_pairs(feeds.totals("rows"), "feed", with_itself=True)
-    estimate = F.zeroifnull("estimate").cast("bigint").alias("estimate")
-    return pairs.join(feeds.inner_products(), ["feed_a", "feed_b"], "left").select(
-        "feed_a", "feed_b", "rows_a", "rows_b", estimate
-    )
+    pairs = Sketches.build(named, "item_key", spec, by=["feed"]).checkpointed().inner_products()
+    return pairs.withColumn("estimate", F.col("estimate").cast("bigint"))
 
 
 def ticker_mention_estimates(
@@ -142,11 +144,8 @@ def ticker_mention_estimates(
     """Each ticker's messages in each hourly file, as that file's sketch estimates them."""
     tagged = finance_messages(read_table(spark, data_dir, "message_lines"))
     counts = checkpoint(tagged.groupBy("file_name", "ticker").count())
-    files = Sketches.build(counts, "ticker", spec, by=["file_name"], weight="count")
-    estimates = files.estimate(counts, "ticker")
-    return estimates.join(files.totals("file_messages"), "file_name", "left").select(
-        "file_name", "ticker", "file_messages", "estimate"
-    )
+    files = Sketches.build(counts, "ticker", spec, by=["file_name"], weight="count").checkpointed()
+    return files.estimate(files.with_totals(counts.drop("count"), "file_messages"), "ticker")
 
 
 def cyclic_checksums(

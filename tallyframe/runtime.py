@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+# Rows times the numbers or short texts in each row: some tens of megabytes as a hash table.
+MAX_BROADCAST_VALUES = 4_000_000
+
+# What the jobs ask of a session that they start themselves.
+SESSION_SETTINGS = {
+    # Split a hot key's side of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark clear away a checkpoint of this run once no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep the state of streams off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def start_session(app_name: str = "tallyframe") -> SparkSession:
     """A session for running jobs; the master and the sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -46,6 +55,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_measure(
+    frame: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a frame, and take whole-table aggregates of its rows as they are written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(frame.observe(observation, *named)), observation.get
+
+
+def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame, and count its rows as they are written."""
+    stored, measured = checkpoint_and_measure(frame, n_rows=F.count("*"))
+    return stored, measured["n_rows"]
+
+
+def checkpoint_by(frame: DataFrame, key: str) -> DataFrame:
+    """Compute ``frame`` once into a table of which each value of ``key`` can be read on its own."""
+    folder = new_shared_folder(frame.sparkSession, f"by-{key}")
+    frame.write.partitionBy(key).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,6 +92,9 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a narrow frame that holds at most ``max_rows`` rows, if that is few enough."""
-    return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
+def broadcast_if_small(frame: DataFrame, max_rows: int, values_per_row: int = 4) -> DataFrame:
+    """Mark a frame of at most ``max_rows`` rows for broadcast if that is few enough.
+
+    A larger one comes back as it is, and is joined through a shuffle.
+    """
+    return F.broadcast(frame) if max_rows * values_per_row <= MAX_BROADCAST_VALUES else frame

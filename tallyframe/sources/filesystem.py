@@ -1,31 +1,47 @@
-"""Path lookups on whichever file system Spark is configured for."""
+"""Path lookups and small notes on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _glob(spark: SparkSession, pattern: str):
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return file_system.globStatus(hadoop_path) or []
-
-
 def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches a glob pattern."""
-    return len(_glob(spark, pattern)) > 0
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    return sorted(match.getPath().toString() for match in _glob(spark, pattern))
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if there is no such folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
 def path_depth(spark: SparkSession, path: str) -> int:
     """The number of folders between the root of the file system and a path, itself included."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.makeQualified(hadoop_path).depth()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file, which must not exist yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_note` stored."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,6 @@ class FieldType:
 
     def accepts(self, text: Column) -> Column:
         """Whether the text is spelled as it must be and its value lies in the type's range."""
-        if self.pattern is None:
-            return F.lit(True)
         value = text.try_cast(self.spark_type)
         in_range = is_finite(value) if self.spark_type == "double" else value.isNotNull()
         return text.rlike(rf"^(?:{self.pattern})\z") & in_range
@@ -81,22 +80,31 @@ class FixedWidth(Layout):
 
     spans: Sequence[Span]
 
+    def __post_init__(self) -> None:
+        for before, span in pairwise(self.spans):
+            if span.start < before.start + before.length:
+                raise ValueError(f"field {span.name} overlaps the field before it")
+
     def inspect(self, lines: DataFrame) -> DataFrame:
         line = F.col("raw_line")
-        fields = [
-            F.substring(line, span.start, span.length).try_cast(span.spark_type).alias(span.name)
-            for span in self.spans
-        ]
-        return lines.select("*", *fields, line.rlike(self._pattern()).alias(WELL_FORMED))
+        is_ascii = evaluated_once(line.rlike(self._pattern(r"\p{ASCII}")))
+        well_formed = F.col("_is_ascii") | line.rlike(self._pattern("."))
+        return lines.withColumn("_is_ascii", is_ascii).select(
+            *lines.columns, *map(self._field, self.spans), well_formed.alias(WELL_FORMED)
+        )
 
-    def _pattern(self) -> str:
+    @staticmethod
+    def _field(span: Span) -> Column:
+        """An ASCII line is cut by bytes, which spares counting its characters for every field."""
+        place = f"{span.start}, {span.length}"
+        text = f"if(_is_ascii, string(substr(binary(raw_line), {place})), substr(raw_line, {place}))"
+        return F.expr(f"try_cast({text} as {span.spark_type}) as `{span.name}`")
+
+    def _pattern(self, any_character: str) -> str:
         pattern, position = "(?s)^", 1
         for span in self.spans:
-            if span.start < position:
-                raise ValueError(f"field {span.name} overlaps the field before it")
-            if span.start > position:
-                pattern += f".{{{span.start - position}}}"
-            pattern += f"{'[0-9]' if span.digits else '.'}{{{span.length}}}"
+            pattern += any_character * (span.start - position)
+            pattern += (r"\d" if span.digits else any_character) * span.length
             position = span.start + span.length
         return pattern
 
@@ -108,16 +116,20 @@ class _Split(Layout):
 
     @abstractmethod
     def _pieces(self, line: Column) -> Column:
-        """The line's fields as a list of texts."""
+        """The line as a list of texts that starts with the declared fields."""
+
+    @abstractmethod
+    def _holds_a_field(self, piece: Column) -> Column:
+        """Whether the piece after the declared fields, which may be null, amounts to one more."""
 
     def inspect(self, lines: DataFrame) -> DataFrame:
-        pieces = F.col("_pieces")
-        n_pieces, n_fields = F.size(pieces), len(self.fields)
-        well_formed = n_pieces >= n_fields if self.allow_extra_fields else n_pieces == n_fields
+        *texts, rest = (F.get("_pieces", index) for index in range(len(self.fields) + 1))
+        is_complete, has_more = texts[-1] != "", self._holds_a_field(rest)
+        well_formed = is_complete | has_more if self.allow_extra_fields else is_complete & ~has_more
         values = []
-        for index, (name, field_type) in enumerate(self.fields.items()):
-            text = F.get(pieces, index)
-            well_formed &= field_type.accepts(text)
+        for text, (name, field_type) in zip(texts, self.fields.items()):
+            if field_type.pattern is not None:
+                well_formed &= field_type.accepts(text)
             values.append(text.try_cast(field_type.spark_type).alias(name))
         return lines.withColumn("_pieces", evaluated_once(self._pieces(F.col("raw_line")))).select(
             *lines.columns, *values, well_formed.eqNullSafe(True).alias(WELL_FORMED)
@@ -130,10 +142,15 @@ class Delimited(_Split):
 
     separator: str = "\t"
 
-    def _pieces(self, line: Column) -> Column:
+    def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator.isalnum():
             raise ValueError("the separator must be one character that is no letter or digit")
-        return F.split(F.rtrim(line, F.lit(self.separator)), "\\" + self.separator)
+
+    def _pieces(self, line: Column) -> Column:
+        return F.split(line, "\\" + self.separator, len(self.fields) + 1)
+
+    def _holds_a_field(self, piece: Column) -> Column:
+        return piece.isNotNull() & (F.replace(piece, F.lit(self.separator)) != "")
 
 
 @dataclass(frozen=True)
@@ -142,3 +159,6 @@ class SpaceSeparated(_Split):
 
     def _pieces(self, line: Column) -> Column:
         return F.regexp_extract_all(line, F.lit(r"[^\x00-\x20](?:[^ ]*[^\x00-\x20])?"), 0)
+
+    def _holds_a_field(self, piece: Column) -> Column:
+        return piece.isNotNull()

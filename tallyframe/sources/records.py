@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.sources.days import DayFormat
 from tallyframe.sources.layouts import (
     INTEGER,
     NUMBER,
@@ -36,6 +40,7 @@ COUNTY = Delimited(
 )
 MESSAGE = Delimited({"id": SERIAL_NUMBER, "user_id": TEXT, "body": TEXT, "created_at": TEXT})
 EMPLOYEE = SpaceSeparated({"name": TEXT, "age": INTEGER, "income": NUMBER})
+QUOTE_DATES = DayFormat(("d-MMM-yy", "dd-MMM-yy"))
 
 
 def vector_layout(width: int) -> Delimited:
@@ -44,6 +49,11 @@ def vector_layout(width: int) -> Delimited:
     return Delimited(fields, allow_extra_fields=False)
 
 
+def census_lines_of(lines: DataFrame, *years: int) -> DataFrame:
+    """The census lines of some years. A line starts with its year, so Parquet can skip the rest."""
+    return lines.where(reduce(or_, (F.col("raw_line").startswith(f"{y:04d}") for y in years)))
+
+
 def census_records(lines: DataFrame, *, skip_malformed: bool = False) -> DataFrame:
     """Typed census records. Columns that come with the lines, such as the file name, stay."""
     return CENSUS.decode(lines, skip_malformed=skip_malformed).select(

@@ -1,6 +1,7 @@
 """Writers for tab-separated text and for one folder of text per key.
 
-A writer fails if its folder exists, unless it is told to replace that output.
+A writer fails if its folder exists. Outputs that a rerun is to replace are written as revisions;
+see :mod:`tallyframe.sources.revisions`.
 """
 
 from __future__ import annotations
@@ -10,55 +11,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.runtime import parallelism, spread
+from tallyframe.operators.ranking import ROW_BITS
+from tallyframe.runtime import broadcast_if_small, parallelism, spread
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def save_mode(replace: bool) -> str:
-    """Spark's name for replacing an earlier output, or for refusing to."""
-    return "overwrite" if replace else "errorifexists"
-
-
 def fits_tsv(columns: Sequence[str]) -> Column:
     """Whether the values are free of tabs and line breaks, which unquoted text can't carry."""
-    return ~F.concat_ws("", *columns).rlike("[\t\r\n]")
+    breaks = [rf"contains(`{name}`, '\{letter}')" for name in columns for letter in "trn"]
+    return F.expr(f"({' or '.join(['false', *breaks])}) is not true")
 
 
 def tsv_line(frame: DataFrame, columns: Sequence[str]) -> Column:
     """The columns as one line, with null as an empty field. Fails on a value that doesn't fit."""
-    line = F.concat_ws("\t", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
+    line = F.concat_ws("\t", *(F.expr(f"coalesce(string(`{name}`), '')") for name in columns))
     texts = [name for name, dtype in frame.dtypes if name in columns and dtype == "string"]
     complaint = F.concat(F.lit("a value holds a tab or a line break: "), line)
     return F.when(fits_tsv(texts), line).otherwise(F.raise_error(complaint))
 
 
-def write_tsv(frame: DataFrame, path: str, *, replace: bool = False) -> None:
-    """Write headerless, unquoted, untrimmed text. Files in name order keep the frame's order."""
-    line = F.col("line")
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a frame of one text column. Files in name order keep the frame's order."""
     # Readers drop a byte order mark that opens a file, so a value that starts with one needs two.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    prefix = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    lines = frame.select(tsv_line(frame, frame.columns).alias("line"))
-    lines.select(F.concat(prefix, line)).write.mode(save_mode(replace)).text(path)
+    opens_file = f"monotonically_increasing_id() % {1 << ROW_BITS} = 0"
+    at_risk = f"{opens_file} and startswith(line, '{BYTE_ORDER_MARK}')"
+    guarded = lines.toDF("line").selectExpr(f"if({at_risk}, '{BYTE_ORDER_MARK}' || line, line)")
+    guarded.write.text(path)
+
+
+def write_tsv(frame: DataFrame, path: str) -> None:
+    """Write headerless, unquoted, untrimmed text with tabs between the columns."""
+    write_lines(frame.select(tsv_line(frame, frame.columns)), path)
 
 
-def write_keyed_lines(lines: DataFrame, path: str, key: str, *, replace: bool = False) -> None:
+def write_keyed_lines(lines: DataFrame, path: str, key: str) -> None:
     """Write a key and a text column, as they are partitioned, to folders ``<key>=<value>``."""
-    writer = lines.write.option("partitionOverwriteMode", "static").mode(save_mode(replace))
-    writer.partitionBy(key).text(path)
+    lines.write.partitionBy(key).text(path)
 
 
-def gather_by_key(frame: DataFrame, key: str) -> DataFrame:
+def gather_by_key(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Bring each key's rows together for writing, but share a large key out among several tasks.
 
-    Small keys get one file each. A key with more than a task's fair share of the rows gets as many
-    files as it has shares. Fewer such keys than tasks can exist, so their list is safe to
-    broadcast. The frame is read twice; checkpoint one that is costly to compute.
+    Small keys get one file each. A key with more than a task's fair share of the ``n_rows`` gets a
+    file for each share. The frame is read twice; checkpoint one that is costly to compute.
     """
-    sizes = frame.groupBy(key).count()
-    fair_share = sizes.agg(F.sum("count")).scalar() / parallelism(frame.sparkSession)
-    large = sizes.select(key, F.ceil(F.col("count") / fair_share).alias("_shares"))
-    marked = frame.join(F.broadcast(large.where("_shares > 1")), key, "left")
-    marked = marked.withColumn("_share", F.spark_partition_id() % F.col("_shares"))
-    return spread(marked, key, "_share").select(*frame.columns)
+    n_tasks = parallelism(frame.sparkSession)
+    n_shares = F.ceil(F.count("*") * n_tasks / max(n_rows, 1)).alias("_n_shares")
+    large = frame.groupBy(key).agg(n_shares).where("_n_shares > 1")
+    marked = frame.join(broadcast_if_small(large, max_rows=n_tasks), key, "left")
+    shared_out = marked.withColumn("_share", F.monotonically_increasing_id() % F.col("_n_shares"))
+    return spread(shared_out, key, "_share").select(*frame.columns)

@@ -2,68 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.grouping import latest_rows
-from tallyframe.sources.filesystem import matching_paths
+from tallyframe.sources.revisions import Revisions
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One row per key, stored as numbered revisions that each hold the rows that changed.
+    """One row per key, stored as revisions that each hold the rows that changed.
 
-    An update costs as much as its own rows, not as much as the table. A revision counts once
-    Spark has marked its folder as complete, so a writer that dies leaves the table as it was, and
-    writing a revision again does no harm. Every ``snapshot_every``-th revision holds all rows,
-    which keeps reads short. Folders before the latest snapshot are no longer read; clearing them
-    away is left to the owner of the storage.
-
-    Of the rows of a key, the one with the highest ``newest_by`` stands.
+    Of the rows of a key, the one with the highest ``newest_by`` stands. An update costs as much as
+    its own rows, not as much as the table, and writing a revision again does no harm. To keep reads
+    short, every ``merge_every``-th revision takes in the ones before it, every ``merge_every``-th
+    of those the merged ones, and so on.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
     newest_by: str = "revision"
-    snapshot_every: int = 16
+    merge_every: int = 16
 
-    def next_revision(self, spark: SparkSession) -> int:
-        """The number after that of the last complete revision."""
-        return max(self._folders(spark), default=-1) + 1
+    def revisions(self, spark: SparkSession) -> Revisions:
+        """The folders that the table is stored in."""
+        return Revisions(spark, self.path)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given revision."""
-        folders = self._live_folders(spark, before)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as it stands."""
+        folders = self.revisions(spark).live().values()
         rows = self._rows(spark, folders)
         return (self._standing(rows) if len(folders) > 1 else rows).drop("revision")
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert new keys and replace known ones. ``rows`` holds each key at most once."""
-        spark = rows.sparkSession
-        folders = self._live_folders(spark, revision)
-        rows, kind = rows.withColumn("revision", F.lit(revision).cast("bigint")), "changes"
-        if len(folders) >= self.snapshot_every:
-            rows, kind = self._standing(self._rows(spark, folders).unionByName(rows)), "snapshot"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{revision:010d}-{kind}")
-
-    def _folders(self, spark: SparkSession) -> dict[int, str]:
-        names = [marker.split("/")[-2] for marker in matching_paths(spark, f"{self.path}/*/_SUCCESS")]
-        return {int(name.split("-")[0]): f"{self.path}/{name}" for name in names}
+    def upsert(self, rows: DataFrame, revision: int, **companions: DataFrame) -> None:
+        """Insert new keys and replace known ones. ``rows`` holds each key at most once.
 
-    def _live_folders(self, spark: SparkSession, before: int | None) -> list[str]:
-        live: list[str] = []
-        for revision, folder in self._folders(spark).items():
-            if before is None or revision < before:
-                live = [folder] if folder.endswith("snapshot") else [*live, folder]
-        return live
-
-    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, revision bigint").parquet(*folders)
+        Any ``companions`` are stored under their names in the revision's folder, and so are
+        committed together with the rows or not at all.
+        """
+        spark = rows.sparkSession
+        revisions, since = self.revisions(spark), self._first_taken_in(revision)
+        rows = rows.withColumn("revision", F.lit(revision).cast("bigint"))
+        if since < revision:
+            earlier = [path for n, path in revisions.live().items() if since <= n <= revision]
+            rows = self._standing(self._rows(spark, earlier).unionByName(rows))
+        with revisions.writing(revision, since) as folder:
+            for name, frame in {"rows": rows, **companions}.items():
+                frame.write.parquet(f"{folder}/{name}")
+
+    def _first_taken_in(self, revision: int) -> int:
+        span = 1
+        while self.merge_every > 1 and (revision + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return revision + 1 - span
+
+    def _rows(self, spark: SparkSession, folders: Collection[str]) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, revision bigint")
+        return reader.parquet(*(f"{folder}/rows" for folder in folders))
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, self.newest_by)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallyframe.sources.filesystem import any_path_matches, read_note, write_note
 from tallyframe.sources.tables import LINES, SCHEMAS
 
 # By default Spark silently ignores a file that was last modified a week before the newest one.
@@ -33,8 +35,19 @@ class Inbox:
         """The rows of arriving Parquet files, under the declared schema of an input table."""
         return self._reader(spark, SCHEMAS[table]).parquet(self.path)
 
-    def start(self, writer: DataStreamWriter, store: str) -> StreamingQuery:
-        """Start a query at this inbox's pace, with its progress kept in ``store``."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, store: str, **parameters: object
+    ) -> StreamingQuery:
+        """Start a query at this inbox's pace, with its progress kept in ``store``.
+
+        ``parameters`` are those that give the query's state its meaning. They are recorded on the
+        first start, and a restart with other values is refused.
+        """
+        note, wanted = f"{store}/parameters.json", json.dumps(parameters, sort_keys=True)
+        if not any_path_matches(spark, note):
+            write_note(spark, note, wanted)
+        elif (recorded := read_note(spark, note)) != wanted:
+            raise ValueError(f"the stream in {store} began with {recorded}, not with {wanted}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{store}/progress").trigger(**trigger).start()
 

@@ -32,7 +32,7 @@ def start_routing(spark: SparkSession, inbox: Inbox, store: str) -> StreamingQue
     )
     gathered = spread(lines, "ticker", "writer").drop("writer")
     writer = gathered.writeStream.format("text").option("path", f"{store}/by_ticker")
-    return inbox.start(writer.partitionBy("ticker"), store)
+    return inbox.start(spark, writer.partitionBy("ticker"), store)
 
 
 def routed_messages(spark: SparkSession, store: str) -> DataFrame:
@@ -68,4 +68,5 @@ def start_hourly_counts(spark: SparkSession, inbox: Inbox, store: str) -> Stream
             F.count_if(F.col("field") == "user_id").alias("n_users"),
         )
     )
-    return inbox.start(counts.writeStream.outputMode("update").foreachBatch(table.upsert), store)
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return inbox.start(spark, writer, store)

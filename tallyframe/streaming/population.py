@@ -29,6 +29,7 @@ def start_cohort_ratios(
     The state is a few sums per county and year, and a batch stores only the rows that it changed.
     """
     records = census_records(inbox.lines(spark), skip_malformed=True)
-    ratios = records.where(F.col("age").between(*ages)).groupBy("fips", "year").agg(*make_up(*RACES))
+    cohort = records.where(F.col("age").between(*ages))
+    ratios = cohort.groupBy("fips", "year").agg(*make_up(*RACES))
     writer = ratios.writeStream.outputMode("update").foreachBatch(cohort_ratios(store).upsert)
-    return inbox.start(writer, store)
+    return inbox.start(spark, writer, store, ages=ages)

@@ -33,4 +33,5 @@ def start_offers(
         in_range = cells.where(F.col("request_id").between(lowest, highest))
         stored_offers(store).upsert(offers(requests, in_range, n_offers), batch_id)
 
-    return inbox.start(inbox.rows(spark, "invest_requests").writeStream.foreachBatch(answer), store)
+    writer = inbox.rows(spark, "invest_requests").writeStream.foreachBatch(answer)
+    return inbox.start(spark, writer, store)

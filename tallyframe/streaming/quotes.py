@@ -43,7 +43,8 @@ def start_quote_upsert(spark: SparkSession, inbox: Inbox, store: str) -> Streami
     def upsert(batch: DataFrame, batch_id: int) -> None:
         standing_quotes(store).upsert(standing(batch), batch_id)
 
-    return inbox.start(_arriving_quotes(spark, inbox).writeStream.foreachBatch(upsert), store)
+    writer = _arriving_quotes(spark, inbox).writeStream.foreachBatch(upsert)
+    return inbox.start(spark, writer, store)
 
 
 def start_scoreboard(spark: SparkSession, inbox: Inbox, store: str) -> StreamingQuery:
@@ -70,4 +71,5 @@ def start_scoreboard(spark: SparkSession, inbox: Inbox, store: str) -> Streaming
         )
         scores.upsert(yearly_scores(affected), batch_id)
 
-    return inbox.start(_arriving_quotes(spark, inbox).writeStream.foreachBatch(rescore), store)
+    writer = _arriving_quotes(spark, inbox).writeStream.foreachBatch(rescore)
+    return inbox.start(spark, writer, store)

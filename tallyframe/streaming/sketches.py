@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.operators.heavy_hitters import heavy_hitters, summarise
 from tallyframe.plans.sketches import with_seen_day
-from tallyframe.sources.filesystem import any_path_matches
+from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.stored import StoredTable
 from tallyframe.streaming.inbox import Inbox
 
@@ -20,26 +20,23 @@ def start_sketch(
 ) -> StreamingQuery:
     """Keep a count-min sketch of all arriving keys in ``<store>/sketch``.
 
-    The counters are the stream's state, and each batch writes them out in place of the last ones.
+    The counters are the stream's state, and each batch publishes them in place of the last ones.
     They only make sense under the parameters that they began with, so others are refused.
     """
-    spec, path = SketchSpec.sized(confidence, error), f"{store}/sketch"
+    spec = SketchSpec.sized(confidence, error)
     running = Sketches.build(inbox.rows(spark, "key_arrivals"), "item_key", spec)
-    if not any_path_matches(spark, f"{store}/progress"):
-        running.save_parameters(path, mode="overwrite")
-    elif (begun := Sketches.load_parameters(spark, path)[0]) != spec:
-        raise ValueError(f"the stored sketch is a {begun} and can't go on as a {spec}")
 
-    def publish(cells: DataFrame, _: int) -> None:
-        replace(running, cells=cells).save_cells(path, mode="overwrite")
+    def publish(cells: DataFrame, batch_id: int) -> None:
+        with Revisions(spark, f"{store}/sketch").writing(batch_id, since=0) as folder:
+            Sketches(spec, cells).save(folder)
 
     writer = running.cells.writeStream.outputMode("complete").foreachBatch(publish)
-    return inbox.start(writer, store)
+    return inbox.start(spark, writer, store, **asdict(spec))
 
 
 def current_sketch(spark: SparkSession, store: str) -> Sketches:
     """The sketch that :func:`start_sketch` last stored."""
-    return Sketches.load(spark, f"{store}/sketch")
+    return Sketches.load(spark, Revisions(spark, f"{store}/sketch").current())
 
 
 def _daily_summaries(store: str) -> StoredTable:
@@ -54,7 +51,7 @@ def start_daily_heavy_hitters(
     arrivals = with_seen_day(inbox.rows(spark, "key_arrivals"))
     summaries = summarise(arrivals, "item_key", share, error, by=["seen_day"])
     writer = summaries.writeStream.outputMode("update").foreachBatch(_daily_summaries(store).upsert)
-    return inbox.start(writer, store)
+    return inbox.start(spark, writer, store, share=share, error=error)
 
 
 def daily_heavy_hitters(spark: SparkSession, store: str) -> DataFrame:
