@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 pytest.register_assert_rewrite("tests.support", "tests.laws")
 
 BUILT_TABLES = ("awkward", "empty")
+# On inputs this small, the optimising compiler takes more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def pytest_addoption(parser):
@@ -32,6 +34,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -53,3 +58,17 @@ def tables(request, spark, tmp_path_factory):
         return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
     rows = awkward_rows() if request.param == "awkward" else {}
     return Tables.build(spark, tmp_path_factory.mktemp(request.param), **rows)
+
+
+@pytest.fixture
+def as_at_scale(spark):
+    """Keep small inputs in many partitions and out of automatic broadcasts, as large ones are."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -42,4 +42,4 @@ class CyclicGroup:
         steps = elements.cast("bigint") - self.identity
         high = F.sum(F.shiftright(steps, HALF_BITS)) % self.order
         low = F.sum(steps.bitwiseAND((1 << HALF_BITS) - 1)) % self.order
-        return self.element(F.coalesce(F.shiftleft(high, HALF_BITS) + low, F.lit(0)) + self.identity)
+        return self.element(F.zeroifnull(F.shiftleft(high, HALF_BITS) + low) + self.identity)

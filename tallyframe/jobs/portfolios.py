@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import evaluated_once, fixed_quadratic_form
 from tallyframe.functions.numbers import is_finite
-from tallyframe.operators.ranking import sort_ascending, with_rank
+from tallyframe.operators.ranking import with_rank
 from tallyframe.operators.weighted_sums import single_problem
 from tallyframe.plans.budgets import allocations, as_problems, is_valid_request
 from tallyframe.plans.risk import RISK_DECIMALS
@@ -91,4 +91,4 @@ def rank_holdings(
         .select("raw_line", evaluated_once(F.round(risk, RISK_DECIMALS)).alias("risk"))
         .where(is_finite("risk"))
     )
-    return sort_ascending(with_rank(scored, ["risk"], "risk_rank"), ["risk"])
+    return with_rank(scored, ["risk"], "risk_rank")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyframe.functions.arrays import constant_list
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.plans.sketches import key_counts
 from tallyframe.runtime import new_shared_folder
@@ -36,6 +38,12 @@ def merge_sketches(spark: SparkSession, stored: Sequence[str], output: str) -> N
     first.plus(*others).save(output)
 
 
+def estimate_keys(spark: SparkSession, sketch: str, keys: Sequence[int]) -> DataFrame:
+    """How often a stored sketch has seen each of the given keys."""
+    probes = spark.range(1).select(F.explode(constant_list(keys, "bigint")).alias("item_key"))
+    return Sketches.load(spark, sketch).estimate(probes, "item_key")
+
+
 def sketch_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of all keys that any system with MD5 can probe, and read its cells back."""
     output = output or new_shared_folder(spark, "sketch")

@@ -82,7 +82,7 @@ def _select_positions(
         raise ValueError(f"at least one item must be chosen, not {k}")
     carried = [name for name in lists.columns if name != items]
     positions = [f"_position{number}" for number in range(1, k + 1)]
-    rows = lists.select(*carried, F.col(items).alias("_items")).where(f"size(_items) >= {min_items}")
+    rows = lists.withColumnRenamed(items, "_items").where(f"size(_items) >= {min_items}")
 
     for level, position in enumerate(positions[:-1]):
         is_long = f"size(_items) > {int(ROWS_PER_PIECE ** (1 / (k - level))) + k}"

@@ -172,7 +172,8 @@ class Sketches:
         totals = self.totals("cell_count").selectExpr("*", "-1 as sketch_row", "0 as bucket")
         cells = self.cells.unionByName(totals)
         left, right = (
-            cells.withColumnsRenamed({group: f"{group}_{side}", "cell_count": side}) for side in "ab"
+            cells.withColumnsRenamed({group: f"{group}_{side}", "cell_count": side})
+            for side in "ab"
         )
         product = "cast(a as decimal(19, 0)) * cast(b as decimal(18, 0))"
         by_row = [f"sum(if(sketch_row = {row}, {product}, 0))" for row in range(self.spec.depth)]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list
-from tallyframe.runtime import checkpoint, parallelism
+from tallyframe.runtime import checkpoint, parallelism, salt
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 ROW_BITS = 33
@@ -70,9 +70,9 @@ def _nulls_last(keys: Sequence[str]) -> list[Column]:
 
 
 def _in_ranges(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ascending range of the keys in each partition. Ties are split by where they came from."""
-    salted = frame.withColumn("_from", F.spark_partition_id())
-    return salted.repartitionByRange(*_nulls_last(keys), "_from").drop("_from")
+    """One ascending range of the keys in each partition, with long ties cut like any other run."""
+    salted = frame.withColumn("_salt", salt(frame))
+    return salted.repartitionByRange(*_nulls_last(keys), "_salt").drop("_salt")
 
 
 def _with_overall_ranks(frame: DataFrame, orders: dict[str, Sequence[str]]) -> DataFrame:

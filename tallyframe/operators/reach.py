@@ -95,7 +95,7 @@ class _NumberedSets:
         return broadcast_if_small(*checkpoint_and_count(counted), values_per_row=2)
 
     def empty_set(self, held: DataFrame) -> DataFrame:
-        """The start of a search. It carries the ``sizes``, and the ``overlaps`` of pairs by code."""
+        """The start of a search, with the ``sizes`` and the ``overlaps`` of pairs by code."""
         overlaps = [0] * self.base**2
         for code, n_baskets in held.where(f"code < {len(overlaps)}").collect():
             overlaps[code] = n_baskets

@@ -1,40 +1,27 @@
 """Whole-number solutions of ``|counts · weights - target| <= tolerance`` for a table of problems.
 
 A problem is a row with ``weights``, a non-empty list of positive bigints, and the non-negative
-bigints ``target`` and ``tolerance``. Scale fractional amounts to whole units first. Its other
-columns are carried along.
-
-The search is a chain of generators, one *step* for each weight. A row on its way through the chain
-is a *branch*: it has some counts fixed, and knows the ``_room`` that is left below the highest
-acceptable total. Steps are numbered from the lightest weight up and taken from the heaviest down.
-That keeps the tree narrow and leaves the longest range for step 1, which has a closed form.
-
-Small problems run through all their steps as compiled nested loops, with no shuffle. A problem that
-is estimated to be large is dealt out over the cluster again at every step.
+bigints ``target`` and ``tolerance``, all at most ``MAX_AMOUNT``. Scale fractional amounts to whole
+units first. :mod:`tallyframe.operators.sum_search` describes how the work is shared out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import evaluated_once
-from tallyframe.operators.combinatorics import explode_range
-from tallyframe.runtime import checkpoint, checkpoint_and_measure, parallelism, spread
+from tallyframe.operators.sum_search import (
+    MAX_AMOUNT,
+    UNAFFORDABLE,
+    SumSearch,
+    counts_plus,
+    weight_of,
+)
 
-# Amounts up to this can be added up in fours without overflowing a bigint.
-MAX_AMOUNT = 1 << 60
-# Stands in for the weight of a step that a problem doesn't have; no room can hold it.
-UNAFFORDABLE = 4 * MAX_AMOUNT
-
-MAX_SMALL_BRANCHES = 1_000_000
-MAX_SMALL_WIDTH = 16
-BRANCHES_PER_TASK = 200_000_000
-SHUFFLES_PER_PLAN = 8
 QUICK_TRIES = 100
 
 
@@ -46,6 +33,8 @@ def single_problem(
         raise ValueError("weights must be positive, and target and tolerance not negative")
     amounts = [Decimal(str(amount)).normalize() for amount in (target, tolerance, *weights)]
     scale = 10 ** max(0, *(-amount.as_tuple().exponent for amount in amounts))
+    if max(amounts) * scale > MAX_AMOUNT:
+        raise ValueError("the amounts have too many digits; round them first")
     target, tolerance, *weights = (F.lit(int(a * scale)).cast("bigint") for a in amounts)
     return spark.range(1, numPartitions=1).select(
         F.array(weights).alias("weights"), target.alias("target"), tolerance.alias("tolerance")
@@ -65,14 +54,14 @@ def solutions(
     max_count: int | None = None,
     cap_partial_sums: bool = False,
 ) -> DataFrame:
-    """Each problem once for every solution, with its ``counts`` and their weighted ``total``.
+    """Each problem's row once for every solution, with the ``counts`` and their weighted ``total``.
 
     With ``cap_partial_sums`` only the addition of the last term may carry a total beyond the
     target.
     """
     if min_count < 0 or (max_count is not None and max_count < min_count):
         raise ValueError(f"no count lies between {min_count} and {max_count}")
-    search = _Search(
+    search = SumSearch(
         overshoot="least(tolerance, target)" if cap_partial_sums else "tolerance",
         min_count=min_count,
         max_extra=None if max_count is None else max_count - min_count,
@@ -86,14 +75,14 @@ def solutions(
 def solution_counts(problems: DataFrame, key: str) -> DataFrame:
     """For each ``key`` with a solution: ``n_under``, ``n_exact`` and ``n_over`` its target."""
 
-    def up_to(shortfall: str) -> str:
+    def at_least(distance: str) -> str:
         """A branch's number of totals that stay at least this far below the highest."""
-        return f"if(_room < {shortfall}, 0, (_room - ({shortfall})) div {_weight(1)} + 1)"
+        return f"if(_room < {distance}, 0, (_room - ({distance})) div {weight_of(1)} + 1)"
 
     def between(nearest: str, beyond: str) -> Column:
-        return F.expr(f"sum(n_ways * ({up_to(nearest)} - {up_to(beyond)}))")
+        return F.expr(f"sum(_n_ways * ({at_least(nearest)} - {at_least(beyond)}))")
 
-    branches = _Search(overshoot="tolerance", summarise=True).branches(problems)
+    branches = SumSearch(overshoot="tolerance", summarise=True).branches(problems)
     return branches.groupBy(key).agg(
         between("tolerance + 1", "_band + 1").alias("n_under"),
         between("tolerance", "tolerance + 1").alias("n_exact"),
@@ -107,178 +96,21 @@ def fullest_solutions(problems: DataFrame, key: str) -> DataFrame:
     Ties go to the smaller ``counts``, compared from the left. A few mixes of the two lightest
     weights are tried first, so that the full search need only report what is at least as close.
     """
-    second = f"coalesce(get(_ascending, 1), {UNAFFORDABLE})"
+    second = f"coalesce(get(ascending, 1), {UNAFFORDABLE})"
     tries = f"sequence(0, least(target div {second}, {QUICK_TRIES}))"
-    attained = f"array_min(transform({tries}, n -> (target - n * {second}) % _ascending[0]))"
-    narrowed = problems.selectExpr("*", "sort_array(weights) as _ascending").selectExpr(
-        f"`{key}`", "weights", "target", f"least(tolerance, {attained}) as tolerance"
+    attained = f"array_min(transform({tries}, n -> (target - n * {second}) % ascending[0]))"
+    narrowed = problems.withColumn("ascending", F.sort_array("weights")).select(
+        key, "weights", "target", F.expr(f"least(tolerance, {attained}) as tolerance")
     )
-    branches = _Search(overshoot="0", summarise=True).branches(narrowed)
     filled = F.struct(
-        F.expr(f"_room % {_weight(1)} as shortfall"),
-        _counts_plus(1, f"_room div {_weight(1)}").alias("counts"),
+        F.expr(f"_room % {weight_of(1)} as shortfall"),
+        counts_plus(1, f"_room div {weight_of(1)}").alias("counts"),
+    )
+    return (
+        SumSearch(overshoot="0", summarise=True)
+        .branches(narrowed)
+        .select(key, evaluated_once(filled).alias("filled"))
+        .groupBy(key)
+        .agg(F.min("filled").alias("best"))
+        .select(key, "best.*")
     )
-    best = branches.select(key, evaluated_once(filled).alias("best")).groupBy(key)
-    return best.agg(F.min("best").alias("best")).select(key, "best.*")
-
-
-def _weight(step: int) -> str:
-    return f"coalesce(get(_step_weights, {step - 1}), {UNAFFORDABLE})"
-
-
-def _counts_plus(step: int, extra: str) -> Column:
-    """The ``counts``, which are in the order of the weights, with more of one step's weight."""
-    return F.expr(f"zip_with(counts, _steps, (n, step) -> if(step = {step}, n + {extra}, n))")
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What to search for.
-
-    Totals may exceed the target by the SQL expression ``overshoot``. Each count is ``min_count``
-    plus up to ``max_extra``. A search that is to ``summarise`` leaves step 1 to its caller, and may
-    let one branch stand for ``n_ways`` that have the same room.
-    """
-
-    overshoot: str
-    min_count: int = 0
-    max_extra: int | None = None
-    summarise: bool = False
-
-    def branches(self, problems: DataFrame) -> DataFrame:
-        """The branches that end, or that step 1 can end, with a room of at most ``_band``."""
-        is_small = f"_n_branches <= {MAX_SMALL_BRANCHES} and size(weights) <= {MAX_SMALL_WIDTH}"
-        roots, measured = checkpoint_and_measure(
-            self._with_size(self._roots(spread(problems))),
-            small_width=F.expr(f"max(if({is_small}, size(weights), null))"),
-            small_branches=F.expr(f"sum(if({is_small}, _n_branches, 0))"),
-            large_steps=F.expr(f"max(if({is_small}, null, size(_step_weights)))"),
-        )
-        small = roots.where(is_small)
-        n_tasks = int((measured["small_branches"] or 0) / BRANCHES_PER_TASK)
-        if n_tasks > parallelism(problems.sparkSession):
-            small = small.repartition(n_tasks, "_problem")
-        found = self._within_tasks(small, measured["small_width"] or 1)
-        if measured["large_steps"]:
-            large = self._across_tasks(roots.where(f"not ({is_small})"), measured["large_steps"])
-            found = found.unionByName(large)
-        return found.where(f"_room % {_weight(1)} <= _band") if self.summarise else found
-
-    def _roots(self, problems: DataFrame) -> DataFrame:
-        """One branch for each problem, with every count at its minimum.
-
-        ``_steps`` numbers the weights from the lightest up. Those too heavy to be added even once
-        are left out of ``_step_weights``.
-        """
-        take_minimum = f"""if(weight > 0, greatest(room - {self.min_count} * weight, -1),
-            raise_error('weights must be positive'))"""
-        lighter = "filter(weights, (other, j) -> other < weight or (other = weight and j < i))"
-        affordable = "filter(sort_array(weights), (weight, i) -> i = 0 or weight <= _room)"
-        return (
-            problems.selectExpr("*", f"bigint(target + {self.overshoot}) as _highest")
-            .selectExpr(
-                "*",
-                "monotonically_increasing_id() as _problem",
-                "_highest - target + tolerance as _band",
-                f"aggregate(weights, _highest, (room, weight) -> {take_minimum}) as _room",
-                f"transform(weights, (weight, i) -> 1 + size({lighter})) as _steps",
-                f"array_repeat({self.min_count}L, size(weights)) as counts",
-                "1L as n_ways",
-            )
-            .where("_room >= 0")
-            .selectExpr("*", f"{affordable} as _step_weights")
-            .selectExpr("*", f"{self._capacities()} as _capacities")
-        )
-
-    def _capacities(self) -> str:
-        """For each step, the most that the steps below it can add, if the counts are limited."""
-        if self.max_extra is None:
-            return "null"
-        add_most = f"(sum, w) -> least(sum + w * {self._most('_room', 'w')}, _room)"
-        below = f"aggregate(slice(_step_weights, 1, i), 0L, {add_most})"
-        return f"transform(_step_weights, (_, i) -> {below})"
-
-    def _with_size(self, roots: DataFrame) -> DataFrame:
-        """Estimate ``_n_branches`` by the simplex or the box of the counts, whichever is less."""
-        upper = "slice(_step_weights, 2, size(_step_weights))"
-        radius = f"aggregate({upper}, double(_room), (radius, w) -> radius + w / 2)"
-        sides = f"transform({upper}, (w, i) -> _radius / w / (i + 1))"
-        simplex = f"aggregate({sides}, 1D, (volume, side) -> volume * side)"
-        box = f"aggregate({upper}, 1D, (volume, w) -> volume * (1 + {self._most('_room', 'w')}))"
-        at_step_1 = "1" if self.summarise else f"(1 + {self._most('_band', _weight(1))})"
-        return roots.selectExpr("*", f"{radius} as _radius").selectExpr(
-            "*", f"least({simplex}, {box}) * {at_step_1} as _n_branches"
-        )
-
-    def _steps_from(self, first: int) -> range:
-        return range(first, 1 if self.summarise else 0, -1)
-
-    def _most(self, room: str, weight: str) -> str:
-        """How many more of a weight a room can take."""
-        fitting = f"({room} div {weight})"
-        return fitting if self.max_extra is None else f"least({fitting}, {self.max_extra})"
-
-    def _rooms_after(self, step: int, room: str) -> tuple[str, str]:
-        """The least room that a step can leave, and the most from which the band is in reach."""
-        least = f"{room} - {self._most(room, _weight(step))} * {_weight(step)}"
-        if step == 1:
-            return least, f"least({room}, _band)"
-        if self.max_extra is None:
-            return least, room
-        return least, f"least({room}, _band + get(_capacities, {step - 1}))"
-
-    def _within_tasks(self, branches: DataFrame, width: int) -> DataFrame:
-        """Take the steps as nested loops over plain columns; only the results get their counts."""
-        carried = [f"`{name}`" for name in branches.columns if name not in ("_room", "counts")]
-        room, extras = "_room", ["0L"] * width
-        for step in self._steps_from(width):
-            least, most = self._rooms_after(step, room)
-            rooms = f"sequence({least}, {most}, {_weight(step)})"
-            rooms = rooms if most == room else f"if({least} <= {most}, {rooms}, null)"
-            branches = branches.selectExpr("*", f"explode({rooms}) as _room{step}")
-            room, extras[step - 1] = f"_room{step}", f"({room} - _room{step}) div {_weight(step)}"
-        # Spelled out, because a lambda over the list would keep Spark from compiling this part.
-        counts = [f"{self.min_count} + get(_extras, get(_steps, {i}) - 1)" for i in range(width)]
-        return branches.selectExpr("*", f"array({', '.join(extras)}) as _extras").selectExpr(
-            *carried,
-            f"{room} as _room",
-            f"slice(array({', '.join(counts)}), 1, size(_steps)) as counts",
-        )
-
-    def _across_tasks(self, branches: DataFrame, n_steps: int) -> DataFrame:
-        """Take the steps one shuffle at a time."""
-        for step in self._steps_from(n_steps):
-            weight, (least, most) = _weight(step), self._rooms_after(step, "_room")
-            if self.summarise:
-                branches, least = _merged(branches, step), "_least"
-            n_strides = F.expr(f"if({least} <= {most}, ({most} - ({least})) div {weight}, null)")
-            room = f"({least} + _stride * {weight})"
-            taken = _counts_plus(step, f"(_room - {room}) div {weight}")
-            branches = (
-                explode_range(branches, F.lit(0), n_strides, "_stride")
-                .withColumns({"counts": taken, "_room": F.expr(room)})
-                .drop("_stride", "_least")
-            )
-            if step % SHUFFLES_PER_PLAN == 0:
-                branches = checkpoint(branches)
-        return branches
-
-
-def _merged(branches: DataFrame, step: int) -> DataFrame:
-    """Prepare a step so that it reaches each room of a problem only once.
-
-    Branches whose rooms differ by a multiple of the step's weight would run through the same
-    rooms. So each goes down only to ``_least``, just above the next of them, which takes over its
-    ways and the smaller counts. A step then yields at most one branch for each possible total.
-    """
-    weight = _weight(step)
-    last_room, to_last_room = F.expr(f"_room % {weight}"), f"(_room div {weight})"
-    chain = Window.partitionBy("_problem", last_room).orderBy(F.desc("_room"))
-    taken_over = {
-        "n_ways": F.sum("n_ways").over(chain),
-        # Counts are compared at the end of the chain, where all its branches have the same room.
-        "counts": F.min(_counts_plus(step, to_last_room)).over(chain),
-        "_least": F.coalesce(F.lead("_room").over(chain) + F.expr(weight), last_room),
-    }
-    merged = branches.withColumns(taken_over)
-    return merged.withColumn("counts", _counts_plus(step, f"-{to_last_room}"))

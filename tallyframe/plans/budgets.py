@@ -15,6 +15,7 @@ from tallyframe.functions.numbers import cents
 from tallyframe.operators import weighted_sums
 from tallyframe.operators.combinatorics import explode_range
 from tallyframe.operators.grouping import ordered_list
+from tallyframe.operators.sum_search import MAX_AMOUNT
 from tallyframe.plans.quotes import YEAR, year_end_prices
 from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, spread
 from tallyframe.sources.tables import read_table
@@ -32,8 +33,8 @@ def is_valid_request() -> Column:
 
 
 def searchable(amount_cents: Column) -> Column:
-    """Cents within the range of the search. Anything above it, or null for too large, is held at it."""
-    return F.least(amount_cents, F.lit(weighted_sums.MAX_AMOUNT))
+    """Cents held within the range of the search. Null stands for too many to count."""
+    return F.least(amount_cents, F.lit(MAX_AMOUNT))
 
 
 def as_problems(requests: DataFrame, *carried: Column | str) -> DataFrame:
@@ -111,7 +112,7 @@ def positive_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subset_sum_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-empty sets of a budget's stocks whose single shares add up to it, within its error."""
+    """The non-empty sets of a budget's stocks whose single shares meet it within its error."""
     found = weighted_sums.solutions(as_problems(_requests(spark, data_dir)), max_count=1)
     picked = F.array_remove(F.transform("counts", lambda count, index: count * (index + 1)), 0)
     return found.where("total > 0").select(

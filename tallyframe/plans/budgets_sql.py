@@ -4,7 +4,7 @@ from tallyframe.sources.records_sql import QUOTES, VALID_REQUESTS, YEAR_END_PRIC
 
 
 def purchase_views(requests: str = "valid", max_count: str = "budget + slack") -> str:
-    """All ``purchases`` up to the cash plus its error, the ``solutions`` and the ``allocations``."""
+    """All ``purchases`` up to the cash plus its error, the ``solutions`` and ``allocations``."""
     return f"""partial as (
         select request_id, prices, budget, slack, []::bigint[] as counts, 0::bigint as cost_cents
         from {requests}

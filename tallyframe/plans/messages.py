@@ -76,7 +76,7 @@ def top_tickers_per_hour(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 
 def ticker_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people talk about each ticker, and who does so most. Redelivered lines count once."""
+    """How many people talk about each ticker, and who most. Redelivered lines count once."""
     per_user = (
         finance_messages(_lines(spark, data_dir))
         .groupBy("ticker", "user_id")

@@ -16,6 +16,7 @@ from tallyframe.operators.clustering import kmeans
 from tallyframe.operators.grouping import ordered_fold, ordered_list, subtotals, with_group_total
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.ranking import with_position, with_rank
+from tallyframe.operators.triples import pythagorean_triples
 from tallyframe.sources.records import census_lines_of, census_records, county_entries
 from tallyframe.sources.tables import read_table
 
@@ -53,7 +54,9 @@ def subtotal_report(records: DataFrame) -> DataFrame:
     return subtotals(labelled, ["year"], "sex", F.sum("population").alias("population"))
 
 
-def endpoint_growth_report(records: DataFrame, lookup: DataFrame, start: int, end: int) -> DataFrame:
+def endpoint_growth_report(
+    records: DataFrame, lookup: DataFrame, start: int, end: int
+) -> DataFrame:
     """Each listed county's relative growth between two years."""
     growth = COUNTY_PANEL.endpoint_growth(county_totals(records), start, end)
     return growth.join(lookup, "fips").select("state", "county", "growth")
@@ -170,7 +173,9 @@ def county_baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.withColumn("relative_size", F.try_divide("population", "baseline"))
 
 
-def county_rates_since_reset(spark: SparkSession, data_dir: str, base_year: int = 2001) -> DataFrame:
+def county_rates_since_reset(
+    spark: SparkSession, data_dir: str, base_year: int = 2001
+) -> DataFrame:
     """Each county's yearly growth rates since its history last started afresh, newest first."""
     totals = county_totals(_records(spark, data_dir))
     return (
@@ -215,7 +220,7 @@ def state_cohort_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which county codes the reports would lose or double through gaps and repeats in the lookup."""
+    """Which counties the reports would lose or double through gaps and repeats in the lookup."""
     counted = (
         _records(spark, data_dir)
         .groupBy("fips")
@@ -266,3 +271,8 @@ def county_growth_clusters(
     clustered = kmeans(points, ["early_growth", "late_growth"], k, [overall, "fips"])
     centre = F.col("centre")
     return clustered.withColumns({"centre_early": centre[0], "centre_late": centre[1]}).drop(centre)
+
+
+def head_count_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Pythagorean triples among the distinct head counts of the census records."""
+    return pythagorean_triples(_records(spark, data_dir), "population")

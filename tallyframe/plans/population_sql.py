@@ -155,3 +155,9 @@ select fips, ln(b.population / a.population) as early_growth,
 from living a join living b using (fips) join living c using (fips)
 where a.year = 1969 and b.year = 1990 and c.year = 2011
 """
+
+HEAD_COUNT_TRIPLES = f"""with {RECORDS},
+numbers as materialized (select distinct population::bigint as n from records where n > 0)
+select x.n as x, y.n as y, z.n as z
+from numbers x, numbers y, numbers z where x.n * x.n + y.n * y.n = z.n * z.n
+"""

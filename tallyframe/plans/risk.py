@@ -13,7 +13,7 @@ from tallyframe.functions.arrays import as_rows, dot, evaluated_once, quadratic_
 from tallyframe.functions.numbers import is_finite
 from tallyframe.functions.numerics import min_variance_mix, return_covariance, smallest_eigenvalue
 from tallyframe.operators.frontier import efficient_rows
-from tallyframe.operators.ranking import top_rows
+from tallyframe.operators.ranking import top_rows, with_rank
 from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.budgets import (
     allocations,
@@ -23,7 +23,7 @@ from tallyframe.plans.budgets import (
     shares_text,
 )
 from tallyframe.plans.quotes import YEAR, good_closes, year_end_prices
-from tallyframe.runtime import spread
+from tallyframe.runtime import checkpoint, spread
 from tallyframe.sources.tables import read_table
 
 RISK_DECIMALS = 6
@@ -98,6 +98,13 @@ def lowest_risk_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every allocation of each budget that has a complete risk matrix, ranked from the safest."""
+    scored = scored_allocations(advised_problems(*_inputs(spark, data_dir)))
+    listed = scored.select("request_id", shares_text(), "risk")
+    return with_rank(checkpoint(listed), ["risk"], "risk_rank", within=["request_id"])
+
+
 def history_risk_allocation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The safest way to invest each budget, by how its stocks moved on their common days."""
     requests = read_table(spark, data_dir, "invest_requests")
@@ -128,7 +135,7 @@ def allocation_frontier(spark: SparkSession, data_dir: str, year: int = YEAR) ->
 
 
 def risk_matrix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps and strays in each budget's risk matrix, and whether it is symmetric and definite."""
+    """The gaps and strays in each budget's matrix, and whether it is symmetric and definite."""
     return with_matrices(*_inputs(spark, data_dir)).select(
         "request_id",
         "n_stocks",

@@ -31,6 +31,11 @@ select request_id, shares, cost_cents, risk,
 from scored qualify row_number() over (partition by request_id order by risk, counts) = 1
 """
 
+RANKED_ALLOCATIONS = f"""{SCORED_ALLOCATIONS}
+select request_id, shares, risk, rank() over (partition by request_id order by risk) as risk_rank
+from scored
+"""
+
 ALLOCATION_FRONTIER = f"""{SCORED_ALLOCATIONS}, {QUOTES}, {YEAR_END_PRICES},
 options as (
     select request_id, shares, risk,

@@ -92,6 +92,14 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def salt(frame: DataFrame) -> Column:
+    """A hash that tells a hot key's rows apart, even exact copies from different partitions.
+
+    Unlike a random number, it comes out the same if a lost task is run again.
+    """
+    return F.xxhash64(F.spark_partition_id(), *frame.columns)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int, values_per_row: int = 4) -> DataFrame:
     """Mark a frame of at most ``max_rows`` rows for broadcast if that is few enough.
 

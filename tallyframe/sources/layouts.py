@@ -97,7 +97,8 @@ class FixedWidth(Layout):
     def _field(span: Span) -> Column:
         """An ASCII line is cut by bytes, which spares counting its characters for every field."""
         place = f"{span.start}, {span.length}"
-        text = f"if(_is_ascii, string(substr(binary(raw_line), {place})), substr(raw_line, {place}))"
+        by_bytes = f"string(substr(binary(raw_line), {place}))"
+        text = f"if(_is_ascii, {by_bytes}, substr(raw_line, {place}))"
         return F.expr(f"try_cast({text} as {span.spark_type}) as `{span.name}`")
 
     def _pattern(self, any_character: str) -> str:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.arrays import evaluated_once
 from tallyframe.operators.ranking import ROW_BITS
-from tallyframe.runtime import broadcast_if_small, parallelism, spread
+from tallyframe.runtime import broadcast_if_small, parallelism, salt, spread
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -36,8 +37,9 @@ def write_lines(lines: DataFrame, path: str) -> None:
     # Readers drop a byte order mark that opens a file, so a value that starts with one needs two.
     opens_file = f"monotonically_increasing_id() % {1 << ROW_BITS} = 0"
     at_risk = f"{opens_file} and startswith(line, '{BYTE_ORDER_MARK}')"
-    guarded = lines.toDF("line").selectExpr(f"if({at_risk}, '{BYTE_ORDER_MARK}' || line, line)")
-    guarded.write.text(path)
+    finished = lines.select(evaluated_once(lines[0]).alias("line"))
+    guarded = finished.selectExpr(f"if({at_risk}, '{BYTE_ORDER_MARK}' || line, line)")
+    guarded.write.option("maxRecordsPerFile", 0).text(path)
 
 
 def write_tsv(frame: DataFrame, path: str) -> None:
@@ -60,5 +62,5 @@ def gather_by_key(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
     n_shares = F.ceil(F.count("*") * n_tasks / max(n_rows, 1)).alias("_n_shares")
     large = frame.groupBy(key).agg(n_shares).where("_n_shares > 1")
     marked = frame.join(broadcast_if_small(large, max_rows=n_tasks), key, "left")
-    shared_out = marked.withColumn("_share", F.monotonically_increasing_id() % F.col("_n_shares"))
+    shared_out = marked.withColumn("_share", F.pmod(salt(frame), "_n_shares"))
     return spread(shared_out, key, "_share").select(*frame.columns)

@@ -100,7 +100,8 @@ def _messages(rng):
     for _ in range(300):
         body = " ".join(rng.choices(words, k=rng.choice([1, 2, 4, 12])))
         written = datetime(2013, 3, 1) + timedelta(hours=rng.randrange(200))
-        lines.append(f"{rng.randrange(200)}\t{rng.choice(['', 'u1', 'U1', 'é'])}\t{body}\t{written}")
+        message_id, user_id = rng.randrange(200), rng.choice(["", "u1", "U1", "é"])
+        lines.append(f"{message_id}\t{user_id}\t{body}\t{written}")
     files = ["2013-03-05/09.tsv", "2013-03-05/10.tsv", "2013-03-06/09.tsv", "late 100%.tsv"]
     return [(rng.choice(files), line) for line in lines + lines[:40]]
 
@@ -148,7 +149,8 @@ def _arrivals(rng):
         rows.append((key, feed, None if rng.random() < 0.02 else seen_at, batch_no // 500))
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
     midnight = datetime(2014, 1, 13, tzinfo=timezone.utc)
-    return [*rows, (None, "idle", start, -1), (41, "lone", midnight, 9), (7, "web", before_epoch, 9)]
+    rows += [(None, "idle", start, -1), (41, "lone", midnight, 9), (7, "web", before_epoch, 9)]
+    return rows
 
 
 def _requests():
@@ -207,8 +209,9 @@ def _hashtag_lists():
 
 
 def _dashboards():
-    odd = [(None, None), ("", ""), (None, "ads"), ("a", None), (" ", " "), ('"q', "\\N"), ("a", "Ads")]
-    odd += [("a", "ads"), ("a", "ads"), ("null", "ads "), ("😀", "\U0001f600"), ("#", "Ａ")]
+    odd = [(None, None), ("", ""), (None, "ads"), ("a", None), (" ", " "), ('"q', "\\N")]
+    odd += [("a", "Ads"), ("a", "ads"), ("a", "ads"), ("null", "ads ")]
+    odd += [("😀", "\U0001f600"), ("#", "Ａ")]
     return odd + [(f"board {number % 7}", f"team {number % 14}") for number in range(60)]
 
 

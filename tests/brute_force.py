@@ -25,18 +25,23 @@ def weighted_sum_solutions(weights, target, tolerance, capped=False):
 
 
 def best_reaching_sets(baskets, size, top):
-    """Rows of place, members and reach. Each set is scored, its last two members by matrix."""
+    """Rows of place, members and reach. The last two members are tried out by matrix.
+
+    A set is passed over only if its members together have fewer baskets than it needs.
+    """
     distinct = Counter(frozenset(basket) for basket in baskets)
     items = sorted(frozenset().union(*distinct))
     holds = np.array([[item in basket for basket in distinct] for item in items])
     weights = np.array(list(distinct.values()), dtype=float)
-    best = []
+    sizes, best = holds @ weights if items else [], []
     for head in itertools.combinations(range(len(items) - 2), size - 2):
         first = head[-1] + 1 if head else 0
+        floor = -best[-1][0] if len(best) == top else 0
+        if sizes[list(head)].sum() + 2 * sizes[first:].max() < floor:
+            continue
         missed = weights * ~holds[list(head)].any(axis=0)
         lacks = (~holds[first:]).astype(float)
         reach = np.triu(weights.sum() - (lacks * missed) @ lacks.T, 1)
-        floor = -best[-1][0] if len(best) == top else 0
         found = [(-reach[a, b], *head, first + a, first + b) for a, b in np.argwhere(reach > floor)]
         best = heapq.nsmallest(top, best + found) if found else best
     return [

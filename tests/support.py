@@ -12,12 +12,21 @@ from pyspark.sql.types import StructType
 from tallyframe.sources.tables import SCHEMAS, table_path
 
 
-def write_parquet(path, table, rows):
-    """Write tuples, or bare values for a table of one column, under an input table's schema."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+def _arrow_table(columns, rows):
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     records = [dict(zip(schema.names, row if isinstance(row, tuple) else (row,))) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame_of(spark, columns, rows):
+    """A frame of tuples, or of bare values if it has one column."""
+    return spark.createDataFrame(_arrow_table(columns, rows))
+
+
+def write_parquet(path, table, rows):
+    """Write rows as for :func:`frame_of` under an input table's schema."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
     return str(path)
 
 
@@ -29,8 +38,8 @@ def write_text(path, lines):
 
 def written_lines(folder):
     """The lines of a folder that Spark wrote, file by file in name order."""
-    text = "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
-    return text.split("\n")[:-1]
+    parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
+    return "".join(part.read_text(encoding="utf-8") for part in parts).split("\n")[:-1]
 
 
 def census_line(fips, year, population, sex=1, race=1, age=20, state="ZZ", origin=0):

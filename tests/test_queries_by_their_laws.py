@@ -11,11 +11,11 @@ from tallyframe.plans import (
     backtest,
     hashtags,
     hashtags_sql,
+    markets,
+    markets_sql,
     messages_sql,
     population,
     population_sql,
-    quotes,
-    quotes_sql,
     risk,
     risk_sql,
     sketches,
@@ -46,7 +46,7 @@ def test_growth_clusters_are_settled_and_beat_equal_runs(tables):
 
 def test_index_betas_solve_the_normal_equations(tables):
     moves = {False: defaultdict(dict), True: defaultdict(dict)}
-    for is_index, symbol, day, move in tables.sql(quotes_sql.DAILY_MOVES):
+    for is_index, symbol, day, move in tables.sql(markets_sql.DAILY_MOVES):
         moves[is_index][symbol][day] = move
     indexes, expected = moves[True], []
     for symbol, own in moves[False].items():
@@ -56,8 +56,9 @@ def test_index_betas_solve_the_normal_equations(tables):
             y = np.array([own[day] for day in days])
             alpha, *betas = solution = np.linalg.solve(x.T @ x, x.T @ y)
             r_squared = np.var(x @ solution) / np.var(y) if len(set(y)) > 1 else None
-            expected += [(symbol, i, len(days), b, alpha, r_squared) for i, b in zip(indexes, betas)]
-    assert_same_rows(tables.run(quotes.index_beta_fit).collect(), expected)
+            for index, beta in zip(indexes, betas):
+                expected.append((symbol, index, len(days), beta, alpha, r_squared))
+    assert_same_rows(tables.run(markets.index_beta_fit).collect(), expected)
 
 
 def test_best_quintets_are_those_of_a_full_search(tables):
