@@ -61,14 +61,21 @@ def tables(request, spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_at_scale(spark):
-    """Keep small inputs in many partitions and out of automatic broadcasts, as large ones are."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
+def configure(spark):
+    """A function that changes a setting of the session until the end of the test."""
+    changed = []
+
+    def set_value(key, value):
+        changed.append(key)
         spark.conf.set(key, value)
-    yield
-    for key in settings:
+
+    yield set_value
+    for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_at_scale(configure):
+    """Keep small inputs in many partitions and out of automatic broadcasts, as large ones are."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

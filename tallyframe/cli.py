@@ -19,7 +19,7 @@ from tallyframe import jobs, plans, streaming
 from tallyframe.functions.cyclic import CyclicGroup
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.runtime import start_session
-from tallyframe.sources.stored import StoredTable
+from tallyframe.sources.stored import StoredTable, StoredTotals
 from tallyframe.sources.text import Paths
 from tallyframe.streaming.inbox import Inbox
 
@@ -47,6 +47,7 @@ OPTION_TYPES = {
     },
 }
 AS_JSON = {"type": json.loads, "metavar": "JSON"}
+STORED_TYPES = (StoredTable, StoredTotals)
 
 
 def commands() -> dict[str, Callable]:
@@ -57,7 +58,7 @@ def commands() -> dict[str, Callable]:
             for name, member in vars(importlib.import_module(listed.name)).items():
                 if inspect.isfunction(member) and member.__module__ == listed.name:
                     hints = typing.get_type_hints(member)
-                    if name[0] != "_" and ("spark" in hints or hints["return"] is StoredTable):
+                    if name[0] != "_" and ("spark" in hints or hints["return"] in STORED_TYPES):
                         found[name.replace("_", "-")] = member
     return found
 
@@ -90,7 +91,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 help=f"default: {default}" if default and default is not parameter.empty else None,
                 **OPTION_TYPES.get(hints[name], AS_JSON),
             )
-    if hints["return"] in (DataFrame, Sketches, StoredTable):
+    if hints["return"] in (DataFrame, Sketches, *STORED_TYPES):
         command.add_argument("--save", help="store the result as Parquet in place of showing it")
     if hints["return"] is StreamingQuery:
         command.add_argument("--interval", help="keep watching the inbox, such as every '1 minute'")

@@ -25,14 +25,14 @@ def constant_list(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def array_sum(values: Column | str, result_type: str = "double") -> Column:
+def array_sum(values: str, result_type: str = "double") -> Column:
     """The sum of a list's elements, from the left."""
-    return F.aggregate(values, F.lit(0).cast(result_type), lambda total, value: total + value)
+    return F.expr(_sum(values, result_type))
 
 
-def dot(left: Column | str, right: Column | str, result_type: str = "double") -> Column:
+def dot(left: str, right: str, result_type: str = "double") -> Column:
     """The inner product of two vectors of equal length."""
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b), result_type)
+    return F.expr(_dot(left, right, result_type))
 
 
 def as_rows(flat: str, width: Column | str) -> Column:
@@ -47,13 +47,10 @@ def transposed(flat: str, width: str) -> Column:
     return F.expr(f"transform({flat}, (_, i) -> {flat}[i % {width} * {width} + i div {width}])")
 
 
-def quadratic_form(vector: Column | str, matrix: Column | str) -> Column:
+def quadratic_form(vector: str, matrix: str) -> Column:
     """``vᵀMv`` for a matrix that differs from row to row. Zero entries of ``v`` cost nothing."""
-
-    def term(entry: Column, matrix_row: Column) -> Column:
-        return F.when(entry == 0, 0.0).otherwise(entry * dot(matrix_row, vector))
-
-    return array_sum(F.zip_with(vector, matrix, term))
+    term = f"(entry, matrix_row) -> if(entry = 0, 0D, entry * {_dot('matrix_row', vector)})"
+    return F.expr(_sum(f"zip_with({vector}, {matrix}, {term})"))
 
 
 def fixed_quadratic_form(vector: Sequence[Column], matrix: Sequence[Sequence[float]]) -> Column:
@@ -71,3 +68,11 @@ def fixed_quadratic_form(vector: Sequence[Column], matrix: Sequence[Sequence[flo
 def comma_joined(values: Column) -> Column:
     """A list of numbers as text, such as ``0,3,12``."""
     return F.array_join(values.cast("array<string>"), ",")
+
+
+def _sum(values: str, result_type: str = "double") -> str:
+    return f"aggregate({values}, {result_type}(0), (total, term) -> total + term)"
+
+
+def _dot(left: str, right: str, result_type: str = "double") -> str:
+    return _sum(f"zip_with({left}, {right}, (a, b) -> a * b)", result_type)

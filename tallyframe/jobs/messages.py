@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import padded_line, without_sign
 from tallyframe.plans.messages import finance_messages
-from tallyframe.runtime import checkpoint_and_count, new_shared_folder
+from tallyframe.runtime import checkpoint, new_shared_folder
 from tallyframe.sources.records import MESSAGE, messages
 from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.sinks import gather_by_key, write_keyed_lines, write_tsv
@@ -30,10 +30,10 @@ def route_messages(spark: SparkSession, files: Paths, output: str) -> None:
 
     The files are parsed once for both outputs, and a rerun replaces both in one step.
     """
-    routed, n_routed = _as_spelled(read_lines(spark, files))
+    routed = _as_spelled(read_lines(spark, files))
     with Revisions(spark, output).replacing() as folder:
         write_tsv(routed.withColumn("id", F.col("id").cast("bigint")), f"{folder}/combined")
-        _write_by_ticker(routed, n_routed, folder)
+        _write_by_ticker(routed, folder)
 
 
 def read_routed(spark: SparkSession, output: str) -> DataFrame:
@@ -55,20 +55,20 @@ def ticker_file_export(spark: SparkSession, data_dir: str, output: str | None =
     A rerun with the same ``output`` replaces the earlier export.
     """
     output = output or new_shared_folder(spark, "tickers")
-    routed, n_routed = _as_spelled(read_table(spark, data_dir, "message_lines"))
+    routed = _as_spelled(read_table(spark, data_dir, "message_lines"))
     with Revisions(spark, output).replacing() as folder:
-        _write_by_ticker(routed, n_routed, folder)
+        _write_by_ticker(routed, folder)
     return read_ticker_lines(spark, output)
 
 
-def _as_spelled(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The finance messages and their number. The id is text, so that it keeps leading zeros."""
+def _as_spelled(lines: DataFrame) -> DataFrame:
+    """The finance messages, with the id as text so that it keeps any leading zeros."""
     routed = finance_messages(lines).withColumn("id", F.substring_index("raw_line", "\t", 1))
-    return checkpoint_and_count(routed.select(*MESSAGE.fields, "ticker"))
+    return checkpoint(routed.select(*MESSAGE.fields, "ticker"))
 
 
-def _write_by_ticker(routed: DataFrame, n_routed: int, folder: str) -> None:
-    lines = gather_by_key(routed, "ticker", n_routed).select(
+def _write_by_ticker(routed: DataFrame, folder: str) -> None:
+    lines = gather_by_key(routed, "ticker").select(
         without_sign("ticker").alias("ticker"), padded_line(PADDED_FIELDS)
     )
     write_keyed_lines(lines, f"{folder}/by_ticker", "ticker")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from tallyframe.runtime import checkpoint, checkpoint_and_count
 from tallyframe.sources.records import CENSUS, census_records, county_entries
 from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.sinks import tsv_line, write_keyed_lines
-from tallyframe.sources.stored import StoredTable
+from tallyframe.sources.stored import StoredTotals
 from tallyframe.sources.text import Paths, read_lines, read_named_lines, read_numbered_lines
 
 REPORT_COLUMNS = (
@@ -69,19 +69,17 @@ def write_reports(
 
     growth = population.endpoint_growth_report(summary, counties, min(base_years), year)
     steady = checkpoint(population.steady_growth_report(summary, counties, base_years))
+    ratios = population.sex_ratio_report(cohort, counties)
     shares = population.race_share_report(cohort, counties)
     reports = [
-        _lines("pop_stats", "", population.subtotal_report(summary)),
-        _lines("absgrowth", "", growth, "growth"),
-        _lines("sexratio", year, population.sex_ratio_report(cohort, counties), "sexratio"),
+        _lines("pop_stats", population.subtotal_report(summary)),
+        _lines("absgrowth", growth, "growth"),
+        _lines("steadygrowth", steady, "avg_rate", F.col("base_year")),
+        _lines("averagegrowth", steady, "avg_rate", F.col("base_year")),
+        _lines("sexratio", ratios, "sexratio", year),
+        _lines("white", shares.where("race = 'white'"), "raceratio", year),
+        _lines("black", shares.where("race = 'black'"), "raceratio", year),
     ]
-    for base_year in base_years:
-        since_base = steady.where(F.col("base_year") == base_year)
-        reports.append(_lines("steadygrowth", base_year, since_base, "avg_rate"))
-        reports.append(_lines("averagegrowth", base_year, since_base, "avg_rate"))
-    for race in population.RACES:
-        reports.append(_lines(race, year, shares.where(F.col("race") == race), "raceratio"))
-
     lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
     ordered = sort_ascending(lines, ["report", "year", "sex", "upyears", "measure"])
     with Revisions(spark, output).replacing() as folder:
@@ -96,11 +94,14 @@ def _summarise(records: DataFrame, year: int, ages: tuple[int, int]) -> DataFram
     return groups.agg(F.sum("population").alias("population"))
 
 
-def _lines(kind: str, year: int | str, rows: DataFrame, measure: str = "measure") -> DataFrame:
-    layout = REPORT_KINDS[kind]
+def _lines(
+    kind: str, rows: DataFrame, measure: str = "measure", year: Column | int | None = None
+) -> DataFrame:
+    """Each row as the name of its ``report`` and its ``line``, with the columns to sort it by."""
+    layout, name = REPORT_KINDS[kind], F.concat_ws("", F.lit(kind), F.lit(year))
     rows = rows.withColumnRenamed(measure, "measure")
     line = tsv_line(rows, layout.fields)
-    return rows.select(F.lit(f"{kind}{year}").alias("report"), line.alias("line"), *layout.order)
+    return rows.select(name.alias("report"), line.alias("line"), *layout.order)
 
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -134,10 +135,10 @@ def load_lookup(spark: SparkSession, lookup: Paths, *, strict: bool = False) ->
     return counted.select("state", "county", "fips", "n_entries")
 
 
-def stored_totals(store: str) -> StoredTable:
+def stored_totals(store: str) -> StoredTotals:
     """The county totals that :func:`merge_totals` keeps."""
     schema = "fips string, year int, population bigint, n_records bigint, n_files bigint"
-    return StoredTable(f"{store}/totals", schema, ["fips", "year"])
+    return StoredTotals(f"{store}/totals", schema, ["fips", "year"])
 
 
 def merge_totals(spark: SparkSession, delivery: Paths, root: str, store: str) -> None:
@@ -157,16 +158,13 @@ def merge_totals(spark: SparkSession, delivery: Paths, root: str, store: str) ->
         .groupBy("file_name", *totals.keys)
         .agg(F.sum("population").alias("population"), F.count("*").alias("n_records"))
         .join(merged_files, "file_name", "anti")
-        .withColumn("n_files", F.lit(1))
     )
     if not n_additions:
         return
-    changed = (
-        totals.read(spark)
-        .join(additions, totals.keys, "semi")
-        .unionByName(additions.drop("file_name"))
-        .groupBy(*totals.keys)
-        .agg(*(F.sum(name).alias(name) for name in ("population", "n_records", "n_files")))
+    delivered = additions.groupBy(*totals.keys).agg(
+        F.sum("population").alias("population"),
+        F.sum("n_records").alias("n_records"),
+        F.count("*").alias("n_files"),
     )
     merged_files = merged_files.union(additions.select("file_name")).distinct()
-    totals.upsert(changed, revision, merged_files=merged_files)
+    totals.upsert(delivered, revision, merged_files=merged_files)

@@ -51,11 +51,10 @@ def combinations(lists: DataFrame, items: str, k: int) -> DataFrame:
 def permutations(lists: DataFrame, items: str, k: int) -> DataFrame:
     """Every ordering of ``k`` different positions of each row's list; see :func:`combinations`."""
 
-    def open_positions(chosen: list[str]) -> str:
-        everything = "sequence(1, size(_items))"
-        return f"array_except({everything}, array({', '.join(chosen)}))" if chosen else everything
+    def open_positions(_: list[str]) -> str:
+        return "sequence(1, size(_items))"
 
-    return _select_positions(lists, items, k, open_positions, min_items=k)
+    return _select_positions(lists, items, k, open_positions, min_items=k, skip_chosen=True)
 
 
 def subsets(lists: DataFrame, items: str, k: int) -> DataFrame:
@@ -71,9 +70,15 @@ def subsets(lists: DataFrame, items: str, k: int) -> DataFrame:
 
 
 def _select_positions(
-    lists: DataFrame, items: str, k: int, open_positions: Callable[[list[str]], str], min_items: int
+    lists: DataFrame,
+    items: str,
+    k: int,
+    open_positions: Callable[[list[str]], str],
+    *,
+    min_items: int,
+    skip_chosen: bool = False,
 ) -> DataFrame:
-    """Choose one position after another, offering only those that lead to a result.
+    """Choose one position after another, following only choices that lead to a result.
 
     There is one shuffle. A short list crosses it as a single row. A long one first has as many
     leading positions fixed as it takes to cut its results into pieces of a modest size.
@@ -82,17 +87,24 @@ def _select_positions(
         raise ValueError(f"at least one item must be chosen, not {k}")
     carried = [name for name in lists.columns if name != items]
     positions = [f"_position{number}" for number in range(1, k + 1)]
-    rows = lists.withColumnRenamed(items, "_items").where(f"size(_items) >= {min_items}")
 
-    for level, position in enumerate(positions[:-1]):
-        is_long = f"size(_items) > {int(ROWS_PER_PIECE ** (1 / (k - level))) + k}"
+    def choose(rows: DataFrame, level: int, generator: str) -> DataFrame:
+        *chosen, position = positions[: level + 1]
+        rows = rows.withColumn(position, F.expr(generator))
+        if skip_chosen and chosen:
+            rows = rows.where(f"({position} in ({', '.join(chosen)})) is not true")
+        return rows
+
+    rows = lists.withColumnRenamed(items, "_items").where(f"size(_items) >= {min_items}")
+    for level in range(k - 1):
+        is_long = f"size(_items) > {int(ROWS_PER_PIECE ** (1 / (k - level))) + level}"
         options = open_positions(positions[:level])
-        rows = rows.selectExpr("*", f"explode_outer(if({is_long}, {options}, null)) as {position}")
+        rows = choose(rows, level, f"explode_outer(if({is_long}, {options}, null))")
     rows = spread(rows)
     for level, position in enumerate(positions):
         options = open_positions(positions[:level])
         if level < k - 1:
             options = f"if({position} is null, {options}, array({position}))"
-        rows = rows.withColumn(position, F.expr(f"explode({options})"))
+        rows = choose(rows, level, f"explode({options})")
     chosen = [F.expr(f"get(_items, {at} - 1) as k{n}") for n, at in enumerate(positions, 1)]
     return rows.select(*carried, *chosen)

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.runtime import broadcast_if_small, checkpoint_and_count
+
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``, taken whole. Tied rows must be copies.
@@ -30,10 +32,12 @@ def subtotals(
 def with_group_total(frame: DataFrame, keys: Sequence[str], total: Column) -> DataFrame:
     """Add an aggregate of each row's group, whose keys aren't null, to the row.
 
-    A window would pull a whole group into one task. Here the totals are combined before their
-    shuffle, and adaptive execution broadcasts them back or splits a large group's side of the join.
+    A window would pull a whole group into one task. Here the totals are broadcast back if they are
+    few. Otherwise both sides are shuffled afresh, which lets adaptive execution split a large
+    group. The frame is read twice; checkpoint one that is costly to compute.
     """
-    return frame.join(frame.groupBy(*keys).agg(total), list(keys))
+    totals, n_groups = checkpoint_and_count(frame.groupBy(*keys).agg(total))
+    return frame.join(broadcast_if_small(totals, n_groups), list(keys))
 
 
 def ordered_list(order: Sequence[Column | str], *values: Column | str) -> Column:

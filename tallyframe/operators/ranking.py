@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list
-from tallyframe.runtime import checkpoint, parallelism, salt
+from tallyframe.runtime import checkpoint_and_measure, parallelism, salt
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 ROW_BITS = 33
@@ -30,10 +30,11 @@ def with_position(ordered: DataFrame, name: str) -> DataFrame:
     The sorted rows are checkpointed first: range bounds are sampled, so a second sort could cut
     elsewhere.
     """
-    rows = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, ROW_BITS).cast("int")
-    sizes = dict(rows.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    numbered = ordered.withColumn(name, F.monotonically_increasing_id())
+    rows, n_ranges = _checkpoint_ranges(numbered, partition)
+    sizes = dict(rows.groupBy(partition).count().collect()) if n_ranges > 1 else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(n_ranges)), initial=1)
     start = constant_list(starts, "bigint")[partition]
     return rows.withColumn(name, start + F.col(name) % (1 << ROW_BITS))
 
@@ -65,6 +66,12 @@ def top_rows(
     return frame.select(place.alias(name), "*").where(F.col(name) <= k)
 
 
+def _checkpoint_ranges(rows: DataFrame, range_no: Column | str) -> tuple[DataFrame, int]:
+    """The checkpointed rows, and the number of ranges that they were cut into."""
+    stored, measured = checkpoint_and_measure(rows, last=F.zeroifnull(F.max(range_no)))
+    return stored, measured["last"] + 1
+
+
 def _nulls_last(keys: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(key) for key in keys]
 
@@ -77,17 +84,18 @@ def _in_ranges(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_overall_ranks(frame: DataFrame, orders: dict[str, Sequence[str]]) -> DataFrame:
     """Add a whole-table rank by each of the orders, which are all leading parts of the longest."""
-    n_ranges = parallelism(frame.sparkSession)
     ranges = (
         _in_ranges(frame, max(orders.values(), key=len))
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(n_ranges, "_range")
+        .repartitionById(parallelism(frame.sparkSession), "_range")
     )
     # The longest order comes last, and so leaves the rows sorted by it.
     for name, keys in sorted(orders.items(), key=lambda order: len(order[1])):
         in_range = Window.partitionBy("_range").orderBy(*_nulls_last(keys))
-        ranges = ranges.withColumn(name, F.rank().over(in_range))
-    ranked = checkpoint(ranges)
+        ranges = ranges.withColumn(name, F.rank().over(in_range).cast("bigint"))
+    ranked, n_ranges = _checkpoint_ranges(ranges, "_range")
+    if n_ranges == 1:
+        return ranked.select(*frame.columns, *orders)
 
     outlines = [_outline(name, keys).alias(name) for name, keys in orders.items()]
     by_range = {row["_range"]: row for row in ranked.groupBy("_range").agg(*outlines).collect()}

@@ -12,9 +12,10 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list
@@ -40,22 +41,23 @@ def widest_reaching_sets(baskets: DataFrame, n_items: int, size: int, top: int)
     numbers = F.transform("items", lambda item: F.array_position(names, item))
     numbered = baskets.select(F.sort_array(F.array_remove(numbers, 0)).alias("items"), "n_baskets")
     held = sets.subset_counts(numbered)
-    empty_set = sets.empty_set(held)
+    grow = partial(sets.grow, baskets.sparkSession, sets.pair_counts(held))
 
     def most_promising(growing: DataFrame, n_members: int) -> DataFrame:
         ranked = growing.orderBy(F.desc("at_most"), *sets.members[:n_members])
         return ranked.limit(max(BEAM_WIDTH, top))
 
-    leaders = sets.with_reach(sets.grow(empty_set, most_promising), held).collect()
+    leaders = sets.with_reach(grow(most_promising), held).collect()
     reaches = sorted((leader.reach for leader in leaders), reverse=True)
     to_beat = reaches[top - 1] if len(reaches) >= top else 0
 
     def still_possible(growing: DataFrame, n_members: int) -> DataFrame:
-        best_rest = [f"sizes[k{n_members} + {later}]" for later in range(size - n_members)]
-        growing = growing.where(f"{' + '.join(['at_most', *best_rest])} >= {to_beat}")
+        last, n_missing = F.col(sets.members[n_members - 1]), size - n_members
+        best_rest = [sets.size_of(last + ahead) for ahead in range(1, n_missing + 1)]
+        growing = growing.where(sum(best_rest, F.col("at_most")) >= to_beat)
         return spread(growing) if n_members == 1 else growing
 
-    scored = sets.with_reach(sets.grow(empty_set, still_possible), held)
+    scored = sets.with_reach(grow(still_possible), held)
     in_order = F.sort_array(F.array([F.element_at(names, F.col(k)) for k in sets.members]))
     named = scored.select(in_order.alias("names"), "reach").selectExpr(
         *(f"names[{index}] as {member}" for index, member in enumerate(sets.members)), "reach"
@@ -82,6 +84,10 @@ class _NumberedSets:
     def members(self) -> list[str]:
         return [f"k{number}" for number in range(1, self.size + 1)]
 
+    def size_of(self, item: Column) -> Column:
+        """The number of baskets that hold an item."""
+        return F.element_at(constant_list(self.sizes, "bigint"), item)
+
     def code(self, members: Sequence[str]) -> str:
         """One bigint for a set, with the members as its digits. Null members add nothing."""
         return " + ".join(f"zeroifnull({k}) * {self.base**n}L" for n, k in enumerate(members))
@@ -94,27 +100,31 @@ class _NumberedSets:
         counted = coded.groupBy("code").agg(F.sum("n_baskets").alias("n_baskets"))
         return broadcast_if_small(*checkpoint_and_count(counted), values_per_row=2)
 
-    def empty_set(self, held: DataFrame) -> DataFrame:
-        """The start of a search, with the ``sizes`` and the ``overlaps`` of pairs by code."""
-        overlaps = [0] * self.base**2
-        for code, n_baskets in held.where(f"code < {len(overlaps)}").collect():
-            overlaps[code] = n_baskets
-        row = {"k0": 0, "at_most": 0, "sizes": [*self.sizes, 0], "overlaps": overlaps}
-        start = held.sparkSession.createDataFrame(pa.Table.from_pylist([row]))
-        return start.limit(int(len(self.sizes) >= self.size))
+    def pair_counts(self, held: DataFrame) -> Column:
+        """The counts of all pairs as one constant list, in which a pair's code is its index."""
+        counts = [0] * self.base**2
+        for code, n_baskets in held.where(f"code < {len(counts)}").collect():
+            counts[code] = n_baskets
+        return held.sparkSession.createDataFrame(pa.table({"counts": [counts]})).scalar()
 
-    def grow(self, sets: DataFrame, prune: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    def grow(
+        self, spark: SparkSession, pair_counts: Column, prune: Callable[[DataFrame, int], DataFrame]
+    ) -> DataFrame:
         """Add one member after another, pruning each time by ``at_most``, a bound on the reach.
 
         A new member adds at most its own baskets less its largest overlap with one member so far
         (Hunter, 1976).
         """
+        n_items = len(self.sizes)
+        sets = spark.range(int(n_items >= self.size), numPartitions=1)
+        sets = sets.selectExpr("0 as k0", "0L as at_most")
         for n_before, member in enumerate(self.members):
-            last = len(self.sizes) - (self.size - n_before - 1)
-            shared = [f"overlaps[int({self.code([k, member])})]" for k in self.members[:n_before]]
-            gain = f"sizes[{member} - 1] - greatest({', '.join(['0L', '0L', *shared])})"
-            sets = sets.selectExpr("*", f"explode(sequence(int(k{n_before}) + 1, {last})) {member}")
-            sets = prune(sets.withColumn("at_most", F.expr(f"at_most + {gain}")), n_before + 1)
+            later = F.expr(f"sequence(k{n_before} + 1, {n_items - self.size + n_before + 1})")
+            shared = [f"pairs[int({self.code([k, member])})]" for k in self.members[:n_before]]
+            overlap = F.expr(f"array_max(array({', '.join(['0L', *shared])}))")
+            bound = F.col("at_most") + self.size_of(F.col(member)) - overlap
+            sets = sets.withColumn("pairs", pair_counts).withColumn(member, F.explode(later))
+            sets = prune(sets.withColumn("at_most", bound).drop("pairs"), n_before + 1)
         return sets.select(*self.members)
 
     def with_reach(self, sets: DataFrame, held: DataFrame) -> DataFrame:

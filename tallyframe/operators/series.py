@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -9,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.grouping import ordered_list
-
-SERIALS_PER_BLOCK = 1 << 20
+from tallyframe.operators.heavy_hitters import hot_keys
 
 
 class DaySpan(NamedTuple):
@@ -31,24 +31,32 @@ class DaySpan(NamedTuple):
 
 
 def with_next_value(
-    frame: DataFrame, entity: str, day: str, serial: str, value: str, name: str
+    frame: DataFrame, entity: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the non-null ``value`` of each entity's next row by day and serial number, if any.
+    """Add the ``value`` of each entity's next row, if any. Entities and values are never null.
 
-    Days may repeat without limit, so an entity is too large for one window. Successors are first
-    found inside blocks of one day and one range of serial numbers. Only a block's first and last
-    rows then meet in the entity's window, to link the blocks up.
+    An ordinary entity is one window. One that would overload a task is cut into ranges of its
+    rows, and only the first and last row of each range meet in one window, to link the ranges up.
     """
-    block = [F.col(day), F.floor(F.col(serial) / SERIALS_PER_BLOCK)]
-    in_block = Window.partitionBy(entity, *block).orderBy(serial)
-    following, preceding = F.lead(value).over(in_block), F.lag(value).over(in_block)
-    is_inner = following.isNotNull() & preceding.isNotNull()
-    marked = frame.select("*", following.alias(name), is_inner.alias("_is_inner"))
-
-    own_block = [F.when(F.col("_is_inner"), part) for part in block]
-    among_edges = Window.partitionBy(entity, *own_block).orderBy(day, serial)
-    linked = F.coalesce(name, F.lead(value).over(among_edges))
-    return marked.select(*frame.columns, linked.alias(name))
+
+    def next_in(*parts: Column | str) -> Column:
+        return F.lead(value).over(Window.partitionBy(entity, *parts).orderBy(*order))
+
+    hot = [row[entity] for row in hot_keys(frame, entity).collect()]
+    ordinary = frame.where(~F.col(entity).isin(hot)).withColumn(name, next_in())
+    if not hot:
+        return ordinary
+
+    is_first = F.row_number().over(Window.partitionBy(entity, "_range").orderBy(*order)) == 1
+    unless_at_edge = F.when(~F.col("_is_first") & F.col(name).isNotNull(), F.col("_range"))
+    linked = (
+        frame.where(F.col(entity).isin(hot))
+        .repartitionByRange(entity, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumns({name: next_in("_range"), "_is_first": is_first})
+        .select(*frame.columns, F.coalesce(name, next_in(unless_at_edge)).alias(name))
+    )
+    return ordinary.unionByName(linked)
 
 
 def as_calendars(frame: DataFrame, entity: str, day: str, value: str, span: DaySpan) -> DataFrame:

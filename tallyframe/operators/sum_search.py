@@ -40,7 +40,8 @@ SIZE_PER_TASK = 200_000_000
 # Once branches are being merged, another split is cheaper than running out more than this.
 MAX_MERGED_SIZE = 1_000
 
-STEPS_PER_PLAN = 32
+# With more, a generated method would pass the 8,000 bytes up to which the JVM compiles it.
+STEPS_PER_PLAN = 20
 
 
 def weight_of(step: int | str) -> str:
@@ -197,9 +198,10 @@ class SumSearch:
             counts = f"slice(array({', '.join(each)}), 1, size(counts))"
         else:
             counts = f"zip_with(counts, _steps, (n, step) -> {new_count('n', 'step')})"
-        return branches.selectExpr("*", f"array({', '.join(extras)}) as _extras").selectExpr(
-            *carried, f"{room} as _room", f"{counts} as counts"
-        )
+        # A generator gets a method of its own, which keeps these out of the innermost loop's.
+        listed = branches.selectExpr("*", f"explode(array(array({', '.join(extras)}))) as _extras")
+        outcome = [f"{room} as _room", f"explode(array({counts})) as counts"]
+        return listed.selectExpr(*carried, *outcome)
 
 
 def _merged(branches: DataFrame, step: str) -> DataFrame:

@@ -66,9 +66,8 @@ def solutions(
         min_count=min_count,
         max_extra=None if max_count is None else max_count - min_count,
     )
-    counts = evaluated_once(F.col("counts")).alias("counts")
     total = F.expr("_highest - _room as total")
-    found = search.branches(problems).select(*problems.columns, counts, total)
+    found = search.branches(problems).select(*problems.columns, "counts", total)
     return found.where(~exceeds_partial_cap()) if cap_partial_sums else found
 
 

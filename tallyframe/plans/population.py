@@ -17,6 +17,7 @@ from tallyframe.operators.grouping import ordered_fold, ordered_list, subtotals,
 from tallyframe.operators.panel import Panel
 from tallyframe.operators.ranking import with_position, with_rank
 from tallyframe.operators.triples import pythagorean_triples
+from tallyframe.runtime import checkpoint
 from tallyframe.sources.records import census_lines_of, census_records, county_entries
 from tallyframe.sources.tables import read_table
 
@@ -206,7 +207,7 @@ def county_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's share of its state's population, year by year."""
     counties = _records(spark, data_dir).groupBy("year", "state", "fips")
-    totals = counties.agg(F.sum("population").alias("population"))
+    totals = checkpoint(counties.agg(F.sum("population").alias("population")))
     state_total = F.sum("population").alias("state_population")
     return with_group_total(totals, ["year", "state"], state_total).withColumn(
         "share", F.try_divide("population", "state_population")

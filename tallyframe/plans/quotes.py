@@ -116,7 +116,7 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_log_returns(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The log return from each priced row of a year to the symbol's next, under the earlier day."""
     rows = _priced_rows(_quotes(spark, data_dir), year)
-    paired = with_next_value(rows, "symbol", "quote_day", "quote_id", "close_price", "next_close")
+    paired = with_next_value(rows, "symbol", ["quote_day", "quote_id"], "close_price", "next_close")
     returns = log_return("next_close", "close_price").alias("log_return")
     return paired.where("next_close is not null").select("quote_id", "symbol", "quote_day", returns)
 

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark clear away a checkpoint of this run once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep the state of streams off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

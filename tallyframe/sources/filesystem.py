@@ -8,20 +8,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return bool(file_system.globStatus(hadoop_path))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
@@ -29,19 +30,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def path_depth(spark: SparkSession, path: str) -> int:
     """The number of folders between the root of the file system and a path, itself included."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).depth()
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file, which must not exist yet."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text that :func:`write_note` stored."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()

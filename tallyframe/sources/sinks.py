@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import evaluated_once
+from tallyframe.operators.heavy_hitters import hot_keys
 from tallyframe.operators.ranking import ROW_BITS
 from tallyframe.runtime import broadcast_if_small, parallelism, salt, spread
 
@@ -52,15 +53,12 @@ def write_keyed_lines(lines: DataFrame, path: str, key: str) -> None:
     lines.write.partitionBy(key).text(path)
 
 
-def gather_by_key(frame: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Bring each key's rows together for writing, but share a large key out among several tasks.
+def gather_by_key(frame: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together for writing, but share a hot key out among several tasks.
 
-    Small keys get one file each. A key with more than a task's fair share of the ``n_rows`` gets a
-    file for each share. The frame is read twice; checkpoint one that is costly to compute.
+    An ordinary key thus gets one file, and a hot one a file for each of its shares. The frame is
+    read twice; checkpoint one that is costly to compute.
     """
-    n_tasks = parallelism(frame.sparkSession)
-    n_shares = F.ceil(F.count("*") * n_tasks / max(n_rows, 1)).alias("_n_shares")
-    large = frame.groupBy(key).agg(n_shares).where("_n_shares > 1")
-    marked = frame.join(broadcast_if_small(large, max_rows=n_tasks), key, "left")
-    shared_out = marked.withColumn("_share", F.pmod(salt(frame), "_n_shares"))
+    hot = broadcast_if_small(hot_keys(frame, key), max_rows=4 * parallelism(frame.sparkSession))
+    shared_out = frame.join(hot, key, "left").withColumn("_share", F.pmod(salt(frame), "n_shares"))
     return spread(shared_out, key, "_share").select(*frame.columns)

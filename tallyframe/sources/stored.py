@@ -17,9 +17,9 @@ class StoredTable:
     """One row per key, stored as revisions that each hold the rows that changed.
 
     Of the rows of a key, the one with the highest ``newest_by`` stands. An update costs as much as
-    its own rows, not as much as the table, and writing a revision again does no harm. To keep reads
-    short, every ``merge_every``-th revision takes in the ones before it, every ``merge_every``-th
-    of those the merged ones, and so on.
+    its own rows, not as much as the table, and offering a revision again changes nothing. To keep
+    reads short, every ``merge_every``-th revision takes in the ones before it, every
+    ``merge_every``-th of those the merged ones, and so on.
     """
 
     path: str
@@ -46,9 +46,16 @@ class StoredTable:
         """
         spark = rows.sparkSession
         revisions, since = self.revisions(spark), self._first_taken_in(revision)
+        live = revisions.live()
+        if revision < max(live, default=0):
+            raise ValueError(f"{self.path} is already past revision {revision}")
+        if revision in live:
+            # A stream is replaying a batch, and rebuilds its state only if the rows are computed.
+            rows.write.format("noop").mode("append").save()
+            return
         rows = rows.withColumn("revision", F.lit(revision).cast("bigint"))
         if since < revision:
-            earlier = [path for n, path in revisions.live().items() if since <= n <= revision]
+            earlier = [folder for number, folder in live.items() if number >= since]
             rows = self._standing(self._rows(spark, earlier).unionByName(rows))
         with revisions.writing(revision, since) as folder:
             for name, frame in {"rows": rows, **companions}.items():
@@ -66,3 +73,12 @@ class StoredTable:
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, self.newest_by)
+
+
+class StoredTotals(StoredTable):
+    """A stored table in which an upsert adds to a known key's numbers instead of replacing them."""
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        numbers = [name for name in rows.columns if name not in (*self.keys, "revision")]
+        sums = [F.sum(name).alias(name) for name in numbers]
+        return rows.groupBy(*self.keys).agg(*sums, F.max("revision").alias("revision"))

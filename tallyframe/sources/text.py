@@ -75,12 +75,13 @@ def read_numbered_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 def split_tsv(lines: DataFrame, schema: str, *, keep_empty_text: bool = False) -> DataFrame:
     """Replace ``raw_line`` by the declared columns. Absent, empty or unreadable fields are null."""
-    columns = [F.col(name) for name in lines.columns if name != "raw_line"]
+    columns = [f"`{name}`" for name in lines.columns if name != "raw_line"]
     for index, field in enumerate(StructType.fromDDL(schema)):
-        text = F.get("_fields", index)
-        text = text if keep_empty_text else F.when(text != "", text)
-        columns.append(text.try_cast(field.dataType).alias(field.name))
-    return lines.withColumn("_fields", evaluated_once(F.split("raw_line", "\t"))).select(columns)
+        text = f"get(_fields, {index})"
+        text = text if keep_empty_text else f"nullif({text}, '')"
+        columns.append(f"try_cast({text} as {field.dataType.simpleString()}) as `{field.name}`")
+    split = lines.withColumn("_fields", evaluated_once(F.split("raw_line", "\t")))
+    return split.selectExpr(*columns)
 
 
 def read_tsv(

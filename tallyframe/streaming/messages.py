@@ -11,7 +11,7 @@ from tallyframe.jobs.messages import ROUTED_FIELDS
 from tallyframe.plans.messages import finance_messages, timed
 from tallyframe.runtime import spread
 from tallyframe.sources.sinks import tsv_line
-from tallyframe.sources.stored import StoredTable
+from tallyframe.sources.stored import StoredTotals
 from tallyframe.sources.text import read_keyed_lines, split_tsv
 from tallyframe.streaming.inbox import Inbox
 
@@ -41,17 +41,18 @@ def routed_messages(spark: SparkSession, store: str) -> DataFrame:
     return split_tsv(lines, ROUTED_FIELDS, keep_empty_text=True)
 
 
-def hourly_counts(store: str) -> StoredTable:
+def hourly_counts(store: str) -> StoredTotals:
     """The table that :func:`start_hourly_counts` keeps."""
     schema = "ticker string, message_day date, message_hour int, n_messages bigint, n_users bigint"
-    return StoredTable(f"{store}/counts", schema, ["ticker", "message_day", "message_hour"])
+    return StoredTotals(f"{store}/counts", schema, ["ticker", "message_day", "message_hour"])
 
 
 def start_hourly_counts(spark: SparkSession, inbox: Inbox, store: str) -> StreamingQuery:
     """Keep exact counts of distinct messages and users per ticker and hour of writing.
 
-    Every id and every user of an hour is a state entry of its own and is counted when first seen.
-    So no entry grows with its ticker, and a redelivered line changes nothing.
+    Every id and every user of an hour is a state entry of its own and is counted in the batch that
+    first sees it. So no entry grows with its ticker, and a redelivered line changes nothing. The
+    entries are aggregates because those, unlike ``dropDuplicates``, combine ahead of the shuffle.
     """
     table = hourly_counts(store)
     sightings = (
@@ -59,14 +60,16 @@ def start_hourly_counts(spark: SparkSession, inbox: Inbox, store: str) -> Stream
         .withColumn("id", F.col("id").cast("string"))
         .unpivot(list(table.keys), ["id", "user_id"], "field", "value")
         .where("value != ''")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*table.keys, "field", "value")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    counts = (
-        sightings.dropDuplicates()
-        .groupBy(*table.keys)
-        .agg(
-            F.count_if(F.col("field") == "id").alias("n_messages"),
-            F.count_if(F.col("field") == "user_id").alias("n_users"),
-        )
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        by_hour = batch.where("is_new").groupBy(*table.keys)
+        n_messages = F.count_if(F.col("field") == "id").alias("n_messages")
+        n_users = F.count_if(F.col("field") == "user_id").alias("n_users")
+        table.upsert(by_hour.agg(n_messages, n_users), batch_id)
+
+    writer = sightings.writeStream.outputMode("update").foreachBatch(count_new)
     return inbox.start(spark, writer, store)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -10,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.operators.series import DaySpan
 from tallyframe.plans.quotes import dated, standing, with_clean_prices, yearly_scores
-from tallyframe.runtime import checkpoint
+from tallyframe.runtime import checkpoint_and_measure
 from tallyframe.sources.stored import StoredTable
 from tallyframe.streaming.inbox import Inbox
 
@@ -56,17 +56,16 @@ def start_scoreboard(spark: SparkSession, inbox: Inbox, store: str) -> Streaming
     quotes, scores = standing_quotes(store), scoreboard(store)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(standing(batch))
+        year = F.year("quote_day")
+        arrived, measured = checkpoint_and_measure(standing(batch), years=F.collect_set(year))
         quotes.upsert(arrived, batch_id)
-        touched = arrived.select("symbol", F.year("quote_day").alias("year")).distinct()
-        in_years = (
-            F.col("quote_day").between(date(year, 1, 1), date(year, 12, 31))
-            for (year,) in touched.select("year").distinct().collect()
-        )
+        touched = arrived.select("symbol", year.alias("year")).distinct()
+        # Ranges of days, unlike years, are a filter that reaches the Parquet scan.
+        in_years = (F.col("quote_day").between(*DaySpan.of_year(y)) for y in measured["years"])
         affected = (
             quotes.read(batch.sparkSession)
             .where(reduce(or_, in_years, F.lit(False)))
-            .withColumn("year", F.year("quote_day"))
+            .withColumn("year", year)
             .join(touched, scores.keys, "semi")
         )
         scores.upsert(yearly_scores(affected), batch_id)

@@ -65,7 +65,8 @@ def test_binomials_are_exact_up_to_the_largest_bigint(spark, value):
 
 def test_both_quadratic_forms_take_an_asymmetric_matrix_as_it_is(spark, value):
     matrix, vectors = [[1.0, -4.0], [0.5, 2.0]], [[0.0, 0.0], [3.0, 2.0], [-1.5, 0.0]]
-    forms = quadratic_form(value, F.lit(matrix)), fixed_quadratic_form([value[0], value[1]], matrix)
+    per_row = quadratic_form("value", "array(array(1D, -4D), array(0.5D, 2D))")
+    forms = per_row, fixed_quadratic_form([value[0], value[1]], matrix)
     assert evaluate(spark, "array<double>", vectors, *forms) == [(0, 0), (-4, -4), (2.25, 2.25)]
     with pytest.raises(ValueError, match="square"):
         fixed_quadratic_form([value[0]], matrix)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.frontier import efficient_rows
-from tallyframe.operators.grouping import latest_rows, ordered_fold, subtotals
+from tallyframe.operators.grouping import latest_rows, ordered_fold, subtotals, with_group_total
 from tallyframe.operators.joins import band_join
 from tallyframe.operators.series import DaySpan, as_calendars, with_next_value
 from tests.support import assert_same_rows, frame_of
@@ -27,16 +27,19 @@ def test_band_join_finds_each_pair_once(spark, tolerance):
     assert_same_rows(pairs.collect(), expected)
 
 
-def test_next_values_cross_days_and_blocks(spark):
+def test_next_values_are_right_although_a_hot_entity_is_cut_up(spark):
     rng = random.Random(2)
+    names = ["hot"] * 40 + ["warm"] * 10 + [f"rare {number}" for number in range(30)]
     rows = [
-        (rng.choice("aaab"), START + timedelta(rng.choice([0, 0, 0, 1, 40])), serial, rng.random())
-        for serial in rng.sample(range(-5_000_000, 5_000_000), 300)
+        (rng.choice(names), START + timedelta(rng.choice([0, 0, 0, 1, 40])), serial, rng.random())
+        for serial in rng.sample(range(-(2**61), 2**61), 2000)
     ]
     series = frame_of(spark, "name string, day date, serial bigint, value double", rows)
     following = F.lead("value").over(Window.partitionBy("name").orderBy("day", "serial"))
-    paired = with_next_value(series, "name", "day", "serial", "value", "next")
-    assert_same_rows(paired.collect(), series.withColumn("next", following).collect())
+    paired = with_next_value(series, "name", ["day", "serial"], "value", "next")
+    found = paired.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], series.withColumn("next", following).collect())
+    assert len({row.task for row in found if row.name == "hot"}) > 3
 
 
 def test_calendars_have_a_slot_for_every_day(spark):
@@ -75,3 +78,13 @@ def test_a_fold_follows_its_order_and_not_that_of_the_rows(spark):
     rows = frame_of(spark, "place int, letter string", [(3, "c"), (1, "a"), (2, "b")])
     word = ordered_fold("place", "letter", F.lit(">"), lambda word, letter: F.concat(word, letter))
     assert rows.agg(word).first()[0] == ">abc"
+
+
+def test_a_hot_group_gets_its_total_in_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(60_000).selectExpr("if(id % 10 = 0, id, 1) as key", "xxhash64(id) as filler")
+    totalled = with_group_total(rows, ["key"], F.count("*").alias("n"))
+    found = totalled.withColumn("task", F.spark_partition_id()).collect()
+    assert {(row.key == 1, row.n) for row in found} == {(True, 54_000), (False, 1)}
+    assert len({row.task for row in found if row.key == 1}) > 3

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallyframe.sources.revisions import Revisions
-from tallyframe.sources.stored import StoredTable
+from tallyframe.sources.stored import StoredTable, StoredTotals
 from tests.support import frame_of, write_text
 
 
@@ -53,3 +53,13 @@ def test_a_failed_companion_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         table.upsert(spark.range(5), 1, extra=spark.range(1).where("raise_error('broken')"))
     assert table.read(spark).collect() == [(0,)]
+
+
+def test_totals_add_each_revision_once(spark, tmp_path):
+    totals = StoredTotals(str(tmp_path), "key int, n bigint", ["key"], merge_every=2)
+    for revision in (0, 0, 1, 1, 2, 2):
+        additions = [(0, 10**revision), (revision + 1, 1)]
+        totals.upsert(frame_of(spark, totals.schema, additions), revision)
+    assert sorted(totals.read(spark).collect()) == [(0, 111), (1, 1), (2, 1), (3, 1)]
+    with pytest.raises(ValueError, match="already past"):
+        totals.upsert(frame_of(spark, totals.schema, additions), 0)

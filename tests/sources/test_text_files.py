@@ -44,7 +44,7 @@ def test_lines_know_their_path_below_the_root(spark, tmp_path):
 
 def test_a_large_key_gets_several_files_and_a_small_one_only_one(spark, tmp_path):
     lines = spark.range(3000).selectExpr("if(id % 2 = 0, 'hot', string(id % 20)) as key", "'same'")
-    write_keyed_lines(gather_by_key(lines, "key", 3000), str(tmp_path / "out"), "key")
+    write_keyed_lines(gather_by_key(lines, "key"), str(tmp_path / "out"), "key")
     n_files = {path.name: len(list(path.glob("part-*"))) for path in tmp_path.glob("out/key=*")}
     assert n_files.pop("key=hot") > 1
     assert list(n_files.values()) == [1] * 10
@@ -53,14 +53,11 @@ def test_a_large_key_gets_several_files_and_a_small_one_only_one(spark, tmp_path
     assert read_keyed_lines(spark, str(tmp_path / "out"), "key", only="absent").count() == 0
 
 
-def test_line_numbers_run_on_across_files_and_their_splits(spark, tmp_path):
+def test_line_numbers_run_on_across_files_and_their_splits(spark, tmp_path, configure):
     write_text(tmp_path / "key=a/part-0", range(1, 11))
     write_text(tmp_path / "key=a/part-1", range(11, 2001))
     write_text(tmp_path / "key=b/part-1", range(1, 4))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        lines = read_numbered_lines(spark, str(tmp_path), "key").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    lines = read_numbered_lines(spark, str(tmp_path), "key").collect()
     assert len(lines) == 2003
     assert all(str(line.line_no) == line.raw_line for line in lines)

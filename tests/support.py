@@ -1,6 +1,9 @@
 """Building input tables for tests, and comparing results."""
 
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,6 +45,13 @@ def written_lines(folder):
     return "".join(part.read_text(encoding="utf-8") for part in parts).split("\n")[:-1]
 
 
+def plan_of(frame, mode="formatted"):
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def census_line(fips, year, population, sex=1, race=1, age=20, state="ZZ", origin=0):
     return f"{year:04d}{state}{fips:>5}99{race}{origin}{sex}{age // 5 + 1:02d}{population:08d}"
 
@@ -65,7 +75,10 @@ class Tables:
         return cls(spark, folder)
 
     def run(self, query, **parameters):
-        return query(self.spark, self.folder, **parameters)
+        """A query's result. Its plan must not compare all pairs or call Python row by row."""
+        result = query(self.spark, self.folder, **parameters)
+        assert re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result)) == []
+        return result
 
     def sql(self, statement):
         return self.duckdb.sql(statement).fetchall()

@@ -6,11 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from tallyframe import runtime
+from tallyframe.operators.sum_search import STEPS_PER_PLAN
+from tallyframe.operators.weighted_sums import single_problem, solutions
 from tallyframe.plans import budgets, hashtags, markets, messages, population, quotes, sketches
 from tallyframe.sources.records import census_lines_of
 from tallyframe.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
-from tests.support import Tables
+from tests.support import Tables, plan_of
+
+pytestmark = pytest.mark.usefixtures("as_at_scale")
 
 
 @pytest.fixture(scope="module")
@@ -18,21 +22,12 @@ def inputs(spark, tmp_path_factory):
     return Tables.build(spark, tmp_path_factory.mktemp("plans"), **awkward_rows())
 
 
-@pytest.fixture
-def plan_of(capsys, as_at_scale):
-    def explained(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
-
-
 def operators(plan):
     """The names of a plan's operators, from the scans up."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_filters_and_column_choices_reach_the_scans(spark, inputs, plan_of):
+def test_filters_and_column_choices_reach_the_scans(spark, inputs):
     plan = plan_of(inputs.run(quotes.daily_log_returns))
     assert "StringEndsWith(quote_date,13)" in plan and "volume" not in plan
     plan = plan_of(inputs.run(messages.all_cashtag_mentions))
@@ -41,7 +36,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, inputs, plan_of):
     assert "StringStartsWith(raw_line,2011)" in plan_of(one_year)
 
 
-def test_a_message_is_split_and_searched_only_once(inputs, plan_of):
+def test_a_message_is_split_and_searched_only_once(inputs):
     plan = plan_of(inputs.run(messages.ticker_audience))
     assert (plan.count("split("), plan.count("regexp_extract(")) == (1, 1)
 
@@ -58,18 +53,26 @@ def test_a_message_is_split_and_searched_only_once(inputs, plan_of):
         sketches.cyclic_checksums,
     ],
 )
-def test_one_shuffle_and_no_join_is_enough(inputs, plan_of, query):
+def test_one_shuffle_and_no_join_is_enough(inputs, query):
     used = operators(plan_of(inputs.run(query)))
     assert re.findall("Exchange|Join|Product|Python", " ".join(used)) == ["Exchange"]
 
 
-def test_small_budgets_are_searched_without_a_shuffle(spark, inputs, plan_of):
+def test_small_budgets_are_searched_without_a_shuffle(spark, inputs):
     requests = read_table(spark, inputs.folder, "invest_requests").where("size(stocks) < 9")
     used = operators(plan_of(budgets.allocations(budgets.as_problems(requests))))
     assert set(used) <= {"Scan", "Filter", "Project", "Generate"}
 
 
-def test_only_the_leaders_of_each_group_are_shuffled(inputs, plan_of):
+@pytest.mark.parametrize("max_count", [None, 1])
+def test_the_widest_search_stays_small_enough_for_the_jvm_to_compile(spark, max_count):
+    problem = single_problem(spark, [9] * STEPS_PER_PLAN, 5)
+    found = solutions(problem, max_count=max_count, cap_partial_sums=True)
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(found, "codegen"))
+    assert max(map(int, method_sizes)) <= 8000
+
+
+def test_only_the_leaders_of_each_group_are_shuffled(inputs):
     assert "WindowGroupLimit Exchange" in " ".join(
         operators(plan_of(inputs.run(messages.top_tickers_per_hour)))
     )
@@ -78,7 +81,7 @@ def test_only_the_leaders_of_each_group_are_shuffled(inputs, plan_of):
 @pytest.mark.parametrize(
     "query", [sketches.sketch_probe_keys, markets.return_covariances, markets.price_band_partners]
 )
-def test_a_side_above_the_size_limit_is_shuffled_instead(inputs, plan_of, monkeypatch, query):
+def test_a_side_above_the_size_limit_is_shuffled_instead(inputs, monkeypatch, query):
     assert "BroadcastHashJoin" in operators(plan_of(inputs.run(query)))
     monkeypatch.setattr(runtime, "MAX_BROADCAST_VALUES", 10)
     joins = {name for name in operators(plan_of(inputs.run(query))) if "Join" in name}
