@@ -23,7 +23,7 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         names = metafunc.config.getoption("--tables").split(",")
-        metafunc.parametrize("tables", names, indirect=True, scope="session")
+        metafunc.parametrize("table_set", names, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -49,15 +49,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(request, spark, tmp_path_factory):
+def opened_tables(table_set, spark, tmp_path_factory):
     """One set of input tables, open in both Spark and DuckDB."""
     from tests.awkward_tables import awkward_rows
     from tests.support import Tables
 
-    if request.param not in BUILT_TABLES:
-        return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
-    rows = awkward_rows() if request.param == "awkward" else {}
-    return Tables.build(spark, tmp_path_factory.mktemp(request.param), **rows)
+    if table_set not in BUILT_TABLES:
+        return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], table_set))
+    rows = awkward_rows() if table_set == "awkward" else {}
+    return Tables.build(spark, tmp_path_factory.mktemp(table_set), **rows)
+
+
+@pytest.fixture
+def tables(request, table_set, opened_tables):
+    """Each set of tables in turn. The awkward ones get the plans that large tables would."""
+    if table_set == "awkward":
+        request.getfixturevalue("as_at_scale")
+    return opened_tables
 
 
 @pytest.fixture

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -81,8 +83,19 @@ def checkpoint_by(frame: DataFrame, key: str) -> DataFrame:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps the whole cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Change the number of shuffle partitions for a block. A stream started in it keeps them."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:

@@ -89,7 +89,7 @@ def read_quotes(spark: SparkSession, paths: Paths, *, file_per_symbol: bool = Fa
     files should hold each day once.
     """
     if not file_per_symbol:
-        return read_tsv(spark, paths, QUOTES)
+        return read_tsv(spark, paths, QUOTES, keep_empty_text=True)
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = read_lines(spark, paths).select(
         F.lit(0).cast("bigint").alias("quote_id"),

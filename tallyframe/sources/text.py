@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyframe.functions.arrays import evaluated_once
 from tallyframe.sources.filesystem import any_path_matches, path_depth
@@ -78,7 +78,8 @@ def split_tsv(lines: DataFrame, schema: str, *, keep_empty_text: bool = False) -
     columns = [f"`{name}`" for name in lines.columns if name != "raw_line"]
     for index, field in enumerate(StructType.fromDDL(schema)):
         text = f"get(_fields, {index})"
-        text = text if keep_empty_text else f"nullif({text}, '')"
+        if not (keep_empty_text and field.dataType == StringType()):
+            text = f"nullif({text}, '')"
         columns.append(f"try_cast({text} as {field.dataType.simpleString()}) as `{field.name}`")
     split = lines.withColumn("_fields", evaluated_once(F.split("raw_line", "\t")))
     return split.selectExpr(*columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.operators.heavy_hitters import heavy_hitters, summarise
 from tallyframe.plans.sketches import with_seen_day
+from tallyframe.runtime import shuffle_partitions
 from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.stored import StoredTable
 from tallyframe.streaming.inbox import Inbox
 
+# A stream has one state store per shuffle partition, and these states are far too small to be worth
+# the thousands that suit a large cluster's other work.
+COUNTERS_PER_STORE = 10_000
+DAILY_SUMMARY_STORES = 2
+
 
 def start_sketch(
     spark: SparkSession, inbox: Inbox, store: str, confidence: float = 90, error: float = 0.01
@@ -31,7 +38,8 @@ def start_sketch(
             Sketches(spec, cells).save(folder)
 
     writer = running.cells.writeStream.outputMode("complete").foreachBatch(publish)
-    return inbox.start(spark, writer, store, **asdict(spec))
+    with shuffle_partitions(spark, math.ceil(spec.depth * spec.width / COUNTERS_PER_STORE)):
+        return inbox.start(spark, writer, store, **asdict(spec))
 
 
 def current_sketch(spark: SparkSession, store: str) -> Sketches:
@@ -51,7 +59,8 @@ def start_daily_heavy_hitters(
     arrivals = with_seen_day(inbox.rows(spark, "key_arrivals"))
     summaries = summarise(arrivals, "item_key", share, error, by=["seen_day"])
     writer = summaries.writeStream.outputMode("update").foreachBatch(_daily_summaries(store).upsert)
-    return inbox.start(spark, writer, store, share=share, error=error)
+    with shuffle_partitions(spark, DAILY_SUMMARY_STORES):
+        return inbox.start(spark, writer, store, share=share, error=error)
 
 
 def daily_heavy_hitters(spark: SparkSession, store: str) -> DataFrame:

@@ -11,25 +11,29 @@ SYMBOLS = ["AAA", "BB", "C", "SS", "FLAT"]
 
 
 def awkward_rows():
-    """The rows of every table, by table name."""
+    """The rows of every table, by table name. In most, a third are copies of a single row."""
     rng = random.Random(7)
     requests = _requests()
     return {
-        "census_lines": _census(rng),
-        "county_lines": _counties(),
-        "message_lines": _messages(rng),
-        "daily_quotes": _daily_quotes(rng),
-        "index_quotes": _numbered(_random_quotes(rng, ["^ONE", "^TWO"])),
+        "census_lines": _skewed(_census(rng)),
+        "county_lines": _skewed(_counties()),
+        "message_lines": _skewed(_messages(rng)),
+        "daily_quotes": _numbered(_skewed(_daily_quotes(rng))),
+        "index_quotes": _numbered(_skewed(_random_quotes(rng, ["^ONE", "^TWO"]))),
         "key_arrivals": _arrivals(rng),
         "invest_requests": requests,
-        "risk_cells": _risk_cells(rng, requests),
-        "holding_lines": _holdings(),
+        "risk_cells": _skewed(_risk_cells(rng, requests)),
+        "holding_lines": _skewed(_holdings()),
         "hashtag_lists": _hashtag_lists(),
-        "dashboards": _dashboards(),
-        "employee_lines": _employees(),
+        "dashboards": _skewed(_dashboards()),
+        "employee_lines": _skewed(_employees()),
     }
 
 
+def _skewed(rows):
+    return rows + [rows[1]] * (len(rows) // 2)
+
+
 def _census(rng):
     histories = {
         "00001": {1969: 100, 1970: 110, 2001: 110, 2010: 99, 2011: 198},
@@ -135,7 +139,8 @@ def _daily_quotes(rng):
     last_closes = {"P1": 50.0, "P2": 50.0, "P3": 49.005, "p4": 51.0, "é 5": 0.001, '"6"': 101.0}
     rows += [(name, "31-dec-13", None, None, None, c, None) for name, c in last_closes.items()]
     rows += [("AGAIN", "2-jan-13", 5.0, 5.0, 5.0, 5.0 + n % 3, 1) for n in range(12)]
-    return _numbered(rows)
+    rows += [("", f"{day}-may-13", 1.0, 1.0, 1.0, float(day), 0) for day in (1, 2)]
+    return rows
 
 
 def _arrivals(rng):
