@@ -7,7 +7,11 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support", "tests.laws")
 
-BUILT_TABLES = ("awkward", "empty")
+# Keeps small inputs in many partitions and out of automatic broadcasts.
+AS_AT_SCALE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 # On inputs this small, the optimising compiler takes more time than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -23,7 +27,7 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         names = metafunc.config.getoption("--tables").split(",")
-        metafunc.parametrize("table_set", names, scope="session")
+        metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -49,23 +53,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def opened_tables(table_set, spark, tmp_path_factory):
-    """One set of input tables, open in both Spark and DuckDB."""
+def tables(request, spark, tmp_path_factory):
+    """One set of input tables. The awkward ones get the plans that large tables would."""
     from tests.awkward_tables import awkward_rows
     from tests.support import Tables
 
-    if table_set not in BUILT_TABLES:
-        return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], table_set))
-    rows = awkward_rows() if table_set == "awkward" else {}
-    return Tables.build(spark, tmp_path_factory.mktemp(table_set), **rows)
-
-
-@pytest.fixture
-def tables(request, table_set, opened_tables):
-    """Each set of tables in turn. The awkward ones get the plans that large tables would."""
-    if table_set == "awkward":
-        request.getfixturevalue("as_at_scale")
-    return opened_tables
+    if request.param == "empty":
+        return Tables.build(spark, tmp_path_factory.mktemp("empty"))
+    if request.param == "awkward":
+        session = spark.newSession()
+        for key, value in AS_AT_SCALE.items():
+            session.conf.set(key, value)
+        return Tables.build(session, tmp_path_factory.mktemp("awkward"), **awkward_rows())
+    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
 @pytest.fixture
@@ -84,6 +84,6 @@ def configure(spark):
 
 @pytest.fixture
 def as_at_scale(configure):
-    """Keep small inputs in many partitions and out of automatic broadcasts, as large ones are."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Plan this test's small inputs as large ones would be planned."""
+    for key, value in AS_AT_SCALE.items():
+        configure(key, value)

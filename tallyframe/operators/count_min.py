@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyframe.filesystem import read_note, write_note
 from tallyframe.operators.joins import null_safe_join
 from tallyframe.runtime import broadcast_if_small, checkpoint_and_count
-from tallyframe.sources.filesystem import read_note, write_note
 
 HASH_NAMES = ("xxhash64", "md5")
 

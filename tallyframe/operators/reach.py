@@ -4,18 +4,17 @@ A set reaches a basket that holds any of its members. By inclusion and exclusion
 from how many baskets hold each of its subsets. So the baskets are read once, to count subsets, and
 the cost of the search after that doesn't depend on their number.
 
-Items are numbered from 1 in order of popularity. A set is the ascending numbers ``k1`` onwards.
+Items are numbered from 1 in order of popularity. A set is the ascending numbers ``k1`` onwards, and
+its *code* is one bigint with those numbers as its digits.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list
@@ -26,117 +25,115 @@ from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, spread
 
 BEAM_WIDTH = 200
 
+# Thins out unfinished sets, given the names of the members that they have so far.
+Prune = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def widest_reaching_sets(baskets: DataFrame, n_items: int, size: int, top: int) -> DataFrame:
     """Of all sets of ``size`` of the commonest items, the ``top`` with the highest ``reach``.
 
     The baskets are those of :mod:`tallyframe.operators.itemsets`. Members come in item order as
-    ``k1`` onwards, and ties go to the lower members. Most sets are never built: a quick beam search
-    finds a reach that the winners are sure to attain, and the full search drops every branch that
-    can't get there.
+    ``k1`` onwards, and ties go to the lower members. Most sets are never scored: a quick beam
+    search finds ``top`` good ones, and the full search drops whatever can't beat the last of them.
     """
-    counts = most_common_items(baskets, n_items)
-    sets = _NumberedSets(list(counts.values()), size)
-    names = constant_list(counts, "string")
-    numbers = F.transform("items", lambda item: F.array_position(names, item))
-    numbered = baskets.select(F.sort_array(F.array_remove(numbers, 0)).alias("items"), "n_baskets")
-    held = sets.subset_counts(numbered)
-    grow = partial(sets.grow, baskets.sparkSession, sets.pair_counts(held))
-
-    def most_promising(growing: DataFrame, n_members: int) -> DataFrame:
-        ranked = growing.orderBy(F.desc("at_most"), *sets.members[:n_members])
-        return ranked.limit(max(BEAM_WIDTH, top))
-
-    leaders = sets.with_reach(grow(most_promising), held).collect()
-    reaches = sorted((leader.reach for leader in leaders), reverse=True)
-    to_beat = reaches[top - 1] if len(reaches) >= top else 0
-
-    def still_possible(growing: DataFrame, n_members: int) -> DataFrame:
-        last, n_missing = F.col(sets.members[n_members - 1]), size - n_members
-        best_rest = [sets.size_of(last + ahead) for ahead in range(1, n_missing + 1)]
-        growing = growing.where(sum(best_rest, F.col("at_most")) >= to_beat)
-        return spread(growing) if n_members == 1 else growing
-
-    scored = sets.with_reach(grow(still_possible), held)
-    in_order = F.sort_array(F.array([F.element_at(names, F.col(k)) for k in sets.members]))
-    named = scored.select(in_order.alias("names"), "reach").selectExpr(
-        *(f"names[{index}] as {member}" for index, member in enumerate(sets.members)), "reach"
-    )
-    return top_rows(named, [F.desc("reach"), *sets.members], top, "sort_pos")
-
-
-@dataclass(frozen=True)
-class _NumberedSets:
-    """The sets of ``size`` items, where ``sizes`` says how many baskets hold each item."""
-
-    sizes: Sequence[int]
-    size: int
-
-    def __post_init__(self) -> None:
-        if self.size < 1 or self.base**self.size >= 1 << 63:
-            raise ValueError(f"can't search the sets of {self.size} of {len(self.sizes)} items")
-
-    @property
-    def base(self) -> int:
-        return len(self.sizes) + 1
-
-    @property
-    def members(self) -> list[str]:
-        return [f"k{number}" for number in range(1, self.size + 1)]
-
-    def size_of(self, item: Column) -> Column:
-        """The number of baskets that hold an item."""
-        return F.element_at(constant_list(self.sizes, "bigint"), item)
-
-    def code(self, members: Sequence[str]) -> str:
-        """One bigint for a set, with the members as its digits. Null members add nothing."""
-        return " + ".join(f"zeroifnull({k}) * {self.base**n}L" for n, k in enumerate(members))
-
-    def subset_counts(self, baskets: DataFrame) -> DataFrame:
-        """The ``n_baskets`` that hold each set of up to ``size`` items, by its ``code``."""
-        coded = subsets(baskets, "items", self.size).selectExpr(
-            f"{self.code(self.members)} as code", "n_baskets"
-        )
-        counted = coded.groupBy("code").agg(F.sum("n_baskets").alias("n_baskets"))
-        return broadcast_if_small(*checkpoint_and_count(counted), values_per_row=2)
+    search = _Search(baskets, most_common_items(baskets, n_items), size)
+
+    def most_promising(sets: DataFrame, members: Sequence[str]) -> DataFrame:
+        return sets.orderBy(F.desc("at_most"), *members).limit(max(BEAM_WIDTH, top))
+
+    leaders = search.score(search.grow(most_promising)).orderBy(F.desc("reach"), "names").take(top)
+    last_names, last_reach = leaders[-1] if len(leaders) == top else ([], 0)
+
+    def still_possible(sets: DataFrame, members: Sequence[str]) -> DataFrame:
+        sets = sets.where(F.col("at_most") + search.best_completion(members) >= last_reach)
+        return spread(sets) if len(members) == 2 else sets
+
+    wins_a_tie = search.names() <= constant_list(last_names, "string")
+    finalists = search.grow(still_possible).where((F.col("at_most") > last_reach) | wins_a_tie)
+    winners = top_rows(search.score(finalists), [F.desc("reach"), "names"], top, "sort_pos")
+    names = [F.col("names")[index].alias(member) for index, member in enumerate(search.members)]
+    return winners.select("sort_pos", *names, "reach")
 
-    def pair_counts(self, held: DataFrame) -> Column:
-        """The counts of all pairs as one constant list, in which a pair's code is its index."""
-        counts = [0] * self.base**2
-        for code, n_baskets in held.where(f"code < {len(counts)}").collect():
-            counts[code] = n_baskets
-        return held.sparkSession.createDataFrame(pa.table({"counts": [counts]})).scalar()
 
-    def grow(
-        self, spark: SparkSession, pair_counts: Column, prune: Callable[[DataFrame, int], DataFrame]
-    ) -> DataFrame:
+class _Search:
+    """Builds and scores the sets of some items, which are given with their basket counts."""
+
+    def __init__(self, baskets: DataFrame, items: Mapping[str, int], size: int) -> None:
+        self._spark, self._n_items, self._base = baskets.sparkSession, len(items), len(items) + 1
+        if size < 1 or self._base**size >= 1 << 63:
+            raise ValueError(f"can't search the sets of {size} of {len(items)} items")
+        self.members = [f"k{number}" for number in range(1, size + 1)]
+        self._item_names = constant_list(items, "string")
+        self._item_counts = constant_list(items.values(), "bigint")
+        self._subset_counts = self._count_subsets(baskets)
+        self._pair_counts = self._list_pair_counts()
+
+    def grow(self, prune: Prune) -> DataFrame:
         """Add one member after another, pruning each time by ``at_most``, a bound on the reach.
 
         A new member adds at most its own baskets less its largest overlap with one member so far
         (Hunter, 1976).
         """
-        n_items = len(self.sizes)
-        sets = spark.range(int(n_items >= self.size), numPartitions=1)
-        sets = sets.selectExpr("0 as k0", "0L as at_most")
-        for n_before, member in enumerate(self.members):
-            later = F.expr(f"sequence(k{n_before} + 1, {n_items - self.size + n_before + 1})")
-            shared = [f"pairs[int({self.code([k, member])})]" for k in self.members[:n_before]]
-            overlap = F.expr(f"array_max(array({', '.join(['0L', *shared])}))")
-            bound = F.col("at_most") + self.size_of(F.col(member)) - overlap
-            sets = sets.withColumn("pairs", pair_counts).withColumn(member, F.explode(later))
-            sets = prune(sets.withColumn("at_most", bound).drop("pairs"), n_before + 1)
-        return sets.select(*self.members)
-
-    def with_reach(self, sets: DataFrame, held: DataFrame) -> DataFrame:
-        """Add up the counts of each set's subsets, those of even size with a minus sign."""
+        n_spare = self._n_items - len(self.members)
+        sets = self._spark.range(int(n_spare >= 0), numPartitions=1).selectExpr("0L as at_most")
+        for index, member in enumerate(self.members):
+            earlier = self.members[:index]
+            options = f"sequence({earlier[-1] if earlier else 0} + 1, {index + 1 + n_spare})"
+            overlaps = ["0L", *(f"pairs[int({self._code([k, member])})]" for k in earlier)]
+            gain = self._count_of(member) - F.expr(f"greatest(0L, {', '.join(overlaps)})")
+            grown = (
+                sets.withColumn("pairs", self._pair_counts)
+                .withColumn(member, F.expr(f"explode({options})"))
+                .select(*earlier, member, (F.col("at_most") + gain).alias("at_most"))
+            )
+            sets = prune(grown, [*earlier, member])
+        return sets
+
+    def best_completion(self, members: Sequence[str]) -> Column:
+        """The most that a set's missing members can add: all baskets of the next few items."""
+        ahead = range(1, len(self.members) - len(members) + 1)
+        return sum((self._count_of(f"{members[-1]} + {places}") for places in ahead), F.lit(0))
+
+    def names(self) -> Column:
+        """The sorted names of a finished set's members."""
+        return F.sort_array(F.array([self._item_names[F.col(k) - 1] for k in self.members]))
+
+    def score(self, sets: DataFrame) -> DataFrame:
+        """Each set's ``names`` and ``reach``: its subsets' counts, the even-sized ones negated."""
         terms = [
-            f"named_struct('code', {self.code(subset)}, 'sign', {1 if n % 2 else -1})"
-            for n in range(1, self.size + 1)
-            for subset in itertools.combinations(self.members, n)
+            f"named_struct('code', {self._code(subset)}, 'sign', {1 if size % 2 else -1})"
+            for size in range(1, len(self.members) + 1)
+            for subset in itertools.combinations(self.members, size)
         ]
         return (
-            sets.selectExpr("*", f"inline(array({', '.join(terms)}))")
-            .join(held, "code")
+            sets.selectExpr(*self.members, f"inline(array({', '.join(terms)}))")
+            .join(self._subset_counts, "code")
             .groupBy(*self.members)
             .agg(F.expr("sum(sign * n_baskets) as reach"))
+            .select(self.names().alias("names"), "reach")
+        )
+
+    def _count_of(self, item: str) -> Column:
+        return F.element_at(self._item_counts, F.expr(item))
+
+    def _code(self, members: Sequence[str]) -> str:
+        return " + ".join(f"{member} * {self._base**n}L" for n, member in enumerate(members))
+
+    def _count_subsets(self, baskets: DataFrame) -> DataFrame:
+        """The ``n_baskets`` that hold each subset of any set, by its ``code``."""
+        numbers = F.transform("items", lambda item: F.array_position(self._item_names, item))
+        numbered = baskets.withColumn("items", F.sort_array(F.array_remove(numbers, 0)))
+        counted, n_subsets = checkpoint_and_count(
+            subsets(numbered, "items", len(self.members))
+            .fillna(0)
+            .groupBy(F.expr(f"{self._code(self.members)} as code"))
+            .agg(F.sum("n_baskets").alias("n_baskets"))
         )
+        return broadcast_if_small(counted, n_subsets, values_per_row=2)
+
+    def _list_pair_counts(self) -> Column:
+        """The counts of all pairs as one constant list, in which a pair's code is its index."""
+        counts = [0] * self._base**2
+        for code, n_baskets in self._subset_counts.where(f"code < {len(counts)}").collect():
+            counts[code] = n_baskets
+        return self._spark.createDataFrame(pa.table({"counts": [counts]})).scalar()

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyframe.sources.filesystem import names_in, write_note
+from tallyframe.filesystem import names_in, write_note
 
 COMMITTED = "_committed"
 

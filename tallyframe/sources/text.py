@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallyframe.filesystem import any_path_matches, path_depth
 from tallyframe.functions.arrays import evaluated_once
-from tallyframe.sources.filesystem import any_path_matches, path_depth
 from tallyframe.sources.tables import FILE_LINES, LINES
 
 Paths = str | Sequence[str]

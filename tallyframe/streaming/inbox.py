@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tallyframe.sources.filesystem import any_path_matches, read_note, write_note
+from tallyframe.filesystem import names_in, read_note, write_note
 from tallyframe.sources.tables import LINES, SCHEMAS
 
 # By default Spark silently ignores a file that was last modified a week before the newest one.
@@ -44,7 +44,7 @@ class Inbox:
         first start, and a restart with other values is refused.
         """
         note, wanted = f"{store}/parameters.json", json.dumps(parameters, sort_keys=True)
-        if not any_path_matches(spark, note):
+        if "parameters.json" not in names_in(spark, store):
             write_note(spark, note, wanted)
         elif (recorded := read_note(spark, note)) != wanted:
             raise ValueError(f"the stream in {store} began with {recorded}, not with {wanted}")

@@ -52,6 +52,11 @@ def plan_of(frame, mode="formatted"):
     return printed.getvalue()
 
 
+def assert_scalable_plan(frame):
+    """The plan neither compares all pairs of rows nor calls Python row by row."""
+    assert re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame)) == []
+
+
 def census_line(fips, year, population, sex=1, race=1, age=20, state="ZZ", origin=0):
     return f"{year:04d}{state}{fips:>5}99{race}{origin}{sex}{age // 5 + 1:02d}{population:08d}"
 
@@ -75,9 +80,8 @@ class Tables:
         return cls(spark, folder)
 
     def run(self, query, **parameters):
-        """A query's result. Its plan must not compare all pairs or call Python row by row."""
         result = query(self.spark, self.folder, **parameters)
-        assert re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result)) == []
+        assert_scalable_plan(result)
         return result
 
     def sql(self, statement):

@@ -2,10 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyframe import jobs, plans
+from tests.support import assert_same_rows, assert_scalable_plan
 
 
 def stated_queries():
@@ -20,6 +22,25 @@ def stated_queries():
                         yield pytest.param(query, statement, id=name.lower())
 
 
+@pytest.fixture(scope="module")
+def results(request, tables):
+    """The selected queries' results. Small queries mostly wait, so a few are run at a time."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in tests)
+
+    def run(query):
+        frame = query(tables.spark, tables.folder)
+        return frame, frame.collect()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(tables, query, statement):
-    tables.assert_matches(tables.run(query), statement)
+def test_query_matches_its_sql(tables, results, query, statement):
+    frame, rows = results[query].result()
+    expected = tables.duckdb.sql(statement)
+    assert frame.columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+    assert_scalable_plan(frame)
