@@ -66,6 +66,13 @@ def commands() -> dict[str, Callable]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of the :func:`commands`."""
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which may replace one that tallyframe makes",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = re.sub(r":\w+:|`", "", inspect.getdoc(function))
@@ -101,7 +108,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in the given session or in a new one."""
     arguments = vars(build_parser().parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save", None)
-    spark = spark or start_session(f"tallyframe {function.__name__}")
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    spark = spark or start_session(f"tallyframe {function.__name__}", settings)
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = spark
     if "inbox" in arguments:

@@ -14,11 +14,12 @@ from tallyframe.operators.grouping import with_group_total
 from tallyframe.operators.ranking import sort_ascending
 from tallyframe.plans import population
 from tallyframe.runtime import checkpoint, checkpoint_and_count
+from tallyframe.sources.numbered import read_numbered_lines
 from tallyframe.sources.records import CENSUS, census_records, county_entries
 from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.sinks import tsv_line, write_keyed_lines
 from tallyframe.sources.stored import StoredTotals
-from tallyframe.sources.text import Paths, read_lines, read_named_lines, read_numbered_lines
+from tallyframe.sources.text import Paths, read_lines, read_named_lines
 
 REPORT_COLUMNS = (
     "year int, sex string, state string, county string, population bigint, upyears int, "
@@ -53,6 +54,7 @@ def write_reports(
     output: str,
     *,
     skip_malformed: bool = False,
+    first_year: int = population.FIRST_YEAR,
     base_years: Sequence[int] = population.BASE_YEARS,
     year: int = population.REPORT_YEAR,
     ages: tuple[int, int] = population.COHORT_AGES,
@@ -67,7 +69,7 @@ def write_reports(
     summary, counties = checkpoint(_summarise(records, year, ages)), checkpoint(counties)
     cohort = summary.where("in_cohort")
 
-    growth = population.endpoint_growth_report(summary, counties, min(base_years), year)
+    growth = population.endpoint_growth_report(summary, counties, first_year, year)
     steady = checkpoint(population.steady_growth_report(summary, counties, base_years))
     ratios = population.sex_ratio_report(cohort, counties)
     shares = population.race_share_report(cohort, counties)

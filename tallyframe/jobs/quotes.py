@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.ranking import with_position
 from tallyframe.plans.quotes import YEAR, dated, gain_loss_counts, total_returns, with_clean_prices
+from tallyframe.sources.numbered import read_numbered_rows
 from tallyframe.sources.records import QUOTE_DATES, read_quotes
 from tallyframe.sources.sinks import write_tsv
 from tallyframe.sources.text import Paths
@@ -49,5 +49,10 @@ def load_history(
     """
     rows = read_quotes(spark, quotes, file_per_symbol=file_per_symbol)
     ordered = with_clean_prices(dated(rows)).orderBy("quote_day", "quote_id", "symbol")
-    with_position(ordered, "sort_pos").write.parquet(f"{output}/history")
+    ordered.write.parquet(f"{output}/history")
     QUOTE_DATES.unreadable(rows, "quote_date").write.parquet(f"{output}/undated")
+
+
+def read_history(spark: SparkSession, output: str) -> DataFrame:
+    """The quotes that :func:`load_history` stored, with ``sort_pos`` as their place in order."""
+    return read_numbered_rows(spark, f"{output}/history", "sort_pos")

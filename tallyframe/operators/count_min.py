@@ -65,6 +65,7 @@ class Sketches:
     """One sketch for each value of the ``by`` columns, or a single one if there are none.
 
     ``cells`` holds the counters above zero as ``sketch_row``, ``bucket`` and ``cell_count``.
+    ``n_cells`` is their number, once it has been counted.
     """
 
     spec: SketchSpec
@@ -137,6 +138,8 @@ class Sketches:
 
     def with_totals(self, probes: DataFrame, name: str) -> DataFrame:
         """Add the number of rows in the sketch that each probe's ``by`` columns name."""
+        if not self.by:
+            return probes.withColumn(name, self.totals(name).scalar())
         return null_safe_join(probes, self._as_lookup(self.totals(name)), self.by, "left")
 
     def counters(self, probes: DataFrame, key: str, name: str) -> DataFrame:

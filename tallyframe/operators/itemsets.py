@@ -1,7 +1,7 @@
 """Sets of items that occur together in baskets.
 
-The operators work on a frame of distinct baskets: ``items`` is a sorted list without repeats, and
-``n_baskets`` says how often it occurs.
+The operators work on a frame of distinct baskets: ``items`` is a sorted list of texts without
+repeats, and ``n_baskets`` says how often it occurs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list, evaluated_once
 from tallyframe.operators.combinatorics import combinations
-from tallyframe.runtime import broadcast_if_small, checkpoint_and_count
+from tallyframe.runtime import broadcast_if_small, checkpoint, checkpoint_and_count
+
+MAX_LISTED_ITEMS = 5_000
 
 
 def _members(size: int) -> list[str]:
@@ -31,6 +33,13 @@ def distinct_baskets(frame: DataFrame, items: Column | str) -> DataFrame:
     return sets.where(F.size("items") > 0).groupBy("items").agg(F.count("*").alias("n_baskets"))
 
 
+def restricted_to(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
+    """The distinct baskets that remain when all other items are taken out."""
+    wanted = constant_list(items, "string")
+    kept = F.filter("items", lambda item: F.array_contains(wanted, item))
+    return _count_by(baskets.withColumn("items", kept), "items")
+
+
 def subset_counts(baskets: DataFrame, size: int) -> DataFrame:
     """Each set of ``size`` items, as ``k1`` onwards, with the ``n_baskets`` that hold all of it."""
     if size == 1:
@@ -45,12 +54,10 @@ def most_common_items(baskets: DataFrame, n: int) -> dict[str, int]:
 
 def counts_of_all_sets(baskets: DataFrame, items: Sequence[str], size: int) -> DataFrame:
     """Like :func:`subset_counts` for the given items, including the sets that no basket holds."""
-    wanted = constant_list(sorted(items), "string")
-    kept = F.filter("items", lambda item: F.array_contains(wanted, item)).alias("items")
     everything = baskets.sparkSession.range(1, numPartitions=1).select(
-        wanted.alias("items"), F.lit(0).alias("n_baskets")
+        constant_list(sorted(items), "string").alias("items"), F.lit(0).alias("n_baskets")
     )
-    return subset_counts(_count_by(baskets, kept).unionByName(everything), size)
+    return subset_counts(restricted_to(baskets, items).unionByName(everything), size)
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -59,23 +66,33 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     Sets grow by one item per scan, and only from sets that proved frequent. A long basket thus
     costs in proportion to the frequent sets in it, not to all its subsets.
     """
-
-    def extend(sets: DataFrame) -> DataFrame:
-        return sets.selectExpr("*", "posexplode(items) as (index, item)").selectExpr(
-            "array_append(itemset, item) as itemset",
-            "slice(items, index + 2, size(items)) as items",
-            "n_baskets",
-        )
-
-    candidates = baskets.withColumn("itemset", F.slice("items", 1, 0))
-    levels = []
+    candidates, levels = _single_items(baskets), []
     for size in range(1, max_size + 1):
-        candidates = extend(candidates)
         counted = _count_by(candidates, "itemset")
         frequent, n_frequent = checkpoint_and_count(counted.where(f"n_baskets >= {min_baskets}"))
         levels.append(frequent)
         # A frequent set of the next size would have ``size + 1`` frequent subsets of this size.
-        if n_frequent <= size:
+        if n_frequent <= size or size == max_size:
             break
-        candidates = candidates.join(broadcast_if_small(frequent, n_frequent), "itemset", "semi")
+        if size == 1 and n_frequent <= MAX_LISTED_ITEMS:
+            # Without their rare items most baskets are alike, and the later scans far shorter.
+            items = [row.itemset[0] for row in frequent.collect()]
+            candidates = _single_items(checkpoint(restricted_to(baskets, items)))
+        else:
+            known = broadcast_if_small(frequent, n_frequent, values_per_row=size + 1)
+            candidates = candidates.join(known, "itemset", "semi")
+        candidates = _extended(candidates)
     return reduce(DataFrame.unionByName, levels)
+
+
+def _single_items(baskets: DataFrame) -> DataFrame:
+    return _extended(baskets.withColumn("itemset", F.slice("items", 1, 0)))
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """Each ``itemset`` with one more of its basket's ``items``, of which the later ones remain."""
+    return sets.selectExpr("*", "posexplode(items) as (index, item)").selectExpr(
+        "array_append(itemset, item) as itemset",
+        "slice(items, index + 2, size(items)) as items",
+        "n_baskets",
+    )

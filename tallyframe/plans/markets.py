@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.arrays import constant_list
 from tallyframe.functions.numbers import is_positive, log_return
 from tallyframe.functions.numerics import least_squares
 from tallyframe.operators.combinatorics import subsets
@@ -75,16 +76,19 @@ def index_beta_fit(
         return priced.select("symbol", "quote_day", move)
 
     index_moves = checkpoint(moves("index_quotes"))
-    indexes = index_moves.agg(F.sort_array(F.collect_set("symbol"))).scalar()
+    # With as many indexes as days no fit is unique, so there is no need to list any more.
+    max_days = 366 * (years[1] - years[0] + 1)
+    indexes = sorted(row.symbol for row in index_moves.select("symbol").distinct().take(max_days))
     market_days = (
-        index_moves.groupBy("quote_day")
+        index_moves.where(F.lit(len(indexes) < max_days))
+        .groupBy("quote_day")
         .agg(ordered_list(["symbol"], "move")["move"].alias("index_moves"))
-        .where(F.size("index_moves") == F.size(indexes))
+        .where(F.size("index_moves") == len(indexes))
     )
     observations = F.flatten(F.collect_list(F.array_prepend("index_moves", F.col("move"))))
     fits = (
         moves("daily_quotes")
-        .join(market_days, "quote_day")
+        .join(broadcast_if_small(market_days, max_days, len(indexes) + 1), "quote_day")
         .groupBy("symbol")
         .agg(F.count("*").alias("n_days"), observations.alias("observations"))
         .where(F.col("n_days") >= min_days)
@@ -93,7 +97,7 @@ def index_beta_fit(
     )
     return fits.select(
         "symbol",
-        F.get(indexes, "index_no").alias("index_symbol"),
+        F.get(constant_list(indexes, "string"), "index_no").alias("index_symbol"),
         "n_days",
         "beta",
         F.col("fit.intercept").alias("alpha"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,6 +16,7 @@ MAX_BROADCAST_VALUES = 4_000_000
 
 # What the jobs ask of a session that they start themselves.
 SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Split a hot key's side of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark clear away a checkpoint of this run once no frame refers to it.
@@ -29,9 +30,10 @@ SESSION_SETTINGS = {
 }
 
 
-def start_session(app_name: str = "tallyframe") -> SparkSession:
+def start_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs; the master and the sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    settings = {**SESSION_SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -29,10 +29,11 @@ def test_a_plain_download_gives_its_days_and_its_return(spark, tmp_path):
     assert_same_rows(totals, [("A.B", 3, math.log(150 / 110))])
 
 
+@pytest.mark.usefixtures("as_at_scale")
 def test_the_history_is_stored_in_order_without_undated_rows(spark, tmp_path):
     numbered = [f"{number}\tAB\t{line}" for number, line in enumerate(DOWNLOAD)]
     quotes.load_history(spark, write_text(tmp_path / "in.tsv", numbered), str(tmp_path / "out"))
-    history = spark.read.parquet(str(tmp_path / "out/history")).collect()
+    history = quotes.read_history(spark, str(tmp_path / "out")).orderBy("sort_pos").collect()
     assert [(row.sort_pos, row.quote_id) for row in history] == list(enumerate([5, 4, 3, 2, 1], 1))
     assert history[-1] == (1, "AB", date(2013, 6, 3), 125.0, 151.0, None, 150.0, 10, 5)
     undated = spark.read.parquet(str(tmp_path / "out/undated")).collect()

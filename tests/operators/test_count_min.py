@@ -50,6 +50,13 @@ def test_estimates_keep_their_bounds_for_probes_of_any_width(spark, arrivals, ha
     assert_count_min_bounds([(estimates[key], max(100 - key, 0), 5050) for key in range(150)])
 
 
+def test_a_sketch_knows_its_number_of_rows(spark, arrivals):
+    probes = frame_of(spark, "feed string", ["a", None])
+    for by, expected in [([], {"a": 5050, None: 5050}), (["feed"], {"a": 1684, None: 1683})]:
+        sketches = Sketches.build(arrivals, "key", SPEC, by)
+        assert dict(sketches.with_totals(probes, "n_rows").collect()) == expected
+
+
 def test_sketches_of_parts_add_up_to_the_sketch_of_the_whole(arrivals):
     whole = Sketches.build(arrivals, "key", SPEC).cells.collect()
     by_feed = Sketches.build(arrivals, "key", SPEC, by=["feed"])

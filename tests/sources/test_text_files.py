@@ -4,13 +4,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from tallyframe.sources.numbered import read_numbered_lines
 from tallyframe.sources.sinks import BYTE_ORDER_MARK, gather_by_key, write_keyed_lines, write_tsv
-from tallyframe.sources.text import (
-    read_keyed_lines,
-    read_named_lines,
-    read_numbered_lines,
-    read_tsv,
-)
+from tallyframe.sources.text import read_keyed_lines, read_named_lines, read_tsv
 from tests.support import assert_same_rows, frame_of, write_text, written_lines
 
 COLUMNS = "a string, b string, n bigint, x double"

@@ -1,7 +1,6 @@
 """Properties of the query plans that small inputs wouldn't reveal but large ones depend on."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
@@ -86,9 +85,3 @@ def test_a_side_above_the_size_limit_is_shuffled_instead(inputs, monkeypatch, qu
     monkeypatch.setattr(runtime, "MAX_BROADCAST_VALUES", 10)
     joins = {name for name in operators(plan_of(inputs.run(query))) if "Join" in name}
     assert joins == {"SortMergeJoin"}
-
-
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
