@@ -62,11 +62,13 @@ def write_reports(
     """Write the sorted population reports as tab-separated text, in folders ``report=<name>``.
 
     The census is read once, and one sort and one write serve all reports. A rerun replaces the
-    earlier reports in one step.
+    earlier reports in one step. A name in the lookup can hold a tab but never a comma, so a comma
+    stands in for the tab in the reports.
     """
     records = census_records(read_lines(spark, census), skip_malformed=skip_malformed)
     counties = county_entries(read_lines(spark, lookup), skip_malformed=skip_malformed)
-    summary, counties = checkpoint(_summarise(records, year, ages)), checkpoint(counties)
+    counties = checkpoint(_with_names_translated(counties, "\t", ","))
+    summary = checkpoint(_summarise(records, year, ages))
     cohort = summary.where("in_cohort")
 
     growth = population.endpoint_growth_report(summary, counties, first_year, year)
@@ -88,6 +90,10 @@ def write_reports(
         write_keyed_lines(ordered.select("report", "line"), folder, "report")
 
 
+def _with_names_translated(rows: DataFrame, old: str, new: str) -> DataFrame:
+    return rows.withColumns({name: F.translate(name, old, new) for name in ("state", "county")})
+
+
 def _summarise(records: DataFrame, year: int, ages: tuple[int, int]) -> DataFrame:
     """The coarsest sums that still answer every report: race matters only inside the cohort."""
     in_cohort = population.in_cohort(year, ages)
@@ -119,7 +125,8 @@ def read_reports(spark: SparkSession, output: str) -> DataFrame:
         value = F.get("fields", F.coalesce(*places))
         columns.append(value.try_cast(column.dataType).alias(column.name))
     lines = read_numbered_lines(spark, Revisions(spark, output).current(), "report")
-    return lines.withColumns({"kind": kind, "fields": fields}).select("report", "line_no", *columns)
+    split = lines.withColumns({"kind": kind, "fields": fields})
+    return _with_names_translated(split.select("report", "line_no", *columns), ",", "\t")
 
 
 def load_census(spark: SparkSession, census: Paths, output: str, *, strict: bool = False) -> None:

@@ -23,7 +23,7 @@ def count_gains_and_losses(
     file_per_symbol: bool = False,
 ) -> None:
     """Write the number of days of a year on which each symbol gained, lost and stayed unchanged."""
-    rows = read_quotes(spark, quotes, file_per_symbol=file_per_symbol)
+    rows = read_quotes(spark, quotes, file_per_symbol=file_per_symbol, year=year)
     write_tsv(gain_loss_counts(rows, year), result)
 
 
@@ -36,7 +36,7 @@ def sum_log_returns(
     file_per_symbol: bool = False,
 ) -> None:
     """Write the number and the sum of each symbol's daily log returns in a year."""
-    rows = read_quotes(spark, quotes, file_per_symbol=file_per_symbol)
+    rows = read_quotes(spark, quotes, file_per_symbol=file_per_symbol, year=year)
     write_tsv(total_returns(rows, year), result)
 
 

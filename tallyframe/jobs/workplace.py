@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.plans.workplace import distinct_dashboards, new_incomes, team_sizes
 from tallyframe.runtime import new_shared_folder
@@ -24,9 +25,18 @@ def count_dashboards(spark: SparkSession, dashboards: Paths, result: str) -> Non
 def raise_incomes(
     spark: SparkSession, staff: Paths, result: str, *, skip_malformed: bool = False
 ) -> None:
-    """Write the new incomes of young staff, from space-separated lines of name, age and income."""
+    """Write the new incomes of young staff, from space-separated lines of name, age and income.
+
+    A name can hold a tab but never a space, so a space stands in for the tab in the result.
+    """
     employees = EMPLOYEE.decode(read_lines(spark, staff), skip_malformed=skip_malformed)
-    write_tsv(new_incomes(employees), result)
+    write_tsv(new_incomes(employees).withColumn("name", F.translate("name", "\t", " ")), result)
+
+
+def read_incomes(spark: SparkSession, result: str) -> DataFrame:
+    """The new incomes that :func:`raise_incomes` wrote."""
+    incomes = read_tsv(spark, result, NEW_INCOME_FIELDS)
+    return incomes.withColumn("name", F.translate("name", " ", "\t"))
 
 
 def export_dashboards(dashboards: DataFrame, output: str) -> None:

@@ -21,6 +21,7 @@ from tallyframe.runtime import checkpoint
 from tallyframe.sources.records import census_lines_of, census_records, county_entries
 from tallyframe.sources.tables import read_table
 
+# The years, the age range and the races that the reports cover unless told otherwise.
 FIRST_YEAR = 1969
 REPORT_YEAR = 2011
 BASE_YEARS = (1969, 2001)

@@ -21,8 +21,9 @@ from tallyframe.sources.layouts import (
     Span,
 )
 from tallyframe.sources.tables import QUOTE_FIELDS, QUOTES
-from tallyframe.sources.text import Paths, read_lines, read_tsv, split_tsv
+from tallyframe.sources.text import Paths, read_lines, split_tsv, unescaped
 
+# Positions 12 and 13 of a census line name the reporting office, which nothing here uses.
 CENSUS = FixedWidth(
     [
         Span("year", 1, 4, digits=True),
@@ -81,19 +82,20 @@ def messages(lines: DataFrame) -> DataFrame:
     return MESSAGE.decode(lines, skip_malformed=True)
 
 
-def read_quotes(spark: SparkSession, paths: Paths, *, file_per_symbol: bool = False) -> DataFrame:
+def read_quotes(
+    spark: SparkSession, paths: Paths, *, file_per_symbol: bool = False, year: int | None = None
+) -> DataFrame:
     """Tab-separated quote files, whose lines start with a load number and a symbol.
 
     With ``file_per_symbol`` the lines start at the date, as in a plain price download. A file's
     name without its extension is then the symbol, and all rows share the load number 0, so such
-    files should hold each day once.
+    files should hold each day once. Given a ``year``, lines that can't be of it aren't even split.
     """
+    lines = read_lines(spark, paths)
+    if year is not None:
+        lines = lines.where(F.col("raw_line").contains(f"-{year % 100:02d}"))
     if not file_per_symbol:
-        return read_tsv(spark, paths, QUOTES, keep_empty_text=True)
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = read_lines(spark, paths).select(
-        F.lit(0).cast("bigint").alias("quote_id"),
-        F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("symbol"),
-        "raw_line",
-    )
-    return split_tsv(lines, QUOTE_FIELDS)
+        return split_tsv(lines, QUOTES, keep_empty_text=True)
+    symbol = F.regexp_replace(unescaped(F.col("_metadata.file_name")), r"\.[^.]*\z", "")
+    named = lines.select(F.expr("0L as quote_id"), symbol.alias("symbol"), "raw_line")
+    return split_tsv(named, QUOTE_FIELDS, keep_empty_text=True)

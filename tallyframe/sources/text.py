@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -23,6 +23,11 @@ def _listed(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def unescaped(uri_path: Column) -> Column:
+    """A path as it is named on disk. Spark reports it as in a URI, where ``+`` is no space."""
+    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One ``raw_line`` for each line of the given files, folders or glob patterns."""
     return spark.read.schema(LINES).text(_listed(paths), recursiveFileLookup=True)
@@ -38,8 +43,7 @@ def read_named_lines(spark: SparkSession, paths: Paths, root: str) -> DataFrame:
         lines = spark.read.schema(FILE_LINES).option("basePath", root).text(_listed(paths))
         return lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "raw_line")
     down_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{path_depth(spark, root)}}}/"
-    relative_uri = F.regexp_replace("_metadata.file_path", down_to_root, "")
-    file_name = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
+    file_name = unescaped(F.regexp_replace("_metadata.file_path", down_to_root, ""))
     return read_lines(spark, paths).select(file_name.alias("file_name"), "raw_line")
 
 

@@ -70,6 +70,7 @@ def _census(rng):
 def _counties():
     listed = [f"ZZ,County {number},00,{number:03d}" for number in range(1, 22)]
     odd = ["ZZ,Twin,000,01,extra", ",,00,002", 'ZZ,"Quoted" \\ ,00,003,,,', "ZZ,A, City of,00,004"]
+    odd += ["Z\tZ,\tTabbed\t,00,010"]
     return [*listed, *listed[:2], *odd, "", ",,,", "ZZ,Short,00,", "ZZ,No state code,,00005"]
 
 
@@ -223,5 +224,6 @@ def _dashboards():
 def _employees():
     usable = ["ann 20 1000", "bo   21 1000", "cy 26 2000.5", "di 27 3000", "bo   21 1000"]
     usable += [" Øy\t \x01+21\t 4.15e4 note", 'e"\\ 025 -5.', "fay \t 22 .5", "big 23 1.7e308"]
+    usable += ["tab\tinside 24 1"]
     broken = ["gil\t22\t100", "hal 22.5 1", "ivy 99999999999 1", "jo 22 1,5", "kit 22 NaN", "lu 22"]
     return [*usable, *broken, "mo 22 1e999", "two names 22 1", "name age income", "", "  "]
