@@ -1,140 +1,24 @@
-"""Census jobs: the report suite, typed loads and incremental county totals."""
+"""Census jobs: typed loads, and county totals that grow delivery by delivery."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyframe.operators.grouping import with_group_total
-from tallyframe.operators.ranking import sort_ascending
-from tallyframe.plans import population
-from tallyframe.runtime import checkpoint, checkpoint_and_count
-from tallyframe.sources.numbered import read_numbered_lines
+from tallyframe.runtime import checkpoint_and_count
 from tallyframe.sources.records import CENSUS, census_records, county_entries
-from tallyframe.sources.revisions import Revisions
-from tallyframe.sources.sinks import tsv_line, write_keyed_lines
+from tallyframe.sources.sinks import write_lines
 from tallyframe.sources.stored import StoredTotals
 from tallyframe.sources.text import Paths, read_lines, read_named_lines
 
-REPORT_COLUMNS = (
-    "year int, sex string, state string, county string, population bigint, upyears int, "
-    "measure double"
-)
-
-
-@dataclass(frozen=True)
-class ReportKind:
-    """The fields of a report's lines and the ones that it is sorted by."""
-
-    fields: tuple[str, ...]
-    order: tuple[str, ...] = ("measure",)
-
-
-# A report is named after its kind, followed by its year if it has one.
-REPORT_KINDS = {
-    "pop_stats": ReportKind(("year", "sex", "population"), ("year", "sex")),
-    "absgrowth": ReportKind(("state", "county", "measure")),
-    "steadygrowth": ReportKind(("state", "county", "upyears", "measure"), ("upyears", "measure")),
-    "averagegrowth": ReportKind(("state", "county", "upyears", "measure")),
-    "sexratio": ReportKind(("measure", "state", "county")),
-    "white": ReportKind(("measure", "population", "state", "county")),
-    "black": ReportKind(("measure", "population", "state", "county")),
-}
-
-
-def write_reports(
-    spark: SparkSession,
-    census: Paths,
-    lookup: Paths,
-    output: str,
-    *,
-    skip_malformed: bool = False,
-    first_year: int = population.FIRST_YEAR,
-    base_years: Sequence[int] = population.BASE_YEARS,
-    year: int = population.REPORT_YEAR,
-    ages: tuple[int, int] = population.COHORT_AGES,
-) -> None:
-    """Write the sorted population reports as tab-separated text, in folders ``report=<name>``.
-
-    The census is read once, and one sort and one write serve all reports. A rerun replaces the
-    earlier reports in one step. A name in the lookup can hold a tab but never a comma, so a comma
-    stands in for the tab in the reports.
-    """
-    records = census_records(read_lines(spark, census), skip_malformed=skip_malformed)
-    counties = county_entries(read_lines(spark, lookup), skip_malformed=skip_malformed)
-    counties = checkpoint(_with_names_translated(counties, "\t", ","))
-    summary = checkpoint(_summarise(records, year, ages))
-    cohort = summary.where("in_cohort")
-
-    growth = population.endpoint_growth_report(summary, counties, first_year, year)
-    steady = checkpoint(population.steady_growth_report(summary, counties, base_years))
-    ratios = population.sex_ratio_report(cohort, counties)
-    shares = population.race_share_report(cohort, counties)
-    reports = [
-        _lines("pop_stats", population.subtotal_report(summary)),
-        _lines("absgrowth", growth, "growth"),
-        _lines("steadygrowth", steady, "avg_rate", F.col("base_year")),
-        _lines("averagegrowth", steady, "avg_rate", F.col("base_year")),
-        _lines("sexratio", ratios, "sexratio", year),
-        _lines("white", shares.where("race = 'white'"), "raceratio", year),
-        _lines("black", shares.where("race = 'black'"), "raceratio", year),
-    ]
-    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
-    ordered = sort_ascending(lines, ["report", "year", "sex", "upyears", "measure"])
-    with Revisions(spark, output).replacing() as folder:
-        write_keyed_lines(ordered.select("report", "line"), folder, "report")
-
-
-def _with_names_translated(rows: DataFrame, old: str, new: str) -> DataFrame:
-    return rows.withColumns({name: F.translate(name, old, new) for name in ("state", "county")})
-
-
-def _summarise(records: DataFrame, year: int, ages: tuple[int, int]) -> DataFrame:
-    """The coarsest sums that still answer every report: race matters only inside the cohort."""
-    in_cohort = population.in_cohort(year, ages)
-    races = [(in_cohort & F.col(f"is_{race}")).alias(f"is_{race}") for race in population.RACES]
-    groups = records.groupBy("fips", "year", "is_male", in_cohort.alias("in_cohort"), *races)
-    return groups.agg(F.sum("population").alias("population"))
-
-
-def _lines(
-    kind: str, rows: DataFrame, measure: str = "measure", year: Column | int | None = None
-) -> DataFrame:
-    """Each row as the name of its ``report`` and its ``line``, with the columns to sort it by."""
-    layout, name = REPORT_KINDS[kind], F.concat_ws("", F.lit(kind), F.lit(year))
-    rows = rows.withColumnRenamed(measure, "measure")
-    line = tsv_line(rows, layout.fields)
-    return rows.select(name.alias("report"), line.alias("line"), *layout.order)
-
-
-def read_reports(spark: SparkSession, output: str) -> DataFrame:
-    """All written reports as one typed table, with each line's number in its report."""
-    kind, fields = F.regexp_replace("report", "[0-9]+", ""), F.split("raw_line", "\t")
-    columns = []
-    for column in StructType.fromDDL(REPORT_COLUMNS):
-        places = [
-            F.when(F.col("kind") == name, layout.fields.index(column.name))
-            for name, layout in REPORT_KINDS.items()
-            if column.name in layout.fields
-        ]
-        value = F.get("fields", F.coalesce(*places))
-        columns.append(value.try_cast(column.dataType).alias(column.name))
-    lines = read_numbered_lines(spark, Revisions(spark, output).current(), "report")
-    split = lines.withColumns({"kind": kind, "fields": fields})
-    return _with_names_translated(split.select("report", "line_no", *columns), ",", "\t")
-
 
 def load_census(spark: SparkSession, census: Paths, output: str, *, strict: bool = False) -> None:
     """Decode census files into ``<output>/records`` and set the rest aside in ``malformed``."""
     lines = read_lines(spark, census)
     census_records(lines, skip_malformed=not strict).write.parquet(f"{output}/records")
     if not strict:
-        CENSUS.malformed(lines).write.text(f"{output}/malformed")
+        write_lines(CENSUS.malformed(lines), f"{output}/malformed")
 
 
 def load_lookup(spark: SparkSession, lookup: Paths, *, strict: bool = False) -> DataFrame:
@@ -153,6 +37,7 @@ def stored_totals(store: str) -> StoredTotals:
 def merge_totals(spark: SparkSession, delivery: Paths, root: str, store: str) -> None:
     """Add a delivery of whole census files to the stored county totals.
 
+    New county-years are inserted and known ones added to, so old files need never be read again.
     A file is known by its path below ``root`` and is merged only once. The names of the merged
     files are committed together with the totals, so a run that stops halfway can be repeated.
     """

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list, evaluated_once
-from tallyframe.operators.combinatorics import combinations
-from tallyframe.runtime import broadcast_if_small, checkpoint, checkpoint_and_count
+from tallyframe.operators.combinatorics import combinations, subsets
+from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, checkpoint_and_measure
 
+# With more frequent items than this, the rare ones stay in the baskets and are merely counted too.
 MAX_LISTED_ITEMS = 5_000
+# A basket of this length has 255 subsets.
+MAX_SHORT_BASKET = 8
 
 
 def _members(size: int) -> list[str]:
@@ -63,32 +66,40 @@ def counts_of_all_sets(baskets: DataFrame, items: Sequence[str], size: int) -> D
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Each sorted ``itemset`` of up to ``max_size`` items that at least ``min_baskets`` hold.
 
-    Sets grow by one item per scan, and only from sets that proved frequent. A long basket thus
-    costs in proportion to the frequent sets in it, not to all its subsets.
+    Rare items are taken out first, which leaves most baskets short and alike. If all are short,
+    one scan counts every subset. Otherwise sets are grown level by level.
     """
-    candidates, levels = _single_items(baskets), []
+    is_frequent = F.col("n_baskets") >= min_baskets
+    items = [row.k1 for row in subset_counts(baskets, 1).where(is_frequent).take(MAX_LISTED_ITEMS)]
+    if len(items) < MAX_LISTED_ITEMS:
+        baskets = restricted_to(baskets, items)
+    baskets, measured = checkpoint_and_measure(baskets, longest=F.max(F.size("items")))
+    if (measured["longest"] or 0) > MAX_SHORT_BASKET:
+        return _level_by_level(baskets, is_frequent, max_size)
+    members = _members(max_size)
+    counted = _count_by(subsets(baskets, "items", max_size), *members).where(is_frequent)
+    return counted.select(F.array_compact(F.array(members)).alias("itemset"), "n_baskets")
+
+
+def _level_by_level(baskets: DataFrame, is_frequent: Column, max_size: int) -> DataFrame:
+    """Grow sets by one item per scan, and only those that proved frequent.
+
+    A long basket thus costs in proportion to the frequent sets in it, not to all its subsets.
+    """
+    candidates, levels = baskets.withColumn("itemset", F.slice("items", 1, 0)), []
     for size in range(1, max_size + 1):
+        candidates = _extended(candidates)
         counted = _count_by(candidates, "itemset")
-        frequent, n_frequent = checkpoint_and_count(counted.where(f"n_baskets >= {min_baskets}"))
+        frequent, n_frequent = checkpoint_and_count(counted.where(is_frequent))
         levels.append(frequent)
         # A frequent set of the next size would have ``size + 1`` frequent subsets of this size.
-        if n_frequent <= size or size == max_size:
+        if n_frequent <= size:
             break
-        if size == 1 and n_frequent <= MAX_LISTED_ITEMS:
-            # Without their rare items most baskets are alike, and the later scans far shorter.
-            items = [row.itemset[0] for row in frequent.collect()]
-            candidates = _single_items(checkpoint(restricted_to(baskets, items)))
-        else:
-            known = broadcast_if_small(frequent, n_frequent, values_per_row=size + 1)
-            candidates = candidates.join(known, "itemset", "semi")
-        candidates = _extended(candidates)
+        known = broadcast_if_small(frequent, n_frequent, values_per_row=size + 1)
+        candidates = candidates.join(known, "itemset", "semi")
     return reduce(DataFrame.unionByName, levels)
 
 
-def _single_items(baskets: DataFrame) -> DataFrame:
-    return _extended(baskets.withColumn("itemset", F.slice("items", 1, 0)))
-
-
 def _extended(sets: DataFrame) -> DataFrame:
     """Each ``itemset`` with one more of its basket's ``items``, of which the later ones remain."""
     return sets.selectExpr("*", "posexplode(items) as (index, item)").selectExpr(

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyframe.jobs import population
+from tallyframe.jobs import population, reports
 from tallyframe.sources import revisions
 from tallyframe.sources.revisions import Revisions
 from tests.support import assert_same_rows, census_line, write_text, written_lines
@@ -49,15 +49,15 @@ def written_reports(spark, output):
 @pytest.mark.usefixtures("as_at_scale")
 def test_reports_are_sorted_and_only_a_good_rerun_replaces_them(spark, tmp_path):
     lookup, output = write_text(tmp_path / "lookup.csv", LOOKUP), str(tmp_path / "out")
-    population.write_reports(spark, write_text(tmp_path / "all.txt", CENSUS), lookup, output)
+    reports.write_reports(spark, write_text(tmp_path / "all.txt", CENSUS), lookup, output)
     assert written_reports(spark, output) == REPORTS
 
     damaged = write_text(tmp_path / "damaged.txt", [census_line("99999", 1980, 5), "1980ZZ"])
     with pytest.raises(Exception, match="malformed line: 1980ZZ"):
-        population.write_reports(spark, damaged, lookup, output)
+        reports.write_reports(spark, damaged, lookup, output)
     assert written_reports(spark, output) == REPORTS
 
-    population.write_reports(spark, damaged, lookup, output, skip_malformed=True)
+    reports.write_reports(spark, damaged, lookup, output, skip_malformed=True)
     assert written_reports(spark, output) == {"pop_stats": ["1980 ALL 5", "1980 Male 5"]}
 
 

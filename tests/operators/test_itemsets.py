@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tallyframe.operators import reach
+from tallyframe.operators import itemsets, reach
 from tallyframe.operators.itemsets import distinct_baskets, frequent_sets
 from tests.support import assert_same_rows, frame_of
 
@@ -46,7 +46,10 @@ def test_pruning_loses_no_winner_even_after_a_poor_first_guess(spark, monkeypatc
 
 
 @pytest.mark.parametrize("baskets", BASKETS.values(), ids=BASKETS)
-def test_frequent_sets_are_all_that_reach_the_minimum(spark, baskets):
+@pytest.mark.parametrize("limit", [1, 100], ids=["level by level", "in one scan"])
+def test_frequent_sets_are_all_that_reach_the_minimum(spark, monkeypatch, baskets, limit):
+    monkeypatch.setattr(itemsets, "MAX_LISTED_ITEMS", limit)
+    monkeypatch.setattr(itemsets, "MAX_SHORT_BASKET", limit)
     counts = Counter(
         "".join(members)
         for basket in baskets
@@ -59,5 +62,6 @@ def test_frequent_sets_are_all_that_reach_the_minimum(spark, baskets):
 
 
 def test_a_long_basket_costs_only_as_much_as_its_frequent_sets(spark):
-    baskets = [[f"rare{number}" for number in range(2000)] + ["a", "b"], ["a", "b"]]
-    assert frequent_sets(counted(spark, baskets), min_baskets=2, max_size=5).count() == 3
+    many = [f"item {number}" for number in range(500)]
+    baskets = [[*many, "a", "b"], ["a", "b"], *([item] for item in many)]
+    assert frequent_sets(counted(spark, baskets), min_baskets=2, max_size=5).count() == 503
