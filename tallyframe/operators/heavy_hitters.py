@@ -8,12 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.runtime import parallelism
-
 # Spark's frequent-items summary overcounts by at most this many rows in every ``tracked`` rows.
 ERROR_FACTOR = 3.5
-# It tracks a million keys at most, which is enough to balance this many tasks.
-MAX_BALANCED_TASKS = 50_000
 
 
 def summarise(
@@ -28,7 +24,8 @@ def summarise(
     if not 0 < error < share <= 1:
         raise ValueError("the error must be above zero and below the share")
     n_leaders = math.ceil(1 / (share - error))
-    tracked = max(n_leaders, math.ceil(ERROR_FACTOR / error))
+    # Spark reports a key only if its count is surely above the error, hence at most half the share.
+    tracked = max(n_leaders, math.ceil(ERROR_FACTOR / min(error, share / 2)))
     candidates = F.expr(f"approx_top_k(`{key}`, {n_leaders}, {tracked})").alias("leaders")
     above_share = F.filter("leaders", lambda leader: leader["count"] / F.col("n_rows") >= share)
     return (
@@ -43,13 +40,3 @@ def heavy_hitters(summaries: DataFrame, key: str) -> DataFrame:
     """One row for each leader of each summary, with its ``estimate`` and the group's ``n_rows``."""
     by = [name for name in summaries.columns if name not in ("leaders", "n_rows")]
     return summaries.select(*by, F.inline("leaders").alias(key, "estimate"), "n_rows")
-
-
-def hot_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The keys that hold more than half a task's fair share of the rows, with their ``n_shares``.
-
-    There are at most four for each task of the cluster, so they are safe to collect or broadcast.
-    """
-    share = 1 / (2 * min(parallelism(frame.sparkSession), MAX_BALANCED_TASKS))
-    leaders = heavy_hitters(summarise(frame, key, share, error=share / 2), key)
-    return leaders.select(key, F.expr(f"ceil(estimate / n_rows / {share}D) as n_shares"))

@@ -9,8 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.grouping import ordered_list
-from tallyframe.operators.heavy_hitters import hot_keys
+from tallyframe.operators.grouping import hot_keys, ordered_list
 
 
 class DaySpan(NamedTuple):
@@ -42,7 +41,7 @@ def with_next_value(
     def next_in(*parts: Column | str) -> Column:
         return F.lead(value).over(Window.partitionBy(entity, *parts).orderBy(*order))
 
-    hot = [row[entity] for row in hot_keys(frame, entity).collect()]
+    hot = list(hot_keys(frame, entity))
     ordinary = frame.where(~F.col(entity).isin(hot)).withColumn(name, next_in())
     if not hot:
         return ordinary
