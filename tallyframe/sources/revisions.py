@@ -7,6 +7,7 @@ and several results in one folder change together. Overwriting in place can prom
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from tallyframe.filesystem import names_in, write_note
 
 COMMITTED = "_committed"
+REVISION_NAME = re.compile("[0-9]{10}-[0-9]{10}-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,15 @@ class Revisions:
         return folders
 
     def superseded(self) -> list[str]:
-        """The replaced and abandoned folders, which the owner of the storage may clear away."""
+        """The commit marks and then the folders of all replaced or abandoned revisions.
+
+        The owner of the storage may clear them away, and should do so for a long-running stream.
+        """
         live = self.live()
-        names = (name for name in names_in(self.spark, self.path) if name[:10].isdigit())
-        settled = (f"{self.path}/{n}" for n in names if int(n[:10]) <= max(live, default=-1))
-        return [folder for folder in settled if folder not in live.values()]
+        last, in_use = max(live, default=-1), {path.rpartition("/")[2] for path in live.values()}
+        return [
+            f"{folder}/{name}"
+            for folder in (f"{self.path}/{COMMITTED}", self.path)
+            for name in names_in(self.spark, folder)
+            if REVISION_NAME.fullmatch(name) and int(name[:10]) <= last and name not in in_use
+        ]

@@ -29,8 +29,9 @@ def test_only_a_finished_run_replaces_the_output(spark, tmp_path):
 
     second = publish(revisions, "second")
     assert revisions.live() == {1: second}
-    superseded = [(Path(folder) / "note").read_text() for folder in revisions.superseded()]
-    assert superseded == ["first\n", "unfinished\n"]
+    mark, *folders = map(Path, revisions.superseded())
+    assert mark == tmp_path / "_committed" / Path(first).name
+    assert [(folder / "note").read_text() for folder in folders] == ["first\n", "unfinished\n"]
     assert Path(foreign_file).exists()
 
 
