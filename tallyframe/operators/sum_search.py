@@ -39,10 +39,14 @@ MAX_SMALL_SIZE = 1_000_000
 SIZE_PER_TASK = 200_000_000
 # Once branches are being merged, another split is cheaper than running out more than this.
 MAX_MERGED_SIZE = 1_000
+# A single problem that would take weeks of processor time is refused rather than begun.
+MAX_FEASIBLE_SIZE = 1e14
 
 # With more, a generated method would pass the 8,000 bytes up to which the JVM compiles it.
 STEPS_PER_PLAN = 20
 
+UPPER_WEIGHTS = "slice(_open_weights, 2, size(_open_weights))"
+
 
 def weight_of(step: int | str) -> str:
     """SQL for the weight of one of a branch's steps."""
@@ -123,16 +127,20 @@ class SumSearch:
 
     def _with_size(self, branches: DataFrame) -> DataFrame:
         """Estimate a branch's ``_size`` by the simplex or the box of its counts, the lesser one."""
-        upper = "slice(_open_weights, 2, size(_open_weights))"
-        radius = f"aggregate({upper}, double(_room), (radius, w) -> radius + w / 2)"
-        sides = f"transform({upper}, (w, i) -> _radius / w / (i + 1))"
-        simplex = f"aggregate({sides}, 1D, (volume, side) -> volume * side)"
-        box = f"aggregate({upper}, 1D, (volume, w) -> volume * (1 + {self._most('_room', 'w')}))"
+        radius = f"aggregate({UPPER_WEIGHTS}, double(_room), (radius, w) -> radius + w / 2)"
+        side = f"(1 + {self._most('_room', 'w')})"
+        box = f"aggregate({UPPER_WEIGHTS}, 1D, (volume, w) -> volume * {side})"
         at_step_1 = "1" if self.summarise else f"(1 + {self._most('_band', weight_of(1))})"
         return branches.selectExpr("*", f"{radius} as _radius").selectExpr(
-            "*", f"least({simplex}, {box}) * {at_step_1} as _size"
+            "*", f"least({_simplex('_radius')}, {box}) * {at_step_1} as _size"
         )
 
+    def _is_infeasible(self) -> str:
+        """Whether a branch is surely too large: the simplex of its room is a lower bound."""
+        if self.summarise or self.max_extra is not None:
+            return "false"
+        return f"_size > {MAX_FEASIBLE_SIZE} and {_simplex('_room')} > {MAX_FEASIBLE_SIZE}"
+
     def _split_until_small(self, branches: DataFrame) -> tuple[DataFrame, int]:
         """Small branches that cover the given ones, and the most weights that any of them has."""
         max_size, parts, total_size, width = MAX_SMALL_SIZE, [], 0, 1
@@ -143,7 +151,10 @@ class SumSearch:
                 n_large=F.expr(f"count_if({is_large})"),
                 small_size=F.expr(f"zeroifnull(sum(if({is_large}, 0, _size)))"),
                 width=F.expr("zeroifnull(max(size(weights)))"),
+                infeasible_target=F.expr(f"max(if({self._is_infeasible()}, target, null))"),
             )
+            if (target := measured["infeasible_target"]) is not None:
+                raise ValueError(f"the target {target} has too many candidates to search them all")
             parts.append(sized.where(f"not ({is_large})"))
             total_size, width = total_size + measured["small_size"], max(width, measured["width"])
             if not measured["n_large"]:
@@ -204,6 +215,12 @@ class SumSearch:
         return listed.selectExpr(*carried, *outcome)
 
 
+def _simplex(radius: str) -> str:
+    """The volume of the counts above step 1 that cost at most a radius."""
+    sides = f"transform({UPPER_WEIGHTS}, (w, i) -> {radius} / w / (i + 1))"
+    return f"aggregate({sides}, 1D, (volume, side) -> volume * side)"
+
+
 def _merged(branches: DataFrame, step: str) -> DataFrame:
     """Prepare a step so that it reaches each room of a problem only once.
 

@@ -132,3 +132,8 @@ def test_weights_must_be_positive(spark):
         single_problem(spark, [2, 0], 10)
     with pytest.raises(PySparkException, match="positive"):
         solutions(frame_of(spark, COLUMNS, [(1, [2, 0], 10, 0)]))
+
+
+def test_a_search_that_could_never_finish_is_refused(spark):
+    with pytest.raises(ValueError, match="target 1000000000 has too many"):
+        solutions(single_problem(spark, [27, 64, 41, 52], 10**9))
