@@ -68,7 +68,8 @@ def advised_problems(requests: DataFrame, cells: DataFrame, *carried: str) -> Da
 def scored_allocations(problems: DataFrame, decimals: int | None = RISK_DECIMALS) -> DataFrame:
     """Every allocation with its ``risk``. It is scored where it is found, ahead of any shuffle."""
     risk = quadratic_form("counts", "matrix")
-    return allocations(problems).withColumn("risk", F.round(risk, decimals) if decimals else risk)
+    rounded = risk if decimals is None else F.round(risk, decimals)
+    return allocations(problems).withColumn("risk", rounded)
 
 
 def safest(scored: DataFrame, *carried: str) -> DataFrame:
