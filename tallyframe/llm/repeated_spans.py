@@ -80,11 +80,11 @@ def remove_repeated_spans(
     if not 16 <= min_bytes <= 400:
         raise ValueError("min_bytes must be between 16 and 400")
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
-    n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
+    ordered, text = docs.where(F.col("doc_id").isNotNull()), whole_text()
+    key = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash")
+    n_bytes = F.octet_length(text).cast("bigint").alias("n_bytes")
     sizes, measured = checkpoint_and_measure(
-        ordered.groupBy("doc_id", "text_hash", n_bytes).count(),
+        ordered.groupBy(*key, n_bytes).count(),
         n_bytes=F.zeroifnull(F.sum("n_bytes")),
         n_repeated=F.count_if(F.col("count") > 1),
     )
@@ -96,19 +96,19 @@ def remove_repeated_spans(
         n_suffix_shards=n_parts(spark, total, WINDOWS_PER_SHARD),
     )
 
-    corpus = in_blocks(ordered, F.struct("doc_id", "text_hash", "text"), total)
+    corpus = in_blocks(ordered, F.struct(*key, text.alias("text")), total)
     corpus = with_frequency_levels(corpus, search.anchors, search.n_anchor_shards)
     corpus = with_answers(corpus, "verdicts", search.ask, search.judge, search.question_type)
     cleaned = map_blocks(corpus, lambda _, block: search.clean(block), CLEANED)
 
     repeated = broadcast_if_small(sizes.where("count > 1").drop("n_bytes"), measured["n_repeated"])
     copies = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
-    untouched = texts.where(F.col("doc_id").isNull())
+    untouched = docs.where(F.col("doc_id").isNull())
     return (
         cleaned.join(repeated, ["doc_id", "text_hash"], "left")
         .withColumn("copy_no", copies)
         .select("doc_id", "n_bytes", "removed", "kept")
-        .union(untouched.select("doc_id", n_bytes, F.array(), F.col("text").cast("binary")))
+        .union(untouched.select("doc_id", n_bytes, F.array(), text.cast("binary")))
     )
 
 
