@@ -148,9 +148,11 @@ class Vocabulary:
 
     def _pre_tokens(self, passage: str) -> list[str]:
         if not self._unsettled.search(passage):
-            if self._lowers:
-                passage = unicodedata.normalize("NFC", passage).lower()
-            return self._split(passage)
+            if not self._lowers:
+                return self._split(passage)
+            lowered = unicodedata.normalize("NFC", passage).lower()
+            if not self._unsettled.search(lowered):
+                return self._split(lowered)
         if self._lowers:
             passage = self._library.normalizer.normalize_str(passage)
         found = self._library.pre_tokenizer.pre_tokenize_str(passage)
