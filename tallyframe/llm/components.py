@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, checkpoint_and_measure
+from tallyframe.runtime import broadcast_if_small, new_shared_folder
 
+ROWS_PER_FILE = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, max_edges: int) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with the smallest one it reaches, ``root``.
 
     The roots themselves get no row. In each round every node points to its smallest neighbour, and
     the trees that this makes shrink to their roots. The number of nodes falls by a constant factor,
-    so even a long chain needs few rounds. No task ever holds the neighbours of a node.
+    so even a long chain needs few rounds. No task ever holds the neighbours of a node, and
+    ``max_edges`` only sizes the first round's tasks.
     """
-    edges = _downward(edges.toDF("node", "root"))
+    edges, n_edges = _stored(_downward(edges.toDF("node", "root")), max_edges)
     known, n_known = edges.limit(0), 0
-    while True:
-        edges, n_edges = checkpoint_and_count(edges)
-        if not n_edges:
-            return known
-        roots, n_roots = _roots(edges.groupBy("node").agg(F.min("root").alias("root")))
+    while n_edges:
+        roots, n_roots = _roots(edges.groupBy("node").agg(F.min("root").alias("root")), n_edges)
         if n_known:
             merged = _renamed(known, "root", roots, n_roots).unionByName(roots)
-            known, n_known = checkpoint_and_count(merged)
+            known, n_known = _stored(merged, n_known + n_roots)
         else:
             known, n_known = roots, n_roots
         for end in ("node", "root"):
             edges = _renamed(edges, end, roots, n_roots)
-        edges = _downward(edges)
+        edges, n_edges = _stored(_downward(edges), n_edges)
+    return known
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -44,13 +45,25 @@ def _renamed(frame: DataFrame, column: str, pointers: DataFrame, n_pointers: int
     return joined.withColumn(column, F.coalesce("target", column)).select(*frame.columns)
 
 
-def _roots(pointers: DataFrame) -> tuple[DataFrame, int]:
+def _roots(pointers: DataFrame, max_pointers: int) -> tuple[DataFrame, int]:
     """Follow all pointers to their ends, halving every path in each step."""
-    pointers, n_pointers = checkpoint_and_count(pointers)
+    pointers, n_pointers = _stored(pointers, max_pointers)
     while True:
         jumped = _renamed(pointers.withColumn("old", F.col("root")), "root", pointers, n_pointers)
-        moved = jumped.select("node", "root", (F.col("root") != F.col("old")).alias("moved"))
-        pointers, measured = checkpoint_and_measure(moved, n_moved=F.count_if("moved"))
-        pointers = pointers.drop("moved")
-        if not measured["n_moved"]:
+        jumped, n_moved = _stored(jumped, n_pointers, counting="root != old")
+        pointers = jumped.drop("old")
+        if not n_moved:
             return pointers, n_pointers
+
+
+def _stored(frame: DataFrame, max_rows: int, counting: str = "true") -> tuple[DataFrame, int]:
+    """Write a frame to the shared folder, and count some of its rows on the way.
+
+    A checkpoint would keep Spark's estimate of the frame's size, which every self-join squares
+    until planning takes longer than the work. A table has its true size.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    folder, files = new_shared_folder(spark, "components"), max_rows // ROWS_PER_FILE + 1
+    counted = frame.coalesce(files).observe(observation, F.expr(f"count_if({counting}) as n"))
+    counted.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder), observation.get["n"]

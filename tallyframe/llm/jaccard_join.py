@@ -101,16 +101,10 @@ def _classes(
     linkable = F.col("family").isNotNull()
     tokens = sets.where(linkable).select("digest", "n_prefix", "shared")
     placed = _in_parts(texts.where(linkable).withColumn("family", F.hex("family")).drop("first"))
-    links = _links(placed, tokens, min_percent, count_links)
-
-    roots = connected_components(links.select("digest", "reaches")).toDF("digest", "root")
-    linked = checkpoint(
-        links.groupBy("digest")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(roots, "digest", "left")
-        .join(texts.select("digest", "first"), "digest")
-        .withColumn("root", F.coalesce("root", "digest"))
-    )
+    links, n_links = checkpoint_and_count(_links(placed, tokens, min_percent, count_links))
+
+    totals = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+    linked = _with_roots(totals.join(texts.select("digest", "first"), "digest"), links, n_links)
     linked = with_group_total(linked, ["root"], F.min("first").alias("class_first"))
     n_copies = F.when(F.col("n_shingles") > 0, F.col("n_rows") - 1).otherwise(0)
     by_text = texts.join(linked.drop("first"), "digest", "left").select(
@@ -123,6 +117,13 @@ def _classes(
     return rows.join(checkpoint(by_text), "digest")
 
 
+def _with_roots(texts: DataFrame, links: DataFrame, n_links: int) -> DataFrame:
+    """Add the ``root``: the smallest digest that links lead to from a text, or else its own."""
+    roots = connected_components(links.select("digest", "reaches"), n_links).toDF("digest", "root")
+    rooted = texts.join(roots, "digest", "left")
+    return checkpoint(rooted.withColumn("root", F.coalesce("root", "digest")))
+
+
 def _in_parts(texts: DataFrame) -> DataFrame:
     """Deal the texts of each family into ``n_parts`` parts that weigh about 1 at most."""
     sized = with_group_total(texts, ["family"], F.ceil(F.sum("weight")).alias("n_parts"))
@@ -134,10 +135,10 @@ def _links(placed: DataFrame, tokens: DataFrame, min_percent: int, count_links:
     known = None
     if not count_links:
         known, n_known = checkpoint_and_count(_spanning_links(placed, tokens, min_percent))
-        placed = _regrouped(placed, known) if n_known else placed
+        placed = _regrouped(placed, known, n_known) if n_known else placed
     groups = checkpoint(store_groups(placed.join(tokens, "digest")))
     links = compare_groups(_paired(groups, _candidate_pairs(groups)), min_percent)
-    return checkpoint(links if known is None else links.union(known))
+    return links if known is None else links.union(known)
 
 
 def _spanning_links(placed: DataFrame, tokens: DataFrame, min_percent: int) -> DataFrame:
@@ -148,11 +149,10 @@ def _spanning_links(placed: DataFrame, tokens: DataFrame, min_percent: int) -> D
     return compare_groups(_paired(groups, pairs), min_percent)
 
 
-def _regrouped(placed: DataFrame, links: DataFrame) -> DataFrame:
+def _regrouped(placed: DataFrame, links: DataFrame, n_links: int) -> DataFrame:
     """Make a settled family, whose name starts with ``=``, of each class that fills a group."""
-    roots = connected_components(links.select("digest", "reaches")).toDF("digest", "root")
-    rooted = placed.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    weighed = with_group_total(checkpoint(rooted), ["root"], F.sum("weight").alias("class_weight"))
+    rooted = _with_roots(placed, links, n_links)
+    weighed = with_group_total(rooted, ["root"], F.sum("weight").alias("class_weight"))
     settled = F.when(F.col("class_weight") > 1, F.concat(F.lit("="), F.hex("root")))
     renamed = weighed.withColumn("family", F.coalesce(settled, "family"))
     return _in_parts(checkpoint(renamed.drop("root", "class_weight", "n_parts", "part")))
