@@ -10,6 +10,11 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The key under which a list column's metadata may state how long its lists are at most.
+MAX_LENGTH = "max_length"
+# Matrices up to this width are spelled out, with so many cells in each generated method.
+MAX_SPELLED_WIDTH, CELLS_PER_METHOD = 16, 24
+
 
 def evaluated_once(value: Column) -> Column:
     """The same value, behind a generator that keeps it from being inlined.
@@ -53,6 +58,30 @@ def quadratic_form(vector: str, matrix: str) -> Column:
     return F.expr(_sum(f"zip_with({vector}, {matrix}, {term})"))
 
 
+def with_quadratic_form(frame: DataFrame, vector: str, matrix: str, name: str) -> DataFrame:
+    """Add the :func:`quadratic_form`, as compiled arithmetic if the vectors are known to be short.
+
+    Spark interprets lambdas row by row, so they serve only where no ``MAX_LENGTH`` allows better.
+    """
+    width = frame.schema[vector].metadata.get(MAX_LENGTH)
+    if width is None or width > MAX_SPELLED_WIDTH:
+        return frame.withColumn(name, quadratic_form(vector, matrix))
+
+    entries = [f"_entry{at}" for at in range(width)]
+
+    def term(row: int) -> str:
+        cells = (f"coalesce(get({matrix}[{row}], {at}), 0D) * {x}" for at, x in enumerate(entries))
+        return f"if({entries[row]} = 0, 0D, {entries[row]} * ({' + '.join(cells)}))"
+
+    fields = (f"coalesce(double(get({vector}, {at})), 0D) as {x}" for at, x in enumerate(entries))
+    frame = frame.selectExpr("*", f"inline(array(struct({', '.join(fields)})))")
+    total, n_rows = "0D", CELLS_PER_METHOD // width
+    for first in range(0, width, n_rows):
+        terms = " + ".join([total, *map(term, range(first, min(first + n_rows, width)))])
+        frame, total = frame.withColumn(name, evaluated_once(F.expr(terms))), name
+    return frame.drop(*entries)
+
+
 def fixed_quadratic_form(vector: Sequence[Column], matrix: Sequence[Sequence[float]]) -> Column:
     """``vᵀMv`` for one matrix known up front, as plain arithmetic that Spark compiles."""
     if not vector or len(matrix) != len(vector) or any(len(row) != len(vector) for row in matrix):
@@ -71,7 +100,8 @@ def comma_joined(values: Column) -> Column:
 
 
 def _sum(values: str, result_type: str = "double") -> str:
-    return f"aggregate({values}, {result_type}(0), (total, term) -> total + term)"
+    zero, term = (f"cast({value} as {result_type})" for value in ("0", "term"))
+    return f"aggregate({values}, {zero}, (total, term) -> total + {term})"
 
 
 def _dot(left: str, right: str, result_type: str = "double") -> str:

@@ -32,6 +32,11 @@ def cents(amount: Column) -> Column:
     return (amount.try_cast("decimal(19,2)") * 100).try_cast("bigint")
 
 
+def exact_cents(amount: Column) -> Column:
+    """Like :func:`cents`, but as a decimal; null only from 10^29 on."""
+    return (amount.try_cast("decimal(31,2)") * 100).cast("decimal(38,0)")
+
+
 def growth_rate(value: Column, base: Column) -> Column:
     """The relative change from ``base`` to ``value``; null if the base is zero or missing."""
     return F.try_divide(value - base, base)

@@ -1,12 +1,13 @@
 """Small NumPy routines for cells that Spark has already cut down to one series or one matrix.
 
-Matrices travel as flat lists, row by row.
+Matrices travel as flat lists, row by row. Those of one size are stacked and worked on together.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,42 +22,65 @@ MAX_DESCENT_STEPS = 100_000
 PRICES_PER_BLOCK = 256
 
 
-def _symmetric_part(flat: np.ndarray) -> np.ndarray:
-    """The mean of a matrix and its transpose, which has the same quadratic form."""
-    matrix = flat.reshape(math.isqrt(len(flat)), -1)
-    return matrix / 2 + matrix.T / 2
+def _by_size(
+    cells: pd.Series, sizes: pd.Series, solve: Callable[[np.ndarray, int], dict]
+) -> pd.DataFrame:
+    """The columns that a function gives for the stacked lists of each size; null for null."""
+    parts = [
+        pd.DataFrame(solve(np.stack(alike.to_numpy()), int(size)), index=alike.index)
+        for size, alike in cells.groupby(sizes)
+    ]
+    return (pd.concat(parts) if parts else pd.DataFrame()).reindex(cells.index)
+
+
+def _symmetric_parts(flats: np.ndarray) -> np.ndarray:
+    """The mean of each matrix and its transpose, which has the same quadratic form."""
+    matrices = flats.reshape(len(flats), math.isqrt(flats.shape[1]), -1)
+    return matrices / 2 + matrices.mT / 2
 
 
 def smallest_eigenvalue(matrix: Column) -> Column:
     """The smallest eigenvalue of the symmetric part of a flat matrix; null for null."""
 
-    def lowest(flat: np.ndarray) -> float:
-        return np.linalg.eigvalsh(_symmetric_part(flat))[0]
+    def lowest(flats: np.ndarray, _: int) -> dict:
+        return {"lowest": np.linalg.eigvalsh(_symmetric_parts(flats))[:, 0]}
+
+    def solve(matrices: pd.Series, sizes: pd.Series) -> pd.Series:
+        return _by_size(matrices, sizes, lowest).reindex(columns=["lowest"])["lowest"]
 
-    def solve(matrices: pd.Series) -> pd.Series:
-        return matrices.map(lowest, na_action="ignore")
+    return F.pandas_udf(solve, "double")(matrix, F.array_size(matrix))
 
-    return F.pandas_udf(solve, "double")(matrix)
+
+def stacked_covariances(calendars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of log returns and their sample covariances, for each of a stack of price tables.
+
+    A table has a row for each series and a column for each day, with NaN where there is no price.
+    Only the days on which all its series have one are used. Below two returns, a matrix is zero.
+    """
+    is_common = ~np.isnan(calendars).any(axis=1)
+    days = np.where(is_common, np.arange(is_common.shape[1]), -1)
+    day_before = np.maximum.accumulate(days, axis=1)[:, None, :-1]
+    has_return = is_common[:, None, 1:] & (day_before >= 0)
+    n_returns = has_return.sum(axis=2, keepdims=True)
+    logs = np.log(calendars)
+    returns = np.where(has_return, logs[..., 1:] - np.take_along_axis(logs, day_before, 2), 0)
+    returns -= has_return * returns.sum(axis=2, keepdims=True) / n_returns.clip(min=1)
+    return n_returns.ravel(), returns @ returns.mT / (n_returns - 1).clip(min=1)
 
 
 def return_covariance(prices: Column, n_series: Column) -> Column:
-    """A struct of ``n_returns`` and the flat sample ``covariance`` matrix of log returns.
+    """A struct of ``n_returns`` and the flat ``covariance`` of :func:`stacked_covariances`.
 
     ``prices`` holds ``n_series`` calendars of equal length end to end, with null for a day without
-    a price. Only the days on which all have one are used; below two returns the matrix is null.
+    a price.
     """
 
-    def estimate(flat: np.ndarray, n: int) -> tuple[int, np.ndarray | None]:
-        calendars = flat.reshape(n, -1)
-        returns = np.diff(np.log(calendars[:, ~np.isnan(calendars).any(axis=0)]))
-        n_returns = returns.shape[1]
-        if n_returns < 2:
-            return n_returns, None
-        returns -= returns.mean(axis=1, keepdims=True)
-        return n_returns, (returns @ returns.T / (n_returns - 1)).ravel()
+    def estimate(flats: np.ndarray, n: int) -> dict:
+        n_returns, matrices = stacked_covariances(flats.reshape(len(flats), n, -1))
+        return {"n_returns": n_returns, "covariance": list(matrices.reshape(len(flats), -1))}
 
     def solve(flats: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(estimate, flats, sizes), columns=["n_returns", "covariance"])
+        return _by_size(flats, sizes, estimate)
 
     return F.pandas_udf(solve, "n_returns int, covariance array<double>")(prices, n_series)
 
@@ -120,43 +144,44 @@ def min_variance_mix(matrix: Column, tolerance: float = 1e-9) -> Column:
     flat matrix may be indefinite; the mix is then a stationary point.
     """
 
-    def mix(alike: pd.Series) -> pd.DataFrame:
-        stack = np.stack([_symmetric_part(flat) for flat in alike])
-        weights = _descend(stack, tolerance)
-        lists = {"weight": list(weights), "marginal_risk": list(np.matvec(stack, weights))}
-        return pd.DataFrame(lists, index=alike.index)
+    def mix(flats: np.ndarray, _: int) -> dict:
+        stack = _symmetric_parts(flats)
+        weights, is_settled = safest_mixes(stack, tolerance, MAX_DESCENT_STEPS)
+        if not is_settled:
+            raise RuntimeError("the minimum variance weights have not converged")
+        return {"weight": list(weights), "marginal_risk": list(np.matvec(stack, weights))}
 
-    def solve(matrices: pd.Series) -> pd.DataFrame:
-        by_size = matrices.groupby(matrices.map(len))
-        return pd.concat(mix(alike) for _, alike in by_size).sort_index()
+    def solve(matrices: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        return _by_size(matrices, sizes, mix)
 
-    return F.pandas_udf(solve, "weight array<double>, marginal_risk array<double>")(matrix)
+    result_type = "weight array<double>, marginal_risk array<double>"
+    return F.pandas_udf(solve, result_type)(matrix, F.array_size(matrix))
 
 
-def _descend(matrices: np.ndarray, tolerance: float) -> np.ndarray:
+def safest_mixes(matrices: np.ndarray, tolerance: float, max_steps: int) -> tuple[np.ndarray, bool]:
     """Improve a stack of mixes until no weight's marginal risk is ``tolerance`` above another's.
 
     Moving weight from the riskiest holding to the safest stock always makes progress and brings
     stocks in. A Newton step among the holdings then settles them even if the matrix is nearly
-    singular, where single moves would crawl.
+    singular, where single moves would crawl. Returns the mixes, and whether they have all settled.
     """
     weights = np.full(matrices.shape[:2], 1 / matrices.shape[1])
     scale = np.abs(matrices).max(axis=(1, 2)).clip(min=np.finfo(float).tiny)
     matrices = matrices / scale[:, None, None]
     accuracy = (tolerance / scale.clip(min=1)).clip(min=1e-14)
     unit, todo = np.eye(matrices.shape[1]), np.arange(len(matrices))
-    for _ in range(MAX_DESCENT_STEPS):
+    for _ in range(max_steps):
         marginal = np.matvec(matrices[todo], weights[todo])
         held = np.where(weights[todo] > 0, marginal, -np.inf)
         unsettled = held.max(axis=1) - marginal.min(axis=1) > accuracy[todo]
         shift = (unit[marginal.argmin(axis=1)] - unit[held.argmax(axis=1)])[unsettled]
         todo = todo[unsettled]
         if not len(todo):
-            return weights
+            return weights, True
         stack = matrices[todo]
         shifted = _line_search(stack, weights[todo], shift)
         weights[todo] = _line_search(stack, shifted, _newton_direction(stack, shifted))
-    raise RuntimeError("the minimum variance weights have not converged")
+    return weights, False
 
 
 def _newton_direction(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -165,6 +190,8 @@ def _newton_direction(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     project = held[:, :, None] * (np.eye(held.shape[1]) - (held / held.sum(1)[:, None])[:, None, :])
     curvatures, axes = np.linalg.eigh(project @ matrices @ project)
     slopes = np.vecmat(np.matvec(project, np.matvec(matrices, weights)), axes)
+    # A slope that is mere rounding noise would be blown up along a flat axis.
+    slopes[np.abs(slopes) < 1e-15] = 0
     return -np.matvec(project, np.matvec(axes, slopes / np.abs(curvatures).clip(min=1e-10)))
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import evaluated_once, fixed_quadratic_form
-from tallyframe.functions.numbers import is_finite
+from tallyframe.functions.numbers import cents, exact_cents, is_finite
 from tallyframe.operators.ranking import with_rank
 from tallyframe.operators.weighted_sums import single_problem
 from tallyframe.plans.budgets import allocations, as_problems, is_valid_request
 from tallyframe.plans.risk import RISK_DECIMALS
 from tallyframe.runtime import new_shared_folder
 from tallyframe.sources.records import vector_layout
+from tallyframe.sources.sinks import write_lines
 from tallyframe.sources.tables import SCHEMAS, table_path
 from tallyframe.sources.text import Paths, read_lines
 
@@ -30,23 +31,34 @@ DEFAULT_MATRIX = (
 def write_allocations(spark: SparkSession, requests: str, output: str) -> None:
     """List the allocations of a Parquet table of requests in ``<output>/allocations``.
 
-    A line holds the request, the cost in cents and one count per stock, separated by tabs. Invalid
-    requests go to ``<output>/rejected`` unchanged.
+    A line holds the request and one count per stock, separated by tabs. Invalid requests go to
+    ``<output>/rejected`` unchanged, and so do any whose cash has too many digits for a decimal.
     """
-    table = spark.read.schema(SCHEMAS["invest_requests"]).parquet(requests)
-    line = F.concat_ws("\t", "request_id", "total", F.col("counts").cast("array<string>"))
+    table = _read_requests(spark, requests)
+    line = F.concat_ws("\t", "request_id", F.col("counts").cast("array<string>"))
     allocations(as_problems(table)).select(line).write.text(f"{output}/allocations")
-    table.where(~is_valid_request()).write.parquet(f"{output}/rejected")
+    is_rejected = ~is_valid_request() | exact_cents(F.col("cash")).isNull()
+    table.where(is_rejected).write.parquet(f"{output}/rejected")
 
 
-def read_allocations(spark: SparkSession, output: str) -> DataFrame:
-    """The allocations that :func:`write_allocations` listed."""
-    fields = F.split("raw_line", "\t", 3)
-    return read_lines(spark, f"{output}/allocations").select(
+def read_allocations(spark: SparkSession, requests: str, output: str) -> DataFrame:
+    """The allocations that :func:`write_allocations` listed, costed at their requests' prices."""
+    fields = F.split("raw_line", "\t", 2)
+    listed = read_lines(spark, f"{output}/allocations").select(
         fields[0].cast("bigint").alias("request_id"),
-        F.translate(fields[2], "\t", ",").alias("shares"),
-        fields[1].cast("bigint").alias("cost_cents"),
+        F.translate(fields[1], "\t", ",").alias("shares"),
     )
+    prices = _read_requests(spark, requests).select(
+        "request_id", F.transform("stocks.price", cents).alias("prices")
+    )
+    amount = "(n, price) -> if(n = '0', 0, try_multiply(try_cast(n as bigint), price))"
+    amounts = f"zip_with(split(shares, ','), prices, {amount})"
+    cost = f"aggregate({amounts}, 0L, (total, term) -> try_add(total, term)) as cost_cents"
+    return listed.join(prices, "request_id").selectExpr("request_id", "shares", cost)
+
+
+def _read_requests(spark: SparkSession, requests: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["invest_requests"]).parquet(requests)
 
 
 def portfolio_allocations(
@@ -54,8 +66,9 @@ def portfolio_allocations(
 ) -> DataFrame:
     """Write every way to spend each budget of the request table, and read the list back."""
     output = output or new_shared_folder(spark, "allocations")
-    write_allocations(spark, table_path(data_dir, "invest_requests"), output)
-    return read_allocations(spark, output)
+    requests = table_path(data_dir, "invest_requests")
+    write_allocations(spark, requests, output)
+    return read_allocations(spark, requests, output)
 
 
 def allocate_budget(
@@ -92,3 +105,16 @@ def rank_holdings(
         .where(is_finite("risk"))
     )
     return with_rank(scored, ["risk"], "risk_rank")
+
+
+def write_ranking(
+    spark: SparkSession,
+    holdings: Paths,
+    result: str,
+    matrix: Sequence[Sequence[float]] = DEFAULT_MATRIX,
+    *,
+    skip_malformed: bool = False,
+) -> None:
+    """Write the whole ranking of ``rank_holdings``, as tab-separated rank, risk and counts."""
+    ranked = rank_holdings(spark, holdings, matrix, skip_malformed=skip_malformed)
+    write_lines(ranked.select(F.concat_ws("\t", "risk_rank", "risk", "raw_line")), result)

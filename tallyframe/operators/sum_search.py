@@ -10,47 +10,74 @@ where the solutions follow by division. A row on its way through the steps is a
 ``_band``          the most room that a solution may have left
 ``_steps``         the step of each weight
 ``_open_weights``  the weights of the steps still to be taken, from step 1 up
+``_divisors``      for each step, the greatest common divisor of its weight and those below
 ``_capacities``    for each step, the most that the steps below it can add; null if unlimited
 ``_n_ways``        how many branches with the same room this one stands for
 =================  ===========================================================================
 
+After every step, a branch is dropped unless some multiple of the remaining weights' divisor brings
+its room into the band. So the work follows the solutions, and a problem without any mostly ends at
+once. Amounts are bigints, except in the rare problems that are too large for them: those take the
+same steps in decimals.
+
 A branch that is estimated to grow large is split, one step and one shuffle at a time, until all its
 parts are small. The small branches then run through their steps as compiled nested loops.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.arrays import MAX_LENGTH
 from tallyframe.operators.combinatorics import explode_range
 from tallyframe.runtime import checkpoint, checkpoint_and_measure, parallelism, spread
 
-# Amounts up to this can be added up in fours without overflowing a bigint.
-MAX_AMOUNT = 1 << 60
-# Stands in for the weight of a step that a branch doesn't have; no room can hold it.
-UNAFFORDABLE = 4 * MAX_AMOUNT
+DECIMAL = "decimal(38,0)"
+# Amounts have up to 31 digits, so that Spark can still divide the sum of two exactly.
+BEYOND_DECIMALS = f"cast('1e31' as {DECIMAL})"
+# Up to here, sums of a few amounts can't overflow a bigint.
+FITS_BIGINTS = f"_highest <= {1 << 61}"
+AMOUNTS = ("_target", "_highest", "_room", "_band", "_last_weight", "_unaffordable")
+AMOUNT_LISTS = ("counts", "_open_weights", "_divisors", "_capacities")
 
 # Sizes are numbers of final branches, each of which takes some tens of nanoseconds.
 MAX_SMALL_SIZE = 1_000_000
 SIZE_PER_TASK = 200_000_000
 # Once branches are being merged, another split is cheaper than running out more than this.
 MAX_MERGED_SIZE = 1_000
-# A single problem that would take weeks of processor time is refused rather than begun.
-MAX_FEASIBLE_SIZE = 1e14
 
 # With more, a generated method would pass the 8,000 bytes up to which the JVM compiles it.
 STEPS_PER_PLAN = 20
 
 UPPER_WEIGHTS = "slice(_open_weights, 2, size(_open_weights))"
+# Euclid's algorithm for one weight after another. It needs under 1.5 rounds for each binary digit.
+DIVISORS = """aggregate(
+    slice(_open_weights, 2, size(_open_weights)), slice(_open_weights, 1, 1),
+    (found, weight) -> array_append(found, aggregate(
+        sequence(0, int(1.5 * log2(element_at(found, -1)))), array(weight, element_at(found, -1)),
+        (pair, _) -> if(pair[1] = 0, pair, array(pair[1], pair[0] % pair[1])), pair -> pair[0])))"""
 
 
 def weight_of(step: int | str) -> str:
-    """SQL for the weight of one of a branch's steps."""
-    return f"coalesce(get(_open_weights, {step} - 1), {UNAFFORDABLE})"
+    """SQL for the weight of one of a branch's steps; more than any room if it has no such step."""
+    return f"coalesce(get(_open_weights, {step} - 1), _unaffordable)"
+
+
+def quotient(amount: str, divisor: str, in_decimals: bool) -> str:
+    """SQL for how often one amount fits into another. ``div`` would cut that down to a bigint."""
+    if not in_decimals:
+        return f"(({amount}) div {divisor})"
+    return f"cast(({amount} - ({amount}) % {divisor}) / {divisor} as {DECIMAL})"
+
+
+def has_decimals(branches: DataFrame) -> bool:
+    """Whether the amounts and counts of some branches are decimals."""
+    return dict(branches.dtypes)["_room"] != "bigint"
 
 
 def counts_plus(step: int | str, extra: str) -> Column:
@@ -62,61 +89,85 @@ def counts_plus(step: int | str, extra: str) -> Column:
 class SumSearch:
     """What to search for.
 
-    Totals may exceed the target by the SQL expression ``overshoot``. Each count is ``min_count``
-    plus up to ``max_extra``. A search that is to ``summarise`` merges the branches of a large
-    problem that have the same room, and leaves step 1 to its caller.
+    Totals may exceed the target by ``overshoot``, SQL over ``_target`` and ``_tolerance``. Each
+    count is ``min_count`` plus up to ``max_extra``. A search that is to ``summarise`` merges the
+    branches of a large problem that have the same room, and leaves step 1 to its caller.
     """
 
     overshoot: str
     min_count: int = 0
     max_extra: int | None = None
     summarise: bool = False
+    in_decimals: bool = True
 
     def branches(self, problems: DataFrame) -> DataFrame:
-        """The branches that are solutions or, when summarising, that step 1 can make solutions."""
-        branches, width = self._split_until_small(self._roots(spread(problems)))
-        steps = range(width, self._steps_left_open, -1)
-        for start in range(0, len(steps), STEPS_PER_PLAN):
-            branches = checkpoint(branches) if start else branches
-            branches = self._run_out(branches, steps[start : start + STEPS_PER_PLAN], width)
-        return branches.where(f"_room % {weight_of(1)} <= _band") if self.summarise else branches
+        """The branches that are solutions or, when summarising, that have only step 1 left."""
+        roots, measured = self._sized(self._roots(spread(problems)), MAX_SMALL_SIZE)
+        types = dict.fromkeys(AMOUNTS, "bigint") | dict.fromkeys(AMOUNT_LISTS, "array<bigint>")
+        narrowed = {name: F.expr(f"cast({name} as {kind})") for name, kind in types.items()}
+        ordinary = roots.where(FITS_BIGINTS).withColumns(narrowed)
+        found = replace(self, in_decimals=False)._finished(ordinary, measured)
+        if measured["n_huge"]:
+            found = found.unionByName(self._finished(roots.where(f"not {FITS_BIGINTS}"), measured))
+        return found
 
     @property
     def _steps_left_open(self) -> int:
         return int(self.summarise)
 
+    def _finished(self, roots: DataFrame, measured: dict[str, Any]) -> DataFrame:
+        branches, width = self._split_until_small(roots, measured), max(1, measured["width"])
+        steps = range(width, self._steps_left_open, -1)
+        for start in range(0, len(steps), STEPS_PER_PLAN):
+            branches = checkpoint(branches) if start else branches
+            branches = self._run_out(branches, steps[start : start + STEPS_PER_PLAN], width)
+        return branches.withMetadata("counts", {MAX_LENGTH: width})
+
     def _roots(self, problems: DataFrame) -> DataFrame:
-        """One branch for each problem, with every count at its minimum."""
+        """One branch for each problem that may have a solution, with every count at its minimum."""
+        amounts = {
+            "_target": f"cast(target as {DECIMAL})",
+            "_tolerance": f"coalesce(cast(tolerance as {DECIMAL}), {BEYOND_DECIMALS})",
+            "_highest": f"_target + {self.overshoot}",
+            "_unaffordable": "_highest + 1",
+            "_band": "least(_highest - _target + _tolerance, _highest)",
+        }
         take_minimum = f"""if(weight > 0, greatest(room - {self.min_count} * weight, -1),
             raise_error('weights must be positive'))"""
-        lighter = "filter(weights, (other, j) -> other < weight or (other = weight and j < i))"
-        affordable = "filter(sort_array(weights), (weight, i) -> i = 0 or weight <= _room)"
+        lighter = "filter(_weights, (other, j) -> other < weight or (other = weight and j < i))"
         return (
-            problems.selectExpr("*", f"bigint(target + {self.overshoot}) as _highest")
+            problems.selectExpr("*", *(f"{value} as {name}" for name, value in amounts.items()))
+            .selectExpr("*", _once("transform(weights, w -> least(w, _unaffordable))", "_weights"))
             .selectExpr(
                 "*",
                 "monotonically_increasing_id() as _problem",
-                f"array_repeat({self.min_count}L, size(weights)) as counts",
-                f"aggregate(weights, _highest, (room, weight) -> {take_minimum}) as _room",
-                "_highest - target + tolerance as _band",
-                f"transform(weights, (weight, i) -> 1 + size({lighter})) as _steps",
+                f"array_repeat(cast({self.min_count} as {DECIMAL}), size(weights)) as counts",
+                f"aggregate(_weights, _highest, (room, weight) -> {take_minimum}) as _room",
+                f"transform(_weights, (weight, i) -> 1 + size({lighter})) as _steps",
+                "element_at(_weights, -1) as _last_weight",
                 "1L as _n_ways",
             )
             .where("_room >= 0")
-            .selectExpr("*", f"{affordable} as _open_weights")
-            .selectExpr("*", f"{self._capacities()} as _capacities")
+            .selectExpr("*", "filter(sort_array(_weights), w -> w <= _room) as _open_weights")
+            .selectExpr("*", f"{self._capacities()} as _capacities", _once(DIVISORS, "_divisors"))
+            .where("_room % coalesce(try_element_at(_divisors, -1), _unaffordable) <= _band")
+            .drop("_weights", "_tolerance")
         )
 
     def _capacities(self) -> str:
+        zero = f"cast(0 as {DECIMAL})"
         if self.max_extra is None:
-            return "array(0L)"
+            return f"array({zero})"
         add_most = f"(sum, w) -> least(sum + w * {self._most('_room', 'w')}, _room)"
-        below = f"aggregate(slice(_open_weights, 1, i), 0L, {add_most})"
+        below = f"aggregate(slice(_open_weights, 1, i), {zero}, {add_most})"
         return f"transform(_open_weights, (_, i) -> {below})"
 
+    def _quotient(self, amount: str, divisor: str) -> str:
+        return quotient(amount, divisor, self.in_decimals)
+
     def _most(self, room: str, weight: str) -> str:
         """How many more of a weight a room can take."""
-        fitting = f"({room} div {weight})"
+        fitting = self._quotient(room, weight)
         return fitting if self.max_extra is None else f"least({fitting}, {self.max_extra})"
 
     def _rooms_after(self, step: int | str, room: str) -> tuple[str, str]:
@@ -125,46 +176,41 @@ class SumSearch:
         least = f"({room} - {self._most(room, weight)} * {weight})"
         return least, f"least({room}, _band + get(_capacities, {step} - 1))"
 
-    def _with_size(self, branches: DataFrame) -> DataFrame:
-        """Estimate a branch's ``_size`` by the simplex or the box of its counts, the lesser one."""
-        radius = f"aggregate({UPPER_WEIGHTS}, double(_room), (radius, w) -> radius + w / 2)"
+    def _is_large(self, max_size: int) -> str:
+        return f"(_size > {max_size} and size(_open_weights) > {self._steps_left_open})"
+
+    def _sized(self, branches: DataFrame, max_size: int) -> tuple[DataFrame, dict[str, Any]]:
+        """Checkpoint branches with a ``_size``: the lesser of their counts' simplex and box."""
+        radius = f"aggregate({UPPER_WEIGHTS}, double(_room), (radius, w) -> radius + w / 2D)"
         side = f"(1 + {self._most('_room', 'w')})"
         box = f"aggregate({UPPER_WEIGHTS}, 1D, (volume, w) -> volume * {side})"
         at_step_1 = "1" if self.summarise else f"(1 + {self._most('_band', weight_of(1))})"
-        return branches.selectExpr("*", f"{radius} as _radius").selectExpr(
+        sized = branches.selectExpr("*", f"{radius} as _radius").selectExpr(
             "*", f"least({_simplex('_radius')}, {box}) * {at_step_1} as _size"
         )
+        return checkpoint_and_measure(
+            sized.drop("_radius"),
+            n_large=F.expr(f"count_if({self._is_large(max_size)})"),
+            n_huge=F.expr(f"count_if(not {FITS_BIGINTS})"),
+            small_size=F.expr(f"zeroifnull(sum(if({self._is_large(max_size)}, 0, _size)))"),
+            width=F.expr("zeroifnull(max(size(counts)))"),
+        )
 
-    def _is_infeasible(self) -> str:
-        """Whether a branch is surely too large: the simplex of its room is a lower bound."""
-        if self.summarise or self.max_extra is not None:
-            return "false"
-        return f"_size > {MAX_FEASIBLE_SIZE} and {_simplex('_room')} > {MAX_FEASIBLE_SIZE}"
-
-    def _split_until_small(self, branches: DataFrame) -> tuple[DataFrame, int]:
-        """Small branches that cover the given ones, and the most weights that any of them has."""
-        max_size, parts, total_size, width = MAX_SMALL_SIZE, [], 0, 1
+    def _split_until_small(self, sized: DataFrame, measured: dict[str, Any]) -> DataFrame:
+        """Small branches that cover the given ones."""
+        max_size, parts, total_size = MAX_SMALL_SIZE, [], 0
         while True:
-            is_large = f"_size > {max_size} and size(_open_weights) > {self._steps_left_open}"
-            sized, measured = checkpoint_and_measure(
-                self._with_size(branches).drop("_radius"),
-                n_large=F.expr(f"count_if({is_large})"),
-                small_size=F.expr(f"zeroifnull(sum(if({is_large}, 0, _size)))"),
-                width=F.expr("zeroifnull(max(size(weights)))"),
-                infeasible_target=F.expr(f"max(if({self._is_infeasible()}, target, null))"),
-            )
-            if (target := measured["infeasible_target"]) is not None:
-                raise ValueError(f"the target {target} has too many candidates to search them all")
-            parts.append(sized.where(f"not ({is_large})"))
-            total_size, width = total_size + measured["small_size"], max(width, measured["width"])
+            parts.append(sized.where(f"not {self._is_large(max_size)}"))
+            total_size += measured["small_size"]
             if not measured["n_large"]:
                 break
-            branches = self._split(sized.where(is_large).drop("_size"))
+            split = self._split(sized.where(self._is_large(max_size)).drop("_size"))
             max_size = min(max_size, MAX_MERGED_SIZE) if self.summarise else max_size
+            sized, measured = self._sized(split, max_size)
 
-        small, n_cores = reduce(DataFrame.unionByName, parts), parallelism(branches.sparkSession)
+        small, n_cores = reduce(DataFrame.unionByName, parts), parallelism(sized.sparkSession)
         n_tasks = max(n_cores, int(total_size / SIZE_PER_TASK))
-        return small.repartition(n_tasks) if len(parts) > 1 or n_tasks > n_cores else small, width
+        return small.repartition(n_tasks) if len(parts) > 1 or n_tasks > n_cores else small
 
     def _split(self, branches: DataFrame) -> DataFrame:
         """Take each branch's highest open step, with the outcomes dealt out over the cluster."""
@@ -175,13 +221,13 @@ class SumSearch:
         n_strides = F.expr(f"if({least} <= {most}, ({most} - {least}) div {weight}, null)")
         room = f"({least} + _stride * {weight})"
         after_step = {
-            "counts": counts_plus(step, f"(_room - {room}) div {weight}"),
+            "counts": counts_plus(step, self._quotient(f"_room - {room}", weight)),
             "_room": F.expr(room),
             "_open_weights": F.expr(f"slice(_open_weights, 1, {step} - 1)"),
         }
         return (
             explode_range(branches, F.lit(0), n_strides, "_stride")
-            .where(f"{step} != 2 or {room} % {weight_of(1)} <= _band")
+            .where(_can_reach_band(step, room))
             .withColumns(after_step)
             .drop("_stride", "_least")
         )
@@ -192,13 +238,18 @@ class SumSearch:
         room, extras = "_room", []
         for step in steps:
             weight, (least, most) = weight_of(step), self._rooms_after(step, room)
-            if step > 1 and self.max_extra is None:
+            if self.in_decimals:
+                strides = f"sequence(0, ({most} - {least}) div {weight})"
+                rooms = f"transform({strides}, n -> {least} + n * {weight})"
+                rooms = f"if({least} <= {most}, {rooms}, null)"
+            elif step > 1 and self.max_extra is None:
                 rooms = f"sequence({room} % {weight}, {room}, {weight})"
             else:
                 rooms = f"if({least} <= {most}, sequence({least}, {most}, {weight}), null)"
             branches = branches.selectExpr("*", f"explode({rooms}) as _room{step}")
-            extras.append(f"({room} - _room{step}) div {weight}")
+            extras.append(self._quotient(f"{room} - _room{step}", weight))
             room = f"_room{step}"
+            branches = branches.where(_can_reach_band(step, room)) if step > 2 else branches
 
         def new_count(count: str, step: str) -> str:
             return f"{count} + coalesce(get(_extras, {steps[0]} - {step}), 0)"
@@ -215,6 +266,16 @@ class SumSearch:
         return listed.selectExpr(*carried, *outcome)
 
 
+def _once(value: str, name: str) -> str:
+    """SQL for a column behind a generator, which keeps it from being copied into later filters."""
+    return f"explode(array({value})) as {name}"
+
+
+def _can_reach_band(step: int | str, room: str) -> str:
+    """Whether the steps below one may still bring the room that it leaves into the band."""
+    return f"{room} % coalesce(get(_divisors, {step} - 2), 1) <= _band"
+
+
 def _simplex(radius: str) -> str:
     """The volume of the counts above step 1 that cost at most a radius."""
     sides = f"transform({UPPER_WEIGHTS}, (w, i) -> {radius} / w / (i + 1))"
@@ -229,7 +290,8 @@ def _merged(branches: DataFrame, step: str) -> DataFrame:
     ways and the smaller counts. A step then yields at most one branch for each possible total.
     """
     weight = weight_of(step)
-    last_room, to_last_room = F.expr(f"_room % {weight}"), f"(_room div {weight})"
+    last_room = F.expr(f"_room % {weight}")
+    to_last_room = quotient("_room", weight, has_decimals(branches))
     chain = Window.partitionBy("_problem", last_room).orderBy(F.desc("_room"))
     taken_over = {
         "_n_ways": F.sum("_n_ways").over(chain),

@@ -1,8 +1,12 @@
 """Whole-number solutions of ``|counts · weights - target| <= tolerance`` for a table of problems.
 
-A problem is a row with ``weights``, a non-empty list of positive bigints, and the non-negative
-bigints ``target`` and ``tolerance``, all at most ``MAX_AMOUNT``. Scale fractional amounts to whole
-units first. :mod:`tallyframe.operators.sum_search` describes how the work is shared out.
+A problem is a row with ``weights``, a non-empty list of positive integers, and the non-negative
+integers ``target`` and ``tolerance``. Scale fractional amounts to whole units first. Amounts
+are bigints or decimals of up to 31 digits, and null stands for one that is larger still: such a
+weight is never taken, such a tolerance allows any total, and such a target is never met. Counts and
+totals are bigints unless some problem needs decimals.
+
+:mod:`tallyframe.operators.sum_search` describes how the work is shared out.
 """
 
 from __future__ import annotations
@@ -15,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import evaluated_once
 from tallyframe.operators.sum_search import (
-    MAX_AMOUNT,
-    UNAFFORDABLE,
+    DECIMAL,
     SumSearch,
     counts_plus,
+    has_decimals,
+    quotient,
     weight_of,
 )
 
@@ -33,20 +38,14 @@ def single_problem(
         raise ValueError("weights must be positive, and target and tolerance not negative")
     amounts = [Decimal(str(amount)).normalize() for amount in (target, tolerance, *weights)]
     scale = 10 ** max(0, *(-amount.as_tuple().exponent for amount in amounts))
-    if max(amounts) * scale > MAX_AMOUNT:
+    if max(amounts) * scale >= 10**31:
         raise ValueError("the amounts have too many digits; round them first")
-    target, tolerance, *weights = (F.lit(int(a * scale)).cast("bigint") for a in amounts)
+    target, tolerance, *weights = (F.lit(str(int(a * scale))).cast(DECIMAL) for a in amounts)
     return spark.range(1, numPartitions=1).select(
         F.array(weights).alias("weights"), target.alias("target"), tolerance.alias("tolerance")
     )
 
 
-def exceeds_partial_cap() -> Column:
-    """Whether a solution's last term, or the sum of its other terms, is above the target."""
-    last_term = "element_at(counts, -1) * element_at(weights, -1)"
-    return F.expr(f"greatest({last_term}, total - {last_term}) > target")
-
-
 def solutions(
     problems: DataFrame,
     *,
@@ -56,36 +55,43 @@ def solutions(
 ) -> DataFrame:
     """Each problem's row once for every solution, with the ``counts`` and their weighted ``total``.
 
-    With ``cap_partial_sums`` only the addition of the last term may carry a total beyond the
-    target.
+    A solution is ``beyond_cap`` if its last term, or the sum of its other terms, is above the
+    target. With ``cap_partial_sums`` those are left out.
     """
     if min_count < 0 or (max_count is not None and max_count < min_count):
         raise ValueError(f"no count lies between {min_count} and {max_count}")
     search = SumSearch(
-        overshoot="least(tolerance, target)" if cap_partial_sums else "tolerance",
+        overshoot="least(_tolerance, _target)" if cap_partial_sums else "_tolerance",
         min_count=min_count,
         max_extra=None if max_count is None else max_count - min_count,
     )
-    total = F.expr("_highest - _room as total")
-    found = search.branches(problems).select(*problems.columns, "counts", total)
-    return found.where(~exceeds_partial_cap()) if cap_partial_sums else found
+    total, last_term = "_highest - _room", "element_at(counts, -1) * _last_weight"
+    found = search.branches(problems).select(
+        *problems.columns,
+        "counts",
+        F.expr(f"{total} as total"),
+        F.expr(f"greatest({last_term}, {total} - {last_term}) > _target as beyond_cap"),
+    )
+    return found.where("not beyond_cap") if cap_partial_sums else found
 
 
 def solution_counts(problems: DataFrame, key: str) -> DataFrame:
     """For each ``key`` with a solution: ``n_under``, ``n_exact`` and ``n_over`` its target."""
+    branches = _summarised(problems, overshoot="_tolerance")
 
     def at_least(distance: str) -> str:
         """A branch's number of totals that stay at least this far below the highest."""
-        return f"if(_room < {distance}, 0, (_room - ({distance})) div {weight_of(1)} + 1)"
+        n_more = quotient(f"_room - ({distance})", weight_of(1), has_decimals(branches))
+        return f"if(_room < {distance}, 0, {n_more} + 1)"
 
     def between(nearest: str, beyond: str) -> Column:
-        return F.expr(f"sum(_n_ways * ({at_least(nearest)} - {at_least(beyond)}))")
+        n_ways = f"sum(_n_ways * ({at_least(nearest)} - {at_least(beyond)}))"
+        return F.expr(n_ways).try_cast("bigint")
 
-    branches = SumSearch(overshoot="tolerance", summarise=True).branches(problems)
     return branches.groupBy(key).agg(
-        between("tolerance + 1", "_band + 1").alias("n_under"),
-        between("tolerance", "tolerance + 1").alias("n_exact"),
-        between("0", "tolerance").alias("n_over"),
+        between("_highest - _target + 1", "_band + 1").alias("n_under"),
+        between("_highest - _target", "_highest - _target + 1").alias("n_exact"),
+        between("0", "_highest - _target").alias("n_over"),
     )
 
 
@@ -95,21 +101,26 @@ def fullest_solutions(problems: DataFrame, key: str) -> DataFrame:
     Ties go to the smaller ``counts``, compared from the left. A few mixes of the two lightest
     weights are tried first, so that the full search need only report what is at least as close.
     """
-    second = f"coalesce(get(ascending, 1), {UNAFFORDABLE})"
-    tries = f"sequence(0, least(target div {second}, {QUICK_TRIES}))"
-    attained = f"array_min(transform({tries}, n -> (target - n * {second}) % ascending[0]))"
-    narrowed = problems.withColumn("ascending", F.sort_array("weights")).select(
+    first, second = (f"coalesce(get(ascending, {index}), target + 1)" for index in range(2))
+    tries = f"sequence(0, int(least({quotient('target', second, True)}, {QUICK_TRIES})))"
+    attained = f"array_min(transform({tries}, n -> (target - n * {second}) % {first}))"
+    narrowed = problems.withColumn("ascending", F.array_sort("weights")).select(
         key, "weights", "target", F.expr(f"least(tolerance, {attained}) as tolerance")
     )
+    branches = _summarised(narrowed, overshoot="0")
     filled = F.struct(
         F.expr(f"_room % {weight_of(1)} as shortfall"),
-        counts_plus(1, f"_room div {weight_of(1)}").alias("counts"),
+        counts_plus(1, quotient("_room", weight_of(1), has_decimals(branches))).alias("counts"),
     )
     return (
-        SumSearch(overshoot="0", summarise=True)
-        .branches(narrowed)
-        .select(key, evaluated_once(filled).alias("filled"))
+        branches.select(key, evaluated_once(filled).alias("filled"))
         .groupBy(key)
         .agg(F.min("filled").alias("best"))
         .select(key, "best.*")
     )
+
+
+def _summarised(problems: DataFrame, overshoot: str) -> DataFrame:
+    """The branches that step 1 can make solutions."""
+    branches = SumSearch(overshoot, summarise=True).branches(problems)
+    return branches.where(f"_room % {weight_of(1)} <= _band")

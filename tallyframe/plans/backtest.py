@@ -1,23 +1,46 @@
-"""A month-by-month back-test of investing each budget at the lowest risk."""
+"""A month-by-month back-test of investing each budget at the lowest risk.
+
+Spark gathers the price history of each request's stocks. A request's months depend on each other,
+but requests don't, so every task then takes a stack of requests through all the months at once.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from datetime import date, timedelta
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.functions.arrays import as_rows, dot
 from tallyframe.functions.numbers import cents
-from tallyframe.functions.numerics import return_covariance
+from tallyframe.functions.numerics import stacked_covariances
+from tallyframe.functions.whole_shares import safest_counts
 from tallyframe.operators.series import DaySpan, as_calendars
-from tallyframe.plans.budgets import as_problems, look_up_stocks, searchable, shares_text
+from tallyframe.plans.budgets import look_up_stocks, shares_text
 from tallyframe.plans.quotes import YEAR, good_closes
-from tallyframe.plans.risk import safest, scored_allocations
-from tallyframe.runtime import checkpoint, checkpoint_by
 from tallyframe.sources.tables import read_table
 
+# The replay travels with its tasks, so executors don't need this package to be installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_TRADED_CENTS = 1 << 61
+MONTH = pa.schema(
+    {
+        "request_id": pa.int64(),
+        "month": pa.date32(),
+        "counts": pa.list_(pa.int64()),
+        "risk": pa.float64(),
+        "spare_cents": pa.int64(),
+        "start_value_cents": pa.int64(),
+        "end_value_cents": pa.int64(),
+    }
+)
+
 
 def walk_forward_allocation(
     spark: SparkSession,
@@ -28,96 +51,116 @@ def walk_forward_allocation(
 ) -> DataFrame:
     """Reinvest each budget at the start of every month and follow what it is worth.
 
-    A decision sees only earlier quotes: prices are the latest good closes, and risk is the
-    covariance of returns over the last ``lookback_days``. The whole value goes into the allocation
-    with the lowest risk; what that misses the value by stays as ``spare_cents``, which can be below
-    zero by the request's error. In a month without an allocation, or with too few quotes, the
-    position is ``held``. There is one row per month and valid request whose stocks are all quoted.
+    A decision sees only earlier quotes: prices are the latest good closes, however old, and risk is
+    the covariance of returns over the last ``lookback_days``. The whole value goes into the
+    allocation with the lowest risk; what that misses the value by stays as ``spare_cents``, which
+    can be below zero by the request's error.
+
+    There is one row for each valid request and month. The position is ``held`` in a month without
+    an allocation, with a stock that has no price yet, with fewer than two returns, or with a value
+    beyond 2^61 cents. A value that doesn't fit a bigint is null.
     """
     if n_months < 1 or lookback_days < 3:
         raise ValueError("a back-test needs at least one month, and three days to look back on")
-    requests = read_table(spark, data_dir, "invest_requests")
-    quotes = read_table(spark, data_dir, "daily_quotes")
     month_numbers = (first_month.year * 12 + first_month.month - 1 + n for n in range(n_months + 1))
     starts = [date(number // 12, number % 12 + 1, 1) for number in month_numbers]
-    markets = checkpoint_by(_monthly_markets(requests, quotes, starts, lookback_days), "month")
+    span = DaySpan(starts[0] - timedelta(lookback_days + 1), starts[-1] - timedelta(1))
+    days_before = [(start - span.first).days for start in starts]
 
-    positions = as_problems(requests).selectExpr(
-        "request_id", "tolerance", "array_repeat(0L, size(weights)) as counts", "target spare_cents"
-    )
-    months = []
-    for start in starts[:-1]:
-        positions = checkpoint(_reinvest(positions, markets.where(F.col("month") == start)))
-        months.append(positions)
-    return reduce(DataFrame.unionByName, months).select(
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["n_stocks"].to_numpy()
+            for size in np.unique(sizes):
+                yield from _months(batch.filter(sizes == size), starts, days_before, lookback_days)
+
+    requests = read_table(spark, data_dir, "invest_requests")
+    quotes = read_table(spark, data_dir, "daily_quotes")
+    histories = _histories(requests, quotes, span, days_before)
+    return histories.mapInArrow(replay, from_arrow_schema(MONTH)).select(
         "request_id",
         "month",
         F.when(F.col("risk").isNull(), "held").otherwise("reinvested").alias("action"),
         shares_text(),
-        "risk",
-        "spare_cents",
-        "start_value_cents",
-        "end_value_cents",
+        *MONTH.names[3:],
     )
 
 
-def _monthly_markets(
-    requests: DataFrame, quotes: DataFrame, starts: list[date], lookback_days: int
+def _histories(
+    requests: DataFrame, quotes: DataFrame, span: DaySpan, days_before: list[int]
 ) -> DataFrame:
-    """Per request and month, its stocks' opening ``weights``, ``closing`` prices and ``matrix``.
+    """Each valid request with its stocks' daily ``closes`` and monthly ``prices``, end to end.
 
-    None of this depends on earlier decisions, so all months are prepared in one pass.
+    The span's first day stands for all earlier history. A price of zero means none yet.
     """
-    span = DaySpan(starts[0] - timedelta(lookback_days), starts[-1] - timedelta(1))
-    closes = good_closes(quotes, (span.first.year, span.last.year))
-    days_before = F.lit([(start - span.first).days for start in starts])
+    closes = (
+        good_closes(quotes)
+        .groupBy("symbol", F.greatest("quote_day", F.lit(span.first)).alias("day"))
+        .agg(F.max_by("close_price", "quote_day").alias("close_price"))
+    )
 
     def latest_price(n_days: Column) -> Column:
         close = F.try_element_at(F.array_compact(F.slice("calendar", 1, n_days)), F.lit(-1))
-        return searchable(cents(F.zeroifnull(close)))
+        return cents(F.zeroifnull(close))
 
-    histories = as_calendars(closes, "symbol", "quote_day", "close_price", span).withColumn(
-        "history", F.struct("calendar", F.transform(days_before, latest_price).alias("prices"))
-    )
-    number = F.col("month_no")
-    since = days_before[number] - lookback_days + 1
-    recent = F.transform("history", lambda stock: F.slice(stock["calendar"], since, lookback_days))
-    return (
-        look_up_stocks(requests, histories, "history", span.n_days + len(starts))
-        .select("*", F.posexplode(F.lit(starts[:-1])).alias("month_no", "month"))
-        .select(
-            "request_id",
-            "month",
-            F.transform("history", lambda stock: stock["prices"][number]).alias("weights"),
-            F.transform("history", lambda stock: stock["prices"][number + 1]).alias("closing"),
-            return_covariance(F.flatten(recent), F.size("history")).alias("fit"),
-        )
-        .withColumn("matrix", as_rows("fit.covariance", F.size("weights")))
-        .drop("fit")
+    def end_to_end(field: str, missing: Column) -> Column:
+        return F.flatten(F.transform("history", lambda stock: F.coalesce(stock[field], missing)))
+
+    prices = F.transform(F.lit(days_before), latest_price).alias("prices")
+    by_symbol = as_calendars(closes, "symbol", "day", "close_price", span)
+    by_symbol = by_symbol.withColumn("history", F.struct("calendar", prices))
+    n_numbers = span.n_days + len(days_before)
+    return look_up_stocks(requests, by_symbol, "history", n_numbers, keep_unlisted=True).select(
+        "request_id",
+        F.size("stocks").alias("n_stocks"),
+        cents(F.col("cash")).alias("cash"),
+        cents(F.col("max_error")).alias("error"),
+        end_to_end("calendar", F.array_repeat(F.lit(None), span.n_days)).alias("closes"),
+        end_to_end("prices", F.array_repeat(F.lit(0), len(days_before))).alias("prices"),
     )
 
 
-def _reinvest(positions: DataFrame, market: DataFrame) -> DataFrame:
-    """The positions after one month's decision. A price of zero means that there is none yet."""
-    held = positions.selectExpr("request_id", "tolerance", "spare_cents", "counts as held")
-    valued = held.join(market, "request_id").withColumn(
-        "target", F.col("spare_cents") + dot("held", "weights", "bigint")
-    )
-    tradable = valued.where("matrix is not null and array_min(weights) > 0 and target >= 0")
-    problems = tradable.select("request_id", "weights", "target", "tolerance", "matrix")
-    chosen = safest(scored_allocations(problems, decimals=None))
-    return (
-        valued.join(chosen, "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "month",
-            "tolerance",
-            "closing",
-            "risk",
-            "coalesce(counts, held) as counts",
-            "coalesce(target - total, spare_cents) as spare_cents",
-            "target as start_value_cents",
-        )
-        .withColumn("end_value_cents", F.col("spare_cents") + dot("counts", "closing", "bigint"))
-        .drop("closing")
-    )
+def _months(
+    requests: pa.RecordBatch, starts: list[date], days_before: list[int], lookback_days: int
+) -> Iterator[pa.RecordBatch]:
+    """Month by month, the positions of some requests that all have the same number of stocks."""
+    shape = len(requests), requests["n_stocks"][0].as_py()
+    closes = requests["closes"].flatten().to_numpy(zero_copy_only=False).reshape(*shape, -1)
+    prices = _amounts(requests["prices"].flatten()).reshape(*shape, -1)
+    spare, errors = _amounts(requests["cash"]), _amounts(requests["error"])
+    counts = np.zeros(shape, np.int64)
+    for month, (start, day) in enumerate(zip(starts[:-1], days_before)):
+        opening, closing = prices[..., month], prices[..., month + 1]
+        values = spare + (counts * opening).sum(axis=1)
+        n_returns, matrices = stacked_covariances(closes[..., day - lookback_days : day])
+        can_trade = (n_returns >= 2) & (opening > 0).all(axis=1)
+        trading = np.flatnonzero(can_trade & (values >= 0) & (values < MAX_TRADED_CENTS))
+
+        cash = values[trading]
+        # Any price above twice the cash is as unaffordable as any other.
+        amounts = np.minimum(opening[trading], 2 * cash[:, None] + 1), cash
+        amounts += (np.minimum(errors[trading], cash),)
+        is_found, chosen = safest_counts(matrices[trading], *(x.astype(np.int64) for x in amounts))
+        reinvesting = trading[is_found]
+        counts[reinvesting] = chosen[is_found]
+        spare = values - (counts * opening).sum(axis=1)
+
+        is_held = ~np.isin(np.arange(len(counts)), reinvesting)
+        columns = [
+            requests["request_id"],
+            pa.repeat(start, len(counts)),
+            pa.ListArray.from_arrays(np.arange(len(counts) + 1) * shape[1], counts.flatten()),
+            pa.array(np.vecdot(counts, np.matvec(matrices, counts)), mask=is_held),
+            *map(_bigints, (spare, values, spare + (counts * closing).sum(axis=1))),
+        ]
+        yield pa.record_batch(columns, schema=MONTH)
+
+
+def _amounts(bigints: pa.Array) -> np.ndarray:
+    """Amounts that can't overflow. Null, for one beyond a bigint, stays beyond it in any sum."""
+    exact = bigints.fill_null(0).to_numpy().astype(object)
+    exact[bigints.is_null().to_numpy(zero_copy_only=False)] = 1 << 65
+    return exact
+
+
+def _bigints(amounts: np.ndarray) -> pa.Array:
+    return pa.array(np.where(amounts < 1 << 63, amounts, None), pa.int64())

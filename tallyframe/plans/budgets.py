@@ -2,7 +2,7 @@
 
 All amounts are worked in whole cents. An *allocation* gives each stock of a request a count such
 that the cost misses the cash by at most the allowed error, while neither the last stock's amount
-nor the sum of the others exceeds the cash.
+nor the sum of the others exceeds the cash. A cost that doesn't fit a bigint is reported as null.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import comma_joined
-from tallyframe.functions.numbers import cents
+from tallyframe.functions.numbers import exact_cents
 from tallyframe.operators import weighted_sums
 from tallyframe.operators.combinatorics import explode_range
 from tallyframe.operators.grouping import ordered_list
-from tallyframe.operators.sum_search import MAX_AMOUNT
 from tallyframe.plans.quotes import YEAR, year_end_prices
 from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, spread
 from tallyframe.sources.tables import read_table
@@ -32,18 +31,13 @@ def is_valid_request() -> Column:
     return F.expr(f"({usable}) is true")
 
 
-def searchable(amount_cents: Column) -> Column:
-    """Cents held within the range of the search. Null stands for too many to count."""
-    return F.least(amount_cents, F.lit(MAX_AMOUNT))
-
-
 def as_problems(requests: DataFrame, *carried: Column | str) -> DataFrame:
     """The valid requests as weighted-sum problems in cents, with any ``carried`` columns."""
     return requests.where(is_valid_request()).select(
         "request_id",
-        F.transform("stocks.price", lambda price: searchable(cents(price))).alias("weights"),
-        searchable(cents(F.col("cash"))).alias("target"),
-        searchable(cents(F.col("max_error"))).alias("tolerance"),
+        F.transform("stocks.price", exact_cents).alias("weights"),
+        exact_cents(F.col("cash")).alias("target"),
+        exact_cents(F.col("max_error")).alias("tolerance"),
         *carried,
     )
 
@@ -54,19 +48,26 @@ def allocations(problems: DataFrame, min_count: int = 0) -> DataFrame:
 
 
 def look_up_stocks(
-    requests: DataFrame, by_symbol: DataFrame, value: str, numbers_per_value: int = 1
+    requests: DataFrame,
+    by_symbol: DataFrame,
+    value: str,
+    numbers_per_value: int = 1,
+    *,
+    keep_unlisted: bool = False,
 ) -> DataFrame:
     """The valid requests whose stocks are all listed, with their ``value`` as a list in order.
 
-    If the listing is small enough to broadcast, its values never pass through a shuffle.
+    With ``keep_unlisted`` all valid requests stay, and the value of an unlisted stock is null. If
+    the listing is small enough to broadcast, its values never pass through a shuffle.
     """
     listing, n_symbols = checkpoint_and_count(by_symbol.select("symbol", value))
+    listing = broadcast_if_small(listing, n_symbols, numbers_per_value + 1)
     with_first_stock = F.when(F.col("index") == 0, F.struct(*requests.columns))
     return (
         spread(requests.where(is_valid_request()), "request_id")
         .select("*", F.posexplode("stocks.symbol").alias("index", "symbol"))
         .select("request_id", "index", "symbol", with_first_stock.alias("request"))
-        .join(broadcast_if_small(listing, n_symbols, numbers_per_value + 1), "symbol")
+        .join(listing, "symbol", "left" if keep_unlisted else "inner")
         .groupBy("request_id")
         .agg(
             F.first("request", ignorenulls=True).alias("request"),
@@ -82,8 +83,13 @@ def shares_text() -> Column:
     return comma_joined(F.col("counts")).alias("shares")
 
 
-def _listing(found: DataFrame, *extra: Column) -> DataFrame:
-    return found.select("request_id", shares_text(), F.col("total").alias("cost_cents"), *extra)
+def cost_cents() -> Column:
+    """The ``total`` of an allocation as the bigint ``cost_cents``."""
+    return F.col("total").try_cast("bigint").alias("cost_cents")
+
+
+def _listing(found: DataFrame, *extra: str) -> DataFrame:
+    return found.select("request_id", shares_text(), cost_cents(), *extra)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +101,21 @@ def share_cost_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     stocks = as_problems(_requests(spark, data_dir)).select(
         "request_id", "target", F.posexplode("weights").alias("index", "price")
     )
-    return explode_range(stocks, F.lit(0), F.expr("target div price"), "n_shares").selectExpr(
-        "request_id", "index + 1 as stock_no", "n_shares", "n_shares * price as cost_cents"
+    ladders = stocks.where("target is not null").selectExpr(
+        "request_id",
+        "index + 1 as stock_no",
+        "try_cast(price as bigint) as price",
+        "zeroifnull(target div price) as most",
     )
+    cost = "if(n_shares = 0, 0, try_multiply(n_shares, price)) as cost_cents"
+    rungs = explode_range(ladders, F.lit(0), F.col("most"), "n_shares")
+    return rungs.selectExpr("request_id", "stock_no", "n_shares", cost)
 
 
 def weighted_sum_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase within a budget's error, marking the ones that aren't allocations."""
     found = weighted_sums.solutions(as_problems(_requests(spark, data_dir)))
-    return _listing(found, weighted_sums.exceeds_partial_cap().alias("beyond_cap"))
+    return _listing(found, "beyond_cap")
 
 
 def positive_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +131,7 @@ def subset_sum_picks(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id",
         comma_joined(picked).alias("stock_nos"),
         F.size(picked).alias("n_stocks"),
-        F.col("total").alias("cost_cents"),
+        cost_cents(),
     )
 
 
@@ -131,7 +143,8 @@ def fullest_allocation(
     problems = budgets.withColumn("tolerance", F.lit(max_spare_cents))
     fullest = weighted_sums.fullest_solutions(problems, "request_id")
     answered = budgets.join(fullest, "request_id", "left")
-    return answered.select("request_id", shares_text(), F.col("shortfall").alias("spare_cents"))
+    spare_cents = F.col("shortfall").cast("bigint").alias("spare_cents")
+    return answered.select("request_id", shares_text(), spare_cents)
 
 
 def allocation_way_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +162,7 @@ def allocation_way_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_priced_allocations(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The allocations of each budget if its stocks cost their last good close of a year."""
     requests = _requests(spark, data_dir)
-    closing = year_end_prices(read_table(spark, data_dir, "daily_quotes"), year)
-    prices = closing.withColumn("prices", searchable(F.col("last_cents"))).where("prices > 0")
+    closing = year_end_prices(read_table(spark, data_dir, "daily_quotes"), year, exact_cents)
+    prices = closing.withColumnRenamed("last_cents", "prices").where("prices is distinct from 0")
     problems = as_problems(look_up_stocks(requests, prices, "prices"), "prices")
     return _listing(allocations(problems.drop("weights").withColumnRenamed("prices", "weights")))

@@ -6,6 +6,8 @@ whatever its prices, and its *good close* is that row's close if it is finite an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,14 +44,16 @@ def good_closes(quotes: DataFrame, years: tuple[int, int] | None = None) -> Data
     return closes.where(is_positive(F.col("close_price")))
 
 
-def year_end_prices(quotes: DataFrame, year: int) -> DataFrame:
+def year_end_prices(
+    quotes: DataFrame, year: int, in_cents: Callable[[Column], Column] = cents
+) -> DataFrame:
     """Each symbol's first and last good close of a year, in cents."""
     return (
         good_closes(quotes, (year, year))
         .groupBy("symbol")
         .agg(
-            cents(F.min_by("close_price", "quote_day")).alias("first_cents"),
-            cents(F.max_by("close_price", "quote_day")).alias("last_cents"),
+            in_cents(F.min_by("close_price", "quote_day")).alias("first_cents"),
+            in_cents(F.max_by("close_price", "quote_day")).alias("last_cents"),
         )
     )
 
@@ -78,7 +82,8 @@ def total_returns(quotes: DataFrame, year: int) -> DataFrame:
 
     The sum telescopes to the first and the last close, so it needs no window.
     """
-    order = F.struct("quote_day", "quote_id")
+    # One number, unlike a struct, lets Spark aggregate by hashing and not by sorting.
+    order = F.expr(f"unix_date(quote_day) * {1 << 64}BD + quote_id")
     total = log_return(F.max_by("close_price", order), F.min_by("close_price", order))
     return (
         _priced_rows(quotes, year)
@@ -96,6 +101,32 @@ def next_close_return() -> Column:
     return log_return(F.last(close, ignorenulls=True).over(later_days), close)
 
 
+def return_series(quotes: DataFrame, n_recent: int = 20) -> DataFrame:
+    """Each symbol's returns from one good close to the next, with how its history stands so far.
+
+    ``drawdown`` is the fall of the later close from the highest one up to then. ``volatility`` is
+    the standard deviation of the last ``n_recent`` returns, and null until there are that many.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("quote_day")
+    so_far, recent = (by_day.rowsBetween(x, 0) for x in (Window.unboundedPreceding, 1 - n_recent))
+    close, has_enough = F.col("close_price"), F.row_number().over(by_day) > n_recent
+    return (
+        good_closes(quotes)
+        .withColumn("log_return", log_return(close, F.lag(close).over(by_day)))
+        .select(
+            "symbol",
+            F.lag("quote_day").over(by_day).alias("earlier_day"),
+            F.col("quote_day").alias("next_day"),
+            "log_return",
+            log_return(close, F.first(close).over(so_far)).alias("running_return"),
+            (1 - close / F.max(close).over(so_far)).alias("drawdown"),
+            F.when(has_enough, F.stddev_samp("log_return").over(recent)).alias("volatility"),
+        )
+        .where("log_return is not null")
+        .withColumnRenamed("earlier_day", "quote_day")
+    )
+
+
 def yearly_scores(standing_quotes: DataFrame) -> DataFrame:
     """Each symbol's days by direction and its total log return, year by year."""
     good_day = F.when(is_positive(F.col("close_price")), F.col("quote_day"))

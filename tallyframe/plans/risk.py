@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import as_rows, dot, evaluated_once, quadratic_form, transposed
-from tallyframe.functions.numbers import is_finite
+from tallyframe.functions.arrays import (
+    array_sum,
+    as_rows,
+    dot,
+    evaluated_once,
+    transposed,
+    with_quadratic_form,
+)
+from tallyframe.functions.numbers import cents, is_finite
 from tallyframe.functions.numerics import min_variance_mix, return_covariance, smallest_eigenvalue
 from tallyframe.operators.frontier import efficient_rows
 from tallyframe.operators.ranking import top_rows, with_rank
@@ -18,6 +25,7 @@ from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.budgets import (
     allocations,
     as_problems,
+    cost_cents,
     is_valid_request,
     look_up_stocks,
     shares_text,
@@ -67,9 +75,8 @@ def advised_problems(requests: DataFrame, cells: DataFrame, *carried: str) -> Da
 
 def scored_allocations(problems: DataFrame, decimals: int | None = RISK_DECIMALS) -> DataFrame:
     """Every allocation with its ``risk``. It is scored where it is found, ahead of any shuffle."""
-    risk = quadratic_form("counts", "matrix")
-    rounded = risk if decimals is None else F.round(risk, decimals)
-    return allocations(problems).withColumn("risk", rounded)
+    scored = with_quadratic_form(allocations(problems), "counts", "matrix", "risk")
+    return scored if decimals is None else scored.withColumn("risk", F.round("risk", decimals))
 
 
 def safest(scored: DataFrame, *carried: str) -> DataFrame:
@@ -95,7 +102,7 @@ def lowest_risk_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safest way to invest each valid budget that has a complete risk matrix."""
     problems = advised_problems(*_inputs(spark, data_dir))
     return safest(scored_allocations(problems)).select(
-        "request_id", shares_text(), F.col("total").alias("cost_cents"), "risk", "n_allocations"
+        "request_id", shares_text(), cost_cents(), "risk", "n_allocations"
     )
 
 
@@ -116,7 +123,7 @@ def history_risk_allocation(spark: SparkSession, data_dir: str, year: int = YEAR
     estimates = (
         look_up_stocks(requests, calendars, "calendar", span.n_days)
         .withColumn("fit", evaluated_once(fit))
-        .where("fit.covariance is not null")
+        .where("fit.n_returns >= 2")
     )
     matrix = as_rows("fit.covariance", F.size("stocks")).alias("matrix")
     scored = scored_allocations(as_problems(estimates, "fit.n_returns", matrix), decimals=None)
@@ -135,6 +142,46 @@ def allocation_frontier(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return efficient_rows(scored, ["request_id"], cost="risk", benefit="gain_cents")
 
 
+def allocation_value_at_risk(
+    spark: SparkSession, data_dir: str, year: int = YEAR, one_day_in: int = 20
+) -> DataFrame:
+    """What each budget's safest allocation would have lost on the worst days of a year.
+
+    A loss runs from one day on which all owned stocks have a good close to the next such day. Of
+    the largest losses, one in ``one_day_in``, ``var_cents`` is the least and ``shortfall_cents``
+    the mean. Without any loss these are null, and so is the earliest ``worst_day``.
+    """
+    requests, cells = _inputs(spark, data_dir)
+    chosen = safest(scored_allocations(advised_problems(requests, cells)))
+    closes = good_closes(read_table(spark, data_dir, "daily_quotes"), (year, year))
+    priced, span = closes.withColumn("cents", cents(F.col("close_price"))), DaySpan.of_year(year)
+    calendars = as_calendars(priced, "symbol", "quote_day", "cents", span)
+    positions = requests.join(chosen.select("request_id", "counts"), "request_id")
+
+    add_stock = """(values, stock) -> zip_with(values, stock.calendar,
+        (value, price) -> try_add(value, try_multiply(try_cast(stock.counts as bigint), price)))"""
+    steps = {
+        "owned": "filter(arrays_zip(counts, calendar), stock -> stock.counts > 0)",
+        "zeros": "transform(get(owned, 0).calendar, price -> price - price)",
+        "values": f"aggregate(owned, zeros, {add_stock})",
+        "days": f"filter(sequence(0, {span.n_days - 1}), day -> values[day] is not null)",
+        "worst": """sort_array(transform(slice(days, 2, size(days)),
+            (day, i) -> struct(values[day] - values[days[i]] as gain, day as day)))""",
+        "tail": f"slice(worst.gain, 1, int(ceil(size(worst) / {one_day_in})))",
+    }
+    replayed = look_up_stocks(positions, calendars, "calendar", span.n_days, keep_unlisted=True)
+    for name, value in steps.items():
+        replayed = replayed.withColumn(name, evaluated_once(F.expr(value)))
+    return replayed.select(
+        "request_id",
+        shares_text(),
+        F.size("worst").alias("n_losses"),
+        (-F.array_max("tail")).alias("var_cents"),
+        F.try_divide(0 - array_sum("tail"), F.size("tail")).alias("shortfall_cents"),
+        F.date_add(F.lit(span.first), F.get("worst", 0)["day"]).alias("worst_day"),
+    )
+
+
 def risk_matrix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and strays in each budget's matrix, and whether it is symmetric and definite."""
     return with_matrices(*_inputs(spark, data_dir)).select(

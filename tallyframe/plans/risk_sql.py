@@ -1,7 +1,7 @@
 """The risk queries in DuckDB's SQL, or their inputs where SQL can't state the result."""
 
 from tallyframe.plans.budgets_sql import purchase_views
-from tallyframe.sources.records_sql import QUOTES, VALID_REQUESTS, YEAR_END_PRICES
+from tallyframe.sources.records_sql import QUOTES, VALID_REQUESTS, YEAR_END_PRICES, in_cents
 
 _SHAPES = """cells as (select distinct * from risk_cells),
 shapes as (
@@ -50,6 +50,29 @@ where not exists (
         and (b.risk < a.risk or b.gain_cents > a.gain_cents))
 """
 
+ALLOCATION_VALUE_AT_RISK = f"""{SCORED_ALLOCATIONS}, {QUOTES},
+chosen as (
+    from scored qualify row_number() over (partition by request_id order by risk, counts) = 1
+),
+priced as (
+    select request_id, quote_day, sum(counts[stock_no] * {in_cents("close_price")})::bigint as value
+    from chosen join positions using (request_id) join good using (symbol)
+    where counts[stock_no] > 0 and year(quote_day) = 2013
+    group by request_id, quote_day, counts having count(*) = len([c for c in counts if c > 0])
+),
+losses as (
+    select *, lag(value) over (partition by request_id order by quote_day) - value as loss
+    from priced qualify loss is not null
+),
+tail as (
+    select *, count(*) over (partition by request_id) as n from losses
+    qualify rank() over (partition by request_id order by loss desc, quote_day) <= ceil(n / 20)
+)
+select request_id, shares, coalesce(max(n), 0)::int as n_losses, min(loss) as var_cents,
+    avg(loss) as shortfall_cents, first(quote_day order by loss desc, quote_day) as worst_day
+from chosen left join tail using (request_id) group by all
+"""
+
 HISTORY_RISKS = f"""with recursive {VALID_REQUESTS}, {purchase_views()}, {QUOTES},
 common as (
     select request_id, stock_no, quote_day, close_price

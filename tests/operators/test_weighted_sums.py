@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyframe.operators import sum_search
-from tallyframe.operators.sum_search import MAX_AMOUNT
 from tallyframe.operators.weighted_sums import (
     fullest_solutions,
     single_problem,
@@ -121,8 +120,9 @@ def test_more_weights_than_one_plan_has_steps(spark):
     assert counts_of(found) == sorted(expected)
 
 
-def test_the_largest_amounts_do_not_overflow(spark):
-    problem = ([MAX_AMOUNT, MAX_AMOUNT - 1, MAX_AMOUNT], MAX_AMOUNT, MAX_AMOUNT)
+@pytest.mark.parametrize("largest", [2**60, 2**63 - 1], ids=["in bigints", "in decimals"])
+def test_the_largest_amounts_do_not_overflow(spark, largest):
+    problem = ([largest, largest - 1, largest], largest, largest)
     problems = frame_of(spark, COLUMNS, [(1, *problem), (2, [5, 5, 5, 5], 1, 0)])
     assert counts_of(solutions(problems, max_count=2)) == sorted(weighted_sum_solutions(*problem))
 
@@ -134,6 +134,21 @@ def test_weights_must_be_positive(spark):
         solutions(frame_of(spark, COLUMNS, [(1, [2, 0], 10, 0)]))
 
 
-def test_a_search_that_could_never_finish_is_refused(spark):
-    with pytest.raises(ValueError, match="target 1000000000 has too many"):
-        solutions(single_problem(spark, [27, 64, 41, 52], 10**9))
+def test_branches_that_divisibility_rules_out_are_not_walked(spark):
+    tens = list(range(1000, 8001, 1000))
+    problems = [(1, tens, 2_000_050, 0), (2, [*tens, 1_999_050], 2_000_050, 0)]
+    found = solutions(frame_of(spark, COLUMNS, problems))
+    assert counts_of(found) == [(1, 0, 0, 0, 0, 0, 0, 0, 1)]
+
+
+def test_problems_in_decimals_have_the_counts_of_their_small_twins(problems):
+    huge = "if(id % 2 = 0, 1, 100000000000000000000000)"
+    scaled = problems.where("id < 30").selectExpr(
+        "id",
+        f"transform(weights, w -> w * {huge}) as weights",
+        *(f"{name} * {huge} as {name}" for name in ("target", "tolerance")),
+    )
+    by_id = {number: weighted_sum_solutions(*problem) for number, *problem in PROBLEMS[:30]}
+    assert counts_of(solutions(scaled)) == sorted(sum(by_id.values(), []))
+    counted = {row.id: sum(row[1:]) for row in solution_counts(scaled, "id").collect()}
+    assert counted == {number: len(found) for number, found in by_id.items() if found}

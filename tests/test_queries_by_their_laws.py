@@ -112,20 +112,17 @@ def test_back_test_replays_month_by_month_in_plain_python(tables):
     closes, prices = defaultdict(dict), defaultdict(dict)
     statement = f"with {QUOTES} select *, {in_cents('close_price')} from good order by quote_day"
     for symbol, day, close, price in tables.sql(statement):
-        if date(2012, 10, 2) <= day < date(2013, 4, 1):
-            closes[symbol][day], prices[symbol][day] = close, price
+        closes[symbol][day], prices[symbol][day] = close, price
 
     def prices_before(symbols, limit):
         return [[0, *(p for day, p in prices[s].items() if day < limit)][-1] for s in symbols]
 
-    result = tables.run(backtest.walk_forward_allocation, n_months=3).collect()
+    result = tables.run(backtest.walk_forward_allocation).collect()
     rows = {(row.request_id, row.month): row for row in result}
     assert len(rows) == len(result)
     for request_id, n, symbols, _, spare, error in tables.sql(f"with {VALID_REQUESTS} from valid"):
-        if not all(symbol in closes for symbol in symbols):
-            continue
         held, common = [0] * n, sorted(set.intersection(*(set(closes[s]) for s in symbols)))
-        for start, end in itertools.pairwise(date(2013, month, 1) for month in range(1, 5)):
+        for start, end in itertools.pairwise(date(2013 + n // 12, n % 12 + 1, 1) for n in range(13)):
             row, opening = rows.pop((request_id, start)), prices_before(symbols, start)
             value = spare + np.dot(held, opening)
             days = [day for day in common if start - timedelta(91) <= day < start]
