@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyframe.runtime import SESSION_SETTINGS
+from tallyframe.runtime import MIN_TASK_ROWS, SESSION_SETTINGS
 
 pytest.register_assert_rewrite("tests.support", "tests.laws")
 
@@ -13,6 +13,7 @@ pytest.register_assert_rewrite("tests.support", "tests.laws")
 AS_AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MIN_TASK_ROWS: "1",
 }
 # On inputs this small, the optimising compiler takes more time than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -36,7 +37,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the session's time zone shows.
 
-    A task gets a second attempt, as it would on a cluster.
+    A task gets a second attempt, as it would on a cluster. Every plan that is handed to a
+    checkpoint is checked, as the plan of a result doesn't show it.
     """
     builder = (
         SparkSession.builder.master("local[*,2]")
@@ -51,7 +53,10 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    from tests.support import checking_checkpoints
+
+    with checking_checkpoints(session):
+        yield session
     session.stop()
 
 
@@ -74,15 +79,15 @@ def tables(request, spark, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes a setting of the session until the end of the test."""
-    changed = []
+    before = {}
 
     def set_value(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield set_value
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 @pytest.fixture

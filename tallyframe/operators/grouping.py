@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +11,22 @@ from tallyframe.runtime import (
     broadcast_if_small,
     checkpoint_and_count,
     checkpoint_and_measure,
+    min_task_rows,
     parallelism,
 )
 
 
-def hot_keys(frame: DataFrame, key: str) -> dict[Any, int]:
-    """The keys that would overload one task, each with the number of parts to cut it into.
+def hot_keys(frame: DataFrame, key: str) -> DataFrame:
+    """The keys that would overload one task, each with the ``n_parts`` to cut it into.
 
     A part is half a task's fair share of the rows, so there are fewer such keys than twice the
-    number of tasks.
+    number of tasks. However many tasks there are, a part is never too small to be worth one.
     """
+    spark = frame.sparkSession
     sizes, measured = checkpoint_and_measure(frame.groupBy(key).count(), n_rows=F.sum("count"))
-    part_size = max(1, (measured["n_rows"] or 0) / (2 * parallelism(frame.sparkSession)))
+    part_size = max(min_task_rows(spark), (measured["n_rows"] or 0) / (2 * parallelism(spark)))
     cut = sizes.select(key, F.ceil(F.col("count") / part_size).alias("n_parts"))
-    return dict(cut.where("n_parts > 1").collect())
+    return cut.where("n_parts > 1")
 
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

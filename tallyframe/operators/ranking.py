@@ -1,7 +1,7 @@
 """Positions, ranks and top rows that never sort a whole table in one task.
 
-Rows are cut into ranges of the sort order and numbered range by range. Only one summary row for
-each range is collected, to shift its numbers by the rows of the ranges before it.
+Rows are cut into ranges of the sort order and numbered range by range. Only a bound and a summary
+row for each range are collected, to shift its numbers by the rows of the ranges before it.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyframe.functions.arrays import constant_list
-from tallyframe.runtime import checkpoint_and_measure, parallelism, salt
+from tallyframe.runtime import checkpoint_and_measure, min_task_rows, parallelism, salt
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 ROW_BITS = 33
+SAMPLES_PER_RANGE = 100
 
 
 def sort_ascending(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,13 +84,38 @@ def _in_ranges(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted.repartitionByRange(*_nulls_last(keys), "_salt").drop("_salt")
 
 
+def _in_numbered_ranges(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`_in_ranges`, with the ``_range`` as a column that a window needn't shuffle on.
+
+    Each row finds its range by a binary search among bounds that are drawn from a sample.
+    """
+    spark, n_rows = frame.sparkSession, frame.count()
+    n_ranges = min(parallelism(spark), n_rows // min_task_rows(spark) + 1)
+    if n_ranges == 1:
+        return frame.withColumn("_range", F.lit(0)).repartition(1)
+
+    fields = [part for key in keys for part in (F.col(key).isNull(), F.col(key))] + [salt(frame)]
+    key = F.struct(*(field.alias(f"field{number}") for number, field in enumerate(fields)))
+    keyed = frame.withColumn("_key", key)
+    sample = keyed.select("_key").sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows), seed=0)
+    drawn = F.sort_array(F.collect_list("_key"))
+    stride = F.ceil(F.size(drawn) / n_ranges)
+    evenly = F.filter(drawn, lambda _, at: (at > 0) & (at % stride == 0))
+    listed = F.lit(sample.agg(F.to_json(evenly)).first()[0])
+    bounds = F.sort_array(F.from_json(listed, ArrayType(keyed.schema["_key"].dataType)))
+
+    def advance(found: Column, step: Column) -> Column:
+        is_beyond = F.get(bounds, found + step - 1) <= F.col("_key")
+        return F.when(is_beyond, found + step).otherwise(found)
+
+    steps = F.lit([1 << power for power in reversed(range(n_ranges.bit_length()))])
+    numbered = keyed.withColumn("_range", F.aggregate(steps, F.lit(0), advance)).drop("_key")
+    return numbered.repartitionById(n_ranges, "_range")
+
+
 def _with_overall_ranks(frame: DataFrame, orders: dict[str, Sequence[str]]) -> DataFrame:
     """Add a whole-table rank by each of the orders, which are all leading parts of the longest."""
-    ranges = (
-        _in_ranges(frame, max(orders.values(), key=len))
-        .withColumn("_range", F.spark_partition_id())
-        .repartitionById(parallelism(frame.sparkSession), "_range")
-    )
+    ranges = _in_numbered_ranges(frame, max(orders.values(), key=len))
     # The longest order comes last, and so leaves the rows sorted by it.
     for name, keys in sorted(orders.items(), key=lambda order: len(order[1])):
         in_range = Window.partitionBy("_range").orderBy(*_nulls_last(keys))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +13,9 @@ from pyspark.sql import functions as F
 # Rows times the numbers or short texts in each row: some tens of megabytes as a hash table.
 MAX_BROADCAST_VALUES = 4_000_000
 
+# The setting for how many rows it takes before a key or a sort is worth sharing out among tasks.
+MIN_TASK_ROWS = "spark.tallyframe.minRowsPerTask"
+
 # What the jobs ask of a session that they start themselves.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -79,28 +81,24 @@ def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
-def checkpoint_by(frame: DataFrame, key: str) -> DataFrame:
-    """Compute ``frame`` once into a table of which each value of ``key`` can be read on its own."""
-    folder = new_shared_folder(frame.sparkSession, f"by-{key}")
-    frame.write.partitionBy(key).parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps the whole cluster busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, configured)
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Change the number of shuffle partitions for a block. A stream started in it keeps them."""
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def min_task_rows(spark: SparkSession) -> int:
+    """The session's :data:`MIN_TASK_ROWS`, by default 100,000."""
+    return int(spark.conf.get(MIN_TASK_ROWS, "100000"))
+
+
+def session_with_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A copy of a session with its own number of shuffle partitions, which no other query sees."""
+    own = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in (changed | {"spark.sql.shuffle.partitions": n_partitions}).items():
+        own.conf.set(key, value)
+    return own
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:

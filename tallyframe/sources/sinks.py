@@ -6,7 +6,6 @@ see :mod:`tallyframe.sources.revisions`.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.arrays import evaluated_once
 from tallyframe.operators.grouping import hot_keys
 from tallyframe.operators.ranking import ROW_BITS
-from tallyframe.runtime import salt, spread
+from tallyframe.runtime import broadcast_if_small, parallelism, salt, spread
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -55,11 +54,12 @@ def write_keyed_lines(lines: DataFrame, path: str, key: str) -> None:
 
 
 def gather_by_key(frame: DataFrame, key: str) -> DataFrame:
-    """Bring each text key's rows together for writing, but share a hot key out among several tasks.
+    """Bring each key's rows together for writing, but share a hot key out among several tasks.
 
     An ordinary key thus gets one file, and a hot one a file for each of its parts. The frame is
     read twice; checkpoint one that is costly to compute.
     """
-    n_parts = F.from_json(F.lit(json.dumps(hot_keys(frame, key))), "map<string, int>")[F.col(key)]
-    shared_out = frame.withColumn("_part", F.pmod(salt(frame), n_parts))
+    hot = broadcast_if_small(hot_keys(frame, key), 2 * parallelism(frame.sparkSession))
+    sized = frame.join(hot.toDF(key, "_n_parts"), key, "left")
+    shared_out = sized.select(*frame.columns, F.pmod(salt(frame), "_n_parts").alias("_part"))
     return spread(shared_out, key, "_part").drop("_part")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators.count_min import Sketches, SketchSpec
 from tallyframe.operators.heavy_hitters import heavy_hitters, summarise
 from tallyframe.plans.sketches import with_seen_day
-from tallyframe.runtime import shuffle_partitions
+from tallyframe.runtime import session_with_partitions
 from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.stored import StoredTable
 from tallyframe.streaming.inbox import Inbox
@@ -31,6 +31,7 @@ def start_sketch(
     They only make sense under the parameters that they began with, so others are refused.
     """
     spec = SketchSpec.sized(confidence, error)
+    spark = session_with_partitions(spark, math.ceil(spec.depth * spec.width / COUNTERS_PER_STORE))
     running = Sketches.build(inbox.rows(spark, "key_arrivals"), "item_key", spec)
 
     def publish(cells: DataFrame, batch_id: int) -> None:
@@ -38,8 +39,7 @@ def start_sketch(
             Sketches(spec, cells).save(folder)
 
     writer = running.cells.writeStream.outputMode("complete").foreachBatch(publish)
-    with shuffle_partitions(spark, math.ceil(spec.depth * spec.width / COUNTERS_PER_STORE)):
-        return inbox.start(spark, writer, store, **asdict(spec))
+    return inbox.start(spark, writer, store, **asdict(spec))
 
 
 def current_sketch(spark: SparkSession, store: str) -> Sketches:
@@ -56,11 +56,11 @@ def start_daily_heavy_hitters(
     spark: SparkSession, inbox: Inbox, store: str, share: float = 0.01, error: float = 0.005
 ) -> StreamingQuery:
     """Track the keys that make up ``share`` of each UTC day, with one small summary per day."""
+    spark = session_with_partitions(spark, DAILY_SUMMARY_STORES)
     arrivals = with_seen_day(inbox.rows(spark, "key_arrivals"))
     summaries = summarise(arrivals, "item_key", share, error, by=["seen_day"])
     writer = summaries.writeStream.outputMode("update").foreachBatch(_daily_summaries(store).upsert)
-    with shuffle_partitions(spark, DAILY_SUMMARY_STORES):
-        return inbox.start(spark, writer, store, share=share, error=error)
+    return inbox.start(spark, writer, store, share=share, error=error)
 
 
 def daily_heavy_hitters(spark: SparkSession, store: str) -> DataFrame:

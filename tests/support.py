@@ -2,9 +2,9 @@
 
 import math
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -46,15 +46,37 @@ def written_lines(folder):
 
 
 def plan_of(frame, mode="formatted"):
-    """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print. Nothing is printed, as tests explain on several threads."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), mode)
 
 
 def assert_scalable_plan(frame):
     """The plan neither compares all pairs of rows nor calls Python row by row."""
-    assert re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame)) == []
+    plan = plan_of(frame, "simple")
+    assert re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan) == []
+
+
+@contextmanager
+def checking_checkpoints(spark, check=assert_scalable_plan):
+    """Within the block, every frame is shown to ``check`` before it is checkpointed."""
+    frame_class = type(spark.range(0))
+    original = frame_class.checkpoint
+
+    def checked(frame, *arguments):
+        check(frame)
+        return original(frame, *arguments)
+
+    with patch.object(frame_class, "checkpoint", checked):
+        yield
+
+
+def whole_plan(spark, build):
+    """The plans of all that a function checkpoints and of the frame that it returns, end to end."""
+    plans = []
+    with checking_checkpoints(spark, lambda frame: plans.append(plan_of(frame))):
+        result = build()
+    return "\n".join([*plans, plan_of(result)])
 
 
 def census_line(fips, year, population, sex=1, race=1, age=20, state="ZZ", origin=0):

@@ -44,3 +44,10 @@ def test_counts_positions_and_ranks_are_exact_after_tasks_fail(spark):
     assert [row.position - row.id for row in numbered.collect()] == [1] * 3000
     ranks = sorted(row.rank for row in with_rank(failing_once(rows), ["score"], "rank").collect())
     assert ranks == [1] * 1000 + list(range(1001, 3001))
+
+
+def test_a_copy_of_a_session_has_its_settings_but_partitions_of_its_own(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    sessions = spark, runtime.session_with_partitions(spark, 3)
+    assert [x.conf.get("spark.sql.shuffle.partitions") for x in sessions] == ["8", "3"]
+    assert {x.conf.get("spark.sql.session.timeZone") for x in sessions} == {"Asia/Tokyo"}
