@@ -5,7 +5,7 @@ Every file or file split is numbered on its own, and then shifted by the sizes o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.runtime import broadcast_if_small
@@ -13,21 +13,22 @@ from tallyframe.sources.text import read_keyed_lines
 
 
 def read_numbered_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A Parquet table with a number that counts from 1 through its files in name order."""
+    """A Parquet table with a number that counts from 1 through its files in written order."""
     table = spark.read.parquet(path)
     rows = table.selectExpr("*", "_metadata.file_name as _file", "_metadata.row_index as _index")
-    offsets = _offsets(rows, ["_file"], Window.orderBy("_file"))
+    offsets = _offsets(rows, ["_file"], Window.orderBy(*_written_order("_file")))
     located = rows.join(broadcast_if_small(offsets, len(table.inputFiles())), "_file")
     return located.select(*table.columns, (F.col("_offset") + F.col("_index") + 1).alias(name))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Keyed lines with a ``line_no`` that counts through each folder's files in name order."""
+    """Keyed lines with a ``line_no`` that counts through each folder's files in written order."""
     split = [key, "file_path", "file_block_start"]
     lines = read_keyed_lines(spark, path, key).select(
         key, "raw_line", "_metadata.file_path", "_metadata.file_block_start"
     )
-    offsets = _offsets(lines, split, Window.partitionBy(key).orderBy(*split[1:]))
+    in_folder = Window.partitionBy(key).orderBy(*_written_order("file_path"), "file_block_start")
+    offsets = _offsets(lines, split, in_folder)
     in_split = F.row_number().over(Window.partitionBy(split).orderBy("read_order"))
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
@@ -36,6 +37,13 @@ def read_numbered_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
     )
 
 
+def _written_order(file: str) -> list[Column]:
+    """A part file's task and its number within the task, which can both outgrow their padding."""
+    patterns = r"part-(\d+)[^/]*$", r"[-.]c(\d+)(\.[a-z][a-z0-9]*)*$"
+    numbers = [F.regexp_extract(file, pattern, 1).try_cast("bigint") for pattern in patterns]
+    return [*numbers, F.col(file)]
+
+
 def _offsets(rows: DataFrame, part: list[str], in_order: WindowSpec) -> DataFrame:
     """One row for each part of an output, with the number of rows before it."""
     sizes = rows.groupBy(part).count()

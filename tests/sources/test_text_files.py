@@ -4,10 +4,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tallyframe.sources.numbered import read_numbered_lines
+from tallyframe.sources.numbered import read_numbered_lines, read_numbered_rows
 from tallyframe.sources.sinks import BYTE_ORDER_MARK, gather_by_key, write_keyed_lines, write_tsv
 from tallyframe.sources.text import read_keyed_lines, read_named_lines, read_tsv
-from tests.support import assert_same_rows, frame_of, write_text, written_lines
+from tests.support import assert_same_rows, frame_of, write_parquet, write_text, written_lines
 
 COLUMNS = "a string, b string, n bigint, x double"
 TEXTS = st.none() | st.text(st.characters(codec="utf-8", exclude_characters="\t\r\n"), min_size=1)
@@ -38,6 +38,7 @@ def test_lines_know_their_path_below_the_root(spark, tmp_path):
     assert_same_rows(lines.collect(), [(name, line) for name in names for line in (name, "")])
 
 
+@pytest.mark.usefixtures("as_at_scale")
 def test_a_large_key_gets_several_files_and_a_small_one_only_one(spark, tmp_path):
     lines = spark.range(3000).selectExpr("if(id % 2 = 0, 'hot', string(id % 20)) as key", "'same'")
     write_keyed_lines(gather_by_key(lines, "key"), str(tmp_path / "out"), "key")
@@ -57,3 +58,15 @@ def test_line_numbers_run_on_across_files_and_their_splits(spark, tmp_path, conf
     lines = read_numbered_lines(spark, str(tmp_path), "key").collect()
     assert len(lines) == 2003
     assert all(str(line.line_no) == line.raw_line for line in lines)
+
+
+def test_part_files_count_in_written_order_beyond_their_padding(spark, tmp_path):
+    numbers = [("10001", "000"), ("99999", "999"), ("99999", "1000"), ("100000", "000")]
+    for place, (task, file) in enumerate(numbers, 1):
+        name = f"part-{task}-0a1b-c777-4e5f"
+        write_parquet(tmp_path / f"rows/{name}-c{file}.lz4.parquet", "county_lines", [str(place)])
+        write_text(tmp_path / f"lines/key=a/{name}.c{file}.txt", [place])
+    rows = read_numbered_rows(spark, str(tmp_path / "rows"), "sort_pos")
+    lines = read_numbered_lines(spark, str(tmp_path / "lines"), "key").select("raw_line", "line_no")
+    expected = [("1", 1), ("2", 2), ("3", 3), ("4", 4)]
+    assert sorted(rows.collect()) == sorted(lines.collect()) == expected
