@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list, evaluated_once
 from tallyframe.operators.combinatorics import combinations, subsets
-from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, checkpoint_and_measure
+from tallyframe.runtime import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_and_count,
+    checkpoint_and_measure,
+)
 
-# With more frequent items than this, the rare ones stay in the baskets and are merely counted too.
-MAX_LISTED_ITEMS = 5_000
 # A basket of this length has 255 subsets.
 MAX_SHORT_BASKET = 8
 
@@ -38,9 +41,21 @@ def distinct_baskets(frame: DataFrame, items: Column | str) -> DataFrame:
 
 def restricted_to(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
     """The distinct baskets that remain when all other items are taken out."""
-    wanted = constant_list(items, "string")
-    kept = F.filter("items", lambda item: F.array_contains(wanted, item))
-    return _count_by(baskets.withColumn("items", kept), "items")
+    names = baskets.sparkSession.range(1).select(F.explode(constant_list(items, "string")))
+    return _restricted(baskets, names, len(items))
+
+
+def _restricted(baskets: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
+    """The same for a column of items, however many. Baskets with none of them go."""
+    basket = F.unhex(F.sha2(F.to_json("items"), 256)).alias("basket")
+    rest = (
+        baskets.select(basket, "n_baskets", "items")
+        .select("basket", "n_baskets", F.explode("items").alias("item"))
+        .join(broadcast_if_small(items.toDF("item"), n_items), "item", "semi")
+        .groupBy("basket", "n_baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    return _count_by(rest, "items")
 
 
 def subset_counts(baskets: DataFrame, size: int) -> DataFrame:
@@ -70,10 +85,11 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     one scan counts every subset. Otherwise sets are grown level by level.
     """
     is_frequent = F.col("n_baskets") >= min_baskets
-    items = [row.k1 for row in subset_counts(baskets, 1).where(is_frequent).take(MAX_LISTED_ITEMS)]
-    if len(items) < MAX_LISTED_ITEMS:
-        baskets = restricted_to(baskets, items)
-    baskets, measured = checkpoint_and_measure(baskets, longest=F.max(F.size("items")))
+    baskets = checkpoint(baskets)
+    items, n_items = checkpoint_and_count(subset_counts(baskets, 1).where(is_frequent).select("k1"))
+    baskets, measured = checkpoint_and_measure(
+        _restricted(baskets, items, n_items), longest=F.max(F.size("items"))
+    )
     if (measured["longest"] or 0) > MAX_SHORT_BASKET:
         return _level_by_level(baskets, is_frequent, max_size)
     members = _members(max_size)

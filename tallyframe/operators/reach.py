@@ -1,16 +1,18 @@
 """The sets of items that between them reach the most baskets: exact maximum coverage.
 
-A set reaches a basket that holds any of its members. By inclusion and exclusion its reach follows
-from how many baskets hold each of its subsets. So the baskets are read once, to count subsets, and
-the cost of the search after that doesn't depend on their number.
+A set reaches a basket that holds any of its members. A basket with ``k`` members is counted ``k``
+times by the members and ``k - 1`` times by the pairs that have none of its other members between
+them. So a set's reach follows from the counts of single items and of pairs, and from the baskets in
+which a pair does have a member in between. No larger subset of a basket is ever listed.
 
-Items are numbered from 1 in order of popularity. A set is the ascending numbers ``k1`` onwards, and
-its *code* is one bigint with those numbers as its digits.
+Items are numbered from 1 in order of popularity. A set is the ascending numbers ``k1`` onwards, a
+pair's *code* is one number with the two as its digits, and a *mask* has a bit for each item.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -18,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import constant_list
-from tallyframe.operators.combinatorics import subsets
+from tallyframe.operators.combinatorics import combinations
 from tallyframe.operators.itemsets import most_common_items
 from tallyframe.operators.ranking import top_rows
-from tallyframe.runtime import broadcast_if_small, checkpoint_and_count, spread
+from tallyframe.runtime import broadcast_if_small, checkpoint, checkpoint_and_count, spread
 
 BEAM_WIDTH = 200
+# The counts of all pairs of items travel with the tasks.
+MAX_ITEMS = 2000
 
 # Thins out unfinished sets, given the names of the members that they have so far.
 Prune = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -60,12 +64,13 @@ class _Search:
 
     def __init__(self, baskets: DataFrame, items: Mapping[str, int], size: int) -> None:
         self._spark, self._n_items, self._base = baskets.sparkSession, len(items), len(items) + 1
-        if size < 1 or self._base**size >= 1 << 63:
+        if size < 1 or len(items) > MAX_ITEMS:
             raise ValueError(f"can't search the sets of {size} of {len(items)} items")
         self.members = [f"k{number}" for number in range(1, size + 1)]
         self._item_names = constant_list(items, "string")
         self._item_counts = constant_list(items.values(), "bigint")
-        self._subset_counts = self._count_subsets(baskets)
+        self._words = range(math.ceil(self._base / 64))
+        self._basket_pairs = self._list_basket_pairs(baskets)
         self._pair_counts = self._list_pair_counts()
 
     def grow(self, prune: Prune) -> DataFrame:
@@ -99,19 +104,27 @@ class _Search:
         return F.sort_array(F.array([self._item_names[F.col(k) - 1] for k in self.members]))
 
     def score(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``names`` and ``reach``: its subsets' counts, the even-sized ones negated."""
-        terms = [
-            f"named_struct('code', {self._code(subset)}, 'sign', {1 if size % 2 else -1})"
-            for size in range(1, len(self.members) + 1)
-            for subset in itertools.combinations(self.members, size)
+        """Each set's ``names`` and exact ``reach``."""
+        sets, n_sets = checkpoint_and_count(sets.select(*self.members))
+        pairs = list(itertools.combinations(range(len(self.members)), 2))
+        codes = {(i, j): self._code([self.members[i], self.members[j]]) for i, j in pairs}
+        in_pairs = F.expr(" + ".join(["0L", *(f"pairs[int({code})]" for code in codes.values())]))
+        roughly = (sum(map(self._count_of, self.members)) - in_pairs).alias("n_baskets")
+        terms = sets.withColumn("pairs", self._pair_counts).select(*self.members, roughly)
+
+        gaps = [
+            f"struct({code} as code, {self._mask_words(self.members[i + 1 : j])})"
+            for (i, j), code in codes.items()
+            if j > i + 1
         ]
-        return (
-            sets.selectExpr(*self.members, f"inline(array({', '.join(terms)}))")
-            .join(self._subset_counts, "code")
-            .groupBy(*self.members)
-            .agg(F.expr("sum(sign * n_baskets) as reach"))
-            .select(self.names().alias("names"), "reach")
-        )
+        if gaps:
+            probes = sets.selectExpr("*", f"inline(array({', '.join(gaps)}))")
+            probes = broadcast_if_small(probes, n_sets * len(gaps), len(probes.columns))
+            is_between = " or ".join(f"(mask{n} & between{n}) != 0" for n in self._words)
+            refunds = self._basket_pairs.join(probes, "code").where(is_between)
+            terms = terms.unionByName(refunds.select(*self.members, "n_baskets"))
+        totals = terms.groupBy(*self.members).agg(F.sum("n_baskets").alias("reach"))
+        return totals.select(self.names().alias("names"), "reach")
 
     def _count_of(self, item: str) -> Column:
         return F.element_at(self._item_counts, F.expr(item))
@@ -119,21 +132,33 @@ class _Search:
     def _code(self, members: Sequence[str]) -> str:
         return " + ".join(f"{member} * {self._base**n}L" for n, member in enumerate(members))
 
-    def _count_subsets(self, baskets: DataFrame) -> DataFrame:
-        """The ``n_baskets`` that hold each subset of any set, by its ``code``."""
+    def _mask_words(self, members: Sequence[str]) -> str:
+        words = (" | ".join(_bit(member, n) for member in members) for n in self._words)
+        return ", ".join(f"{word} as between{n}" for n, word in enumerate(words))
+
+    def _list_basket_pairs(self, baskets: DataFrame) -> DataFrame:
+        """For each distinct mask and each pair in it, the pair's ``code`` and the ``n_baskets``."""
         numbers = F.transform("items", lambda item: F.array_position(self._item_names, item))
-        numbered = baskets.withColumn("items", F.sort_array(F.array_remove(numbers, 0)))
-        counted, n_subsets = checkpoint_and_count(
-            subsets(numbered, "items", len(self.members))
-            .fillna(0)
-            .groupBy(F.expr(f"{self._code(self.members)} as code"))
+        regrouped = checkpoint(
+            baskets.groupBy(F.sort_array(F.array_remove(numbers, 0)).alias("items"))
             .agg(F.sum("n_baskets").alias("n_baskets"))
+            .withColumns({f"mask{n}": _mask_word("items", n) for n in self._words})
         )
-        return broadcast_if_small(counted, n_subsets, values_per_row=2)
+        code = F.expr(self._code(["k1", "k2"]))
+        return combinations(regrouped, "items", 2).withColumn("code", code).drop("k1", "k2")
 
     def _list_pair_counts(self) -> Column:
         """The counts of all pairs as one constant list, in which a pair's code is its index."""
         counts = [0] * self._base**2
-        for code, n_baskets in self._subset_counts.where(f"code < {len(counts)}").collect():
+        for code, n_baskets in self._basket_pairs.groupBy("code").sum("n_baskets").collect():
             counts[code] = n_baskets
         return self._spark.createDataFrame(pa.table({"counts": [counts]})).scalar()
+
+
+def _bit(number: str, word: int) -> str:
+    """SQL for an item's share in one of the 64-bit words of a mask."""
+    return f"if({number} div 64 = {word}, shiftleft(1L, int({number} % 64)), 0L)"
+
+
+def _mask_word(numbers: str, word: int) -> Column:
+    return F.expr(f"aggregate({numbers}, 0L, (mask, number) -> mask | {_bit('number', word)})")

@@ -48,7 +48,6 @@ def test_pruning_loses_no_winner_even_after_a_poor_first_guess(spark, monkeypatc
 @pytest.mark.parametrize("baskets", BASKETS.values(), ids=BASKETS)
 @pytest.mark.parametrize("limit", [1, 100], ids=["level by level", "in one scan"])
 def test_frequent_sets_are_all_that_reach_the_minimum(spark, monkeypatch, baskets, limit):
-    monkeypatch.setattr(itemsets, "MAX_LISTED_ITEMS", limit)
     monkeypatch.setattr(itemsets, "MAX_SHORT_BASKET", limit)
     counts = Counter(
         "".join(members)
@@ -65,3 +64,10 @@ def test_a_long_basket_costs_only_as_much_as_its_frequent_sets(spark):
     many = [f"item {number}" for number in range(500)]
     baskets = [[*many, "a", "b"], ["a", "b"], *([item] for item in many)]
     assert frequent_sets(counted(spark, baskets), min_baskets=2, max_size=5).count() == 503
+
+
+def test_a_basket_with_every_item_is_scored_without_listing_its_subsets(spark):
+    items = [f"#{number:03d}" for number in range(100)]
+    baskets = [items, *([item] for n, item in enumerate(items) for _ in range(100 - n))]
+    best = reach.widest_reaching_sets(counted(spark, baskets), n_items=100, size=5, top=2)
+    assert sorted(best.collect()) == [(1, *items[:5], 491), (2, *items[:4], items[5], 490)]
