@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Spark's frequent-items summary overcounts by at most this many rows in every ``tracked`` rows.
 ERROR_FACTOR = 3.5
+# Two levels of this width take a million input splits down to one summary.
+SUMMARIES_PER_MERGE = 1000
 
 
 def summarise(
@@ -18,22 +20,32 @@ def summarise(
     """Per group, ``n_rows`` and the list of ``leaders``, whose counts reach ``share`` of them.
 
     The summary is Spark's mergeable Misra-Gries sketch. Each task sends one per group into the
-    shuffle, and in a stream it is the group's whole state. A count is never too low, and too high
-    by at most ``error`` of the group's rows.
+    shuffle. A table's summaries are merged in two levels, so that no task gets them all; in a
+    stream, whose batches are bounded, one is the group's whole state. A count is never too low, and
+    too high by at most ``error`` of the group's rows.
     """
     if not 0 < error < share <= 1:
         raise ValueError("the error must be above zero and below the share")
     n_leaders = math.ceil(1 / (share - error))
     # Spark reports a key only if its count is surely above the error, hence at most half the share.
     tracked = max(n_leaders, math.ceil(ERROR_FACTOR / min(error, share / 2)))
-    candidates = F.expr(f"approx_top_k(`{key}`, {n_leaders}, {tracked})").alias("leaders")
+    rows, n_rows = frame.where(F.col(key).isNotNull()), F.count("*").alias("n_rows")
+    if frame.isStreaming:
+        leaders = F.expr(f"approx_top_k(`{key}`, {n_leaders}, {tracked}) as leaders")
+        summaries = rows.groupBy(*by).agg(leaders, n_rows)
+    else:
+        merged = f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {n_leaders})"
+        summaries = (
+            rows.withColumn("_splits", F.floor(F.spark_partition_id() / SUMMARIES_PER_MERGE))
+            .groupBy(*by, "_splits")
+            .agg(F.expr(f"approx_top_k_accumulate(`{key}`, {tracked}) as _sketch"), n_rows)
+            # Without any key, an empty task would send an empty summary, which Spark can't write.
+            .groupBy(*by, F.lit(0).alias("_all"))
+            .agg(F.expr(f"{merged} as leaders"), F.sum("n_rows").alias("n_rows"))
+            .drop("_all")
+        )
     above_share = F.filter("leaders", lambda leader: leader["count"] / F.col("n_rows") >= share)
-    return (
-        frame.where(F.col(key).isNotNull())
-        .groupBy(*by)
-        .agg(candidates, F.count("*").alias("n_rows"))
-        .withColumn("leaders", above_share)
-    )
+    return summaries.withColumn("leaders", above_share)
 
 
 def heavy_hitters(summaries: DataFrame, key: str) -> DataFrame:

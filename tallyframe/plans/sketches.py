@@ -134,8 +134,7 @@ def sketch_join_sizes(
 ) -> DataFrame:
     """For each two feeds, how many pairs of their rows have equal keys, by their sketches alone."""
     named = _arrivals(spark, data_dir).where("feed is not null")
-    pairs = Sketches.build(named, "item_key", spec, by=["feed"]).checkpointed().inner_products()
-    return pairs.withColumn("estimate", F.col("estimate").cast("bigint"))
+    return Sketches.build(named, "item_key", spec, by=["feed"]).checkpointed().inner_products()
 
 
 def ticker_mention_estimates(

@@ -9,7 +9,8 @@ from tests.laws import assert_heavy_hitter_bounds
 KEY = "case when id % 100 = 0 then -1 when id < 2500 then -2 when id % 250 = 1 then -3 else id end"
 
 
-def test_spread_and_bursting_keys_are_found_among_unique_ones(spark):
+def test_spread_and_bursting_keys_are_found_among_unique_ones(spark, monkeypatch):
+    monkeypatch.setattr("tallyframe.operators.heavy_hitters.SUMMARIES_PER_MERGE", 7)
     rows = spark.range(200_000, numPartitions=40).selectExpr(f"{KEY} as key", "'all' as feed")
     counts = {row[:2]: row[2] for row in rows.groupBy("feed", "key").count().collect()}
     reported = heavy_hitters(summarise(rows, "key", 0.01, 0.005, by=["feed"]), "key").collect()
