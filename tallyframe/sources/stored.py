@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.filesystem import names_in
 from tallyframe.operators.grouping import latest_rows
 from tallyframe.sources.revisions import Revisions
 
@@ -20,6 +21,9 @@ class StoredTable:
     its own rows, not as much as the table, and offering a revision again changes nothing. To keep
     reads short, every ``merge_every``-th revision takes in the ones before it, every
     ``merge_every``-th of those the merged ones, and so on.
+
+    With ``section``, SQL for a whole number that follows from a row's key, each section of a
+    revision has a folder of its own, and can be read without touching the others.
     """
 
     path: str
@@ -27,15 +31,16 @@ class StoredTable:
     keys: Sequence[str]
     newest_by: str = "revision"
     merge_every: int = 16
+    section: str | None = None
 
     def revisions(self, spark: SparkSession) -> Revisions:
         """The folders that the table is stored in."""
         return Revisions(spark, self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it stands."""
+    def read(self, spark: SparkSession, sections: Collection[int] | None = None) -> DataFrame:
+        """The table as it stands, or just some of its sections."""
         folders = self.revisions(spark).live().values()
-        rows = self._rows(spark, folders)
+        rows = self._rows(spark, folders, sections)
         return (self._standing(rows) if len(folders) > 1 else rows).drop("revision")
 
     def upsert(self, rows: DataFrame, revision: int, **companions: DataFrame) -> None:
@@ -58,7 +63,8 @@ class StoredTable:
             earlier = [folder for number, folder in live.items() if number >= since]
             rows = self._standing(self._rows(spark, earlier).unionByName(rows))
         with revisions.writing(revision, since) as folder:
-            for name, frame in {"rows": rows, **companions}.items():
+            self._write(rows, f"{folder}/rows")
+            for name, frame in companions.items():
                 frame.write.parquet(f"{folder}/{name}")
 
     def _first_taken_in(self, revision: int) -> int:
@@ -67,9 +73,22 @@ class StoredTable:
             span *= self.merge_every
         return revision + 1 - span
 
-    def _rows(self, spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.section is None:
+            rows.write.parquet(path)
+        else:
+            gathered = rows.withColumn("section", F.expr(self.section)).hint("rebalance", "section")
+            gathered.write.partitionBy("section").parquet(path)
+
+    def _rows(
+        self, spark: SparkSession, folders: Collection[str], sections: Collection[int] | None = None
+    ) -> DataFrame:
+        paths = [f"{folder}/rows" for folder in folders]
+        if sections is not None:
+            wanted = {f"section={section}" for section in sections}
+            paths = [f"{path}/{x}" for path in paths for x in names_in(spark, path) if x in wanted]
         reader = spark.read.schema(f"{self.schema}, revision bigint")
-        return reader.parquet(*(f"{folder}/rows" for folder in folders))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, self.newest_by)
@@ -82,3 +101,10 @@ class StoredTotals(StoredTable):
         numbers = [name for name in rows.columns if name not in (*self.keys, "revision")]
         sums = [F.sum(name).alias(name) for name in numbers]
         return rows.groupBy(*self.keys).agg(*sums, F.max("revision").alias("revision"))
+
+
+class StoredKeys(StoredTable):
+    """A stored table to which only new keys are added, so that reading it has nothing to settle."""
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.functions.text import without_sign
 from tallyframe.jobs.messages import ROUTED_FIELDS
 from tallyframe.plans.messages import finance_messages, timed
-from tallyframe.runtime import spread
+from tallyframe.runtime import checkpoint, checkpoint_and_measure, spread
 from tallyframe.sources.sinks import tsv_line
-from tallyframe.sources.stored import StoredTotals
+from tallyframe.sources.stored import StoredKeys, StoredTotals
 from tallyframe.sources.text import read_keyed_lines, split_tsv
 from tallyframe.streaming.inbox import Inbox
 
@@ -47,29 +47,36 @@ def hourly_counts(store: str) -> StoredTotals:
     return StoredTotals(f"{store}/counts", schema, ["ticker", "message_day", "message_hour"])
 
 
+def _sightings(store: str) -> StoredKeys:
+    schema = "ticker string, message_day date, message_hour int, field string, value string"
+    keys = ["ticker", "message_day", "message_hour", "field", "value"]
+    return StoredKeys(f"{store}/sightings", schema, keys, section="unix_date(message_day)")
+
+
 def start_hourly_counts(spark: SparkSession, inbox: Inbox, store: str) -> StreamingQuery:
     """Keep exact counts of distinct messages and users per ticker and hour of writing.
 
-    Every id and every user of an hour is a state entry of its own and is counted in the batch that
-    first sees it. So no entry grows with its ticker, and a redelivered line changes nothing. The
-    entries are aggregates because those, unlike ``dropDuplicates``, combine ahead of the shuffle.
+    Every id and every user of an hour is counted in the batch that first sees it, however late that
+    is. Those seen so far are stored by day, and a batch reads only the days that it touches. So the
+    stream holds no state in memory, and a redelivered line changes nothing.
     """
-    table = hourly_counts(store)
+    counts, seen = hourly_counts(store), _sightings(store)
     sightings = (
         timed(finance_messages(inbox.lines(spark)))
         .withColumn("id", F.col("id").cast("string"))
-        .unpivot(list(table.keys), ["id", "user_id"], "field", "value")
+        .unpivot(list(counts.keys), ["id", "user_id"], "field", "value")
         .where("value != ''")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*table.keys, "field", "value")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
-        by_hour = batch.where("is_new").groupBy(*table.keys)
+        days = F.collect_set(F.expr(seen.section))
+        arrived, measured = checkpoint_and_measure(batch.distinct(), days=days)
+        known = seen.read(batch.sparkSession, measured["days"])
+        new = checkpoint(arrived.join(known, list(seen.keys), "anti"))
         n_messages = F.count_if(F.col("field") == "id").alias("n_messages")
         n_users = F.count_if(F.col("field") == "user_id").alias("n_users")
-        table.upsert(by_hour.agg(n_messages, n_users), batch_id)
+        # In this order, a batch that is replayed after a stop in between finds the same news again.
+        counts.upsert(new.groupBy(*counts.keys).agg(n_messages, n_users), batch_id)
+        seen.upsert(new, batch_id)
 
-    writer = sightings.writeStream.outputMode("update").foreachBatch(count_new)
-    return inbox.start(spark, writer, store)
+    return inbox.start(spark, sightings.writeStream.foreachBatch(count_new), store)

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.operators.series import DaySpan
 from tallyframe.plans.quotes import dated, standing, with_clean_prices, yearly_scores
 from tallyframe.runtime import checkpoint_and_measure
 from tallyframe.sources.stored import StoredTable
@@ -22,7 +18,8 @@ def standing_quotes(store: str) -> StoredTable:
         "symbol string, quote_day date, quote_id bigint, open_price double, high_price double, "
         "low_price double, close_price double, volume bigint"
     )
-    return StoredTable(f"{store}/quotes", schema, ["symbol", "quote_day"], newest_by="quote_id")
+    keys = ["symbol", "quote_day"]
+    return StoredTable(f"{store}/quotes", schema, keys, "quote_id", section="year(quote_day)")
 
 
 def scoreboard(store: str) -> StoredTable:
@@ -60,11 +57,8 @@ def start_scoreboard(spark: SparkSession, inbox: Inbox, store: str) -> Streaming
         arrived, measured = checkpoint_and_measure(standing(batch), years=F.collect_set(year))
         quotes.upsert(arrived, batch_id)
         touched = arrived.select("symbol", year.alias("year")).distinct()
-        # Ranges of days, unlike years, are a filter that reaches the Parquet scan.
-        in_years = (F.col("quote_day").between(*DaySpan.of_year(y)) for y in measured["years"])
         affected = (
-            quotes.read(batch.sparkSession)
-            .where(reduce(or_, in_years, F.lit(False)))
+            quotes.read(batch.sparkSession, measured["years"])
             .withColumn("year", year)
             .join(touched, scores.keys, "semi")
         )

@@ -122,3 +122,23 @@ def test_each_valid_request_gets_its_offers_once(spark, stream):
     stream.feed(start, "invest_requests", *increments)
     expected = [(1, 1, "2,2", 8.0), (1, 2, "1,3", 10.0), (1, 3, "3,1", 10.0), (3, 1, "0,0", 0.0)]
     assert_same_rows(portfolios.stored_offers(stream.store).read(spark).collect(), expected)
+
+
+def test_hourly_counts_read_only_the_days_that_a_batch_touches(spark, stream):
+    stream.feed(messages.start_hourly_counts, None, ["1\tu\t$A\t2014-01-06 09:10:00"], [])
+    [stored] = stream.folder.glob("store/sightings/*/rows/section=*/part-*")
+    # Corrupted on purpose, so that reading this day would fail.
+    stored.write_bytes(b"not Parquet")
+    stream.feed(messages.start_hourly_counts, None, ["1\tu\t$A\t2014-01-07 09:10:00"])
+    assert messages.hourly_counts(stream.store).read(spark).count() == 2
+
+
+def test_a_hopeless_request_does_not_hold_up_the_others(spark, stream):
+    tens = [(None, 10.0 * n) for n in range(1, 9)]
+    cells = [(1, row, column, 1.0) for row in range(1, 9) for column in range(1, 9)]
+    cells += [(2, 1, 1, 1.0), (3, 1, 1, 2.0)]
+    path = write_parquet(stream.folder / "cells.parquet", "risk_cells", cells)
+    increments = [(1, 20000.5, 0.0, tens), (2, 20.0, 0.0, tens[:1])], [(3, 30.0, 0.0, tens[:1])]
+    stream.feed(partial(portfolios.start_offers, risk_cells=path), "invest_requests", *increments)
+    offers = portfolios.stored_offers(stream.store).read(spark)
+    assert sorted(offers.collect()) == [(2, 1, "2", 4.0), (3, 1, "3", 18.0)]
