@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.arrays import constant_list
 from tallyframe.functions.numbers import is_positive, log_return
 from tallyframe.functions.numerics import least_squares
 from tallyframe.operators.combinatorics import subsets
 from tallyframe.operators.grouping import ordered_list
 from tallyframe.operators.joins import band_join
+from tallyframe.operators.peers import closest_peers
 from tallyframe.operators.ranking import top_rows
 from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.quotes import (
@@ -35,6 +35,12 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_quotes")
 
 
+def _return_calendars(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    closes = good_closes(_quotes(spark, data_dir), (year, year))
+    returns = closes.withColumn("log_return", next_close_return())
+    return as_calendars(returns, "symbol", "quote_day", "log_return", DaySpan.of_year(year))
+
+
 def index_comovement(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = INDEX_YEARS
 ) -> DataFrame:
@@ -76,28 +82,28 @@ def index_beta_fit(
         return priced.select("symbol", "quote_day", move)
 
     index_moves = checkpoint(moves("index_quotes"))
-    # With as many indexes as days no fit is unique, so there is no need to list any more.
-    max_days = 366 * (years[1] - years[0] + 1)
-    indexes = sorted(row.symbol for row in index_moves.select("symbol").distinct().take(max_days))
-    market_days = (
-        index_moves.where(F.lit(len(indexes) < max_days))
-        .groupBy("quote_day")
-        .agg(ordered_list(["symbol"], "move")["move"].alias("index_moves"))
-        .where(F.size("index_moves") == len(indexes))
+    n_indexes = index_moves.select("symbol").distinct().count()
+    complete_days = (
+        index_moves.groupBy("quote_day")
+        .agg(ordered_list(["symbol"], "move").alias("indexes"))
+        .where(F.size("indexes") == n_indexes)
     )
+    market_days = complete_days.select("quote_day", F.col("indexes.move").alias("index_moves"))
+    max_days = 366 * (years[1] - years[0] + 1)
     observations = F.flatten(F.collect_list(F.array_prepend("index_moves", F.col("move"))))
     fits = (
         moves("daily_quotes")
-        .join(broadcast_if_small(market_days, max_days, len(indexes) + 1), "quote_day")
+        .join(broadcast_if_small(market_days, max_days, n_indexes + 1), "quote_day")
         .groupBy("symbol")
         .agg(F.count("*").alias("n_days"), observations.alias("observations"))
         .where(F.col("n_days") >= min_days)
         .withColumn("fit", least_squares(F.col("observations"), F.col("n_days")))
         .select("symbol", "n_days", "fit", F.posexplode("fit.slopes").alias("index_no", "beta"))
     )
+    index_symbols = complete_days.agg(F.min("indexes.symbol")).scalar()
     return fits.select(
         "symbol",
-        F.get(constant_list(indexes, "string"), "index_no").alias("index_symbol"),
+        F.get(index_symbols, "index_no").alias("index_symbol"),
         "n_days",
         "beta",
         F.col("fit.intercept").alias("alpha"),
@@ -147,12 +153,8 @@ def price_band_partners(
 
 def return_covariances(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The covariance of daily returns for each two symbols that some budget holds together."""
-    closes, span = good_closes(_quotes(spark, data_dir), (year, year)), DaySpan.of_year(year)
-    returns = closes.withColumn("log_return", next_close_return())
-    calendars, n_symbols = checkpoint_and_count(
-        as_calendars(returns, "symbol", "quote_day", "log_return", span)
-    )
-    calendars = broadcast_if_small(calendars, n_symbols, span.n_days)
+    calendars, n_symbols = checkpoint_and_count(_return_calendars(spark, data_dir, year))
+    calendars = broadcast_if_small(calendars, n_symbols, DaySpan.of_year(year).n_days)
 
     symbols = F.sort_array(F.array_distinct(F.array_compact("stocks.symbol"))).alias("symbols")
     held = read_table(spark, data_dir, "invest_requests").select(symbols)
@@ -172,3 +174,10 @@ def return_covariances(spark: SparkSession, data_dir: str, year: int = YEAR) ->
             F.covar_samp("return_a", "return_b").alias("covariance"),
         )
     )
+
+
+def symbol_peer_search(
+    spark: SparkSession, data_dir: str, year: int = YEAR, n_peers: int = 5, min_days: int = 30
+) -> DataFrame:
+    """Each symbol's closest peers and best hedges in the whole market, by daily returns."""
+    return closest_peers(_return_calendars(spark, data_dir, year), "symbol", n_peers, min_days)

@@ -35,12 +35,26 @@ select symbol, price_cents, count(partner) as n_partners,
 from pairs group by all
 """
 
-RETURN_COVARIANCES = f"""with {QUOTES},
-returns as (
+_RETURNS = """returns as (
     select symbol, quote_day,
         ln(lead(close_price) over (partition by symbol order by quote_day)) - ln(close_price) as r
     from good where year(quote_day) = 2013 qualify r is not null
-),
+)"""
+
+SYMBOL_PEER_SEARCH = f"""with {QUOTES}, {_RETURNS},
+peers as (
+    select a.symbol, b.symbol as peer, count(*)::int as n_days,
+        round(corr(a.r, b.r), 6) as correlation
+    from returns a join returns b on a.quote_day = b.quote_day and a.symbol <> b.symbol
+    group by all having n_days >= 30 and least(stddev_samp(a.r), stddev_samp(b.r)) > 1e-6
+)
+select symbol, side,
+    (row_number() over (partition by symbol, side order by sign * correlation, peer))::int as place,
+    peer, n_days, correlation
+from peers, (values ('most', -1), ('least', 1)) sides(side, sign) qualify place <= 5
+"""
+
+RETURN_COVARIANCES = f"""with {QUOTES}, {_RETURNS},
 held as (select request_id, unnest([s.symbol for s in stocks]) as symbol from invest_requests),
 pairs as (
     select distinct a.symbol as symbol_a, b.symbol as symbol_b
