@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans.quotes import YEAR, dated, gain_loss_counts, total_returns, with_clean_prices
+from tallyframe.plans.quotes import (
+    YEAR,
+    dated,
+    gain_loss_counts,
+    return_series,
+    total_returns,
+    with_clean_prices,
+)
 from tallyframe.sources.numbered import read_numbered_rows
 from tallyframe.sources.records import QUOTE_DATES, read_quotes
 from tallyframe.sources.sinks import write_tsv
@@ -12,6 +19,10 @@ from tallyframe.sources.text import Paths
 
 GAIN_LOSS_FIELDS = "symbol string, gained bigint, lost bigint, unchanged bigint"
 TOTAL_RETURN_FIELDS = "symbol string, n_returns bigint, total_return double"
+RETURN_SERIES_FIELDS = (
+    "symbol string, quote_day date, next_day date, log_return double, running_return double, "
+    "drawdown double, volatility double"
+)
 
 
 def count_gains_and_losses(
@@ -40,6 +51,13 @@ def sum_log_returns(
     write_tsv(total_returns(rows, year), result)
 
 
+def export_returns(
+    spark: SparkSession, quotes: Paths, result: str, *, file_per_symbol: bool = False
+) -> None:
+    """Write every symbol's daily returns with their running total, drawdown and volatility."""
+    write_tsv(return_series(read_quotes(spark, quotes, file_per_symbol=file_per_symbol)), result)
+
+
 def load_history(
     spark: SparkSession, quotes: Paths, output: str, *, file_per_symbol: bool = False
 ) -> None:

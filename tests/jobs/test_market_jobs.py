@@ -1,6 +1,7 @@
 """The quote, message and portfolio jobs. All quotes and messages are made up for the tests."""
 
 import math
+import statistics
 from datetime import date
 
 import pytest
@@ -92,6 +93,27 @@ def test_invalid_requests_are_set_aside(spark, tmp_path):
     rows += [(2, 7.0, 0.0, [("A", 0.0)]), (3, None, 0.0, [])]
     requests = write_parquet(tmp_path / "requests.parquet", "invest_requests", rows)
     portfolios.write_allocations(spark, requests, str(tmp_path / "out"))
-    assert written_lines(tmp_path / "out/allocations") == ["1\t700\t2\t1"]
+    assert written_lines(tmp_path / "out/allocations") == ["1\t2\t1"]
+    listed = portfolios.read_allocations(spark, requests, str(tmp_path / "out"))
+    assert listed.collect() == [(1, "2,1", 700)]
     rejected = spark.read.parquet(str(tmp_path / "out/rejected"))
     assert sorted(row.request_id for row in rejected.collect()) == [2, 3]
+
+
+def test_the_whole_ranking_is_written_in_order(spark, tmp_path):
+    holdings = write_text(tmp_path / "holdings.tsv", ["3\t0", "0\t1", "1\t0"])
+    portfolios.write_ranking(spark, holdings, str(tmp_path / "out"), [[1, 0], [0, 4]])
+    assert written_lines(tmp_path / "out") == ["1\t1.0\t1\t0", "2\t4.0\t0\t1", "3\t9.0\t3\t0"]
+
+
+def test_a_return_series_follows_its_peak_and_its_last_twenty_returns(spark, tmp_path):
+    closes = [100, 200, 150, *range(160, 350, 10)]
+    lines = [f"{day}-mar-13\t1\t1\t1\t{close}\t1" for day, close in enumerate([*closes, 0], 1)]
+    download, result = write_text(tmp_path / "AB.tsv", lines[::-1]), str(tmp_path / "out")
+    quotes.export_returns(spark, download, result, file_per_symbol=True)
+    rows = sorted(read_tsv(spark, result, quotes.RETURN_SERIES_FIELDS).collect())
+    second = ("AB", date(2013, 3, 2), date(2013, 3, 3), math.log(0.75), math.log(1.5), 0.25, None)
+    assert_same_rows(rows[1:2], [second])
+    returns = [math.log(later / close) for close, later in zip(closes, closes[1:])]
+    deviations = [statistics.stdev(returns[:20]), statistics.stdev(returns[1:])]
+    assert [row.volatility for row in rows] == pytest.approx([None] * 19 + deviations)
