@@ -5,13 +5,24 @@ import re
 import pytest
 
 from tallyframe import runtime
+from tallyframe.operators.ranking import with_rank
 from tallyframe.operators.sum_search import STEPS_PER_PLAN
 from tallyframe.operators.weighted_sums import single_problem, solutions
-from tallyframe.plans import budgets, hashtags, markets, messages, population, quotes, sketches
+from tallyframe.plans import (
+    budgets,
+    hashtags,
+    markets,
+    messages,
+    population,
+    quotes,
+    risk,
+    sketches,
+)
 from tallyframe.sources.records import census_lines_of
+from tallyframe.sources.sinks import gather_by_key
 from tallyframe.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
-from tests.support import Tables, plan_of
+from tests.support import Tables, plan_of, whole_plan
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -48,19 +59,58 @@ def test_a_message_is_split_and_searched_only_once(inputs):
         hashtags.hashtag_combinations,
         hashtags.hashtag_permutations,
         budgets.share_cost_ladder,
-        sketches.sketch_heavy_hitters,
         sketches.cyclic_checksums,
     ],
 )
-def test_one_shuffle_and_no_join_is_enough(inputs, query):
-    used = operators(plan_of(inputs.run(query)))
+def test_one_shuffle_and_no_join_is_enough(spark, inputs, query):
+    used = operators(whole_plan(spark, lambda: inputs.run(query)))
     assert re.findall("Exchange|Join|Product|Python", " ".join(used)) == ["Exchange"]
 
 
-def test_small_budgets_are_searched_without_a_shuffle(spark, inputs):
+def test_small_budgets_are_dealt_out_once_and_then_searched_in_place(spark, inputs):
     requests = read_table(spark, inputs.folder, "invest_requests").where("size(stocks) < 9")
-    used = operators(plan_of(budgets.allocations(budgets.as_problems(requests))))
-    assert set(used) <= {"Scan", "Filter", "Project", "Generate"}
+    used = operators(whole_plan(spark, lambda: budgets.allocations(budgets.as_problems(requests))))
+    narrow = {"Scan", "ColumnarToRow", "Filter", "Project", "Generate", "CollectMetrics"}
+    assert [name for name in used if name not in narrow] == ["Exchange", "AdaptiveSparkPlan"]
+
+
+@pytest.mark.parametrize("within", [[], ["team"]])
+def test_a_rank_takes_one_shuffle(spark, within):
+    rows = spark.range(5000).selectExpr("id % 7 as team", "id % 100 as score")
+    plan = whole_plan(spark, lambda: with_rank(rows, ["score"], "rank", within))
+    assert operators(plan).count("Exchange") == 1
+
+
+def test_small_symbols_are_not_hot_however_many_partitions_there_are(inputs, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    configure(runtime.MIN_TASK_ROWS, "100000")
+    used = operators(plan_of(inputs.run(quotes.daily_log_returns)))
+    assert [used.count(name) for name in ("Scan", "Exchange", "Window")] == [1, 1, 1]
+
+
+def test_hot_keys_are_looked_up_by_a_join(spark):
+    rows = spark.range(1000).selectExpr("string(least(id, 50)) as key")
+    assert "BroadcastHashJoin" in operators(plan_of(gather_by_key(rows, "key")))
+
+
+def test_total_returns_need_no_sort(spark, inputs):
+    totals = quotes.total_returns(read_table(spark, inputs.folder, "daily_quotes"), 2013)
+    assert "Sort" not in plan_of(totals)
+
+
+def test_heavy_hitters_are_merged_in_two_levels(inputs):
+    assert operators(plan_of(inputs.run(sketches.sketch_heavy_hitters))).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("width", [4, 16])
+def test_allocations_are_scored_by_compiled_code(spark, width):
+    problem = single_problem(spark, [9] * width, 9).selectExpr(
+        "*", f"array_repeat(array_repeat(1D, {width}), {width}) as matrix"
+    )
+    scored = risk.scored_allocations(problem)
+    assert "lambda" not in plan_of(scored)
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(scored, "codegen"))
+    assert max(map(int, method_sizes)) <= 8000
 
 
 @pytest.mark.parametrize("max_count", [None, 1])
