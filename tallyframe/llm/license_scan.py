@@ -19,7 +19,10 @@ from tallyframe.llm.batches import TextFunction, with_text_results
 from tallyframe.llm.license_templates import standard_templates
 
 # Only the surroundings of these words are candidates, so every template must have one of them.
-CUE = "(?i)licen[cs]|copyright|reserved|permission|redistribut|warrant|unencumbered|\\bunder\\b"
+CUE = (
+    r"(?i)licen[cs]|copyright|reserved|permission|redistribut|warrant|unencumbered"
+    r"|creative\W+commons|under\W+(the\W+)?(cc|[al]?gpl)"
+)
 WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "https": "http"}
 SPELLINGS |= {f"{name}v": name for name in ("gpl", "lgpl", "agpl")}
