@@ -11,6 +11,7 @@ import re
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,20 +51,27 @@ AS_JSON = {"type": json.loads, "metavar": "JSON"}
 STORED_TYPES = (StoredTable, StoredTotals)
 
 
-def commands() -> dict[str, Callable]:
-    """The public functions that start from a session or name a stored table, by command name."""
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    """The public functions that start from a session or name a stored table, by command name.
+
+    They are those of the given modules, or else of all jobs, streams and queries.
+    """
+    modules = modules or [
+        importlib.import_module(listed.name)
+        for package in (jobs, streaming, plans)
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     found = {}
-    for package in (jobs, streaming, plans):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                if inspect.isfunction(member) and member.__module__ == listed.name:
-                    hints = typing.get_type_hints(member)
-                    if name[0] != "_" and ("spark" in hints or hints["return"] in STORED_TYPES):
-                        found[name.replace("_", "-")] = member
+    for module in modules:
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__:
+                hints = typing.get_type_hints(member)
+                if name[0] != "_" and ("spark" in hints or hints["return"] in STORED_TYPES):
+                    found[name.replace("_", "-")] = member
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """A parser with one subcommand for each of the :func:`commands`."""
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__)
     parser.add_argument(
@@ -74,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="a Spark setting, which may replace one that tallyframe makes",
     )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = re.sub(r":\w+:|`", "", inspect.getdoc(function))
         command = subparsers.add_parser(
             name,
@@ -104,9 +112,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         command.add_argument("--interval", help="keep watching the inbox, such as every '1 minute'")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = (),
+) -> None:
     """Run one command, in the given session or in a new one."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save", None)
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     spark = spark or start_session(f"tallyframe {function.__name__}", settings)

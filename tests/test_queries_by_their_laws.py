@@ -117,12 +117,13 @@ def test_back_test_replays_month_by_month_in_plain_python(tables):
     def prices_before(symbols, limit):
         return [[0, *(p for day, p in prices[s].items() if day < limit)][-1] for s in symbols]
 
+    starts = [date(2013 + n // 12, n % 12 + 1, 1) for n in range(13)]
     result = tables.run(backtest.walk_forward_allocation).collect()
     rows = {(row.request_id, row.month): row for row in result}
     assert len(rows) == len(result)
     for request_id, n, symbols, _, spare, error in tables.sql(f"with {VALID_REQUESTS} from valid"):
         held, common = [0] * n, sorted(set.intersection(*(set(closes[s]) for s in symbols)))
-        for start, end in itertools.pairwise(date(2013 + n // 12, n % 12 + 1, 1) for n in range(13)):
+        for start, end in itertools.pairwise(starts):
             row, opening = rows.pop((request_id, start)), prices_before(symbols, start)
             value = spare + np.dot(held, opening)
             days = [day for day in common if start - timedelta(91) <= day < start]
