@@ -7,6 +7,8 @@ as an empty one, a null in any other column is carried along, and an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallyframe.llm.quality import drop_low_quality, train_quality_model
 from tallyframe.llm.queries import ENCODING_TOKENIZER
 from tallyframe.llm.tables import read_corpus_table
 from tallyframe.llm.vocabulary import tokenizer_file
-from tallyframe.runtime import new_shared_folder
+from tallyframe.runtime import new_shared_folder, start_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tables of the stages")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.data_dir, arguments.output)
