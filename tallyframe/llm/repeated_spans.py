@@ -43,10 +43,10 @@ from tallyframe.llm.suffix_array import prefixes, sorted_buckets
 from tallyframe.runtime import broadcast_if_small, checkpoint_and_measure
 
 MIN_BYTES = 50
-# A shard would sort this many suffixes if every anchor were shared, and mostly sorts far fewer.
-WINDOWS_PER_SHARD = 3_000_000
-# From this frequency level on, some 8,000 documents, an anchor's windows are dealt out one by one.
-HOT_LEVEL = 14
+# If every anchor were shared, a shard would sort this many suffixes, in about 220 MB.
+WINDOWS_PER_SHARD = 1_500_000
+# What a row costs a block besides its text.
+ROW_BYTES = 32
 # Anchors are found in slabs of bytes that stay in the processor's cache.
 SLAB_BYTES = 1 << 15
 
@@ -65,7 +65,7 @@ CLEANED = pa.schema(
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, hot_level: int = HOT_LEVEL
+    docs: DataFrame, min_bytes: int = MIN_BYTES, hot_level: int | None = None
 ) -> DataFrame:
     """Remove each byte within ``min_bytes`` bytes that a document with a smaller id also has.
 
@@ -76,6 +76,9 @@ def remove_repeated_spans(
     A null text is empty. Rows with the same id never remove from each other, and a repeated row
     gives its result again. A row with a null id has no place in the order: it loses nothing and
     takes nothing from others.
+
+    An anchor in about ``2 ** (hot_level - 1)`` documents, by default enough to fill half a shard,
+    is hot: its windows are dealt out one by one, each by its own hash.
     """
     if not 16 <= min_bytes <= 400:
         raise ValueError("min_bytes must be between 16 and 400")
@@ -85,15 +88,16 @@ def remove_repeated_spans(
     n_bytes = F.octet_length(text).cast("bigint").alias("n_bytes")
     sizes, measured = checkpoint_and_measure(
         ordered.groupBy(*key, n_bytes).count(),
-        n_bytes=F.zeroifnull(F.sum("n_bytes")),
+        n_bytes=F.zeroifnull(F.sum(F.col("n_bytes") + ROW_BYTES)),
         n_repeated=F.count_if(F.col("count") > 1),
     )
     total = measured["n_bytes"]
+    n_segments, n_suffix_shards = 4 * total // min_bytes, n_parts(spark, total, WINDOWS_PER_SHARD)
     search = Search(
         min_bytes,
-        hot_level,
-        n_anchor_shards=n_parts(spark, 4 * total / min_bytes, HASHES_PER_SHARD),
-        n_suffix_shards=n_parts(spark, total, WINDOWS_PER_SHARD),
+        hot_level or max(2, (n_segments // n_suffix_shards // 2).bit_length()),
+        n_parts(spark, n_segments, HASHES_PER_SHARD),
+        n_suffix_shards,
     )
 
     corpus = in_blocks(ordered, F.struct(*key, text.alias("text")), total)

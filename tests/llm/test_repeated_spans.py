@@ -59,7 +59,7 @@ def test_fifty_bytes_are_removed_but_not_forty_nine_nor_across_documents(spark):
     assert spans == {0: (), 1: (), 2: ((1, 51),), 3: (), 4: (), 5: ()}
 
 
-@pytest.mark.parametrize(("min_bytes", "hot_level"), [(50, 14), (50, 3), (17, 4)])
+@pytest.mark.parametrize(("min_bytes", "hot_level"), [(50, None), (50, 3), (17, 4)])
 def test_odd_and_skewed_rows_against_brute_force(spark, as_at_scale, min_bytes, hot_level):
     draw, source = random.Random(min_bytes), prose(0, 150) + "é☃" * 40
 
