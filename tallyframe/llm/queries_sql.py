@@ -9,7 +9,7 @@ WITH RECURSIVE split AS (
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(greatest(len(words) - 4, least(len(words), 1))),
-        i -> array_to_string(words[i + 1:i + 5], ' '))) AS shingles
+        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingles
     FROM split),
 held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
