@@ -8,12 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyframe.llm.columns import unused_name, whole_text, with_fields
 
+# An executor holds several copies of each Arrow batch outside its heap, by default of 64 MB each.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 # Texts are worked on in slices of about this size, whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 20
 # The odd number nearest to 2^64 divided by the golden ratio.
@@ -22,6 +24,18 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TextFunction = Callable[[pa.Array], pa.StructArray]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that has no size for its Arrow batches one that suits long texts."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand back what a task has freed. Its Python worker lives on, and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_text_results(
     docs: DataFrame, prepare: Callable[[], TextFunction], result: pa.StructType
 ) -> DataFrame:
@@ -37,7 +51,10 @@ def with_text_results(
             slice_no = np.cumsum(pc.binary_length(texts)) // SLICE_BYTES
             for start, stop in pairwise(run_bounds(slice_no)):
                 yield function(texts[start:stop])
+        del function
+        release_memory()
 
+    use_small_batches(docs.sparkSession)
     # The marking stops Catalyst from running the function a second time for a filter on its result.
     once = F.arrow_udf(compute, from_arrow_type(result)).asNondeterministic()
     record = unused_name(docs, "result")

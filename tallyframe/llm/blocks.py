@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.llm.batches import flat_bytes, packed, run_bounds, run_starts
+from tallyframe.llm.batches import (
+    flat_bytes,
+    packed,
+    release_memory,
+    run_bounds,
+    run_starts,
+    use_small_batches,
+)
 from tallyframe.operators.grouping import ordered_list
 from tallyframe.runtime import parallelism
 
@@ -59,7 +66,9 @@ def map_blocks(
                 cells = {name: batch[name][row] for name in batch.schema.names if name != "block"}
                 block = {name: x.values if x.is_valid else nothing for name, x in cells.items()}
                 yield pa.record_batch(function(number, block), schema=schema)
+        release_memory()
 
+    use_small_batches(blocks.sparkSession)
     return blocks.mapInArrow(apply, from_arrow_schema(schema))
 
 

@@ -162,8 +162,9 @@ def _cut_leaves(docs: DataFrame, definition: str, leaf_chars: int) -> DataFrame:
 
 def _encoded_leaves(leaves: DataFrame, definition: str) -> DataFrame:
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_pieces = None
         for vocabulary, batch in _with_vocabulary(definition, batches):
-            encode_pieces, rows = _piece_encoder(vocabulary), []
+            encode_pieces, rows = encode_pieces or _piece_encoder(vocabulary), []
             for leaf, is_open in zip(batch["pieces"], batch["is_open"].to_pylist()):
                 *closed, last = leaf.values.to_numpy(zero_copy_only=False).tolist() or [""]
                 last_ids = vocabulary.merge(last, is_open)

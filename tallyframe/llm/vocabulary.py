@@ -39,8 +39,8 @@ LOWER_CASE_STEPS = [
 # Either way, a text may be cut ahead of a space that follows a visible character.
 SAFE_CUT = re.compile(r"(?<=\S) ")
 PASSAGE_CHARS = 1 << 16
-# A task remembers this many pieces of up to this length: well below 100 MB.
-MEMORY_PIECES, MEMORY_PIECE_CHARS = 400_000, 48
+# A task remembers this many pieces of up to this length: some tens of megabytes.
+MEMORY_PIECES, MEMORY_PIECE_CHARS = 250_000, 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,17 +61,20 @@ def read_definition(path: str) -> str:
 
 def remembered(compute: Callable[[str], Any]) -> Callable[[str], Any]:
     """The same function of a piece, with a memory of bounded size for the pieces that come back."""
+    return _Memory(compute).__getitem__
 
-    class Memory(dict):
-        def __missing__(self, piece: str) -> Any:
-            value = compute(piece)
-            if len(piece) <= MEMORY_PIECE_CHARS:
-                if len(self) == MEMORY_PIECES:
-                    self.clear()
-                self[piece] = value
-            return value
 
-    return Memory().__getitem__
+class _Memory(dict):
+    def __init__(self, compute: Callable[[str], Any]):
+        self._compute = compute
+
+    def __missing__(self, piece: str) -> Any:
+        value = self._compute(piece)
+        if len(piece) <= MEMORY_PIECE_CHARS:
+            if len(self) == MEMORY_PIECES:
+                self.clear()
+            self[piece] = value
+        return value
 
 
 class Vocabulary:
