@@ -42,6 +42,8 @@ DECIMAL = "decimal(38,0)"
 BEYOND_DECIMALS = f"cast('1e31' as {DECIMAL})"
 # Up to here, sums of a few amounts can't overflow a bigint.
 FITS_BIGINTS = f"_highest <= {1 << 61}"
+# More ways than a bigint can count. Beyond it, all that matters is that there are that many.
+COUNTLESS = f"{1 << 63}BD"
 AMOUNTS = ("_target", "_highest", "_room", "_band", "_last_weight", "_unaffordable")
 AMOUNT_LISTS = ("counts", "_open_weights", "_divisors", "_capacities")
 
@@ -294,7 +296,7 @@ def _merged(branches: DataFrame, step: str) -> DataFrame:
     to_last_room = quotient("_room", weight, has_decimals(branches))
     chain = Window.partitionBy("_problem", last_room).orderBy(F.desc("_room"))
     taken_over = {
-        "_n_ways": F.sum("_n_ways").over(chain),
+        "_n_ways": F.least(F.sum(F.col("_n_ways").cast(DECIMAL)).over(chain), F.expr(COUNTLESS)),
         # Counts are compared at the end of the chain, where all its branches have the same room.
         "counts": F.min(counts_plus(step, to_last_room)).over(chain),
         "_least": F.coalesce(F.lead("_room").over(chain) + F.expr(weight), last_room),

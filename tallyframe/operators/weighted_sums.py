@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import evaluated_once
 from tallyframe.operators.sum_search import (
+    COUNTLESS,
     DECIMAL,
     SumSearch,
     counts_plus,
@@ -76,7 +77,10 @@ def solutions(
 
 
 def solution_counts(problems: DataFrame, key: str) -> DataFrame:
-    """For each ``key`` with a solution: ``n_under``, ``n_exact`` and ``n_over`` its target."""
+    """For each ``key`` with a solution: ``n_under``, ``n_exact`` and ``n_over`` its target.
+
+    A number that doesn't fit a bigint is null.
+    """
     branches = _summarised(problems, overshoot="_tolerance")
 
     def at_least(distance: str) -> str:
@@ -85,8 +89,9 @@ def solution_counts(problems: DataFrame, key: str) -> DataFrame:
         return f"if(_room < {distance}, 0, {n_more} + 1)"
 
     def between(nearest: str, beyond: str) -> Column:
-        n_ways = f"sum(_n_ways * ({at_least(nearest)} - {at_least(beyond)}))"
-        return F.expr(n_ways).try_cast("bigint")
+        n_totals = f"{at_least(nearest)} - {at_least(beyond)}"
+        n_totals = f"least({n_totals}, {COUNTLESS})" if has_decimals(branches) else n_totals
+        return F.expr(f"try_sum(_n_ways * ({n_totals}))").try_cast("bigint")
 
     return branches.groupBy(key).agg(
         between("_highest - _target + 1", "_band + 1").alias("n_under"),

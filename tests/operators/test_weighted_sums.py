@@ -102,8 +102,9 @@ def test_trillions_of_solutions_are_counted_without_listing_them(spark):
     for coin, reached in itertools.product(coins, range(amount + 1)):
         ways[reached] += ways[reached - coin] if reached >= coin else 0
     assert ways[amount] > 10**12
-    counted = solution_counts(frame_of(spark, COLUMNS, [(1, coins, amount, 0)]), "id")
-    assert counted.collect() == [(1, 0, ways[amount], 0)]
+    countless = (2, [1] * 9, 2000, 0)
+    counted = solution_counts(frame_of(spark, COLUMNS, [(1, coins, amount, 0), countless]), "id")
+    assert sorted(counted.collect()) == [(1, 0, ways[amount], 0), (2, 0, None, 0)]
 
 
 def test_a_wide_subset_sum_is_pruned_from_both_sides(spark):
