@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -33,7 +35,8 @@ def use_small_batches(spark: SparkSession) -> None:
 def release_memory() -> None:
     """Hand back what a task has freed. Its Python worker lives on, and would otherwise keep it."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def with_text_results(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from tallyframe.llm.batches import release_memory
+
 # A group holds about this many tokens, and each member counts as a minimum, so about 500 members.
 GROUP_TOKENS, MIN_MEMBER_TOKENS = 1 << 17, 256
 TOKENS_PER_PRODUCT = 4096
@@ -41,6 +43,7 @@ def store_groups(members: DataFrame) -> DataFrame:
             for first in range(0, len(batch), GROUPS_PER_STEP):
                 groups = batch.slice(first, GROUPS_PER_STEP).to_pylist()
                 yield pa.array(map(_stored, groups), STORED)
+        release_memory()
 
     member = F.struct("digest", "n_shingles", "n_rows", "n_prefix", "shared")
     grouped = members.groupBy("family", "part").agg(F.sort_array(F.collect_list(member)).alias("x"))
@@ -62,6 +65,7 @@ def compare_groups(pairs: DataFrame, min_percent: int) -> DataFrame:
                 rows = [row for x in some for row in _linked(x["queries"], x["group"], min_percent)]
                 if rows:
                     yield pa.record_batch(list(zip(*rows)), schema=LINKED)
+        release_memory()
 
     return pairs.select("queries", "group").mapInArrow(compare, from_arrow_schema(LINKED))
 

@@ -7,6 +7,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -82,13 +83,17 @@ class Vocabulary:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        self._library = Tokenizer.from_str(definition)
-        self._word_end = settings["model"]["end_of_word_suffix"] or ""
-        self._closed_model = self._open_model = self._library.model
+        model = settings["model"]
+        merges, model["merges"] = model["merges"], []
+        # The library's own tokenizer only normalizes, splits and decodes, so it needs no merges.
+        self._library = Tokenizer.from_str(json.dumps(settings))
+        self._word_end = model["end_of_word_suffix"] or ""
+        pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges]
+        # A model's cache outlives the model, and would make a worker grow with every task.
+        uncached = partial(BPE, model["vocab"], pairs, cache_capacity=0)
+        self._closed_model = self._open_model = uncached()
         if self._word_end:
-            merges = settings["model"]["merges"]
-            pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges]
-            self._open_model = BPE(settings["model"]["vocab"], pairs)
+            self._closed_model = uncached(end_of_word_suffix=self._word_end)
         self._lowers = settings["normalizer"] is not None
         self._split = re.compile(_split_pattern(settings).format(**_character_classes())).findall
         self._unsettled = re.compile(f"[^{_character_class(SETTLED_RANGES)}]")
