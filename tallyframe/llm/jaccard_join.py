@@ -2,8 +2,8 @@
 
 Copies of a text are joined as one. The distinct texts are sorted into *families* of similar ones,
 and a family is cut into *parts* of bounded size, each of which is one group. Groups are paired only
-if their families share a prefix token, and a pair is opened only for the texts whose overlap with
-the other group's token union is large enough. Neither step can lose a link.
+if a short prefix of one meets a prefix of the other, and a pair is opened only for the texts whose
+overlap with the other group's token union is large enough. Neither step can lose a link.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def _classes(
     )
 
     linkable = F.col("family").isNotNull()
-    tokens = sets.where(linkable).select("digest", "n_prefix", "shared")
+    tokens = sets.where(linkable).select("digest", "n_prefix", "n_short", "shared")
     placed = _in_parts(texts.where(linkable).withColumn("family", F.hex("family")).drop("first"))
     links, n_links = checkpoint_and_count(_links(placed, tokens, min_percent, count_links))
 
@@ -159,17 +159,25 @@ def _regrouped(placed: DataFrame, links: DataFrame, n_links: int) -> DataFrame:
 
 
 def _candidate_pairs(groups: DataFrame) -> DataFrame:
-    """The family and part of two groups, once for each pair that may hold a new link."""
-    matrix = groups.select("family", F.explode("prefixes").alias("token")).distinct()
-    related = matrix.join(matrix.toDF("other", "token"), "token").where("family < other")
-    parts = groups.select("family", "part")
-    unsettled = parts.where((F.col("part") > 0) & ~F.col("family").startswith("="))
-    families = related.select("family", "other").union(unsettled.select("family", "family"))
+    """The family and part of two groups, once for each pair that may hold a new link.
+
+    A settled family takes part as one unit, so that its own groups never meet.
+    """
+    unless_settled = F.when(~F.col("family").startswith("="), F.col("part"))
+    units = groups.withColumn("unit", F.concat_ws("/", "family", unless_settled))
+
+    def matrix(tokens: str, name: str) -> DataFrame:
+        return units.select("unit", F.explode(tokens)).distinct().toDF(name, "token")
+
+    parts = units.select("unit", "family", "part")
     return (
-        families.distinct()
-        .join(parts, "family")
-        .join(parts.toDF("other", "other_part"), "other")
-        .where("family < other or part < other_part")
+        matrix("short_prefixes", "a")
+        .join(matrix("prefixes", "b"), "token")
+        .where("a != b")
+        .select(F.least("a", "b").alias("unit"), F.greatest("a", "b").alias("other_unit"))
+        .distinct()
+        .join(parts, "unit")
+        .join(parts.toDF("other_unit", "other", "other_part"), "other_unit")
         .select("family", "part", "other", "other_part")
     )
 

@@ -2,7 +2,8 @@
 
 A *token* is the 64-bit hash of a shingle. Tokens are ordered from the rarest in the corpus up. Two
 sets that are similar enough must share a token of their *prefixes*: the first tokens of each, one
-more than it could afford to miss.
+more than it could afford to miss. The smaller set of the two can afford to miss fewer, so the token
+even lies in its *short prefix*.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ SHINGLE_SET = pa.schema(
         "n_shingles": pa.int64(),
         "family": pa.int64(),
         "n_prefix": pa.int64(),
+        "n_short": pa.int64(),
         "shared": pa.binary(),
     }
 )
@@ -44,10 +46,10 @@ SHINGLE_SET = pa.schema(
 def shingle_sets(docs: DataFrame, n_bytes: int, shingle_words: int, min_percent: int) -> DataFrame:
     """One row for each distinct text, of which there are about ``n_bytes``.
 
-    ``shared`` packs the tokens that other texts may have too, in order, and the first ``n_prefix``
-    of them belong to the prefix. A text with too many tokens of its own to reach ``min_percent``
-    with any other keeps none, and has a null ``family``. For the others that is a prefix token
-    which near copies mostly agree on: the least hash among those as frequent as the last one.
+    ``shared`` packs the tokens that other texts may have too, in order; the first ``n_prefix`` and
+    ``n_short`` of them belong to the two prefixes. A text with too many tokens of its own to reach
+    ``min_percent`` with any other keeps none, and has a null ``family``. For the others that is a
+    prefix token which near copies mostly agree on: the least among those as frequent as the last.
     """
     n_shards = n_parts(docs.sparkSession, n_bytes / WORD_BYTES, HASHES_PER_SHARD)
 
@@ -65,8 +67,8 @@ def shingle_sets(docs: DataFrame, n_bytes: int, shingle_words: int, min_percent:
 
         sizes = np.bincount(owners, minlength=len(texts))
         n_shared = np.bincount(owners[is_shared], minlength=len(texts))
-        n_needed = np.maximum(-(sizes * min_percent // -100), 1)
-        n_prefix = np.maximum(n_shared - n_needed + 1, 0)
+        n_needed = [-(2 * min_percent * sizes // -whole) for whole in (200, 100 + min_percent)]
+        n_prefix, n_short = np.maximum(n_shared - np.maximum(n_needed, 1) + 1, 0)
         can_link = n_prefix > 0
         keys = keys[is_shared & can_link[owners]]
         shared = tokens[keys & 0xFFFFFFFF].view(np.int64)
@@ -77,7 +79,7 @@ def shingle_sets(docs: DataFrame, n_bytes: int, shingle_words: int, min_percent:
         families[can_link] = shared[keys.searchsorted(last_of_prefix >> 32 << 32)]
         digests = [hashlib.sha256(text).digest() for text in texts]
         families = pa.array(families, mask=~can_link)
-        return [digests, sizes, families, n_prefix, packed(shared, bounds)]
+        return [digests, sizes, families, n_prefix, n_short, packed(shared, bounds)]
 
     corpus = in_blocks(docs, whole_text(), n_bytes)
     corpus = with_frequency_levels(corpus, tokens_of, n_shards)

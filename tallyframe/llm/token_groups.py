@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tallyframe.llm.batches import release_memory
+from tallyframe.llm.batches import release_memory, run_starts
 
 # A group holds about this many tokens, and each member counts as a minimum, so about 500 members.
 GROUP_TOKENS, MIN_MEMBER_TOKENS = 1 << 17, 256
@@ -31,12 +31,13 @@ GROUP = pa.struct(
         "holders": pa.binary(),
     }
 )
-STORED = pa.struct({"prefixes": pa.list_(pa.int64()), "group": GROUP})
+TOKENS = pa.list_(pa.int64())
+STORED = pa.struct({"prefixes": TOKENS, "short_prefixes": TOKENS, "group": GROUP})
 LINKED = pa.schema({"digest": pa.binary(), "reaches": pa.binary(), "n_links": pa.int64()})
 
 
 def store_groups(members: DataFrame) -> DataFrame:
-    """For each ``family`` and ``part`` of shingle sets, the ``group`` and all its ``prefixes``."""
+    """For each ``family`` and ``part`` of shingle sets, the ``group`` and its prefixes' unions."""
 
     def store(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -45,7 +46,7 @@ def store_groups(members: DataFrame) -> DataFrame:
                 yield pa.array(map(_stored, groups), STORED)
         release_memory()
 
-    member = F.struct("digest", "n_shingles", "n_rows", "n_prefix", "shared")
+    member = F.struct("digest", "n_shingles", "n_rows", "n_prefix", "n_short", "shared")
     grouped = members.groupBy("family", "part").agg(F.sort_array(F.collect_list(member)).alias("x"))
     stored = F.arrow_udf(store, from_arrow_type(STORED))("x").alias("stored")
     return grouped.select("family", "part", stored).select("family", "part", "stored.*")
@@ -76,7 +77,11 @@ def _stored(members: list[dict]) -> dict:
     holders = np.zeros((len(union), (len(members) + 7) // 8), np.uint8)
     for number, own in enumerate(np.split(rows, np.cumsum([len(tokens) for tokens in sets[:-1]]))):
         holders[own, number // 8] |= 0x80 >> number % 8
-    prefixes = np.sort(np.concatenate([x[: m["n_prefix"]] for x, m in zip(sets, members)]))
+
+    def leading(length: str) -> np.ndarray:
+        tokens = np.sort(np.concatenate([x[: member[length]] for x, member in zip(sets, members)]))
+        return tokens[run_starts(tokens)]
+
     group = {
         "digests": [member["digest"] for member in members],
         "sizes": [member["n_shingles"] for member in members],
@@ -84,7 +89,7 @@ def _stored(members: list[dict]) -> dict:
         "union": union.tobytes(),
         "holders": holders.tobytes(),
     }
-    return {"prefixes": prefixes[np.append(True, np.diff(prefixes) != 0)], "group": group}
+    return {"prefixes": leading("n_prefix"), "short_prefixes": leading("n_short"), "group": group}
 
 
 def _linked(queries: dict, other: dict | None, min_percent: int) -> Iterator[tuple]:

@@ -63,14 +63,26 @@ def test_classes_alone_against_brute_force(spark):
     assert bag(found.collect()) == bag(row[:3] for row in by_brute_force(rows))
 
 
-def test_classes_alone_compare_a_large_family_in_linear_time(spark, monkeypatch):
-    compare, n_pairs = jaccard_join.compare_groups, []
+@pytest.fixture
+def n_pairs(monkeypatch):
+    """How many pairs of groups each comparison of the test was given."""
+    compare, counts = jaccard_join.compare_groups, []
 
     def counting(pairs, percent):
-        n_pairs.append(pairs.count())
+        counts.append(pairs.count())
         return compare(pairs, percent)
 
     monkeypatch.setattr(jaccard_join, "compare_groups", counting)
+    return counts
+
+
+def test_texts_that_share_only_a_long_template_are_not_paired(spark, n_pairs):
+    docs = docs_of(spark, [f"{prose(0, 84)} {prose(n, 20)}" for n in range(1, 321)])
+    found = similarity_classes(docs, group_tokens=16 * 256).collect()
+    assert {row.n_links for row in found} == {0} and sum(n_pairs) <= 320 / 16
+
+
+def test_classes_alone_compare_a_large_family_in_linear_time(spark, n_pairs):
     docs = docs_of(spark, [f"{prose(0, 100)} edition{n}" for n in range(800)])
     found = similarity_classes(docs, count_links=False, group_tokens=16 * 256).collect()
     assert {row.component_id for row in found} == {0}
