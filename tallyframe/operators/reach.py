@@ -40,6 +40,7 @@ def widest_reaching_sets(baskets: DataFrame, n_items: int, size: int, top: int)
     ``k1`` onwards, and ties go to the lower members. Most sets are never scored: a quick beam
     search finds ``top`` good ones, and the full search drops whatever can't beat the last of them.
     """
+    baskets = checkpoint(baskets)
     search = _Search(baskets, most_common_items(baskets, n_items), size)
 
     def most_promising(sets: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -139,13 +140,14 @@ class _Search:
     def _list_basket_pairs(self, baskets: DataFrame) -> DataFrame:
         """For each distinct mask and each pair in it, the pair's ``code`` and the ``n_baskets``."""
         numbers = F.transform("items", lambda item: F.array_position(self._item_names, item))
-        regrouped = checkpoint(
+        regrouped = (
             baskets.groupBy(F.sort_array(F.array_remove(numbers, 0)).alias("items"))
             .agg(F.sum("n_baskets").alias("n_baskets"))
             .withColumns({f"mask{n}": _mask_word("items", n) for n in self._words})
         )
         code = F.expr(self._code(["k1", "k2"]))
-        return combinations(regrouped, "items", 2).withColumn("code", code).drop("k1", "k2")
+        pairs = combinations(regrouped, "items", 2).withColumn("code", code)
+        return checkpoint(pairs.drop("k1", "k2"))
 
     def _list_pair_counts(self) -> Column:
         """The counts of all pairs as one constant list, in which a pair's code is its index."""
