@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DESCENT_STEPS = 100_000
 PRICES_PER_BLOCK = 256
+# A standard deviation, or an eigenvalue of correlations, up to this size is rounding noise.
+NEGLIGIBLE = 1e-12
 
 
 def _by_size(
@@ -85,29 +87,27 @@ def return_covariance(prices: Column, n_series: Column) -> Column:
     return F.pandas_udf(solve, "n_returns int, covariance array<double>")(prices, n_series)
 
 
-def least_squares(observations: Column, n_observations: Column) -> Column:
-    """A struct of ``intercept``, ``slopes`` and ``r_squared``; all null without a unique fit.
+def least_squares(covariances: Column) -> Column:
+    """The slopes of a least-squares fit with a constant; null if no fit is the only best one.
 
-    Each observation is its response followed by its predictors, and they lie end to end.
-    ``r_squared`` is null for a constant response.
+    The flat matrix holds the covariances of the response and, after it, the predictors.
     """
 
-    def fit(flat: np.ndarray, n: int) -> tuple:
-        table = flat.reshape(n, -1)
-        response, design = table[:, 0], np.column_stack([np.ones(n), table[:, 1:]])
-        solution, _, rank, _ = np.linalg.lstsq(design, response, rcond=1e-12)
-        if rank < design.shape[1]:
-            return None, None, None
-        if response.min() == response.max():
-            return solution[0], solution[1:], None
-        unexplained = np.mean((response - design @ solution) ** 2) / response.var()
-        return solution[0], solution[1:], 1 - unexplained
-
-    def solve(flats: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit, flats, sizes), columns=["intercept", "slopes", "r_squared"])
-
-    result_type = "intercept double, slopes array<double>, r_squared double"
-    return F.pandas_udf(solve, result_type)(observations, n_observations)
+    def fit(flats: np.ndarray, n_cells: int) -> dict:
+        matrices = flats.reshape(len(flats), math.isqrt(n_cells), -1)
+        spreads = np.sqrt(matrices.diagonal(axis1=1, axis2=2)[:, 1:].clip(min=0))
+        scales = np.where(spreads > NEGLIGIBLE, spreads, np.inf)
+        correlations = matrices[:, 1:, 1:] / scales[:, :, None] / scales[:, None, :]
+        is_unique = (np.linalg.eigvalsh(correlations) > NEGLIGIBLE).all(axis=1)
+        correlations[~is_unique] = np.eye(scales.shape[1])
+        scaled = np.linalg.solve(correlations, matrices[:, 1:, :1] / scales[:, :, None])
+        return {"is_unique": is_unique, "slopes": list(scaled[:, :, 0] / scales)}
+
+    def solve(flats: pd.Series, sizes: pd.Series) -> pd.Series:
+        fits = _by_size(flats, sizes, fit).reindex(columns=["is_unique", "slopes"])
+        return fits["slopes"].astype(object).where(fits["is_unique"].eq(True), None)
+
+    return F.pandas_udf(solve, "array<double>")(covariances, F.array_size(covariances))
 
 
 def pair_outcomes(prices: Column) -> Column:

@@ -35,7 +35,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.arrays import MAX_LENGTH
 from tallyframe.operators.combinatorics import explode_range
-from tallyframe.runtime import checkpoint, checkpoint_and_measure, parallelism, spread
+from tallyframe.runtime import (
+    checkpoint,
+    checkpoint_and_measure,
+    min_task_rows,
+    parallelism,
+    spread,
+)
 
 DECIMAL = "decimal(38,0)"
 # Amounts have up to 31 digits, so that Spark can still divide the sum of two exactly.
@@ -46,6 +52,8 @@ FITS_BIGINTS = f"_highest <= {1 << 61}"
 COUNTLESS = f"{1 << 63}BD"
 AMOUNTS = ("_target", "_highest", "_room", "_band", "_last_weight", "_unaffordable")
 AMOUNT_LISTS = ("counts", "_open_weights", "_divisors", "_capacities")
+# What the branches share that a step would take through the same rooms.
+CHAIN = ("_problem", "_last_room")
 
 # Sizes are numbers of final branches, each of which takes some tens of nanoseconds.
 MAX_SMALL_SIZE = 1_000_000
@@ -290,16 +298,45 @@ def _merged(branches: DataFrame, step: str) -> DataFrame:
     Branches whose rooms differ by a multiple of the step's weight would run through the same
     rooms. So each goes down only to ``_least``, just above the next of them, which takes over its
     ways and the smaller counts. A step then yields at most one branch for each possible total.
+
+    With a light weight, one such chain holds most of a problem's branches. Chains are therefore
+    cut into pieces of bounded length, and only the pieces' summaries meet in one task.
     """
-    weight = weight_of(step)
-    last_room = F.expr(f"_room % {weight}")
-    to_last_room = quotient("_room", weight, has_decimals(branches))
-    chain = Window.partitionBy("_problem", last_room).orderBy(F.desc("_room"))
-    taken_over = {
-        "_n_ways": F.least(F.sum(F.col("_n_ways").cast(DECIMAL)).over(chain), F.expr(COUNTLESS)),
+    weight, in_decimals = weight_of(step), has_decimals(branches)
+    to_last_room = quotient("_room", weight, in_decimals)
+    piece_length = str(min_task_rows(branches.sparkSession))
+    in_chain = {
+        "_last_room": F.expr(f"_room % {weight}"),
+        "_piece": F.expr(quotient(to_last_room, piece_length, in_decimals)),
+        "_n_ways": F.col("_n_ways").cast(DECIMAL),
         # Counts are compared at the end of the chain, where all its branches have the same room.
-        "counts": F.min(counts_plus(step, to_last_room)).over(chain),
-        "_least": F.coalesce(F.lead("_room").over(chain) + F.expr(weight), last_room),
+        "counts": counts_plus(step, to_last_room),
+    }
+    chained = branches.withColumns(in_chain)
+    piece = Window.partitionBy(*CHAIN, "_piece").orderBy(F.desc("_room"))
+    n_ways = F.sum("_n_ways").over(piece) + F.zeroifnull("_ways_above")
+    next_room = F.coalesce(F.lead("_room").over(piece), "_room_below")
+    taken_over = {
+        "_n_ways": F.least(n_ways, F.expr(COUNTLESS)),
+        "counts": F.least(F.min("counts").over(piece), "_counts_above"),
+        "_least": F.coalesce(next_room + F.expr(weight), "_last_room"),
     }
-    merged = branches.withColumns(taken_over)
-    return merged.withColumn("counts", counts_plus(step, f"-{to_last_room}"))
+    merged = chained.join(_around_pieces(chained), [*CHAIN, "_piece"]).withColumns(taken_over)
+    restored = merged.withColumn("counts", counts_plus(step, f"-{to_last_room}"))
+    return restored.select(*(f"`{name}`" for name in branches.columns), "_least")
+
+
+def _around_pieces(chained: DataFrame) -> DataFrame:
+    """For each piece of a chain, the ways and least counts above it, and the next room below."""
+    downwards = Window.partitionBy(*CHAIN).orderBy(F.desc("_piece"))
+    above = downwards.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = chained.groupBy(*CHAIN, "_piece").agg(
+        F.sum("_n_ways").alias("ways"), F.min("counts").alias("least"), F.max("_room").alias("top")
+    )
+    return pieces.select(
+        *CHAIN,
+        "_piece",
+        F.sum("ways").over(above).alias("_ways_above"),
+        F.min("least").over(above).alias("_counts_above"),
+        F.lead("top").over(downwards).alias("_room_below"),
+    )

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import is_positive, log_return
-from tallyframe.functions.numerics import least_squares
 from tallyframe.operators.combinatorics import subsets
 from tallyframe.operators.grouping import ordered_list
 from tallyframe.operators.joins import band_join
 from tallyframe.operators.peers import closest_peers
 from tallyframe.operators.ranking import top_rows
+from tallyframe.operators.regression import linear_fits
 from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.quotes import (
     YEAR,
@@ -90,24 +90,23 @@ def index_beta_fit(
     )
     market_days = complete_days.select("quote_day", F.col("indexes.move").alias("index_moves"))
     max_days = 366 * (years[1] - years[0] + 1)
-    observations = F.flatten(F.collect_list(F.array_prepend("index_moves", F.col("move"))))
+    observations = moves("daily_quotes").join(
+        broadcast_if_small(market_days, max_days, n_indexes + 1), "quote_day"
+    )
+    predictors = [F.col("index_moves")[index_no] for index_no in range(n_indexes)]
     fits = (
-        moves("daily_quotes")
-        .join(broadcast_if_small(market_days, max_days, n_indexes + 1), "quote_day")
-        .groupBy("symbol")
-        .agg(F.count("*").alias("n_days"), observations.alias("observations"))
-        .where(F.col("n_days") >= min_days)
-        .withColumn("fit", least_squares(F.col("observations"), F.col("n_days")))
-        .select("symbol", "n_days", "fit", F.posexplode("fit.slopes").alias("index_no", "beta"))
+        linear_fits(observations, ["symbol"], F.col("move"), predictors)
+        .where(F.col("n_rows") >= min_days)
+        .select("*", F.posexplode("slopes").alias("index_no", "beta"))
     )
     index_symbols = complete_days.agg(F.min("indexes.symbol")).scalar()
     return fits.select(
         "symbol",
         F.get(index_symbols, "index_no").alias("index_symbol"),
-        "n_days",
+        F.col("n_rows").alias("n_days"),
         "beta",
-        F.col("fit.intercept").alias("alpha"),
-        "fit.r_squared",
+        F.col("intercept").alias("alpha"),
+        "r_squared",
     )
 
 

@@ -20,6 +20,7 @@ from tallyframe.functions.arrays import (
 from tallyframe.functions.numbers import cents, is_finite
 from tallyframe.functions.numerics import min_variance_mix, return_covariance, smallest_eigenvalue
 from tallyframe.operators.frontier import efficient_rows
+from tallyframe.operators.grouping import latest_rows
 from tallyframe.operators.ranking import top_rows, with_rank
 from tallyframe.operators.series import DaySpan, as_calendars
 from tallyframe.plans.budgets import (
@@ -113,18 +114,30 @@ def ranked_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(checkpoint(listed), ["risk"], "risk_rank", within=["request_id"])
 
 
-def history_risk_allocation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The safest way to invest each budget, by how its stocks moved on their common days."""
-    requests = read_table(spark, data_dir, "invest_requests")
-    closes = good_closes(read_table(spark, data_dir, "daily_quotes"), (year, year))
+def with_history_risk(requests: DataFrame, quotes: DataFrame, year: int) -> DataFrame:
+    """The valid requests whose stocks share two or more returns in a year, with their ``fit``.
+
+    Requests that list the same symbols share one estimate, so a popular list fetches its price
+    calendars once, and only its small matrix goes to each request.
+    """
     span = DaySpan.of_year(year)
+    closes = good_closes(quotes, (year, year))
     calendars = as_calendars(closes, "symbol", "quote_day", "close_price", span)
-    fit = return_covariance(F.flatten("calendar"), F.size("stocks"))
+    listed = requests.where(is_valid_request()).withColumn("symbols", F.col("stocks.symbol"))
+    one_of_each = latest_rows(listed, ["symbols"], "request_id")
+    fit = return_covariance(F.flatten("calendar"), F.size("symbols"))
     estimates = (
-        look_up_stocks(requests, calendars, "calendar", span.n_days)
-        .withColumn("fit", evaluated_once(fit))
+        look_up_stocks(one_of_each, calendars, "calendar", span.n_days)
+        .select("symbols", evaluated_once(fit).alias("fit"))
         .where("fit.n_returns >= 2")
     )
+    return listed.join(estimates, "symbols").drop("symbols")
+
+
+def history_risk_allocation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The safest way to invest each budget, by how its stocks moved on their common days."""
+    requests = read_table(spark, data_dir, "invest_requests")
+    estimates = with_history_risk(requests, read_table(spark, data_dir, "daily_quotes"), year)
     matrix = as_rows("fit.covariance", F.size("stocks")).alias("matrix")
     scored = scored_allocations(as_problems(estimates, "fit.n_returns", matrix), decimals=None)
     return safest(scored, "n_returns").select("request_id", "n_returns", shares_text(), "risk")

@@ -96,11 +96,12 @@ def test_pair_outcomes_agree_with_forming_all_pairs(spark, value):
 
 
 def test_least_squares_gives_nothing_without_a_unique_fit(spark, value):
-    exact = [v for x in range(4) for v in (1.0 + 2 * x - x * x, x, x * x)]
-    collinear = [v for x in range(4) for v in (float(x % 2), x, 2 * x)]
-    fit, none = evaluate(spark, "array<double>", [exact, collinear], least_squares(value, F.lit(4)))
-    assert [fit.intercept, *fit.slopes, fit.r_squared] == pytest.approx([1, 2, -1, 1])
-    assert none == (None, None, None)
+    independent = [22.0, 2.0, -6.0, 2.0, 1.0, 0.0, -6.0, 0.0, 2.0]
+    collinear = [9.0, 1.0, 2.0, 1.0, 1.0, 2.0, 2.0, 2.0, 4.0]
+    constant = [9.0, 0.0, 0.0, 1e-34]
+    matrices = [independent, collinear, constant, None]
+    slopes, *others = evaluate(spark, "array<double>", matrices, least_squares(value))
+    assert slopes == pytest.approx([2, -3]) and others == [None] * 3
 
 
 def test_mixes_settle_on_singular_indefinite_and_badly_scaled_matrices(spark, value):

@@ -15,6 +15,7 @@ from tallyframe.operators.weighted_sums import (
     solution_counts,
     solutions,
 )
+from tallyframe.runtime import MIN_TASK_ROWS
 from tests.brute_force import weighted_sum_solutions
 from tests.support import assert_same_rows, frame_of
 
@@ -42,8 +43,12 @@ def counts_of(found):
 
 
 @pytest.fixture(params=[10**9, 10, 0], ids=["all small", "mixed", "all large"])
-def problems(request, spark, monkeypatch):
-    """The random problems, of which none, some or all count as too large for one task."""
+def problems(request, spark, monkeypatch, configure):
+    """The random problems, of which none, some or all count as too large for one task.
+
+    Chains of branches are cut into pieces of three, so that some are whole and some aren't.
+    """
+    configure(MIN_TASK_ROWS, "3")
     monkeypatch.setattr(sum_search, "MAX_SMALL_SIZE", request.param)
     return frame_of(spark, COLUMNS, PROBLEMS)
 
@@ -107,6 +112,12 @@ def test_trillions_of_solutions_are_counted_without_listing_them(spark):
     assert sorted(counted.collect()) == [(1, 0, ways[amount], 0), (2, 0, None, 0)]
 
 
+def test_a_chain_of_single_cents_is_merged_piece_by_piece(spark, configure):
+    configure(MIN_TASK_ROWS, "100")
+    counted = solution_counts(frame_of(spark, COLUMNS, [(1, [1, 1, 1, 1], 5000, 0)]), "id")
+    assert counted.collect() == [(1, 0, math.comb(5003, 3), 0)]
+
+
 def test_a_wide_subset_sum_is_pruned_from_both_sides(spark):
     weights = list(range(100, 120))
     problem = frame_of(spark, COLUMNS, [(1, weights, sum(weights) - 110, 1)])
