@@ -39,6 +39,22 @@ def test_index_comovement(run):
     assert sorted(found) == [("A", "X", 3, 1, 1, 1), ("A", "Y", 2, 1, 0, 2), ("A", "Z", 3, 0, 1, 2)]
 
 
+def test_budgets_that_share_their_symbols_keep_their_own_prices(run):
+    requests = [
+        request(1, 10, ("A", 5), ("B", 10)),
+        request(2, 10, ("A", 5), ("B", 7)),
+        request(3, 10, ("B", 7), ("A", 10)),
+        request(4, -1, ("A", 5), ("B", 10)),
+        request(5, 10, ("A", 5), ("C", 5)),
+        request(6, 10, ("A", 5), (None, 5)),
+    ]
+    closes = quotes(A=[1, 2, 1, 2], B=[5, 5, 5, 5], C=[1, 2])
+    found = run(risk.history_risk_allocation, invest_requests=requests, daily_quotes=closes)
+    variance = 4 / 3 * LN2**2
+    expected = [(1, 3, "0,1", 0.0), (2, 3, "2,0", 4 * variance), (3, 3, "0,1", variance)]
+    assert_same_rows(found, expected)
+
+
 def test_price_band_partners(run):
     closes = quotes(A=[7, 40], B=[59, -1], C=[61], D=[61.01], E=[50])
     assert sorted(run(markets.price_band_partners, daily_quotes=closes)) == [
