@@ -14,6 +14,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it; none unless it is on a local or mounted disk."""
+    file_system, hadoop_path = resolve(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches a glob pattern."""
     file_system, hadoop_path = resolve(spark, pattern)

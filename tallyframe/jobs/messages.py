@@ -71,4 +71,4 @@ def _write_by_ticker(routed: DataFrame, folder: str) -> None:
     lines = gather_by_key(routed, "ticker").select(
         without_sign("ticker").alias("ticker"), padded_line(PADDED_FIELDS)
     )
-    write_keyed_lines(lines, f"{folder}/by_ticker", "ticker")
+    write_keyed_lines(lines, f"{folder}/by_ticker", "ticker", many_keys=True)

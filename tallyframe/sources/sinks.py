@@ -6,11 +6,20 @@ see :mod:`tallyframe.sources.revisions`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.filesystem import mounted_path, write_note
 from tallyframe.functions.arrays import evaluated_once
 from tallyframe.operators.grouping import hot_keys
 from tallyframe.operators.ranking import ROW_BITS
@@ -18,6 +27,12 @@ from tallyframe.runtime import broadcast_if_small, parallelism, salt, spread
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# How Spark's readers expect a value to be spelled in a folder name.
+ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+FILE_NAMES_PER_BATCH = 10_000
+
 
 def fits_tsv(columns: Sequence[str]) -> Column:
     """Whether the values are free of tabs and line breaks, which unquoted text can't carry."""
@@ -48,9 +63,61 @@ def write_tsv(frame: DataFrame, path: str) -> None:
     write_lines(frame.select(tsv_line(frame, frame.columns)), path)
 
 
-def write_keyed_lines(lines: DataFrame, path: str, key: str) -> None:
-    """Write a key and a text column, as they are partitioned, to folders ``<key>=<value>``."""
-    lines.write.partitionBy(key).text(path)
+def write_keyed_lines(lines: DataFrame, path: str, key: str, *, many_keys: bool = False) -> None:
+    """Write a key and a text column, as they are partitioned, to folders ``<key>=<value>``.
+
+    With ``many_keys``, a local or mounted disk is written to by :func:`keyed_files`.
+    """
+    folder = mounted_path(lines.sparkSession, path) if many_keys else None
+    if folder is None:
+        lines.write.partitionBy(key).text(path)
+        return
+    os.makedirs(folder)
+    keyed_files(lines, folder, key).write.format("noop").mode("append").save()
+    write_note(lines.sparkSession, f"{path}/_SUCCESS")
+
+
+def keyed_files(lines: DataFrame, folder: str, key: str) -> DataFrame:
+    """A frame that writes keyed lines when computed, and names each ``file`` below ``folder``.
+
+    On a local or mounted disk, Hadoop without its native library starts a ``chmod`` process for
+    each folder, file and checksum file, which costs far more than a small file's lines. Here the
+    tasks write plain files themselves. A file appears whole, and a retried task's file takes the
+    place of the first one, so a task must get the same rows each time, as it does if dealt by key.
+    """
+    run = uuid.uuid4()
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            values = pc.run_end_encode(batch["value"])
+            by_value = pa.ListArray.from_arrays([0, *values.run_ends.to_pylist()], batch["line"])
+            joined = pc.binary_join(by_value, pa.scalar(b"", batch["line"].type))
+            yield from zip(values.values.to_pylist(), joined.to_pylist())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, files = TaskContext.get(), []
+        name = f"part-{task.partitionId():05d}-{run}.c000.txt"
+        for value, group in groupby(pieces(batches), itemgetter(0)):
+            spelled = ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+            below = f"{key}={spelled}"
+            hidden = f"{folder}/{below}/.{name}.{task.taskAttemptId()}"
+            os.makedirs(f"{folder}/{below}", exist_ok=True)
+            with open(hidden, "xb") as file:
+                file.writelines(piece for _, piece in group)
+            os.replace(hidden, f"{folder}/{below}/{name}")
+            files.append(f"{below}/{name}")
+            if len(files) == FILE_NAMES_PER_BATCH:
+                yield pa.record_batch({"file": files})
+                files = []
+        if files:
+            yield pa.record_batch({"file": files})
+
+    named = lines.toDF(*("value" if name == key else "line" for name in lines.columns))
+    finished = named.select(
+        F.expr(f"coalesce(nullif(string(value), ''), '{NO_VALUE}') as value"),
+        F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line"),
+    )
+    return finished.sortWithinPartitions("value").mapInArrow(write, "file string")
 
 
 def gather_by_key(frame: DataFrame, key: str) -> DataFrame:

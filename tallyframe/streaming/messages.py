@@ -10,9 +10,10 @@ from tallyframe.functions.text import without_sign
 from tallyframe.jobs.messages import ROUTED_FIELDS
 from tallyframe.plans.messages import finance_messages, timed
 from tallyframe.runtime import checkpoint, checkpoint_and_measure, spread
+from tallyframe.sources.appended import append_keyed_lines, read_appended_lines
 from tallyframe.sources.sinks import tsv_line
 from tallyframe.sources.stored import StoredKeys, StoredTotals
-from tallyframe.sources.text import read_keyed_lines, split_tsv
+from tallyframe.sources.text import split_tsv
 from tallyframe.streaming.inbox import Inbox
 
 SPLITS_PER_WRITER = 16
@@ -31,13 +32,12 @@ def start_routing(spark: SparkSession, inbox: Inbox, store: str) -> StreamingQue
         F.floor(F.spark_partition_id() / SPLITS_PER_WRITER).alias("writer"),
     )
     gathered = spread(lines, "ticker", "writer").drop("writer")
-    writer = gathered.writeStream.format("text").option("path", f"{store}/by_ticker")
-    return inbox.start(spark, writer.partitionBy("ticker"), store)
+    return inbox.start(spark, append_keyed_lines(gathered, f"{store}/by_ticker", "ticker"), store)
 
 
 def routed_messages(spark: SparkSession, store: str) -> DataFrame:
     """The messages that :func:`start_routing` has committed; a failed batch's files are ignored."""
-    lines = read_keyed_lines(spark, f"{store}/by_ticker", "ticker").drop("ticker")
+    lines = read_appended_lines(spark, f"{store}/by_ticker", "ticker")
     return split_tsv(lines, ROUTED_FIELDS, keep_empty_text=True)
 
 

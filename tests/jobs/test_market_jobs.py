@@ -67,6 +67,13 @@ def test_one_ticker_is_read_from_its_own_files_and_a_rerun_doubles_nothing(spark
     assert "/ticker=B/" in only_file
 
 
+def test_a_routed_ticker_costs_a_single_file(spark, tmp_path):
+    hour = write_text(tmp_path / "09.tsv", ["1\tu\t$A\tnow", "2\tu\t$B\tnow", "3\tu\t$A\tnow"])
+    messages.route_messages(spark, hour, str(tmp_path / "out"))
+    files = tmp_path.glob("out/*/by_ticker/ticker=*/*")
+    assert sorted(file.parent.name for file in files) == ["ticker=A", "ticker=B"]
+
+
 def test_a_budget_is_allocated_and_its_allocations_are_ranked(spark, tmp_path):
     listed = str(tmp_path / "allocations")
     portfolios.allocate_budget(spark, [27, 64, 41, 52], 1000, 1, listed)

@@ -3,9 +3,16 @@
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tallyframe.sources.numbered import read_numbered_lines, read_numbered_rows
-from tallyframe.sources.sinks import BYTE_ORDER_MARK, gather_by_key, write_keyed_lines, write_tsv
+from tallyframe.sources.sinks import (
+    BYTE_ORDER_MARK,
+    gather_by_key,
+    keyed_files,
+    write_keyed_lines,
+    write_tsv,
+)
 from tallyframe.sources.text import read_keyed_lines, read_named_lines, read_tsv
 from tests.support import assert_same_rows, frame_of, write_parquet, write_text, written_lines
 
@@ -50,6 +57,33 @@ def test_a_large_key_gets_several_files_and_a_small_one_only_one(spark, tmp_path
     assert read_keyed_lines(spark, str(tmp_path / "out"), "key", only="absent").count() == 0
 
 
+def test_many_keys_get_the_same_folders_and_lines_as_few(spark, tmp_path, configure):
+    keys = [None, "", "A", "../b", "a b+c", "\t\"#%'*:=?\\\x7f{}[]^"]
+    rows = [(key, line) for line in ("é", None, "", "x", "x") for key in keys]
+    lines = frame_of(spark, "key string, text string", rows).repartition(2, "key")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    few, many = tmp_path / "few", tmp_path / "many keys"
+    write_keyed_lines(lines, str(few), "key")
+    write_keyed_lines(lines, str(many), "key", many_keys=True)
+    expected = {folder.name: sorted(written_lines(folder)) for folder in few.glob("key=*")}
+    assert {folder.name: sorted(written_lines(folder)) for folder in many.glob("key=*")} == expected
+    assert len(list(many.glob("key=*/*"))) == len(expected) == 5
+    with pytest.raises(FileExistsError):
+        write_keyed_lines(lines, str(many), "key", many_keys=True)
+
+
+def test_a_task_that_is_retried_after_writing_its_files_doubles_no_line(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    lines = spark.range(4, numPartitions=1).selectExpr("id % 2 as key", "string(id)")
+    files = keyed_files(lines, str(tmp_path), "key").mapInArrow(fail_once, "file string").collect()
+    assert {tmp_path / row.file for row in files} == set(tmp_path.glob("key=*/*"))
+    assert sorted(written_lines(tmp_path / "key=1")) == ["1", "3"]
+
+
 def test_line_numbers_run_on_across_files_and_their_splits(spark, tmp_path, configure):
     write_text(tmp_path / "key=a/part-0", range(1, 11))
     write_text(tmp_path / "key=a/part-1", range(11, 2001))

@@ -3,14 +3,22 @@
 import math
 from datetime import date, datetime, timezone
 from functools import partial
-from itertools import count
+from itertools import count, product
 
 import pytest
 
 from tallyframe.operators.count_min import Sketches, SketchSpec
+from tallyframe.runtime import parallelism
 from tallyframe.streaming import messages, population, portfolios, quotes, sketches
 from tallyframe.streaming.inbox import Inbox
-from tests.support import assert_same_rows, census_line, frame_of, write_parquet, write_text
+from tests.support import (
+    assert_same_rows,
+    census_line,
+    frame_of,
+    write_parquet,
+    write_text,
+    written_lines,
+)
 
 
 class Stream:
@@ -75,6 +83,50 @@ def test_every_delivered_line_is_routed_exactly_once(spark, stream):
     assert [path.name for path in stream.folder.glob("store/by_ticker/ticker=*")] == ["ticker=A"]
 
 
+def test_many_tickers_cost_one_file_each_per_batch_and_no_more_tasks_to_read(spark, stream):
+    tickers = ["$" + "".join(letters) for letters in product("ABCDEFG", repeat=3)]
+    lines = [f"{number}\tu\t{ticker}\tnow" for number, ticker in enumerate(tickers)]
+    stream.feed(messages.start_routing, None, lines, lines)
+    folders = stream.folder.glob("store/by_ticker/ticker=*")
+    n_files = {folder.name: len(list(folder.iterdir())) for folder in folders}
+    assert n_files == {f"ticker={ticker[1:]}": 2 for ticker in tickers}
+    routed = messages.routed_messages(spark, stream.store)
+    assert routed.rdd.getNumPartitions() <= parallelism(spark)
+    expected = [(number, "u", ticker, "now", ticker) for number, ticker in enumerate(tickers)]
+    assert_same_rows(routed.collect(), expected * 2)
+
+
+def test_the_files_of_a_routing_batch_that_was_not_committed_do_not_count(spark, stream, configure):
+    stream.feed(messages.start_routing, None, ["1\tu\t$A\tnow"])
+    # As after a crash between writing the files and committing them.
+    for mark in (stream.folder / "store/by_ticker/_batches/_committed").iterdir():
+        mark.unlink()
+    assert messages.routed_messages(spark, stream.store).collect() == []
+    configure("spark.sql.shuffle.partitions", parallelism(spark) + 1)
+    messages.start_routing(spark, stream.inbox, stream.store).awaitTermination()
+    assert messages.routed_messages(spark, stream.store).collect() == [(1, "u", "$A", "now", "$A")]
+
+
+def test_routing_that_began_on_another_file_system_resumes_on_a_local_disk(spark, stream):
+    local, stream.store = stream.store, "viewfs://routing/shared/store"
+    link = "fs.viewfs.mounttable.routing.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, stream.folder.as_uri())
+    stream.feed(messages.start_routing, None, ["1\tu\t$A\tnow"])
+    assert [row.id for row in messages.routed_messages(spark, stream.store).collect()] == [1]
+    stream.store = local
+    stream.feed(messages.start_routing, None, ["2\tu\t$A\tnow"])
+    output = stream.folder / "store/by_ticker"
+    assert sorted(path.name for path in output.glob("_*/[0-9]*")) == ["0", "1"]
+    assert sorted(line[0] for line in written_lines(output / "ticker=A")) == ["1", "2"]
+
+
+def test_routed_text_is_unchanged_however_long_its_file(spark, stream):
+    bodies = [f"$A é\x0b\x0c\x85\u2028 {'x' * 400_000 * number}" for number in range(4)]
+    stream.feed(messages.start_routing, None, [f"1\tu\t{body}\tnow" for body in bodies])
+    routed = messages.routed_messages(spark, stream.store).collect()
+    assert sorted(row.body for row in routed) == bodies
+
+
 def test_hourly_counts_take_late_lines_and_ignore_redelivered_ones(spark, stream):
     first, later = "1\t1\t$A\t2014-01-06 09:10:00", "2\t1\t$A\t2014-01-17 16:00:00"
     late = ["3\t\t$A\t2014-01-06 09:59:59", "4\tv\t$A\t2014-01-06 09:00:00", "5\tw\t$A\tsoon"]
