@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import padded_line, without_sign
 from tallyframe.plans.messages import finance_messages
 from tallyframe.runtime import checkpoint, new_shared_folder
+from tallyframe.sources.appended import read_listed_lines
 from tallyframe.sources.records import MESSAGE, messages
 from tallyframe.sources.revisions import Revisions
 from tallyframe.sources.sinks import gather_by_key, write_keyed_lines, write_tsv
@@ -45,7 +46,10 @@ def read_routed(spark: SparkSession, output: str) -> DataFrame:
 def read_ticker_lines(spark: SparkSession, output: str, ticker: str | None = None) -> DataFrame:
     """The padded lines of all tickers, or of one without listing or reading the other folders."""
     by_ticker = f"{Revisions(spark, output).current()}/by_ticker"
-    lines = read_keyed_lines(spark, by_ticker, "ticker", only=ticker)
+    if ticker is None:
+        lines = read_listed_lines(spark, by_ticker, "ticker")
+    else:
+        lines = read_keyed_lines(spark, by_ticker, "ticker", only=ticker)
     return lines.select(F.col("ticker").alias("folder"), F.col("raw_line").alias("line"))
 
 

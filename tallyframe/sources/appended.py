@@ -13,15 +13,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.filesystem import any_path_matches, mounted_path
 from tallyframe.runtime import spread
 from tallyframe.sources.revisions import Revisions
-from tallyframe.sources.sinks import keyed_files
-from tallyframe.sources.text import read_keyed_lines
+from tallyframe.sources.sinks import FILE_LISTS, NO_VALUE, write_listed_batch
+from tallyframe.sources.text import read_keyed_lines, unescaped
 
-FILE_LISTS = "_batches"
 BYTES_PER_READ = 1 << 20
 
 
@@ -32,31 +32,31 @@ def append_keyed_lines(lines: DataFrame, path: str, key: str) -> DataStreamWrite
     if folder is None or os.path.isdir(f"{folder}/_spark_metadata"):
         return lines.writeStream.format("text").option("path", path).partitionBy(key)
     os.makedirs(f"{folder}/{FILE_LISTS}", exist_ok=True)
-    lists = Revisions(spark, f"{path}/{FILE_LISTS}")
+    return lines.writeStream.foreachBatch(
+        lambda batch, batch_id: write_listed_batch(batch, batch_id, path, key)
+    )
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= lists.next_number():
-            with lists.writing(batch_id, since=batch_id) as file_list:
-                keyed_files(batch, folder, key).hint("rebalance").write.parquet(file_list)
 
-    return lines.writeStream.foreachBatch(append)
-
-
-def read_appended_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Each ``raw_line`` that :func:`append_keyed_lines` has committed, from the keys' folders."""
+def read_listed_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Each committed ``raw_line`` with its key; only an output without file lists is searched."""
     folder = _listed_folder(spark, path)
     if folder is None:
-        return read_keyed_lines(spark, path, key).drop(key)
+        return read_keyed_lines(spark, path, key)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with open(f"{folder}/{name}", "rb") as file:
-                while lines := file.readlines(BYTES_PER_READ):
-                    yield pa.record_batch({"line": [line.removesuffix(b"\n") for line in lines]})
+        for batch in batches:
+            for name, value in zip(batch["file"].to_pylist(), batch["value"]):
+                with open(f"{folder}/{name}", "rb") as file:
+                    while lines := (file.read(BYTES_PER_READ) + file.readline()).splitlines():
+                        values = pa.repeat(value, len(lines))
+                        yield pa.record_batch({"line": lines, "value": values})
 
     lists = Revisions(spark, f"{path}/{FILE_LISTS}").live().values()
     files = spread(spark.read.schema("file string").parquet(*lists), "file")
-    return files.mapInArrow(read, "line binary").selectExpr("string(line) as raw_line")
+    spelled = F.nullif(F.regexp_extract("file", "=([^=/]*)/", 1), F.lit(NO_VALUE))
+    keyed = files.withColumn("value", unescaped(spelled))
+    lines = keyed.mapInArrow(read, "line binary, value string")
+    return lines.selectExpr("string(line) as raw_line", f"value as `{key}`")
 
 
 def _listed_folder(spark: SparkSession, path: str) -> str | None:

@@ -24,6 +24,7 @@ from tallyframe.functions.arrays import evaluated_once
 from tallyframe.operators.grouping import hot_keys
 from tallyframe.operators.ranking import ROW_BITS
 from tallyframe.runtime import broadcast_if_small, parallelism, salt, spread
+from tallyframe.sources.revisions import Revisions
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -31,6 +32,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+FILE_LISTS = "_batches"
 FILE_NAMES_PER_BATCH = 10_000
 
 
@@ -66,17 +68,27 @@ def write_tsv(frame: DataFrame, path: str) -> None:
 def write_keyed_lines(lines: DataFrame, path: str, key: str, *, many_keys: bool = False) -> None:
     """Write a key and a text column, as they are partitioned, to folders ``<key>=<value>``.
 
-    With ``many_keys``, a local or mounted disk is written to by :func:`keyed_files`.
+    With ``many_keys``, a local or mounted disk is written to by :func:`write_listed_batch`.
     """
     folder = mounted_path(lines.sparkSession, path) if many_keys else None
     if folder is None:
         lines.write.partitionBy(key).text(path)
         return
     os.makedirs(folder)
-    keyed_files(lines, folder, key).write.format("noop").mode("append").save()
+    write_listed_batch(lines, 0, path, key)
     write_note(lines.sparkSession, f"{path}/_SUCCESS")
 
 
+def write_listed_batch(lines: DataFrame, number: int, path: str, key: str) -> None:
+    """Write a batch to a local or mounted disk and commit the list of its files, at most once."""
+    spark = lines.sparkSession
+    lists = Revisions(spark, f"{path}/{FILE_LISTS}")
+    if number >= lists.next_number():
+        files = keyed_files(lines, mounted_path(spark, path), key)
+        with lists.writing(number, since=number) as file_list:
+            files.hint("rebalance").write.parquet(file_list)
+
+
 def keyed_files(lines: DataFrame, folder: str, key: str) -> DataFrame:
     """A frame that writes keyed lines when computed, and names each ``file`` below ``folder``.
 

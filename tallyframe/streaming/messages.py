@@ -10,7 +10,7 @@ from tallyframe.functions.text import without_sign
 from tallyframe.jobs.messages import ROUTED_FIELDS
 from tallyframe.plans.messages import finance_messages, timed
 from tallyframe.runtime import checkpoint, checkpoint_and_measure, spread
-from tallyframe.sources.appended import append_keyed_lines, read_appended_lines
+from tallyframe.sources.appended import append_keyed_lines, read_listed_lines
 from tallyframe.sources.sinks import tsv_line
 from tallyframe.sources.stored import StoredKeys, StoredTotals
 from tallyframe.sources.text import split_tsv
@@ -37,7 +37,7 @@ def start_routing(spark: SparkSession, inbox: Inbox, store: str) -> StreamingQue
 
 def routed_messages(spark: SparkSession, store: str) -> DataFrame:
     """The messages that :func:`start_routing` has committed; a failed batch's files are ignored."""
-    lines = read_appended_lines(spark, f"{store}/by_ticker", "ticker")
+    lines = read_listed_lines(spark, f"{store}/by_ticker", "ticker").drop("ticker")
     return split_tsv(lines, ROUTED_FIELDS, keep_empty_text=True)
 
 

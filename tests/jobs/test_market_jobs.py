@@ -3,10 +3,12 @@
 import math
 import statistics
 from datetime import date
+from itertools import product
 
 import pytest
 
 from tallyframe.jobs import messages, portfolios, quotes
+from tallyframe.runtime import parallelism
 from tallyframe.sources.text import read_tsv
 from tests.support import Tables, assert_same_rows, write_parquet, write_text, written_lines
 
@@ -74,6 +76,15 @@ def test_a_routed_ticker_costs_a_single_file(spark, tmp_path):
     assert sorted(file.parent.name for file in files) == ["ticker=A", "ticker=B"]
 
 
+def test_many_exported_tickers_take_no_more_tasks_to_read(spark, tmp_path):
+    tickers = ["".join(letters) for letters in product("ABCDEFGH", repeat=3)]
+    lines = [("09.tsv", f"1\tu\t${ticker}\tnow") for ticker in tickers] * 2
+    exported = Tables.build(spark, tmp_path, message_lines=lines).run(messages.ticker_file_export)
+    assert exported.rdd.getNumPartitions() <= parallelism(spark)
+    expected = [(ticker, f"{1:>20}\t{'u':>20}\t{'$' + ticker:>140}\tnow") for ticker in tickers]
+    assert_same_rows(exported.collect(), expected * 2)
+
+
 def test_a_budget_is_allocated_and_its_allocations_are_ranked(spark, tmp_path):
     listed = str(tmp_path / "allocations")
     portfolios.allocate_budget(spark, [27, 64, 41, 52], 1000, 1, listed)

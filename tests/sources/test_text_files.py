@@ -5,6 +5,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
+from tallyframe.sources.appended import read_listed_lines
 from tallyframe.sources.numbered import read_numbered_lines, read_numbered_rows
 from tallyframe.sources.sinks import (
     BYTE_ORDER_MARK,
@@ -72,6 +73,17 @@ def test_many_keys_get_the_same_folders_and_lines_as_few(spark, tmp_path, config
         write_keyed_lines(lines, str(many), "key", many_keys=True)
 
 
+def test_listed_files_give_the_same_keys_and_lines_as_searched_folders(spark, tmp_path):
+    keys = [None, "", "NULL", "007", "../b", "a b+c", "%41", "x=y"]
+    rows = [(key, line) for line in ("é\x0b\x85", None, "a\rb", "c\r\nd", "e\r") for key in keys]
+    lines = frame_of(spark, "key string, text string", rows).repartition(2, "key")
+    output = str(tmp_path / "out")
+    write_keyed_lines(lines, output, "key", many_keys=True)
+    searched = read_keyed_lines(spark, output, "key").collect()
+    assert len(searched) == 7 * len(keys)
+    assert_same_rows(read_listed_lines(spark, output, "key").collect(), searched)
+
+
 def test_a_task_that_is_retried_after_writing_its_files_doubles_no_line(spark, tmp_path):
     def fail_once(batches):
         yield from batches
